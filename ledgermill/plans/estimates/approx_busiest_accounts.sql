@@ -1,0 +1,4 @@
+SELECT account_id, count(*) AS estimated_count
+FROM transactions
+GROUP BY account_id
+HAVING 200 * count(*) >= (SELECT count(*) FROM transactions)

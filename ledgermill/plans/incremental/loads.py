@@ -1,0 +1,97 @@
+"""Bring the feed's deliveries into stored tables of transactions."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgermill.operators.cleaning import drop_incomplete
+from ledgermill.operators.skew import screened_by, skew_join
+from ledgermill.plans.feed import RECORD, complete_deliveries, incomplete_deliveries, latest_deliveries
+from ledgermill.plans.reports.classes import classify
+from ledgermill.sources.bank import Bank
+from ledgermill.sources.formats import read_table, replace_partitions
+from ledgermill.sources.versioned import VersionedTable
+from ledgermill.workspace import output_folder, run_together
+
+DAILY_TABLE = "daily_transactions"
+DAILY_QUARANTINE = "daily_quarantine"
+LEDGER_TABLE = "ledger"
+
+
+def load_days(feed: DataFrame, target_dir: str, since: date | None = None, before: date | None = None) -> DataFrame:
+    """Add the deliveries sent from ``since`` until the day ``before`` to the daily table, and return it.
+
+    Complete deliveries are classified, the others quarantined. Both tables are stored by ``load_date``
+    and a load writes whole days, so other days stay untouched, and a load that is repeated, also after an
+    interruption, replaces its own rows instead of adding them again.
+    """
+    spark = feed.sparkSession
+    if since:
+        feed = feed.filter(F.col("sent_at") >= F.lit(since).cast("timestamp_ntz"))
+    if before:
+        feed = feed.filter(F.col("sent_at") < F.lit(before).cast("timestamp_ntz"))
+    deliveries = feed.withColumn("load_date", F.col("sent_at").cast("date"))
+    tables = {DAILY_TABLE: classify(complete_deliveries(deliveries)), DAILY_QUARANTINE: incomplete_deliveries(deliveries)}
+    writes = [partial(replace_partitions, rows, f"{target_dir}/{name}", "load_date") for name, rows in tables.items()]
+    run_together(spark, writes)
+    return read_table(spark, f"{target_dir}/{DAILY_TABLE}", "parquet", tables[DAILY_TABLE].schema)
+
+
+def daily_append_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load the feed's backlog, then its latest day, and sum up the table per day and class.
+
+    The latest day may still be receiving deliveries, so its load is repeated at the end. ``late_count``
+    counts the transactions that are dated before the day on which they were sent.
+    """
+    bank = Bank(spark, data_dir)
+    folder = output_folder(spark, target_dir)
+    latest_day = bank.feed.agg(F.max("sent_at").cast("date")).first()[0]
+    load_days(bank.feed, folder, before=latest_day)
+    load_days(bank.feed, folder, since=latest_day)
+    stored = load_days(bank.feed, folder, since=latest_day)
+    return stored.groupBy("load_date", "classifies").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("sum(amount) AS amount_total"),
+        F.expr("count_if(date(transaction_date) < load_date) AS late_count"),
+    )
+
+
+def create_ledger(ledger: VersionedTable, transactions: DataFrame) -> None:
+    """Store the complete transactions, with room to note which delivery later changes each of them."""
+    provenance = ["CAST(NULL AS timestamp_ntz) AS sent_at", "CAST(NULL AS bigint) AS delivery_id"]
+    ledger.write(drop_incomplete(transactions).selectExpr("*", "'untouched' AS outcome", *provenance))
+
+
+def merge_feed(ledger: VersionedTable, feed: DataFrame) -> None:
+    """Let each transaction's latest delivery replace its stored rows, or add it, in one commit.
+
+    A delivery counts only if it is later than the one behind the stored row. Merging a feed twice, or
+    its parts in any order, therefore gives the same ledger.
+    """
+    deliveries = complete_deliveries(feed).drop("source_system")
+    stored = (
+        screened_by(ledger.read(), deliveries, "transaction_id")
+        .groupBy("transaction_id")
+        .agg(F.expr("max(struct(sent_at, delivery_id)) AS applied"), F.expr("any(outcome <> 'inserted') AS was_booked"))
+    )
+    changes = (
+        skew_join(latest_deliveries(deliveries), stored, "transaction_id", "left", hot_side="neither")
+        .filter("applied IS NULL OR struct(sent_at, delivery_id) > applied")
+        .withColumn("outcome", F.when(F.col("was_booked"), "updated").otherwise("inserted"))
+    )
+    ledger.upsert(changes.drop("applied", "was_booked"), ["transaction_id"])
+
+
+def ledger_upsert_from_feed(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge the feed into the stored ledger, which the first run creates, and return the ledger.
+
+    ``outcome`` tells whether a row is ``untouched``, ``updated`` by the feed or ``inserted`` from it.
+    """
+    bank = Bank(spark, data_dir)
+    ledger = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{LEDGER_TABLE}")
+    if not ledger.exists():
+        create_ledger(ledger, bank.transactions)
+    merge_feed(ledger, bank.feed)
+    return ledger.read().select(*RECORD, "outcome")
