@@ -1,0 +1,96 @@
+"""Patterns in the timing of an account's deliveries."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgermill.functions.dates import hour_start
+from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type, is_high
+from ledgermill.operators.skew import skew_join
+from ledgermill.plans.feed import complete_deliveries
+from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
+from ledgermill.workspace import materialize
+
+SLOTS_TABLE = "activity_slots"
+BURSTS_TABLE = "bursts"
+PAIRS_TABLE = "pass_through_pairs"
+
+BURST_GAP = "30 minutes"
+MIN_BURST_DELIVERIES = 3
+
+_BURST_COLUMNS = "account_id string, first_sent timestamp_ntz, last_sent timestamp_ntz, delivery_count bigint, high_count bigint"
+
+
+def stream_account_bursts(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep a table of bursts: three or more deliveries on an account, none over 30 minutes after the last.
+
+    A late delivery can extend a burst or fuse two. Without a watermark, Spark's session windows would
+    rewrite all sessions in every micro-batch and sort a busy account's deliveries in one task. Here the
+    stream is added up in fixed slots as long as the gap, which a burst can never split, and the bursts of
+    the accounts that changed are put together from their slots: at most 48 rows per account and day.
+    """
+    stream = FeedStream(spark, data_dir, target_dir, pace)
+    slot_table, burst_table = stream.table(SLOTS_TABLE), stream.table(BURSTS_TABLE)
+    slots = (
+        complete_deliveries(stream.deliveries)
+        .groupBy("account_id", F.window("sent_at", BURST_GAP)["start"].alias("slot"))
+        .agg(
+            F.min("sent_at").alias("first_sent"),
+            F.max("sent_at").alias("last_sent"),
+            F.count("*").alias("delivery_count"),
+            F.count_if(is_high()).alias("high_count"),
+        )
+    )
+
+    def update_bursts(changed_slots: DataFrame, _batch_id: int) -> None:
+        changed = materialize(changed_slots)
+        slot_table.upsert(changed, ["account_id", "slot"])
+        all_slots = skew_join(slot_table.read(), changed, "account_id", "left_semi", hot_side="neither")
+        burst_table.upsert(bursts_from_slots(all_slots), ["account_id"])
+
+    stream.run({BURSTS_TABLE: slots.writeStream.outputMode("update").foreachBatch(update_bursts)}, growing_state=True)
+    return stream.contents(burst_table, _BURST_COLUMNS)
+
+
+def bursts_from_slots(slots: DataFrame) -> DataFrame:
+    """Chain each account's slots wherever the pause between two of them is within the gap."""
+    in_order = Window.partitionBy("account_id").orderBy("slot")
+    after_pause = F.col("first_sent") > F.lag("last_sent").over(in_order) + F.expr(f"INTERVAL {BURST_GAP}")
+    numbered = slots.withColumn("after_pause", after_pause).withColumn("burst", F.count_if("after_pause").over(in_order))
+    bursts = numbered.groupBy("account_id", "burst").agg(
+        F.min("first_sent").alias("first_sent"),
+        F.max("last_sent").alias("last_sent"),
+        F.sum("delivery_count").alias("delivery_count"),
+        F.sum("high_count").alias("high_count"),
+    )
+    return bursts.filter(F.col("delivery_count") >= MIN_BURST_DELIVERIES).drop("burst")
+
+
+def stream_pass_through_pairs(
+    spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Append each pair of a deposit and a withdrawal of the same amount from that account within an hour.
+
+    The two may arrive in either order. The clock hour is part of the join key, and a deposit waits in its
+    own hour and the next, so a busy account's recurring amounts are spread over tasks and are compared
+    only with their neighbours in time.
+    """
+    stream = FeedStream(spark, data_dir, target_dir, pace)
+    moves = complete_deliveries(stream.deliveries).filter("amount > 0").withColumn("hour", hour_start("sent_at"))
+    deposits = moves.filter(has_type(DEPOSIT)).selectExpr(
+        "account_id",
+        "amount",
+        "explode(array(hour, hour + INTERVAL 1 HOUR)) AS hour",
+        "delivery_id AS deposit_delivery_id",
+        "sent_at AS deposited_at",
+    )
+    withdrawals = moves.filter(has_type(WITHDRAWAL)).selectExpr(
+        "account_id", "amount", "hour", "delivery_id AS withdrawal_delivery_id", "sent_at AS withdrawn_at"
+    )
+    pairs = (
+        deposits.join(withdrawals, ["account_id", "amount", "hour"])
+        .filter("withdrawn_at >= deposited_at AND withdrawn_at <= deposited_at + INTERVAL 1 HOUR")
+        .select("deposit_delivery_id", "withdrawal_delivery_id", "account_id", "amount")
+    )
+    return stream.append({PAIRS_TABLE: pairs}, growing_state=True)[PAIRS_TABLE]
