@@ -1,0 +1,29 @@
+"""Every job that has a SQL definition returns exactly what it defines."""
+
+import pytest
+
+from ledgermill.catalog import all_jobs
+from ledgermill.definitions import definition_of
+from tests.support import assert_as_defined, sample_dir, settings
+
+DEFINED = {name: job for name, job in all_jobs().items() if definition_of(job)}
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_the_sample_tables(spark, name):
+    job, data_dir = DEFINED[name], sample_dir("sf0.01")
+    assert_as_defined(job(spark, data_dir), job, data_dir)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_odd_rows_with_the_plans_for_large_tables(spark, name, odd_bank, as_if_large):
+    job = DEFINED[name]
+    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
+        assert_as_defined(job(spark, odd_bank), job, odd_bank)
+
+
+# The verified export must refuse empty inputs, which its own tests cover.
+@pytest.mark.parametrize("name", [name for name in DEFINED if name != "verified_account_join_export"])
+def test_on_empty_tables(spark, name, empty_bank):
+    job = DEFINED[name]
+    assert_as_defined(job(spark, empty_bank), job, empty_bank)
