@@ -17,6 +17,15 @@ def as_column(column: Column | str) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def computed_once(column: Column) -> Column:
+    """The same value, for a costly expression that later filters or joins refer to.
+
+    Spark pushes a filter below the projection that it depends on by copying the expression into it, once
+    per mention. It can't push past a generator, and this one yields exactly one row.
+    """
+    return F.explode(F.array(column))
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 

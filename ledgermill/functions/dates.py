@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import as_column
 
 # Exactly yyyy-MM-dd in ASCII digits. The Gregorian calendar has no year 0000.
-_DAY_LAYOUT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DAY_LAYOUT = r"\A(?!0000)\d\d\d\d-\d\d-\d\d\z"
 
 
 def parse_day(text: Column | str) -> Column:

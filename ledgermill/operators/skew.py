@@ -108,6 +108,7 @@ def screened_by(rows: DataFrame, wanted: DataFrame, keys: str | Sequence[str]) -
 
     Put it on a large table that is about to be aggregated or shuffled only to be joined to ``wanted``.
     """
+    wanted = wanted.select(keys if isinstance(keys, str) else list(keys))
     return skew_join(rows, wanted, keys, "left_semi") if is_small(wanted) else rows
 
 

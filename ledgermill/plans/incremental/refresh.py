@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type, to_cents
 from ledgermill.operators.frames import stack
+from ledgermill.operators.sizing import is_small
 from ledgermill.operators.skew import screened_by, skew_join
 from ledgermill.plans.feed import RECORD, complete_deliveries, latest_deliveries
 from ledgermill.plans.ledger import Ledger, clean_ledger, clean_transactions, dated, with_month
@@ -22,27 +23,39 @@ TOTALS_TABLE = "monthly_totals"
 WEEKLY_TABLE = "weekly_counts"
 
 _ACCOUNT_MONTH = ["account_id", "year_month"]
+_TOTALS = ("total_deposit", "total_withdraw")
 
 
 def rounded_totals(ledger: Ledger) -> DataFrame:
-    return flow_report(ledger).withColumns({name: to_cents(name) for name in ("total_deposit", "total_withdraw")})
+    return flow_report(ledger).withColumns({name: to_cents(name) for name in _TOTALS})
 
 
 def refresh_totals(totals: VersionedTable, ledger: Ledger, feed: DataFrame) -> None:
     """Make the stored `rounded_totals` equal those of the ledger with the feed applied, in one commit.
 
     A correction can move a transaction to another account or month. So a group is restated if any
-    delivery lands in it or if it held a corrected row, and it is removed if nothing is left in it.
+    delivery lands in it or if it held a corrected row, and it is removed if nothing is left in it. It is
+    summed afresh: subtracting a wildly wrong amount from the stored total would not bring its cents back.
     """
-    deliveries = complete_deliveries(feed)
-    booked = ledger.transactions.filter(has_type(DEPOSIT, WITHDRAWAL))
-    corrected = skew_join(booked, deliveries, "transaction_id", "left_semi")
-    affected = materialize(with_month(stack([corrected, deliveries])).select(*_ACCOUNT_MONTH).distinct())
-
-    neighbours = skew_join(with_month(booked), affected, _ACCOUNT_MONTH, "left_semi", null_safe=True)
-    standing = skew_join(neighbours, deliveries, "transaction_id", "left_anti")
-    current = stack([standing, latest_deliveries(deliveries)]).select(*RECORD)
-    totals.upsert(rounded_totals(ledger.with_transactions(current)), _ACCOUNT_MONTH, deleted=affected)
+    deliveries = complete_deliveries(feed).withColumn("is_touched", F.lit(True))
+    delivered_ids = deliveries.select("transaction_id", "is_touched").distinct()
+    booked = skew_join(ledger.transactions, delivered_ids, "transaction_id", "left")
+    if is_small(delivered_ids):
+        # A second scan spares the shuffle of all the accounts that a small feed doesn't touch.
+        accounts = stack([booked, deliveries]).filter("is_touched").select("account_id").distinct()
+        booked = screened_by(booked, materialize(accounts), "account_id")
+
+    # Corrected rows and superseded deliveries mark their group but add nothing to it.
+    standing = stack([booked, deliveries]).withColumn("amount", F.expr("if(is_touched, NULL, amount)"))
+    groups = (
+        with_month(stack([standing, latest_deliveries(deliveries)]).filter(has_type(DEPOSIT, WITHDRAWAL)))
+        .groupBy(*_ACCOUNT_MONTH)
+        .agg(*flow_totals(), F.bool_or("is_touched").alias("is_touched"))
+    )
+    restated = ledger.with_owners(groups.filter("is_touched")).select(
+        *_ACCOUNT_MONTH, *(to_cents(F.col(name) * F.col("copies")).alias(name) for name in _TOTALS)
+    )
+    totals.upsert(restated, _ACCOUNT_MONTH, delete_where="total_deposit IS NULL AND total_withdraw IS NULL")
 
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -79,7 +92,7 @@ def backfill_months(counts: VersionedTable, booked: DataFrame, feed: DataFrame)
         .groupBy("year_month", "week_number", "classifies")
         .agg(*(F.sum(name).alias(name) for name in ("number_of_transactions", "added_count")))
     )
-    counts.upsert(recounted.filter("number_of_transactions > 0"), ["year_month"], deleted=months)
+    counts.upsert(recounted, ["year_month"], delete_where="number_of_transactions = 0")
 
 
 def late_month_backfill(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

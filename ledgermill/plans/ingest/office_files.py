@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
 from ledgermill import schemas
-from ledgermill.functions.columns import any_of
+from ledgermill.functions.columns import any_of, computed_once
 from ledgermill.functions.csv_text import split_record
 from ledgermill.functions.missing import MISSING_MARKERS
 from ledgermill.operators.cleaning import drop_incomplete
@@ -82,9 +82,7 @@ def screen_lines(lines: DataFrame) -> DataFrame:
         .when(F.isnull("cells"), "bad_quoting")
         .otherwise(_per_dataset(_cell_problem))
     )
-    # Exploding a one-element array splits each line once. As a plain column, the split would be repeated
-    # for every mention of a cell in a later filter.
-    return records.withColumn("cells", F.explode(F.array(cells))).withColumn("reason", reason).drop("has_header")
+    return records.withColumn("cells", computed_once(cells)).withColumn("reason", reason).drop("has_header")
 
 
 def typed_records(screened: DataFrame, dataset: str) -> DataFrame:

@@ -9,13 +9,14 @@ by the number of times it counts.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import computed_once
 from ledgermill.functions.dates import parse_day, parse_midnight, parse_month
 from ledgermill.functions.money import flow_totals
 from ledgermill.operators.cleaning import ObservedCleaning, drop_incomplete
@@ -68,22 +69,22 @@ class Ledger(NamedTuple):
         hot_side = "right" if details else "neither"
         return skew_join(summary, owners, "account_id", hot_side=hot_side, right_bound=self.accounts)
 
-    def activity(self, *details: str, **breakdown: Column) -> DataFrame:
-        """Sums over the `paired` rows per account, account columns ``details`` and ``breakdown``.
+    def activity(self, *details: str, per: Sequence[str] = ()) -> DataFrame:
+        """Sums over the `paired` rows per account, account columns ``details`` and transaction columns ``per``.
 
-        ``breakdown`` names expressions over a transaction, such as its month. The sums are
-        ``transaction_count``, ``amount_total``, ``total_deposit`` and ``total_withdraw``; the last two
-        are null without rows of their type.
+        The sums are ``transaction_count``, ``amount_total``, ``total_deposit`` and ``total_withdraw``;
+        the last two are null without rows of their type.
         """
-        groups = self.transactions.groupBy("account_id", *(value.alias(name) for name, value in breakdown.items()))
-        sums = groups.agg(F.expr("count(*) AS transaction_count"), F.expr("sum(amount) AS amount_total"), *flow_totals())
+        sums = self.transactions.groupBy("account_id", *per).agg(
+            F.expr("count(*) AS transaction_count"), F.expr("sum(amount) AS amount_total"), *flow_totals()
+        )
         measures = ("transaction_count", "amount_total", "total_deposit", "total_withdraw")
         weighted = [f"{measure} * copies AS {measure}" for measure in measures]
-        return self.with_owners(sums, *details).selectExpr("account_id", *breakdown, *details, *weighted)
+        return self.with_owners(sums, *details).selectExpr("account_id", *per, *details, *weighted)
 
-    def monthly_activity(self, *details: str, **breakdown: Column) -> DataFrame:
+    def monthly_activity(self, *details: str, per: Sequence[str] = ()) -> DataFrame:
         """`activity` per ``year_month``. Transactions with a malformed date form a null month."""
-        return self.activity(*details, year_month=parse_month("transaction_date"), **breakdown)
+        return self.with_transactions(with_month(self.transactions)).activity(*details, per=["year_month", *per])
 
 
 def raw_ledger(spark: SparkSession, data_dir: str) -> Ledger:
@@ -101,7 +102,7 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_month(transactions: DataFrame) -> DataFrame:
     """Add ``year_month``, which is null where the date is malformed."""
-    return transactions.withColumn("year_month", parse_month("transaction_date"))
+    return transactions.withColumn("year_month", computed_once(parse_month("transaction_date")))
 
 
 def convert_dates(frame: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def convert_dates(frame: DataFrame) -> DataFrame:
 
 def dated(transactions: DataFrame) -> DataFrame:
     """The transactions with a real date, which is added as ``day``."""
-    return transactions.withColumn("day", parse_day("transaction_date")).filter("day IS NOT NULL")
+    return transactions.withColumn("day", computed_once(parse_day("transaction_date"))).filter("day IS NOT NULL")
 
 
 def agreed_balances(accounts: DataFrame) -> DataFrame:

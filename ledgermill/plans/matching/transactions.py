@@ -1,7 +1,5 @@
 """Transactions matched with accounts, extracts, customers and the feed."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from ledgermill.operators.frames import stack
 from ledgermill.operators.joins import Condition, join_tables
 from ledgermill.operators.skew import screened_by, skew_join
 from ledgermill.plans.extracts import in_extract_months
-from ledgermill.plans.ledger import Ledger, clean_ledger, with_month
+from ledgermill.plans.ledger import Ledger, clean_ledger, dated, with_month
 from ledgermill.sources.bank import Bank
 from ledgermill.workspace import materialize
 
@@ -62,7 +60,7 @@ def transactions_before_join_date(spark: SparkSession, data_dir: str) -> DataFra
     """Transactions dated before their customer joined the bank, and by how many days."""
     transactions, accounts, customers = clean_ledger(spark, data_dir)
     paired = Ledger(
-        transactions.select("transaction_id", "account_id", parse_day("transaction_date").alias("transaction_date")),
+        dated(transactions).selectExpr("transaction_id", "account_id", "day AS transaction_date"),
         accounts.select("account_id", "customer_id"),
         customers.select("customer_id", parse_day("join_date").alias("join_date")),
     ).paired()
@@ -80,24 +78,28 @@ def feed_rows_already_booked(spark: SparkSession, data_dir: str) -> DataFrame:
     an OR, the rows that meet each rule are counted, and those that meet both are taken off once.
     """
     bank = Bank(spark, data_dir)
+    feed, ledger = missing_to_null(bank.feed), bank.transactions
     identity, content = ["transaction_id"], ["account_id", "transaction_date", "amount"]
-    matches = stack(
+    same_id = screened_by(ledger.select(*identity), feed, identity).withColumn("count", F.lit(1))
+    same_content = materialize(skew_join(ledger, feed, content, "left_semi").groupBy(*identity, *content).count())
+
+    def matches(candidates: DataFrame, keys: list[str], name: str) -> DataFrame:
+        counts = candidates.groupBy(*keys).agg(F.sum("count").alias(name))
+        return skew_join(feed.select("delivery_id", *keys), counts, keys).select("delivery_id", name)
+
+    counted = stack(
         [
-            _count_matches(bank.feed, bank.transactions, identity, "by_id"),
-            _count_matches(bank.feed, bank.transactions, content, "by_content"),
-            _count_matches(bank.feed, bank.transactions, identity + content, "by_both"),
+            matches(same_id, identity, "by_id"),
+            matches(same_content, content, "by_content"),
+            matches(same_content, identity + content, "by_both"),
         ]
-    ).na.fill(0)
-    return matches.groupBy("delivery_id").agg(
-        F.expr("sum(by_id) AS id_matches"),
-        F.expr("sum(by_content) AS content_matches"),
-        F.expr("sum(by_id + by_content - by_both) AS any_matches"),
     )
-
-
-def _count_matches(feed: DataFrame, ledger: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Per delivery that has any, the number of ledger rows that equal it in ``keys``."""
-    deliveries = drop_incomplete(feed, keys).select("delivery_id", *keys)
-    booked = screened_by(drop_incomplete(ledger, keys), deliveries, keys)
-    counts = booked.groupBy(*keys).agg(F.count("*").alias(name))
-    return skew_join(deliveries, counts, keys, right_bound=deliveries).select("delivery_id", name)
+    return (
+        counted.fillna(0)
+        .groupBy("delivery_id")
+        .agg(
+            F.expr("sum(by_id) AS id_matches"),
+            F.expr("sum(by_content) AS content_matches"),
+            F.expr("sum(by_id + by_content - by_both) AS any_matches"),
+        )
+    )

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import computed_once
 from ledgermill.functions.dates import parse_day
 from ledgermill.operators.cleaning import cleaning_counts, drop_incomplete, incomplete_rows, missing_to_null
 from ledgermill.operators.frames import stack
@@ -74,5 +75,5 @@ def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             ledger.customers.selectExpr("'customers' AS dataset", "join_date AS date_text"),
         ]
     )
-    malformed = dates.filter(parse_day("date_text").isNull())
-    return malformed.groupBy("dataset", "date_text").agg(F.count("*").alias("row_count"))
+    texts = dates.groupBy("dataset", "date_text").agg(F.count("*").alias("row_count"))
+    return texts.withColumn("day", computed_once(parse_day("date_text"))).filter("day IS NULL").drop("day")

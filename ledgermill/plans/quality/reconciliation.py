@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import parse_day
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, balance_effect, has_type, to_cents
 from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.compare import multiset_difference
 from ledgermill.operators.frames import stack
 from ledgermill.plans.extracts import extract_at, in_extract_months
+from ledgermill.plans.ledger import dated
 from ledgermill.sources.bank import Bank
 
 
@@ -31,13 +31,11 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     needed and even the busiest account has no more rows than the calendar has days.
     """
     bank = Bank(spark, data_dir)
-    flows = drop_incomplete(bank.transactions).filter(has_type(DEPOSIT, WITHDRAWAL))
-    flows = in_extract_months(flows, bank.extracts).select(
-        "account_id", parse_day("transaction_date").alias("day"), balance_effect().alias("flow")
-    )
+    booked = in_extract_months(drop_incomplete(bank.transactions), bank.extracts).filter(has_type(DEPOSIT, WITHDRAWAL))
+    flows = dated(booked).select("account_id", "day", balance_effect().alias("flow"))
     balances = drop_incomplete(bank.extracts).selectExpr("account_id", "extract_date AS day", "balance")
     timeline = (
-        stack([flows.filter("day IS NOT NULL"), balances])
+        stack([flows, balances])
         .groupBy("account_id", "day")
         .agg(F.expr("sum(flow) AS flow"), F.expr("if(min(balance) = max(balance), min(balance), NULL) AS balance"))
         .withColumn("known_day", F.when(F.isnotnull("balance"), F.col("day")))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import calendar_week, iso_year, month_of, week_number, week_start
+from ledgermill.functions.dates import calendar_week, iso_year, month_of, parse_month, week_number, week_start
 from ledgermill.functions.money import CLASSES, STANDARD_BORDERS, ClassBorders, amount_class
 from ledgermill.plans.ledger import clean_transactions, convert_dates, dated, logged_cleaning, with_month
 from ledgermill.sources.bank import Bank
@@ -17,7 +17,8 @@ WEEKLY_TABLE = "enrichedTransactionCountPerWeek"
 
 def classify(transactions: DataFrame, borders: ClassBorders = STANDARD_BORDERS) -> DataFrame:
     """Convert ``transaction_date`` to a timestamp, and add ``year_month`` and the class ``classifies``."""
-    return convert_dates(with_month(transactions)).withColumn("classifies", amount_class(borders))
+    added = {"year_month": parse_month("transaction_date"), "classifies": amount_class(borders)}
+    return convert_dates(transactions.withColumns(added))
 
 
 def daily_totals(transactions: DataFrame, borders: ClassBorders = STANDARD_BORDERS) -> DataFrame:

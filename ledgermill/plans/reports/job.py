@@ -4,7 +4,6 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgermill import schemas
 from ledgermill.config import JobConfig, Source
@@ -77,7 +76,7 @@ def paired_reports(ledger: Ledger) -> dict[str, DataFrame]:
 
     The transactions are read, shuffled and paired once for all four.
     """
-    activity = materialize(ledger.activity("customer_id", "account_type", "balance", year_month=F.col("year_month")))
+    activity = materialize(ledger.activity("customer_id", "account_type", "balance", per=["year_month"]))
     return {
         monthly.WITHDRAWALS_TABLE: monthly.account_totals(activity, "total_withdraw"),
         monthly.DEPOSITS_TABLE: monthly.account_totals(activity, "total_deposit"),

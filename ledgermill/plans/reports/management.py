@@ -13,9 +13,11 @@ def management_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     There are subtotals per month and account type, per month, and overall; a column that is summed
     over is null. Customers are counted exactly at every level.
     """
-    activity = clean_ledger(spark, data_dir).monthly_activity("customer_id", "account_type", classifies=amount_class())
+    ledger = clean_ledger(spark, data_dir)
     return (
-        activity.filter("year_month IS NOT NULL")
+        ledger.with_transactions(ledger.transactions.withColumn("classifies", amount_class()))
+        .monthly_activity("customer_id", "account_type", per=["classifies"])
+        .filter("year_month IS NOT NULL")
         .rollup("year_month", "account_type", "classifies")
         .agg(
             F.sum("transaction_count").alias("number_of_transactions"),

@@ -89,7 +89,7 @@ class VersionedTable:
         if len(upserts) > 1:
             newest = F.max("_order").over(Window.partitionBy(*commit.keys))
             changes = changes.withColumn("_newest", newest).filter("_order = _newest")
-        return unchanged.unionByName(changes.filter("_deleted IS NULL").drop("_deleted", "_order", "_newest"))
+        return unchanged.unionByName(changes.filter("NOT _deleted").drop("_deleted", "_order", "_newest"))
 
     def write(self, rows: DataFrame, mode: str = "overwrite", progress: int | None = None) -> None:
         """Commit ``rows`` in the save mode ``overwrite``, ``append``, ``ignore`` or ``errorifexists``.
@@ -110,23 +110,22 @@ class VersionedTable:
             raise ValueError(f"unknown save mode {mode!r}")
 
     def upsert(
-        self, rows: DataFrame, keys: Sequence[str], deleted: DataFrame | None = None, progress: int | None = None
+        self, rows: DataFrame, keys: Sequence[str], delete_where: str = "false", progress: int | None = None
     ) -> None:
         """Replace all stored rows that have the key of one of ``rows``, and add the rest, in one commit.
 
-        The keys listed in ``deleted`` are removed as well, unless ``rows`` brings them back. A null key
-        is a key like any other. Only the changes are written, however large the table is; they should
-        have few rows per key.
+        A row that meets the SQL condition ``delete_where`` displaces the stored rows without being added
+        itself. A null key is a key like any other. Only the changes are written, however large the table
+        is; they should have few rows per key.
         """
+        is_deletion = F.expr(f"({delete_where}) IS TRUE")
         previous = self.commit()
         if previous is None:
-            self._commit(rows, "overwrite", None, progress)
+            self._commit(rows.filter(~is_deletion), "overwrite", None, progress)
             return
         if len(previous.upserts) >= MAX_PENDING_UPSERTS or (previous.upserts and previous.keys != list(keys)):
             previous = self.compact()
-        changes = self._conform(rows, previous)
-        if deleted is not None:
-            changes = stack([changes, deleted.select(*keys, F.lit(True).alias("_deleted"))])
+        changes = self._conform(rows, previous).withColumn(_DELETED.name, is_deletion)
         self._commit(changes, "upsert", previous, progress, keys)
 
     def compact(self) -> Commit:
