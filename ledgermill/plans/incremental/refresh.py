@@ -7,7 +7,7 @@ can be repeated freely.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type, to_cents
+from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, flow_totals, has_type, to_cents
 from ledgermill.operators.frames import stack
 from ledgermill.operators.sizing import is_small
 from ledgermill.operators.skew import screened_by, skew_join
