@@ -21,3 +21,8 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
                 if takes_bank and function.__module__ == found.name and not name.startswith("_"):
                     jobs[name] = function
     return jobs
+
+
+def summary_of(job: Callable[..., DataFrame]) -> str:
+    """What a job does, in one line of plain text."""
+    return inspect.getdoc(job).splitlines()[0].replace("`", "")

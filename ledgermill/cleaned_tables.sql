@@ -79,6 +79,18 @@ customers AS (
 
 paired AS (SELECT * FROM transactions JOIN accounts USING (account_id) JOIN customers USING (customer_id)),
 
+-- The net flow and closing balance of each day with flows, for accounts whose rows agree on today's balance.
+closings AS (
+    SELECT account_id, day, flow, balance - coalesce(sum(flow) OVER later_days, 0) AS closing
+    FROM (SELECT account_id, day, sum(CASE transaction_type WHEN 'deposit' THEN amount ELSE -amount END) AS flow
+          FROM transactions
+          WHERE transaction_type IN ('deposit', 'withdrawal') AND day IS NOT NULL
+          GROUP BY account_id, day)
+    JOIN (SELECT account_id, min(balance) AS balance FROM accounts GROUP BY ALL HAVING count(DISTINCT balance) = 1)
+        USING (account_id)
+    WINDOW later_days AS (PARTITION BY account_id ORDER BY day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+),
+
 winning_deliveries AS (
     FROM deliveries QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY sent_at DESC, delivery_id DESC) = 1
 ),

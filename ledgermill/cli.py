@@ -7,25 +7,29 @@ from collections.abc import Sequence
 from datetime import datetime
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from ledgermill.catalog import all_jobs
-from ledgermill.config import JobConfig
+from ledgermill.catalog import all_jobs, summary_of
+from ledgermill.config import JobConfig, LogFiles
 from ledgermill.operators.compare import CheckFailed
 from ledgermill.plans.reports.job import check_sources, run_report_job
 from ledgermill.sources.datasets import RunFailed
 from ledgermill.sources.formats import SAVE_MODES, TABLE_FORMATS, write_table
 from ledgermill.sources.versioned import TableExists
+from ledgermill.streaming.runner import Pace
 
 logger = logging.getLogger("ledgermill")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run the command in ``argv`` and return the exit code."""
     arguments = _parser().parse_args(argv)
-    _configure_logging(arguments.log_dir)
+    configured = arguments.config.logging if "config" in arguments else None
+    _configure_logging(arguments.log_dir or configured)
     try:
         arguments.command(arguments)
-    except (RunFailed, CheckFailed, TableExists) as failure:
+    except (RunFailed, CheckFailed, TableExists, AnalysisException) as failure:
         logger.error("the run failed: %s", failure)
         return 1
     return 0
@@ -33,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgermill", description="Bank ledger analytics on Apache Spark.")
-    parser.add_argument("--log-dir", type=Path, help="also write the log to a new file in this folder")
+    parser.add_argument("--log-dir", type=LogFiles, help="also write the log to a new file in this folder")
     commands = parser.add_subparsers(required=True)
 
     report = commands.add_parser("report", help="run the monthly report job")
@@ -48,8 +52,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job on a folder of the bank's Parquet tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="one of the names that 'jobs' lists")
-    run.add_argument("data_dir")
+    run.add_argument("data_dir", help="the folder that holds bank_transactions.parquet and the other tables")
     run.add_argument("--target-dir", help="where a job that keeps tables of its own keeps them")
+    run.add_argument("--every", type=Pace, metavar="INTERVAL", help="keep a stream job running, such as '1 minute'")
     run.add_argument("--output", help="write the result to this path instead of showing its first rows")
     run.add_argument("--format", choices=TABLE_FORMATS, default="parquet", help="the format of --output")
     run.add_argument("--mode", choices=SAVE_MODES, default="errorifexists", help="the save mode of --output")
@@ -64,11 +69,12 @@ def _config(path: str) -> JobConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
-def _configure_logging(log_dir: Path | None) -> None:
+def _configure_logging(files: LogFiles | None) -> None:
     handlers: list[logging.Handler] = [logging.StreamHandler()]
-    if log_dir:
-        log_dir.mkdir(parents=True, exist_ok=True)
-        handlers.append(logging.FileHandler(log_dir / f"ledgermill-{datetime.now():%Y%m%dT%H%M%S.%f}.log"))
+    if files:
+        folder = Path(files.folder)
+        folder.mkdir(parents=True, exist_ok=True)
+        handlers.append(logging.FileHandler(folder / f"{files.name}-{datetime.now():%Y%m%dT%H%M%S.%f}.log"))
     for handler in handlers:
         handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
     logger.handlers = handlers
@@ -92,15 +98,18 @@ def _check(arguments: argparse.Namespace) -> None:
 
 def _list_jobs(_arguments: argparse.Namespace) -> None:
     for name, job in all_jobs().items():
-        print(f"{name:37} {inspect.getdoc(job).splitlines()[0].replace('`', '')}")
+        print(f"{name:37} {summary_of(job)}")
 
 
 def _run_job(arguments: argparse.Namespace) -> None:
     job = all_jobs()[arguments.job]
-    options = {"target_dir": arguments.target_dir} if arguments.target_dir else {}
-    if options and "target_dir" not in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if arguments.target_dir and "target_dir" not in parameters:
         arguments.usage_error(f"{arguments.job} keeps no tables; use --output to store its result")
-    result = job(_session(), arguments.data_dir, **options)
+    if arguments.every and "pace" not in parameters:
+        arguments.usage_error(f"{arguments.job} isn't a stream job")
+    options = {"target_dir": arguments.target_dir, "pace": arguments.every}
+    result = job(_session(), arguments.data_dir, **{name: value for name, value in options.items() if value})
     if arguments.output:
         write_table(result, arguments.output, arguments.format, arguments.mode)
         logger.info("wrote %s", arguments.output)

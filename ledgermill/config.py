@@ -1,12 +1,16 @@
-"""Configuration of the monthly report job: where it reads, where it writes, and the class borders."""
+"""Configuration of the monthly report job: where it reads, writes and logs, and the class borders."""
 
 import json
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 from ledgermill.functions.money import STANDARD_BORDERS, ClassBorders
 from ledgermill.sources.formats import check_format, check_save_mode
 
+# Other names for the settings, as existing configuration files spell them.
+_ALIASES = {"basepath": "folder", "type": "format", "loadMode": "mode", "logFileName": "name"}
+
 
 @dataclass(frozen=True)
 class Source:
@@ -17,7 +21,7 @@ class Source:
 
     folder: str
     format: str = "csv"
-    multiline: bool = True
+    multiline: bool | None = None
 
     def __post_init__(self) -> None:
         check_format(self.format)
@@ -40,20 +44,35 @@ class Target:
         return f"{self.folder.rstrip('/')}/{table}"
 
 
+@dataclass(frozen=True)
+class LogFiles:
+    """A local folder in which each run starts a log file, named ``name`` plus the time."""
+
+    folder: str
+    name: str = "ledgermill"
+
+
 @dataclass(frozen=True)
 class JobConfig:
+    """All settings of a run. Each field is a section of the JSON file."""
+
     source: Source
     target: Target
     classes: ClassBorders = STANDARD_BORDERS
+    logging: LogFiles | None = None
 
     @classmethod
     def from_file(cls, path: str | Path) -> "JobConfig":
-        """Load a JSON file with the sections ``source``, ``target`` and, optionally, ``classes``."""
-        kinds = {"source": Source, "target": Target, "classes": ClassBorders}
+        """Load a JSON file. A misspelt section or setting is an error, not a silent default."""
         try:
             sections = dict(json.loads(Path(path).read_text(encoding="utf-8")))
-            if unknown := sorted(sections.keys() - kinds.keys()):
-                raise ValueError(f"unknown sections {unknown}")
-            return cls(**{name: kinds[name](**settings) for name, settings in sections.items()})
+            return cls(**{name: _section(name, dict(settings)) for name, settings in sections.items()})
         except (TypeError, ValueError) as error:
             raise ValueError(f"invalid configuration in {path}: {error}") from error
+
+
+def _section(name: str, settings: dict[str, Any]) -> Any:
+    kinds = {"source": Source, "target": Target, "classes": ClassBorders, "logging": LogFiles}
+    if name not in kinds:
+        raise ValueError(f"unknown section {name!r}")
+    return kinds[name](**{_ALIASES.get(key, key): value for key, value in settings.items()})

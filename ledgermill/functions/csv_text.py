@@ -11,18 +11,23 @@ from ledgermill.functions.columns import as_column
 # The RFC 4180 grammar. Possessive quantifiers keep matching linear, and off the stack, on long lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_NEEDS_GRAMMAR = r'["\r\n]'
+_PLAIN_RECORD = r'\A[^"\r\n]*+\z'
 
 
-def split_record(line: Column | str) -> Column:
-    """The line's cells, unquoted and untrimmed, or null if the line isn't one RFC 4180 record."""
+def split_fields(line: Column | str) -> Column:
+    """The line's fields as they are written, or null if the line isn't one RFC 4180 record."""
     line = as_column(line)
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.rlike(_NEEDS_GRAMMAR), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(fields, _unquote)
-    )
+    by_grammar = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(line.rlike(_PLAIN_RECORD), F.split(line, ",")).when(line.rlike(_RECORD), by_grammar)
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The text of one of `split_fields`: without its outer quotes, doubled quotes made one, nothing trimmed."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def ends_inside_quotes(line: Column | str) -> Column:
+    """True if a quoted cell is still open at the end of the line."""
+    line = as_column(line)
+    return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)

@@ -34,6 +34,11 @@ def month_of(day: Column | str) -> Column:
     return F.substring(as_column(day).cast("string"), 1, 7)
 
 
+def month_index(day: Column | str) -> Column:
+    """A number for the day's month that rises by one from each month to the next."""
+    return 12 * F.year(day) + F.month(day)
+
+
 def week_number(day: Column | str) -> Column:
     """The reports' week of the month: the day's ISO week, less that of the month's first day, plus 1.
 

@@ -41,7 +41,9 @@ def _present(field: StructField, markers: Sequence[str]) -> str:
     """SQL that is true where the field has a value. It never casts, so it is safe in ANSI mode."""
     name = quoted(field.name)
     if isinstance(field.dataType, StringType) and markers:
-        return f"{name} IS NOT NULL AND {name} NOT IN ({', '.join(map(_literal, markers))})"
+        # Most values are longer than any marker, and measuring them is cheaper than looking them up.
+        is_longer = f"octet_length({name}) > {max(len(marker.encode()) for marker in markers)}"
+        return f"{name} IS NOT NULL AND ({is_longer} OR {name} NOT IN ({', '.join(map(_literal, markers))}))"
     if isinstance(field.dataType, (FloatType, DoubleType)):
         return f"{name} IS NOT NULL AND NOT isnan({name})"
     return f"{name} IS NOT NULL"

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import as_column
+
 DEPOSIT = "deposit"
 WITHDRAWAL = "withdrawal"
 
@@ -65,8 +67,13 @@ def flow_totals() -> list[Column]:
 
 
 def to_cents(value: Column | str) -> Column:
-    """The value rounded to two decimals, halves away from zero."""
-    return F.round(value, 2)
+    """The value rounded to two decimals, halves away from zero.
+
+    ``round`` goes through a decimal for every value, so it is kept for those that lie near a half.
+    """
+    cents = as_column(value) * 100
+    nearest = F.rint(cents) + 0.0  # Adding zero turns -0.0 into 0.0.
+    return F.when(F.abs(cents - nearest) < 0.25, nearest / 100).otherwise(F.round(value, 2))
 
 
 def log_size(value: Column | str) -> Column:

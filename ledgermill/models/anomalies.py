@@ -24,18 +24,19 @@ _HABIT = ["account_id", "transaction_type"]
 _PEERS = ["account_type", "cohort", "transaction_type"]
 
 
-def unusual_transaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rank every complete transaction by how unusual its size is.
+def unusual_transaction_scores(spark: SparkSession, data_dir: str, min_score: float = 2.0) -> DataFrame:
+    """Score every complete transaction by how unusual its size is, and rank those that deserve a review.
 
     Sizes are compared on a logarithmic scale and within a transaction type. ``account_deviation`` is the
     distance, in standard deviations, from the account's other transactions; a transaction is left out of
     its own baseline so that it can't hide itself. ``peer_deviation`` is the distance from accounts of the
     same type whose customers joined in the same years. ``score`` combines the two, and ``review_rank`` is
-    1 plus the number of transactions with a higher score.
+    1 plus the number of transactions with a higher score. The queue holds all that reach ``min_score``;
+    0 ranks the whole ledger.
     """
     ledger = clean_ledger(spark, data_dir)
     sized = ledger.transactions.withColumn("size", F.least(log_size("amount"), F.lit(MAX_LOG_SIZE)))
-    habits = materialize(_account_habits(ledger.with_transactions(sized)))
+    habits = materialize(_account_habits(Ledger(sized, ledger.accounts, ledger.customers)))
     baselines = skew_join(habits, with_known_size(_peer_habits(habits)), _PEERS, null_safe=True)
 
     size, others = F.col("size"), F.col("number") - 1 + PEER_WEIGHT
@@ -48,7 +49,8 @@ def unusual_transaction_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         _deviation(size, F.col("peer_mean"), F.col("peer_square")).alias("peer_deviation"),
     )
     score = OWN_SHARE * F.abs("account_deviation") + (1 - OWN_SHARE) * F.abs("peer_deviation")
-    return _ranked(materialize(deviations.withColumn("score", F.round(score, 2))))
+    scored = deviations.withColumn("score", F.rint(100 * score) / 100)
+    return _ranked(materialize(scored.filter(F.col("score") >= min_score)))
 
 
 def _account_habits(ledger: Ledger) -> DataFrame:

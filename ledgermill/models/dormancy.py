@@ -9,8 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import parse_day
-from ledgermill.plans.ledger import clean_transactions
+from ledgermill.plans.ledger import clean_transactions, dated
 from ledgermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -27,12 +26,13 @@ def predict_account_dormancy(spark: SparkSession, data_dir: str, quarter_start:
     how well the risks rank the accounts.
     """
     start = F.lit(quarter_start)
-    days = clean_transactions(spark, data_dir).select("account_id", parse_day("transaction_date").alias("day"))
+    days = dated(clean_transactions(spark, data_dir))
     accounts = materialize(
         days.groupBy("account_id").agg(_outlook(F.add_months(start, -3)).alias("past"), _outlook(start).alias("next"))
     )
     risk = _fit(accounts.select("past.*").filter("was_active"))
-    scored = accounts.select("account_id", "next.*").filter("was_active").select("account_id", "went_quiet", risk.alias("risk"))
+    active = accounts.select("account_id", "next.*").filter("was_active")
+    scored = active.select("account_id", "went_quiet", risk.alias("risk"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(scored.selectExpr("risk", "double(went_quiet) AS label"))
     logger.info("dormancy risk: area under the ROC curve %.3f", area)

@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import DEPOSIT, has_type, is_finite, log_size
+from ledgermill.functions.dates import month_index
+from ledgermill.functions.money import DEPOSIT, has_type, is_finite, log_size, to_cents
 from ledgermill.plans.ledger import clean_transactions, dated
 from ledgermill.workspace import materialize
 
@@ -32,17 +33,19 @@ def forecast_monthly_deposits(spark: SparkSession, data_dir: str, month: date =
         F.expr("totals[0] AS actual_deposit"),
         _forecast(F.lit(0), window).alias("forecast_deposit"),
     )
-    errors = forecasts.agg(*(_mean_error(name, "actual_deposit") for name in ("forecast_deposit", "last_month_deposit")))
-    logger.info("deposit forecast from %d months: mean log error %s, against %s for last month", window, *errors.first())
+    estimates = ("forecast_deposit", "last_month_deposit")
+    errors = forecasts.agg(*(_mean_error(name, "actual_deposit") for name in estimates)).first()
+    logger.info("deposit forecast from %d months: mean log error %s, against %s for last month", window, *errors)
     return forecasts
 
 
 def _monthly_totals(transactions: DataFrame, month: date) -> DataFrame:
     """Per account, the array ``totals`` of its deposits in ``month``, the month before, and so on back."""
-    months_back = 12 * (month.year - F.year("day")) + month.month - F.month("day")
+    months_back = month_index(F.lit(month)) - month_index("day")
     deposits = dated(transactions.filter(has_type(DEPOSIT))).withColumn("back", months_back)
-    totals = [f"round(sum(if(back = {back}, amount, 0)), 2)" for back in range(1 + _BACKTEST_MONTHS + max(_WINDOWS))]
-    accounts = deposits.groupBy("account_id").agg(F.expr(f"array({', '.join(totals)}) AS totals"), F.expr("max(back) AS oldest"))
+    months = range(1 + _BACKTEST_MONTHS + max(_WINDOWS))
+    totals = F.array(*(to_cents(F.expr(f"sum(if(back = {back}, amount, 0))")) for back in months))
+    accounts = deposits.groupBy("account_id").agg(totals.alias("totals"), F.max("back").alias("oldest"))
     return accounts.filter("oldest > 0").drop("oldest")
 
 

@@ -17,10 +17,10 @@ from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type, is_finite,
 from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.sizing import with_known_size
 from ledgermill.operators.skew import skew_join
-from ledgermill.plans.ledger import dated
+from ledgermill.plans.ledger import dated, is_dated_before
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.formats import publish
-from ledgermill.workspace import output_folder
+from ledgermill.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -36,20 +36,32 @@ class Level(NamedTuple):
     prior_rows: float
 
 
-def shrunk_means(training: DataFrame, rows: DataFrame, levels: Sequence[Level], start: float) -> DataFrame:
+def shrunk_means(
+    training: DataFrame, rows: DataFrame, levels: Sequence[Level], account_level: Level, start: float
+) -> DataFrame:
     """Add to ``rows`` an ``estimate`` of the column ``target`` of ``training``.
 
-    The estimate begins at ``start``. Each level, from coarse to fine, moves it towards the mean of the
-    row's group, the further the more training rows that group has. An account with a long history thus
-    speaks for itself, and a new one is treated like its peers. Training is one aggregate per level.
+    The estimate begins at ``start``. Each of the bank-wide ``levels``, which must refine the one before,
+    moves it towards the mean of the row's group, the further the more training rows that group has. The
+    ``account_level`` does so last. An account with a long history thus speaks for itself, and a new one
+    is treated like its peers. Training is two aggregates.
     """
-    rows = rows.withColumn("estimate", F.lit(start))
-    for keys, prior_rows in levels:
-        groups = training.groupBy(*keys).agg(F.expr("sum(target) AS group_sum"), F.expr("count(*) AS group_rows"))
-        moved = F.expr(f"coalesce((group_sum + {prior_rows}D * estimate) / (group_rows + {prior_rows}D), estimate)")
-        joined = skew_join(rows, with_known_size(groups), keys, "left")
-        rows = joined.withColumn("estimate", moved).drop("group_sum", "group_rows")
-    return rows
+
+    def regroup(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return groups.groupBy(*keys).agg(F.sum("target").alias("target"), F.sum("number").alias("number"))
+
+    def moved_towards(estimates: DataFrame, groups: DataFrame, level: Level) -> DataFrame:
+        prior = F.lit(level.prior_rows)
+        moved = F.coalesce((F.col("target") + prior * F.col("estimate")) / (F.col("number") + prior), "estimate")
+        joined = skew_join(estimates, regroup(groups, level.keys), level.keys, "left")
+        return joined.withColumn("estimate", moved).drop("target", "number")
+
+    training = training.withColumn("number", F.lit(1))
+    population = materialize(regroup(training, levels[-1].keys))
+    estimates = with_known_size(rows).withColumn("estimate", F.lit(start))
+    for level in levels:
+        estimates = moved_towards(estimates, population, level)
+    return moved_towards(estimates, training, account_level)
 
 
 def predict_missing_transaction_type(
@@ -66,13 +78,12 @@ def predict_missing_transaction_type(
             "roundness": F.expr("int(amount % 1 = 0) + int(amount % 10 = 0)"),
         }
     )
-    is_typed, is_check = has_type(DEPOSIT, WITHDRAWAL), F.col("day") >= F.lit(check_from)
+    is_typed, is_check = has_type(DEPOSIT, WITHDRAWAL), ~is_dated_before(check_from)
     training = usable.filter(is_typed & ~is_check).withColumn("target", has_type(DEPOSIT).cast("double"))
-    levels = [
-        Level(["size_band", "roundness", "day_of_month"], prior_rows=2),
-        Level(["size_band", "roundness", "account_id"], prior_rows=3),
-    ]
-    scored = shrunk_means(training, usable.filter(F.isnull("transaction_type") | (is_typed & is_check)), levels, 0.5)
+    wanted = usable.filter(F.isnull("transaction_type") | (is_typed & is_check))
+    levels = [Level(["size_band", "roundness", "day_of_month"], prior_rows=2)]
+    account_level = Level(["size_band", "roundness", "account_id"], prior_rows=3)
+    scored = shrunk_means(training, wanted, levels, account_level, start=0.5)
     proposals = scored.select(
         *schemas.TRANSACTIONS.names,
         F.col("estimate").alias("deposit_probability"),
@@ -93,14 +104,11 @@ def estimate_missing_amounts(
     which picks up monthly pay and rent. The log also gives the money that the reports leave out.
     """
     usable = _usable(spark, data_dir, "transaction_type")
-    is_check = F.col("day") >= F.lit(check_from)
+    is_check = ~is_dated_before(check_from)
     training = usable.filter(is_finite("amount") & ~is_check).withColumn("target", log_size("amount"))
-    levels = [
-        Level(["transaction_type"], prior_rows=0),
-        Level(["transaction_type", "day_of_month"], prior_rows=5),
-        Level(["transaction_type", "day_of_month", "account_id"], prior_rows=0.5),
-    ]
-    scored = shrunk_means(training, usable.filter(F.isnull("amount") | is_check), levels, 0.0)
+    levels = [Level(["transaction_type"], prior_rows=0), Level(["transaction_type", "day_of_month"], prior_rows=5)]
+    account_level = Level(["transaction_type", "day_of_month", "account_id"], prior_rows=0.5)
+    scored = shrunk_means(training, usable.filter(F.isnull("amount") | is_check), levels, account_level, start=0.0)
     estimates = scored.select(*schemas.TRANSACTIONS.names, F.expm1("estimate").alias("estimated_amount"))
     table = publish(estimates, f"{output_folder(spark, target_dir)}/{AMOUNTS_TABLE}")
     check = table.agg(

@@ -1,5 +1,7 @@
 """Class borders learned from the amounts themselves."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ def recalibrated_amount_classes(spark: SparkSession, data_dir: str, iterations:
     and end early when the centres stop moving.
     """
     positive = clean_transactions(spark, data_dir).filter((F.col("amount") > 0) & is_finite("amount"))
-    amounts = materialize(positive.groupBy("amount").agg(F.expr("count(*) AS number")).withColumn("log", F.ln("amount")))
+    amounts = materialize(positive.groupBy("amount").agg(F.count("*").alias("number"), F.ln("amount").alias("log")))
     assignment, centres = amount_class(), {}
     for _ in range(iterations):
         moved = dict(amounts.groupBy(assignment).agg(F.expr("sum(log * number) / sum(number)")).collect())
@@ -33,7 +35,8 @@ def recalibrated_amount_classes(spark: SparkSession, data_dir: str, iterations:
 def _nearest_class(centres: dict[str, float]) -> Column:
     """The class whose centre is nearest to ``log``, the lower on ties. Centres rise with their classes."""
     rising = [name for name in CLASSES if name in centres]
-    choice = f"'{rising[-1]}'"
-    for lower, higher in reversed(list(zip(rising, rising[1:]))):
-        choice = f"if(abs(log - ({centres[lower]!r}D)) <= abs(log - ({centres[higher]!r}D)), '{lower}', {choice})"
-    return F.expr(choice)
+    distance = {name: F.abs(F.col("log") - centre) for name, centre in centres.items()}
+    choice = F.lit(rising[-1])
+    for lower, higher in reversed(list(pairwise(rising))):
+        choice = F.when(distance[lower] <= distance[higher], lower).otherwise(choice)
+    return choice

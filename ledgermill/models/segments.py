@@ -18,7 +18,9 @@ logger = logging.getLogger(__name__)
 def customer_behaviour(ledger: Ledger) -> DataFrame:
     """Per customer, over the paired rows: their number, mean absolute amount and share of deposits."""
     per_account = ledger.transactions.groupBy("account_id").agg(
-        F.expr("count(*) AS number"), F.expr("sum(abs(amount)) AS size"), F.count_if(has_type(DEPOSIT)).alias("deposits")
+        F.count("*").alias("number"),
+        F.sum(F.abs("amount")).alias("size"),
+        F.count_if(has_type(DEPOSIT)).alias("deposits"),
     )
     return (
         ledger.with_owners(per_account, "customer_id")
@@ -32,7 +34,7 @@ def customer_behaviour(ledger: Ledger) -> DataFrame:
 
 
 def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, seed: int = 0) -> DataFrame:
-    """Add a ``segment`` to `customer_behaviour` by k-means.
+    """Cluster the customers, with k-means, by how often they transact, how much, and how often they deposit.
 
     Counts and sizes enter as logarithms, so that the largest customers don't claim a segment each, and all
     three measures are scaled to the same variance.
@@ -40,7 +42,8 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, see
     customers = materialize(customer_behaviour(clean_ledger(spark, data_dir)))
     finite_size = F.least("mean_size", F.lit(sys.float_info.max))
     measures = [F.ln("transaction_count"), F.log1p(finite_size), F.col("deposit_share")]
-    total, *moments = customers.agg(F.count("*"), *(F.array(F.avg(each), F.stddev_pop(each)) for each in measures)).first()
+    statistics = [F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
+    total, *moments = customers.agg(F.count("*"), *statistics).first()
     if not total:
         return customers.withColumn("segment", F.lit(0))
     scaled = [(measure - mean) / (deviation or 1.0) for measure, (mean, deviation) in zip(measures, moments)]

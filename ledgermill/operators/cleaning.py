@@ -5,23 +5,29 @@ from collections.abc import Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from ledgermill.functions.missing import MISSING_MARKERS, all_present, value_or_null
 
 _COUNTS = ("count(*) AS input_rows", "count_if(NOT _complete) AS dropped_rows", "count_if(_complete) AS kept_rows")
 
 
+def _fields(frame: DataFrame, columns: Sequence[str] | None) -> list[StructField]:
+    return frame.schema.fields if columns is None else [frame.schema[name] for name in columns]
+
+
 def is_complete(
     frame: DataFrame, columns: Sequence[str] | None = None, markers: Sequence[str] = MISSING_MARKERS
 ) -> Column:
     """True for the rows of ``frame`` that have a value in each of ``columns``, by default in all."""
-    schema = frame.schema
-    return all_present(schema.fields if columns is None else [schema[name] for name in columns], markers)
+    return all_present(_fields(frame, columns), markers)
 
 
-def missing_to_null(frame: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
-    """Replace NaN and missing markers by null in every column."""
-    return frame.select(*(value_or_null(field, markers) for field in frame.schema))
+def missing_to_null(
+    frame: DataFrame, columns: Sequence[str] | None = None, markers: Sequence[str] = MISSING_MARKERS
+) -> DataFrame:
+    """Replace NaN and missing markers by null in each of ``columns``, by default in all."""
+    return frame.withColumns({field.name: value_or_null(field, markers) for field in _fields(frame, columns)})
 
 
 def drop_incomplete(
@@ -35,10 +41,10 @@ def incomplete_rows(
     frame: DataFrame, columns: Sequence[str] | None = None, markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """The rows that `drop_incomplete` drops, with their gaps nulled and named in ``missing_columns``."""
-    checked = frame.columns if columns is None else columns
-    gaps = [F.when(~is_complete(frame, [name], markers), name) for name in checked]
-    nulled = {name: value_or_null(frame.schema[name], markers) for name in checked}
-    dropped = frame.filter(~is_complete(frame, checked, markers))
+    fields = _fields(frame, columns)
+    gaps = [F.when(~all_present([field], markers), field.name) for field in fields]
+    nulled = {field.name: value_or_null(field, markers) for field in fields}
+    dropped = frame.filter(~all_present(fields, markers))
     return dropped.withColumns({**nulled, "missing_columns": F.concat_ws(",", *gaps)})
 
 

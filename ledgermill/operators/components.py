@@ -51,44 +51,46 @@ def _edges_between_leaders(offers: DataFrame, chosen: DataFrame) -> DataFrame:
     ones = skew_join(offers, chosen.withColumnRenamed("component", "one"), "node", hot_side="neither")
     links = ones.select("one", "leader").distinct()
     both = skew_join(links, chosen.selectExpr("node AS leader", "component AS other"), "leader")
-    return both.filter("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
+    apart = both.filter("one <> other")
+    return apart.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
 
 
 def _offer_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFrame:
     """For each chunk of edges and each ``node`` in it, the ``leader`` of lowest ``rank`` that it reaches there."""
 
-    def offers(chunk: pa.Table) -> pa.RecordBatch:
-        def both_ends(first: str, second: str) -> pa.Array:
-            return pa.concat_arrays(chunk[first].chunks + chunk[second].chunks)
-
-        nodes = both_ends("one", "other").dictionary_encode()
-        ranks = np.empty(len(nodes.dictionary), np.int64)
-        ranks[nodes.indices.to_numpy()] = both_ends("one_rank", "other_rank").to_numpy()
-        by_rank = np.argsort(ranks)
-        one, other = np.split(np.argsort(by_rank)[nodes.indices.to_numpy()], 2)
-
-        # Nodes are now numbered by rank. Hang each tree under a lower neighbour and flatten, until no edge joins two.
-        parent = np.arange(len(ranks))
-        while (apart := parent[one] != parent[other]).any():
-            one, other = parent[one[apart]], parent[other[apart]]
-            np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
-            while ((grandparent := parent[parent]) != parent).any():
-                parent = grandparent
-        leaders = by_rank[parent]
-        columns = [nodes.dictionary.take(by_rank), nodes.dictionary.take(leaders), pa.array(ranks[leaders])]
-        return pa.RecordBatch.from_arrays(columns, ["node", "leader", "rank"])
-
-    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held, held_rows = [], 0
         for batch in batches:
             held.append(batch)
             held_rows += batch.num_rows
             if held_rows >= edges_per_chunk:
-                yield offers(pa.Table.from_batches(held))
+                yield pa.Table.from_batches(held)
                 held, held_rows = [], 0
         if held_rows:
-            yield offers(pa.Table.from_batches(held))
+            yield pa.Table.from_batches(held)
+
+    def lowest_reached(node_count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """Hang each tree of nodes under a lower neighbour and flatten, until no edge joins two trees."""
+        parent = np.arange(node_count)
+        while (apart := parent[one] != parent[other]).any():
+            one, other = parent[one[apart]], parent[other[apart]]
+            np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+            while ((grandparent := parent[parent]) != parent).any():
+                parent = grandparent
+        return parent
+
+    def offers(chunk: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(chunk["one"].chunks + chunk["other"].chunks).dictionary_encode()
+        nodes, node_of_end = ends.dictionary, ends.indices.to_numpy()
+        ranks = np.empty(len(nodes), np.int64)
+        ranks[node_of_end] = np.concatenate([chunk["one_rank"], chunk["other_rank"]])
+        by_rank = np.argsort(ranks)
+        numbered_by_rank = np.argsort(by_rank)[node_of_end]
+        leaders = by_rank[lowest_reached(len(nodes), *np.split(numbered_by_rank, 2))]
+        return pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})
 
+    # The helpers are local so that they travel with the task, and executors needn't have the library installed.
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("one", "other")})
     node_type = edges.schema["one"].dataType.simpleString()
-    return ranked.mapInArrow(in_chunks, f"node {node_type}, leader {node_type}, rank bigint")
+    schema = f"node {node_type}, leader {node_type}, rank bigint"
+    return ranked.mapInArrow(lambda batches: map(offers, in_chunks(batches)), schema)

@@ -6,10 +6,11 @@ leaving it empty. Two different texts share a pattern exactly if they are one ed
 on hashed patterns meets matching texts only, however many texts a block holds.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermill.operators.skew import skew_join
+from ledgermill.workspace import materialize
 
 # Texts up to this length are hashed in one piece.
 _MIN_CHUNK = 32
@@ -21,11 +22,12 @@ def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     The result has the columns ``block``, ``first_text`` and ``second_text``, and each pair once.
     """
     distinct = texts.select(block, text).distinct().withColumn("text_id", F.xxhash64(block, text))
-    patterns = _patterns(distinct, block, text)
-    # Spark doesn't know how much the patterns outnumber the texts, and might broadcast them unasked.
+    # The texts that fit a pattern differ in its gap alone, so there are no more of them than there are characters.
+    fitting = F.count("*").over(Window.partitionBy("pattern"))
+    shared = materialize(_patterns(distinct, block, text).withColumn("fitting", fitting).filter("fitting > 1"))
     candidates = (
-        patterns.withColumnRenamed("text_id", "first_id")
-        .join(patterns.withColumnRenamed("text_id", "second_id").hint("merge"), "pattern")
+        shared.selectExpr("pattern", "text_id AS first_id")
+        .join(shared.selectExpr("pattern", "text_id AS second_id"), "pattern")
         .filter("first_id <= second_id")
         .select("first_id", "second_id")
         .distinct()

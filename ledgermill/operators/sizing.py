@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from ledgermill.workspace import materialize
 
+# By default, Spark cuts files into splits of no less than this size.
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, which derives from the size of the files. Runs no job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job."""
-    estimate = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(estimate) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether `estimated_bytes` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def with_known_size(frame: DataFrame) -> DataFrame:
@@ -24,3 +31,12 @@ def with_known_size(frame: DataFrame) -> DataFrame:
 def measured_bytes(frame: DataFrame) -> int:
     """The size of all rows written out as text, which errs on the large side. Runs one job."""
     return frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
+def spread(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Share out a scan that is too small to give every core a split, ahead of costly work per row.
+
+    A larger scan is parallel as it is, and isn't shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if estimated_bytes(scan) >= cores * _SMALLEST_SPLIT_BYTES else scan.repartition(cores, unique_key)

@@ -12,7 +12,7 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, FractionalType
 
 from ledgermill.functions.columns import quoted
 from ledgermill.operators.sizing import is_small
@@ -99,19 +99,11 @@ def skew_join(
     right_side = Side(right, partners, hot_keys(right, partners) if hot_side in ("right", "both") else {})
     if how == "left" and right_side.hot:
         pairs = salted_join(left_side, right_side, condition, "inner").drop(*partners)
-        return pairs.unionByName(salted_join(left_side, right_keys, condition, "left_anti"), allowMissingColumns=True)
+        unmatched = salted_join(left_side, right_keys, condition, "left_anti")
+        return pairs.unionByName(unmatched, allowMissingColumns=True)
     return salted_join(left_side, right_side, condition, how).drop(*partners)
 
 
-def screened_by(rows: DataFrame, wanted: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Drop the rows whose key isn't in ``wanted``, if a broadcast can do that; else return them all.
-
-    Put it on a large table that is about to be aggregated or shuffled only to be joined to ``wanted``.
-    """
-    wanted = wanted.select(keys if isinstance(keys, str) else list(keys))
-    return skew_join(rows, wanted, keys, "left_semi") if is_small(wanted) else rows
-
-
 def salted_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
     """A shuffle join in which every hot key is spread over several tasks.
 
@@ -145,9 +137,14 @@ def _one_piece(side: Side) -> Column:
 
     It follows from the row's values and its input partition, not from its position or from chance, so
     a task that is run again sends each row to the same place. Copies of one row are still spread,
-    because they come from different partitions.
+    because they come from different partitions. Fractions are left out, since the last digit of a
+    recomputed sum can differ.
     """
-    values = [quoted(column.name) for column in side.rows.schema if isinstance(column.dataType, AtomicType)]
+    values = [
+        quoted(column.name)
+        for column in side.rows.schema
+        if isinstance(column.dataType, AtomicType) and not isinstance(column.dataType, FractionalType)
+    ]
     return F.zeroifnull(F.pmod(F.hash(F.spark_partition_id(), *values), _piece_count(side.keys, side.hot)))
 
 

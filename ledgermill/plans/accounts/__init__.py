@@ -1 +1 @@
-"""Activity, balances and outliers per account."""
+"""Activity, balances, habits and outliers per account."""

@@ -1,18 +1,13 @@
-"""What each account does over time.
-
-The windows here run over one row per account and day, never over transactions, so the busiest account
-is no larger than the calendar by the time its rows meet in one task.
-"""
+"""How active each account is, and which of its transactions stand out."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import parse_day
-from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, balance_effect, has_type, to_cents
+from ledgermill.functions.money import DEPOSIT, STANDARD_BORDERS, WITHDRAWAL, has_type, is_high, to_cents
 from ledgermill.operators.frames import stack
 from ledgermill.operators.medians import with_lower_median
-from ledgermill.operators.skew import skew_join
-from ledgermill.plans.ledger import agreed_balances, clean_ledger, clean_transactions, dated
+from ledgermill.plans.ledger import clean_ledger, clean_transactions, dated
 from ledgermill.workspace import materialize
 
 
@@ -24,10 +19,15 @@ def account_activity_status(spark: SparkSession, data_dir: str, dormant_after_da
     ledger = clean_ledger(spark, data_dir)
     days = ledger.transactions.select("account_id", parse_day("transaction_date").alias("day"))
     listed = ledger.accounts.select("account_id", F.lit(True).alias("is_listed"))
+    # Stacking the accounts under their transactions adds the unused ones without a join.
     accounts = materialize(
         stack([days, listed])
         .groupBy("account_id")
-        .agg(F.expr("count(day) AS transaction_count"), F.expr("max(day) AS last_date"), F.expr("any(is_listed) AS is_listed"))
+        .agg(
+            F.count("day").alias("transaction_count"),
+            F.max("day").alias("last_date"),
+            F.bool_or("is_listed").alias("is_listed"),
+        )
     )
     idle_days = F.datediff(accounts.agg(F.max("last_date")).scalar(), "last_date")
     status = F.when(F.isnull("last_date"), "unused").when(F.col("idle_days") > dormant_after_days, "dormant")
@@ -39,38 +39,25 @@ def account_activity_status(spark: SparkSession, data_dir: str, dormant_after_da
     )
 
 
-def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's net flow and closing balance on every day with deposits or withdrawals.
+def rolling_30_day_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On each day that an account withdraws, its withdrawals over that day and the 29 days before.
 
-    Balances are rebuilt backwards from today's, so accounts whose rows disagree on it are left out.
+    The window runs over daily totals, so the busiest account has no more rows in it than the calendar has days.
     """
-    ledger = clean_ledger(spark, data_dir)
-    flows = dated(ledger.transactions.filter(has_type(DEPOSIT, WITHDRAWAL)))
-    days = flows.groupBy("account_id", "day").agg(F.sum(balance_effect()).alias("flow"))
-    later = Window.partitionBy("account_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    return skew_join(days, agreed_balances(ledger.accounts), "account_id", hot_side="neither").select(
-        "account_id",
-        F.col("day").alias("transaction_date"),
-        to_cents("flow").alias("net_flow"),
-        to_cents(F.col("balance") - F.zeroifnull(F.sum("flow").over(later))).alias("closing_balance"),
-    )
-
-
-def rolling_30_day_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On each day that an account withdraws, its withdrawals over that day and the 29 days before."""
     withdrawals = dated(clean_transactions(spark, data_dir).filter(has_type(WITHDRAWAL)))
-    days = withdrawals.groupBy("account_id", "day").agg(F.expr("count(*) AS number"), F.expr("sum(amount) AS amount"))
+    days = withdrawals.groupBy("account_id", "day").agg(F.count("*").alias("number"), F.sum("amount").alias("amount"))
     last_30_days = Window.partitionBy("account_id").orderBy(F.unix_date("day")).rangeBetween(-29, Window.currentRow)
-    return days.select(
+    totals = days.select(
         "account_id",
         F.col("day").alias("transaction_date"),
         F.sum("number").over(last_30_days).alias("withdrawal_count"),
-        to_cents(F.sum("amount").over(last_30_days)).alias("total_withdraw"),
+        F.sum("amount").over(last_30_days).alias("total_withdraw"),
     )
+    return totals.withColumn("total_withdraw", to_cents("total_withdraw"))
 
 
 def account_amount_outliers(spark: SparkSession, data_dir: str, factor: int = 10, min_rows: int = 10) -> DataFrame:
-    """Transactions of more than ``factor`` times the median of their account and type.
+    """Transactions that are high for their own account: over ten times the median of its amounts of that type.
 
     A group needs ``min_rows`` transactions and a positive median to say what is usual. Amounts are
     compared in whole cents.
@@ -79,3 +66,24 @@ def account_amount_outliers(spark: SparkSession, data_dir: str, factor: int = 10
     rows = with_lower_median(clean_transactions(spark, data_dir), keys, "amount", "median_amount")
     judged = rows.filter(F.col("group_rows") >= min_rows).filter("median_amount > 0").drop("group_rows")
     return judged.filter(to_cents("amount") > to_cents(factor * to_cents("median_amount")))
+
+
+def split_high_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account deposits or withdraws a high sum in parts that each stay below the high class.
+
+    Such money never shows in the high class of any report, which can be the reason for splitting it. Only
+    positive amounts are parts, and they must be booked under at least two ids.
+    """
+    moves = clean_transactions(spark, data_dir).filter(has_type(DEPOSIT, WITHDRAWAL))
+    days = (
+        moves.filter((F.col("amount") > 0) & ~is_high())
+        .groupBy("account_id", "transaction_date", "transaction_type")
+        .agg(
+            F.count("*").alias("part_count"),
+            to_cents(F.sum("amount")).alias("amount_total"),
+            F.max("amount").alias("largest_part"),
+            (F.min("transaction_id") < F.max("transaction_id")).alias("has_several_ids"),
+        )
+    )
+    high_days = days.filter(F.col("has_several_ids") & (F.col("amount_total") > STANDARD_BORDERS.medium_to))
+    return dated(high_days).withColumn("transaction_date", F.col("day")).drop("day", "has_several_ids")

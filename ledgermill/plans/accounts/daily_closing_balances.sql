@@ -1,13 +1,2 @@
-WITH flows AS (
-    SELECT account_id, day, sum(CASE transaction_type WHEN 'deposit' THEN amount ELSE -amount END) AS flow
-    FROM transactions
-    WHERE transaction_type IN ('deposit', 'withdrawal') AND day IS NOT NULL
-    GROUP BY account_id, day
-),
-balances AS (
-    SELECT account_id, min(balance) AS balance FROM accounts GROUP BY account_id HAVING count(DISTINCT balance) = 1
-)
-SELECT account_id, day AS transaction_date, round(flow, 2) AS net_flow,
-       round(balance - coalesce(sum(flow) OVER later_days, 0), 2) AS closing_balance
-FROM flows JOIN balances USING (account_id)
-WINDOW later_days AS (PARTITION BY account_id ORDER BY day ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)
+SELECT account_id, day AS transaction_date, round(flow, 2) AS net_flow, round(closing, 2) AS closing_balance
+FROM closings

@@ -3,7 +3,9 @@ WITH RECURSIVE holdings AS (
     FROM (FROM nulled_accounts UNION ALL BY NAME FROM nulled_extracts)
     WHERE account_id IS NOT NULL AND customer_id IS NOT NULL
 ),
-links AS (SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM holdings a JOIN holdings b USING (account_id)),
+links AS (
+    SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM holdings a JOIN holdings b USING (account_id)
+),
 reachable(customer_id, reached) AS (
     SELECT customer_id, customer_id FROM holdings
     UNION

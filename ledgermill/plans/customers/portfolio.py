@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import parse_day, parse_month
+from ledgermill.functions.dates import month_of, parse_day
 from ledgermill.functions.money import flow_totals, is_high
 from ledgermill.operators.cleaning import drop_incomplete
 from ledgermill.operators.components import connected_components
@@ -56,7 +56,7 @@ def join_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = clean_ledger(spark, data_dir)
     cohorts = (
         ledger.customers.groupBy("customer_id")
-        .agg(F.min(parse_day("join_date")).cast("string").substr(1, 7).alias("cohort_month"))
+        .agg(month_of(F.min(parse_day("join_date"))).alias("cohort_month"))
         .filter("cohort_month IS NOT NULL")
     )
     members = skew_join(ledger.accounts.select(*_HOLDING).distinct(), cohorts, "customer_id")

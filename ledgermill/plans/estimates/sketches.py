@@ -1,5 +1,6 @@
 """Estimates from small summaries that each task builds and Spark merges."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from ledgermill.plans.ledger import clean_ledger, clean_transactions, with_month
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
 _HLL_LOG_REGISTERS = 14
 
+# A frequent-items sketch that tracks this many accounts counts each to within 0.03% of all rows.
+_TRACKED_ACCOUNTS = 10_000
+
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct accounts per amount class for each month, each year and ``all`` time.
@@ -37,7 +41,7 @@ def approx_amount_quantiles(
 ) -> DataFrame:
     """Estimate percentiles of the paired amounts per account type and month, to hold against the class borders."""
     ledger = clean_ledger(spark, data_dir)
-    amounts = with_month(ledger.transactions).filter("year_month IS NOT NULL").select("account_id", "year_month", "amount")
+    amounts = with_month(ledger.transactions).select("account_id", "year_month", "amount").dropna(subset="year_month")
     owners = ledger.owners("account_type").filter("copies > 0")
     weighted = skew_join(amounts, owners, "account_id", hot_side="both", right_bound=ledger.accounts)
     estimates = weighted_percentiles(weighted, ["account_type", "year_month"], "amount", "copies", percents)
@@ -45,18 +49,14 @@ def approx_amount_quantiles(
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """The accounts that carry at least ``min_share`` of all complete transactions, with their counts.
+    """The accounts that carry at least half a percent of all complete transactions, with estimated counts.
 
-    A frequent-items sketch names a few hundred candidates and can't miss such an account. A second scan
-    counts just those, which removes the false ones, so no count per account is ever shuffled.
+    It takes one scan, and no count per account is shuffled. The sketch never underestimates, so it can't
+    miss an account that reaches ``min_share``.
     """
-    accounts = clean_transactions(spark, data_dir).select("account_id")
-    sketch = accounts.freqItems(["account_id"], support=0.9 * min_share)
-    candidates = sketch.select(F.explode("account_id_freqItems").alias("candidate"))
-    counts = accounts.join(F.broadcast(candidates), F.expr("account_id = candidate"), "left").groupBy("candidate").count()
-    tally = counts.agg(
-        F.expr("collect_list(struct(candidate AS account_id, count AS estimated_count)) AS candidates"),
-        F.expr("sum(count) AS all_rows"),
-    )
-    listed = tally.select(F.inline("candidates"), "all_rows").filter("account_id IS NOT NULL")
-    return listed.filter(F.col("estimated_count") / F.col("all_rows") >= min_share).drop("all_rows")
+    if not 0.001 <= min_share <= 1:
+        raise ValueError(f"the sketch can tell shares from 0.001 to 1, not {min_share}")
+    commonest = F.expr(f"approx_top_k(account_id, {math.ceil(2 / min_share)}, {_TRACKED_ACCOUNTS})")
+    sketch = clean_transactions(spark, data_dir).agg(commonest.alias("commonest"), F.count("*").alias("all_rows"))
+    candidates = sketch.select(F.inline("commonest").alias("account_id", "estimated_count"), "all_rows")
+    return candidates.filter(F.col("estimated_count") / F.col("all_rows") >= min_share).drop("all_rows")

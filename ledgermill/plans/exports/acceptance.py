@@ -12,7 +12,7 @@ from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.compare import require_columns, require_rows, require_same_rows
 from ledgermill.operators.frames import stack
 from ledgermill.operators.joins import join_tables
-from ledgermill.plans.ledger import clean_transactions, convert_dates, dated
+from ledgermill.plans.ledger import clean_transactions, convert_dates, dated, is_dated_before
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.formats import FILE_FORMATS, SAVE_MODES, check_format, publish, read_table, write_table
 from ledgermill.sources.versioned import TableExists
@@ -75,9 +75,8 @@ def save_mode_outcomes(
 
     There is one row per mode: whether the write was ``refused``, and the table's size and sum afterwards.
     """
-    transactions = dated(clean_transactions(spark, data_dir))
-    is_new = F.col("day") >= F.lit(new_from)
-    old, new = transactions.filter(~is_new).drop("day"), transactions.filter(is_new).drop("day")
+    transactions = dated(clean_transactions(spark, data_dir)).drop("day")
+    old, new = transactions.filter(is_dated_before(new_from)), transactions.filter(~is_dated_before(new_from))
     folder = output_folder(spark, target_dir)
 
     def outcome(mode: str) -> DataFrame:

@@ -5,9 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.dates import parse_day
 from ledgermill.operators.frames import stack
-from ledgermill.plans.ledger import clean_ledger
+from ledgermill.plans.ledger import Ledger, clean_ledger, is_dated_before
 from ledgermill.plans.reports.monthly import DEPOSITS_TABLE, deposit_report
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.workspace import output_folder
@@ -21,9 +20,10 @@ def versioned_report_overwrite(
     The interim report covers the days before ``interim_until``, the full one every real date. Each is one
     atomic commit to the same `VersionedTable`, and both are read after the second commit.
     """
-    ledger, day = clean_ledger(spark, data_dir), parse_day("transaction_date")
-    table = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{DEPOSITS_TABLE}")
-    table.write(deposit_report(ledger.where(day < F.lit(interim_until))))
-    table.write(deposit_report(ledger.where(day.isNotNull())))
+    ledger = clean_ledger(spark, data_dir)
+    table = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{DEPOSITS_TABLE}", statistics=True)
+    for transactions in (ledger.transactions.filter(is_dated_before(interim_until)), ledger.transactions):
+        report = deposit_report(Ledger(transactions, ledger.accounts, ledger.customers))
+        table.write(report.filter("year_month IS NOT NULL"))
     latest = table.commit().version
-    return stack(table.read(version).select(F.lit(version).alias("table_version"), "*") for version in (latest - 1, latest))
+    return stack(table.read(each).select(F.lit(each).alias("table_version"), "*") for each in (latest - 1, latest))

@@ -11,10 +11,12 @@ RECORD = schemas.TRANSACTIONS.names
 
 
 def complete_deliveries(feed: DataFrame) -> DataFrame:
+    """The deliveries whose transaction has no missing cell."""
     return drop_incomplete(feed, RECORD)
 
 
 def incomplete_deliveries(feed: DataFrame) -> DataFrame:
+    """All other deliveries, each with the names of the columns that it lacks."""
     return incomplete_rows(feed, RECORD)
 
 

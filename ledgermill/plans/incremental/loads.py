@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.operators.cleaning import drop_incomplete
-from ledgermill.operators.skew import screened_by, skew_join
+from ledgermill.operators.pruning import screened_by
+from ledgermill.operators.skew import skew_join
 from ledgermill.plans.feed import RECORD, complete_deliveries, incomplete_deliveries, latest_deliveries
 from ledgermill.plans.reports.classes import classify
 from ledgermill.sources.bank import Bank
@@ -33,7 +34,10 @@ def load_days(feed: DataFrame, target_dir: str, since: date | None = None, befor
     if before:
         feed = feed.filter(F.col("sent_at") < F.lit(before).cast("timestamp_ntz"))
     deliveries = feed.withColumn("load_date", F.col("sent_at").cast("date"))
-    tables = {DAILY_TABLE: classify(complete_deliveries(deliveries)), DAILY_QUARANTINE: incomplete_deliveries(deliveries)}
+    tables = {
+        DAILY_TABLE: classify(complete_deliveries(deliveries)),
+        DAILY_QUARANTINE: incomplete_deliveries(deliveries),
+    }
     writes = [partial(replace_partitions, rows, f"{target_dir}/{name}", "load_date") for name, rows in tables.items()]
     run_together(spark, writes)
     return read_table(spark, f"{target_dir}/{DAILY_TABLE}", "parquet", tables[DAILY_TABLE].schema)
@@ -74,7 +78,10 @@ def merge_feed(ledger: VersionedTable, feed: DataFrame) -> None:
     stored = (
         screened_by(ledger.read(), deliveries, "transaction_id")
         .groupBy("transaction_id")
-        .agg(F.expr("max(struct(sent_at, delivery_id)) AS applied"), F.expr("any(outcome <> 'inserted') AS was_booked"))
+        .agg(
+            F.max(F.struct("sent_at", "delivery_id")).alias("applied"),
+            F.bool_or(F.col("outcome") != "inserted").alias("was_booked"),
+        )
     )
     changes = (
         skew_join(latest_deliveries(deliveries), stored, "transaction_id", "left", hot_side="neither")

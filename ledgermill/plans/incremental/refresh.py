@@ -7,13 +7,21 @@ can be repeated freely.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, flow_totals, has_type, to_cents
+from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, to_cents
 from ledgermill.operators.frames import stack
-from ledgermill.operators.sizing import is_small
-from ledgermill.operators.skew import screened_by, skew_join
-from ledgermill.plans.feed import RECORD, complete_deliveries, latest_deliveries
-from ledgermill.plans.ledger import Ledger, clean_ledger, clean_transactions, dated, with_month
-from ledgermill.plans.reports.classes import weekly_report
+from ledgermill.operators.pruning import screened_by, with_key_in
+from ledgermill.operators.skew import skew_join
+from ledgermill.plans.feed import complete_deliveries, latest_deliveries
+from ledgermill.plans.ledger import (
+    FLOW_TOTALS,
+    Ledger,
+    account_sums,
+    clean_ledger,
+    clean_transactions,
+    dated,
+    with_month,
+)
+from ledgermill.plans.reports.classes import daily_totals, weekly_counts
 from ledgermill.plans.reports.monthly import flow_report
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.versioned import VersionedTable
@@ -23,38 +31,29 @@ TOTALS_TABLE = "monthly_totals"
 WEEKLY_TABLE = "weekly_counts"
 
 _ACCOUNT_MONTH = ["account_id", "year_month"]
-_TOTALS = ("total_deposit", "total_withdraw")
 
 
-def rounded_totals(ledger: Ledger) -> DataFrame:
-    return flow_report(ledger).withColumns({name: to_cents(name) for name in _TOTALS})
+def _in_cents(totals: DataFrame) -> DataFrame:
+    return totals.select(*_ACCOUNT_MONTH, *(to_cents(name).alias(name) for name in FLOW_TOTALS))
 
 
 def refresh_totals(totals: VersionedTable, ledger: Ledger, feed: DataFrame) -> None:
-    """Make the stored `rounded_totals` equal those of the ledger with the feed applied, in one commit.
+    """Make the stored monthly totals equal those of the ledger with the feed applied, in one commit.
 
     A correction can move a transaction to another account or month. So a group is restated if any
     delivery lands in it or if it held a corrected row, and it is removed if nothing is left in it. It is
     summed afresh: subtracting a wildly wrong amount from the stored total would not bring its cents back.
     """
-    deliveries = complete_deliveries(feed).withColumn("is_touched", F.lit(True))
-    delivered_ids = deliveries.select("transaction_id", "is_touched").distinct()
-    booked = skew_join(ledger.transactions, delivered_ids, "transaction_id", "left")
-    if is_small(delivered_ids):
-        # A second scan spares the shuffle of all the accounts that a small feed doesn't touch.
-        accounts = stack([booked, deliveries]).filter("is_touched").select("account_id").distinct()
-        booked = screened_by(booked, materialize(accounts), "account_id")
-
-    # Corrected rows and superseded deliveries mark their group but add nothing to it.
-    standing = stack([booked, deliveries]).withColumn("amount", F.expr("if(is_touched, NULL, amount)"))
-    groups = (
-        with_month(stack([standing, latest_deliveries(deliveries)]).filter(has_type(DEPOSIT, WITHDRAWAL)))
-        .groupBy(*_ACCOUNT_MONTH)
-        .agg(*flow_totals(), F.bool_or("is_touched").alias("is_touched"))
-    )
-    restated = ledger.with_owners(groups.filter("is_touched")).select(
-        *_ACCOUNT_MONTH, *(to_cents(F.col(name) * F.col("copies")).alias(name) for name in _TOTALS)
-    )
+    booked = with_month(ledger.of_type(DEPOSIT, WITHDRAWAL))
+    deliveries = with_month(complete_deliveries(feed)).drop("source_system", "transaction_date")
+    corrected = materialize(with_key_in(booked, deliveries, "transaction_id").select("transaction_id", *_ACCOUNT_MONTH))
+    touched = materialize(stack([corrected, deliveries]).select(*_ACCOUNT_MONTH).distinct())
+
+    uncorrected = skew_join(booked, corrected, "transaction_id", "left_anti")
+    standing = skew_join(uncorrected, touched, _ACCOUNT_MONTH, "left_semi", null_safe=True)
+    # The rows of `touched` add no amount. They leave an emptied group with two null totals.
+    sums = account_sums(stack([standing, latest_deliveries(deliveries), touched]), "year_month")
+    restated = _in_cents(ledger.paired_sums(sums))
     totals.upsert(restated, _ACCOUNT_MONTH, delete_where="total_deposit IS NULL AND total_withdraw IS NULL")
 
 
@@ -66,21 +65,25 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str, target_dir: str |
     ledger = clean_ledger(spark, data_dir)
     totals = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{TOTALS_TABLE}")
     if not totals.exists():
-        totals.write(rounded_totals(ledger))
+        totals.write(_in_cents(flow_report(ledger)))
     refresh_totals(totals, ledger, Bank(spark, data_dir).feed)
     return totals.read()
 
 
+def _dated_counts(transactions: DataFrame) -> DataFrame:
+    return weekly_counts(dated(daily_totals(transactions)))
+
+
 def backfill_months(counts: VersionedTable, booked: DataFrame, feed: DataFrame) -> None:
     """Count the feed's transactions that the ledger lacks into their months, in one commit.
 
     The ledger's share of a month comes from the stored counts, so only its ids are compared. A month that
     had additions before is reopened too, because a correction may have moved them elsewhere.
     """
-    deliveries = dated(complete_deliveries(feed))
-    known = screened_by(booked, deliveries, "transaction_id")
+    deliveries = dated(complete_deliveries(feed)).drop("source_system", "account_id", "transaction_type", "day")
+    known = dated(screened_by(booked, feed, "transaction_id"))
     additions = skew_join(latest_deliveries(deliveries), known, "transaction_id", "left_anti", hot_side="neither")
-    added = materialize(weekly_report(additions).withColumn("added_count", F.col("number_of_transactions")))
+    added = materialize(_dated_counts(additions).withColumn("added_count", F.col("number_of_transactions")))
 
     stored = counts.read()
     months = stack([added, stored]).filter("added_count > 0").select("year_month").distinct()
@@ -101,9 +104,9 @@ def late_month_backfill(spark: SparkSession, data_dir: str, target_dir: str | No
     The first run creates the table from the ledger alone. Transactions need a real date to count, and
     ``added_count`` says how many of them came from the feed.
     """
-    booked = dated(clean_transactions(spark, data_dir))
+    booked = clean_transactions(spark, data_dir)
     counts = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{WEEKLY_TABLE}", partition_by=["year_month"])
     if not counts.exists():
-        counts.write(weekly_report(booked).withColumn("added_count", F.lit(0).cast("bigint")))
+        counts.write(_dated_counts(booked).withColumn("added_count", F.lit(0).cast("bigint")))
     backfill_months(counts, booked, Bank(spark, data_dir).feed)
     return counts.read()

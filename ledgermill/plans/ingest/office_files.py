@@ -14,10 +14,9 @@ from pyspark.sql.types import DoubleType, LongType, StructType
 
 from ledgermill import schemas
 from ledgermill.functions.columns import any_of, computed_once
-from ledgermill.functions.csv_text import split_record
-from ledgermill.functions.missing import MISSING_MARKERS
-from ledgermill.operators.cleaning import drop_incomplete
-from ledgermill.operators.sizing import with_known_size
+from ledgermill.functions.csv_text import split_fields, unquote
+from ledgermill.operators.cleaning import missing_to_null
+from ledgermill.operators.sizing import spread, with_known_size
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import Ledger, convert_dates
 from ledgermill.plans.reports.monthly import flow_report
@@ -31,6 +30,7 @@ QUARANTINE_TABLE = "quarantined_lines"
 TOTALS_TABLE = "office_monthly_totals"
 
 _FILE = ["dataset", "file_name"]
+_CELLS = [f"cell_{position}" for position in range(max(map(len, schemas.DATASETS.values())))]
 _IS_RECORD_LINE = "line_no <> 1 AND line_text <> ''"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -53,11 +53,11 @@ def _is_right_header() -> Column:
 
 def _cell_problem(schema: StructType) -> Column:
     bad_numbers = [
-        ~F.get("cells", position).rlike(_NUMBER_LAYOUTS[field.dataType])
-        for position, field in enumerate(schema)
+        ~F.col(cell).rlike(_NUMBER_LAYOUTS[field.dataType])
+        for cell, field in zip(_CELLS, schema)
         if field.dataType in _NUMBER_LAYOUTS
     ]
-    problem = F.when(F.size("cells") > len(schema), "too_many_fields")
+    problem = F.when(F.col("field_count") > len(schema), "too_many_fields")
     return problem.when(any_of(bad_numbers), "bad_number") if bad_numbers else problem
 
 
@@ -69,33 +69,37 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame) -> DataFrame:
-    """The record lines, with their ``cells`` (missing ones null) and a ``reason`` if they can't be loaded.
+    """The record lines, with their cells (``cell_0`` on, missing ones null) and a ``reason`` if they can't be loaded.
 
     The reason is the first that applies of ``bad_header``, ``bad_quoting``, ``too_many_fields`` and
     ``bad_number``. A line with too few cells is loadable: the absent cells are missing.
     """
     good_files = lines.filter(_is_right_header()).select(*_FILE, F.lit(True).alias("has_header")).distinct()
-    records = skew_join(lines.filter(_IS_RECORD_LINE), with_known_size(good_files), _FILE, "left")
-    cells = F.transform(split_record("line_text"), lambda cell: F.when(~cell.isin(*MISSING_MARKERS), cell))
+    records = spread(lines.filter(_IS_RECORD_LINE), "line_id")
+    parsed = (
+        skew_join(records, with_known_size(good_files), _FILE, "left")
+        .withColumn("fields", computed_once(split_fields("line_text")))
+        .withColumn("field_count", F.array_size("fields"))
+        .withColumns({cell: unquote(F.get("fields", position)) for position, cell in enumerate(_CELLS)})
+    )
     reason = (
         F.when(F.isnull("has_header"), "bad_header")
-        .when(F.isnull("cells"), "bad_quoting")
+        .when(F.isnull("field_count"), "bad_quoting")
         .otherwise(_per_dataset(_cell_problem))
     )
-    return records.withColumn("cells", computed_once(cells)).withColumn("reason", reason).drop("has_header")
+    return missing_to_null(parsed, _CELLS).select(*lines.columns, *_CELLS, computed_once(reason).alias("reason"))
 
 
 def typed_records(screened: DataFrame, dataset: str) -> DataFrame:
     """The loadable lines of one dataset: ``line_id`` and the dataset's columns in their declared types."""
-    columns = [
-        f"try_cast(get(cells, {position}) AS {field.dataType.simpleString()}) AS {field.name}"
-        for position, field in enumerate(schemas.DATASETS[dataset])
-    ]
-    return screened.filter(F.col("dataset") == dataset).filter("reason IS NULL").selectExpr("line_id", *columns)
+    fields = schemas.DATASETS[dataset]
+    columns = [F.col(cell).try_cast(field.dataType).alias(field.name) for cell, field in zip(_CELLS, fields)]
+    return screened.filter(F.col("dataset") == dataset).filter("reason IS NULL").select("line_id", *columns)
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
-    return screened.filter("reason IS NOT NULL").drop("cells")
+    """The lines that can't be loaded, as they were sent, with their ``reason``."""
+    return screened.filter("reason IS NOT NULL").drop(*_CELLS)
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,17 +146,17 @@ def office_files_monthly_totals(spark: SparkSession, data_dir: str, target_dir:
     rejected files.
     """
     lines = Bank(spark, data_dir).csv_lines
-    screened = materialize(screen_lines(lines).select("line_id", "dataset", "cells", "reason"))
-    ledger = Ledger(**{name: drop_incomplete(typed_records(screened, name).drop("line_id")) for name in schemas.DATASETS})
-    table = f"{output_folder(spark, target_dir)}/{TOTALS_TABLE}"
-    totals, _ = run_together(spark, [partial(publish, flow_report(ledger), table), partial(_log_losses, lines, screened)])
+    screened = materialize(screen_lines(lines).select("line_id", "dataset", *_CELLS, "reason"))
+    ledger = Ledger(**{name: typed_records(screened, name).drop("line_id") for name in schemas.DATASETS}).cleaned()
+    write_totals = partial(publish, flow_report(ledger), f"{output_folder(spark, target_dir)}/{TOTALS_TABLE}")
+    totals, _ = run_together(spark, [write_totals, partial(_log_losses, lines, screened)])
     return totals
 
 
 def _log_losses(lines: DataFrame, screened: DataFrame) -> None:
-    known = F.col("dataset").isin(*schemas.DATASETS)
-    files = validate_files(lines.filter(known)).groupBy("dataset").agg(F.expr("count_if(status = 'bad_header') AS files"))
-    incomplete = F.size(F.array_compact("cells")) < _per_dataset(lambda schema: F.lit(len(schema)))
-    records = screened.groupBy("dataset").agg(F.count_if(F.isnotnull("reason") | incomplete).alias("records"))
-    for loss in files.join(records, "dataset", "left").collect():
+    files = validate_files(lines.filter(F.col("dataset").isin(*schemas.DATASETS)))
+    rejected = files.groupBy("dataset").agg(F.count_if(F.col("status") == "bad_header").alias("files"))
+    incomplete = _per_dataset(lambda schema: any_of(map(F.isnull, _CELLS[: len(schema)])))
+    dropped = screened.groupBy("dataset").agg(F.count_if(F.isnotnull("reason") | incomplete).alias("records"))
+    for loss in rejected.join(dropped, "dataset", "left").collect():
         logger.info("%s: rejected %d files, dropped %d records", loss.dataset, loss.files, loss.records or 0)

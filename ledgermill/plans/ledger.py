@@ -3,14 +3,15 @@
 A transaction pairs with every account row of its ``account_id``, and each of those with every customer
 row of its ``customer_id``. The ids should be unique but aren't enforced to be, so repeated rows multiply.
 
-`Ledger.paired` builds those rows. Aggregates don't need them: `Ledger.activity` adds up the transactions
-per account first, which flattens the busiest accounts before any shuffle, and then multiplies each sum
-by the number of times it counts.
+`Ledger.paired` builds those rows. Aggregates don't need them: they take the `account_sums` first, which
+flattens the busiest accounts before any shuffle, and `Ledger.paired_sums` then multiplies each sum by the
+number of times it counts.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.columns import computed_once
 from ledgermill.functions.dates import parse_day, parse_midnight, parse_month
-from ledgermill.functions.money import flow_totals
+from ledgermill.functions.money import flow_totals, has_type
 from ledgermill.operators.cleaning import ObservedCleaning, drop_incomplete
 from ledgermill.operators.sizing import is_small
 from ledgermill.operators.skew import skew_join
@@ -27,6 +28,8 @@ from ledgermill.sources.bank import Bank
 logger = logging.getLogger(__name__)
 
 DATE_COLUMNS = ("transaction_date", "join_date")
+FLOW_TOTALS = ("total_deposit", "total_withdraw")
+SUMS = ("transaction_count", "amount_total", *FLOW_TOTALS)
 
 
 class Ledger(NamedTuple):
@@ -37,14 +40,12 @@ class Ledger(NamedTuple):
     customers: DataFrame
 
     def cleaned(self) -> "Ledger":
+        """The same datasets without their incomplete rows."""
         return Ledger(*map(drop_incomplete, self))
 
-    def with_transactions(self, transactions: DataFrame) -> "Ledger":
-        return self._replace(transactions=transactions)
-
-    def where(self, condition: Column) -> "Ledger":
-        """The same ledger with only the transactions that meet a condition."""
-        return self.with_transactions(self.transactions.filter(condition))
+    def of_type(self, *transaction_types: str) -> DataFrame:
+        """The transactions whose type is exactly one of those given."""
+        return self.transactions.filter(has_type(*transaction_types))
 
     def paired(self) -> DataFrame:
         """One row per combination of a transaction, its account row and that row's customer row."""
@@ -69,37 +70,43 @@ class Ledger(NamedTuple):
         hot_side = "right" if details else "neither"
         return skew_join(summary, owners, "account_id", hot_side=hot_side, right_bound=self.accounts)
 
-    def activity(self, *details: str, per: Sequence[str] = ()) -> DataFrame:
-        """Sums over the `paired` rows per account, account columns ``details`` and transaction columns ``per``.
-
-        The sums are ``transaction_count``, ``amount_total``, ``total_deposit`` and ``total_withdraw``;
-        the last two are null without rows of their type.
-        """
-        sums = self.transactions.groupBy("account_id", *per).agg(
-            F.expr("count(*) AS transaction_count"), F.expr("sum(amount) AS amount_total"), *flow_totals()
-        )
-        measures = ("transaction_count", "amount_total", "total_deposit", "total_withdraw")
-        weighted = [f"{measure} * copies AS {measure}" for measure in measures]
-        return self.with_owners(sums, *details).selectExpr("account_id", *per, *details, *weighted)
-
-    def monthly_activity(self, *details: str, per: Sequence[str] = ()) -> DataFrame:
-        """`activity` per ``year_month``. Transactions with a malformed date form a null month."""
-        return self.with_transactions(with_month(self.transactions)).activity(*details, per=["year_month", *per])
+    def paired_sums(self, sums: DataFrame, *details: str) -> DataFrame:
+        """Turn `account_sums` into the same sums over the `paired` rows, split by the account columns ``details``."""
+        weighted = {name: F.col(name) * F.col("copies") for name in SUMS}
+        return self.with_owners(sums, *details).withColumns(weighted).drop("copies")
 
 
 def raw_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    """The bank's three datasets as they are stored."""
     bank = Bank(spark, data_dir)
     return Ledger(bank.transactions, bank.accounts, bank.customers)
 
 
 def clean_ledger(spark: SparkSession, data_dir: str) -> Ledger:
+    """The complete rows of the bank's three datasets."""
     return raw_ledger(spark, data_dir).cleaned()
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bank's complete transactions."""
     return drop_incomplete(Bank(spark, data_dir).transactions)
 
 
+def transaction_sums() -> list[Column]:
+    """The aggregates that `SUMS` names. The two flow totals are null without rows of their type."""
+    return [F.count("*").alias("transaction_count"), F.sum("amount").alias("amount_total"), *flow_totals()]
+
+
+def account_sums(transactions: DataFrame, *per: Column | str) -> DataFrame:
+    """The `transaction_sums` per account and the further columns ``per``."""
+    return transactions.groupBy("account_id", *per).agg(*transaction_sums())
+
+
+def monthly_sums(transactions: DataFrame, *per: Column | str) -> DataFrame:
+    """`account_sums` per ``year_month``. Transactions with a malformed date form a null month."""
+    return account_sums(with_month(transactions), "year_month", *per)
+
+
 def with_month(transactions: DataFrame) -> DataFrame:
     """Add ``year_month``, which is null where the date is malformed."""
     return transactions.withColumn("year_month", computed_once(parse_month("transaction_date")))
@@ -115,6 +122,14 @@ def dated(transactions: DataFrame) -> DataFrame:
     return transactions.withColumn("day", computed_once(parse_day("transaction_date"))).filter("day IS NOT NULL")
 
 
+def is_dated_before(day: date) -> Column:
+    """Whether a real ``transaction_date`` is before ``day``; for a malformed one the answer means nothing.
+
+    Real dates sort as text, so the test needs no parsing and lets the scan skip whole files.
+    """
+    return F.col("transaction_date") < day.isoformat()
+
+
 def agreed_balances(accounts: DataFrame) -> DataFrame:
     """The ``balance`` of each ``account_id`` whose rows all agree on it."""
     extremes = accounts.groupBy("account_id").agg(F.min("balance").alias("balance"), F.max("balance").alias("greatest"))
@@ -122,6 +137,7 @@ def agreed_balances(accounts: DataFrame) -> DataFrame:
 
 
 def log_cleaning(dataset: str, counts: dict[str, int]) -> None:
+    """Report a dataset's `cleaning_counts`."""
     logger.info("%s: dropped %d of %d rows for missing cells", dataset, counts["dropped_rows"], counts["input_rows"])
 
 

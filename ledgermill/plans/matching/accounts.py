@@ -63,9 +63,10 @@ def unchanged_accounts_null_safe(spark: SparkSession, data_dir: str) -> DataFram
     An owner or a type that is missing both times counts as unchanged.
     """
     bank = Bank(spark, data_dir)
+    unchanged = [Condition(name, "<=>", name) for name in ("customer_id", "account_type")]
     return join_tables(
         missing_to_null(extract_at(bank.extracts, F.min)).withColumnRenamed("balance", "earlier_balance"),
         missing_to_null(bank.accounts).withColumnRenamed("balance", "current_balance"),
-        [_SAME_ACCOUNT, Condition("customer_id", "<=>", "customer_id"), Condition("account_type", "<=>", "account_type")],
+        [_SAME_ACCOUNT, *unchanged],
         child_columns=["current_balance"],
     )

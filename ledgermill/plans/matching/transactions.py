@@ -7,7 +7,8 @@ from ledgermill.functions.dates import month_of, parse_day
 from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.frames import stack
 from ledgermill.operators.joins import Condition, join_tables
-from ledgermill.operators.skew import screened_by, skew_join
+from ledgermill.operators.pruning import screened_by
+from ledgermill.operators.skew import skew_join
 from ledgermill.plans.extracts import in_extract_months
 from ledgermill.plans.ledger import Ledger, clean_ledger, dated, with_month
 from ledgermill.sources.bank import Bank
@@ -80,7 +81,7 @@ def feed_rows_already_booked(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     feed, ledger = missing_to_null(bank.feed), bank.transactions
     identity, content = ["transaction_id"], ["account_id", "transaction_date", "amount"]
-    same_id = screened_by(ledger.select(*identity), feed, identity).withColumn("count", F.lit(1))
+    same_id = screened_by(ledger.select(*identity), feed, "transaction_id").withColumn("count", F.lit(1))
     same_content = materialize(skew_join(ledger, feed, content, "left_semi").groupBy(*identity, *content).count())
 
     def matches(candidates: DataFrame, keys: list[str], name: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import string
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import computed_once
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type
 from ledgermill.operators.cleaning import is_complete
 from ledgermill.operators.skew import skew_join
@@ -50,7 +51,37 @@ def unreported_transaction_types(spark: SparkSession, data_dir: str) -> DataFram
     ``looks_like`` names the type that was probably meant where only case or padding is off.
     """
     others = clean_transactions(spark, data_dir).filter(~has_type(DEPOSIT, WITHDRAWAL))
-    totals = others.groupBy("transaction_type").agg(F.expr("count(*) AS row_count"), F.expr("sum(amount) AS amount_total"))
-    unpadded = F.btrim("transaction_type", F.lit(_SPACE_AND_NO_BREAK_SPACE))
-    tidied = F.translate(unpadded, string.ascii_uppercase, string.ascii_lowercase)
-    return totals.withColumn("looks_like", F.when(tidied.isin(DEPOSIT, WITHDRAWAL), tidied))
+    meant = _tidied("transaction_type")
+    totals = others.groupBy("transaction_type").agg(*_rows_and_money())
+    return totals.withColumn("looks_like", F.when(meant.isin(DEPOSIT, WITHDRAWAL), meant))
+
+
+def repairable_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unknown account ids in the ledger that differ from exactly one known id in case or padding only.
+
+    Each comes with the id that was probably meant, and with the rows and money that correcting it would
+    bring back into the reports.
+    """
+    ledger = clean_ledger(spark, data_dir)
+    per_id = ledger.transactions.groupBy("account_id").agg(*_rows_and_money())
+    used = per_id.withColumn("tidy_id", computed_once(_tidied("account_id")))
+    unambiguous = (
+        ledger.accounts.groupBy(_tidied("account_id").alias("tidy_id"))
+        .agg(F.min("account_id").alias("suggested_account_id"), F.max("account_id").alias("last_spelling"))
+        .filter("suggested_account_id = last_spelling")
+    )
+    return (
+        skew_join(used, unambiguous, "tidy_id", hot_side="neither")
+        .filter("account_id <> suggested_account_id")
+        .select("account_id", "suggested_account_id", "row_count", "amount_total")
+    )
+
+
+def _rows_and_money() -> list[Column]:
+    return [F.count("*").alias("row_count"), F.sum("amount").alias("amount_total")]
+
+
+def _tidied(text: str) -> Column:
+    """The text without outer spaces and no-break spaces, its ASCII letters in lower case."""
+    unpadded = F.btrim(text, F.lit(_SPACE_AND_NO_BREAK_SPACE))
+    return F.translate(unpadded, string.ascii_uppercase, string.ascii_lowercase)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import computed_once
 from ledgermill.functions.dates import parse_day
 from ledgermill.operators.cleaning import cleaning_counts, drop_incomplete, incomplete_rows, missing_to_null
+from ledgermill.operators.distinct_counts import value_counts
 from ledgermill.operators.frames import stack
 from ledgermill.plans.ledger import clean_ledger, raw_ledger
 from ledgermill.sources.bank import Bank
@@ -53,17 +54,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     counts in one aggregate would widen every shuffled value to a whole row.
     """
     datasets = {name: missing_to_null(rows) for name, rows in raw_ledger(spark, data_dir)._asdict().items()}
-    return stack(
-        rows.selectExpr(
-            f"'{dataset}' AS dataset",
-            f"'{column}' AS column_name",
-            "count(*) AS row_count",
-            f"count_if({column} IS NULL) AS missing_count",
-            f"count(DISTINCT {column}) AS distinct_count",
-        )
+    profiles = (
+        value_counts(rows, column).select(F.lit(dataset).alias("dataset"), F.lit(column).alias("column_name"), "*")
         for dataset, rows in datasets.items()
         for column in rows.columns
     )
+    return stack(profiles).withColumnRenamed("null_count", "missing_count")
 
 
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:

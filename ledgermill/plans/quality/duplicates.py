@@ -7,7 +7,7 @@ from ledgermill.functions.dates import parse_day
 from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.frames import stack
 from ledgermill.operators.near_match import one_edit_pairs
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.skew import key_hash, skew_join
 from ledgermill.plans.ledger import clean_transactions, raw_ledger
 from ledgermill.sources.bank import Bank
 from ledgermill.workspace import materialize
@@ -29,14 +29,21 @@ def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suspected_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions with the same account, date, amount and type that are booked under several ids."""
-    postings = clean_transactions(spark, data_dir).groupBy("account_id", "transaction_date", "amount", "transaction_type")
-    ids = postings.agg(
-        F.count_distinct("transaction_id").alias("id_count"),
-        F.min("transaction_id").alias("first_id"),
-        F.max("transaction_id").alias("last_id"),
+    """Transactions with the same account, date, amount and type that are booked under several ids.
+
+    Nearly every posting is unique. Its hash and id are enough to tell, so whole rows are grouped only
+    where a hash occurs with more than one id.
+    """
+    posting = ["account_id", "transaction_date", "amount", "transaction_type"]
+    id_range = [F.min("transaction_id").alias("first_id"), F.max("transaction_id").alias("last_id")]
+    hashed = clean_transactions(spark, data_dir).withColumn("hash", key_hash(posting))
+    suspects = materialize(hashed.groupBy("hash").agg(*id_range).filter("first_id < last_id").select("hash"))
+    return (
+        skew_join(hashed, suspects, "hash", "left_semi")
+        .groupBy(*posting)
+        .agg(F.count_distinct("transaction_id").alias("id_count"), *id_range)
+        .filter("id_count > 1")
     )
-    return ids.filter("id_count > 1")
 
 
 def probable_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

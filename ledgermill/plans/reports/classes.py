@@ -22,15 +22,13 @@ def classify(transactions: DataFrame, borders: ClassBorders = STANDARD_BORDERS)
 
 
 def daily_totals(transactions: DataFrame, borders: ClassBorders = STANDARD_BORDERS) -> DataFrame:
-    """The number, sum and maximum of the amounts per class and ``transaction_date``, as it is written.
+    """The number and sum of the amounts per class and ``transaction_date``, as it is written.
 
     A ledger has few distinct dates, so each task shrinks its rows to a few thousand. Parsing dates and
     calendar arithmetic then happen once per date instead of once per transaction.
     """
     return transactions.groupBy("transaction_date", amount_class(borders).alias("classifies")).agg(
-        F.expr("count(*) AS number_of_transactions"),
-        F.expr("sum(amount) AS amount_total"),
-        F.expr("max(amount) AS max_trans_amount"),
+        F.count("*").alias("number_of_transactions"), F.sum("amount").alias("amount_total")
     )
 
 
@@ -42,17 +40,19 @@ def report_week() -> list[Column]:
 
 def count_per_class(daily: DataFrame, *periods: Column | str) -> DataFrame:
     """Add up the counts of `daily_totals` per class and longer period."""
-    total = F.expr("sum(number_of_transactions) AS number_of_transactions")
+    total = F.sum("number_of_transactions").alias("number_of_transactions")
     return daily.groupBy(*periods, "classifies").agg(total)
 
 
-def weekly_report(transactions: DataFrame) -> DataFrame:
-    """Transactions per month, `week_number` and class. Malformed dates give a null month and week."""
-    return count_per_class(convert_dates(daily_totals(transactions)), *report_week())
+def weekly_counts(daily: DataFrame) -> DataFrame:
+    """Add up `daily_totals` per month, `week_number` and class. Malformed dates give a null month and week."""
+    return count_per_class(convert_dates(daily), *report_week())
 
 
 def largest_amounts(transactions: DataFrame, borders: ClassBorders = STANDARD_BORDERS) -> DataFrame:
-    return transactions.groupBy(amount_class(borders).alias("classifies")).agg(F.max("amount").alias("max_trans_amount"))
+    """The ``max_trans_amount`` of each class that occurs."""
+    per_class = transactions.groupBy(amount_class(borders).alias("classifies"))
+    return per_class.agg(F.max("amount").alias("max_trans_amount"))
 
 
 def classified_transactions(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def classified_transactions(spark: SparkSession, data_dir: str, target_dir: str
 def weekly_class_counts(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write the number of transactions per class and week of the month, and return the table."""
     with logged_cleaning(transactions=Bank(spark, data_dir).transactions) as (transactions,):
-        return publish(weekly_report(transactions), f"{output_folder(spark, target_dir)}/{WEEKLY_TABLE}")
+        return publish(weekly_counts(daily_totals(transactions)), f"{output_folder(spark, target_dir)}/{WEEKLY_TABLE}")
 
 
 def max_amount_per_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,25 @@
-"""The monthly report job: three source datasets in, six report tables out."""
+"""The monthly report job: three source datasets in, six report tables out.
+
+The transactions are read twice and never copied or cached. The first pass proves them readable and boils
+them down to a summary from which five of the reports follow. The second classifies them row by row.
+"""
 
 import logging
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
-from ledgermill.config import JobConfig, Source
-from ledgermill.functions.money import STANDARD_BORDERS, ClassBorders
-from ledgermill.operators.cleaning import ObservedCleaning, cleaning_counts
+from ledgermill.config import JobConfig, Source, Target
+from ledgermill.functions.money import ClassBorders, amount_class
+from ledgermill.operators.cleaning import ObservedCleaning, cleaning_counts, drop_incomplete
 from ledgermill.operators.frames import literal_table, stack
-from ledgermill.plans.ledger import Ledger, convert_dates, log_cleaning
+from ledgermill.plans.ledger import SUMS, Ledger, convert_dates, log_cleaning, transaction_sums, with_month
 from ledgermill.plans.reports import classes, monthly
-from ledgermill.sources.datasets import RunFailed, attempt_each, read_dataset, write_reports
-from ledgermill.sources.formats import read_table
+from ledgermill.sources.datasets import Outcome, RunFailed, attempt_each, read_dataset, write_reports
 from ledgermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -29,6 +34,9 @@ MEASURES = {
     classes.WEEKLY_TABLE: "number_of_transactions",
 }
 
+_ACCOUNT_MONTH = ["account_id", "year_month"]
+_DAY_AND_CLASS = ["transaction_date", "classifies"]
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -42,15 +50,15 @@ class JobResult:
         return stack(
             rows.agg(
                 F.lit(name).alias("table_name"),
-                F.expr("count(*) AS row_count"),
-                F.expr(f"double(coalesce(sum({MEASURES[name]}), 0)) AS measure_total"),
+                F.count("*").alias("row_count"),
+                F.zeroifnull(F.sum(MEASURES[name])).cast("double").alias("measure_total"),
             )
             for name, rows in self.tables.items()
         )
 
 
 def run_report_job(spark: SparkSession, config: JobConfig) -> JobResult:
-    """Read, clean, pair and classify the sources, write the six reports, and show the largest amounts.
+    """Read, clean, pair and classify the sources, show the largest amounts, and write the six reports.
 
     Nothing is written unless all three sources can be read in full. A report that can't be written
     doesn't stop the others. In the default mode ``overwrite``, running again after a success or after
@@ -59,64 +67,85 @@ def run_report_job(spark: SparkSession, config: JobConfig) -> JobResult:
     Raises:
         RunFailed: naming each dataset that couldn't be read or each report that couldn't be written.
     """
-    loaded = attempt_each(spark, "read", schemas.DATASETS, lambda name: _load(spark, config, name))
-    ledger = Ledger(**{outcome.name: outcome.result.rows for outcome in loaded})
-    reports = {**paired_reports(ledger), **class_reports(ledger.transactions, config.classes)}
-    classes.largest_amounts(ledger.transactions, config.classes).orderBy("max_trans_amount").show()
-    target = config.target
-    write_reports(spark, reports, target)
-    logger.info("wrote %d reports to %s", len(reports), target.folder)
+    logger.info("report job started on %s", config.source.folder)
+    outcomes = attempt_each(spark, "read", schemas.DATASETS, lambda name: _load(spark, config, name))
+    loaded = {outcome.name: outcome.result for outcome in outcomes}
+    ledger = Ledger(loaded["transactions"].rows, loaded["accounts"].stored, loaded["customers"].stored)
+    summary = loaded["transactions"].stored
+    per_month = summary.filter("account_id IS NOT NULL").select(*_ACCOUNT_MONTH, *SUMS)
+    per_day = summary.filter("classifies IS NOT NULL").withColumnRenamed("transaction_count", "number_of_transactions")
+
+    largest = per_day.groupBy("classifies").agg(F.max("largest_amount").alias("max_trans_amount"))
+    largest.orderBy("max_trans_amount").show()
+    reports = {
+        **monthly.paired_reports(ledger, per_month),
+        classes.CLASSIFIED_TABLE: classes.classify(ledger.transactions, config.classes),
+        classes.WEEKLY_TABLE: classes.weekly_counts(per_day),
+    }
+    written = write_reports(spark, reports, config.target)
+    logger.info("report job done: %d reports in %s", len(written), config.target.folder)
     return JobResult(
-        dropped_rows={outcome.name: outcome.result.dropped_rows for outcome in loaded},
-        tables={name: read_table(spark, target.path(name), target.format, rows.schema) for name, rows in reports.items()},
+        dropped_rows={name: dataset.dropped_rows for name, dataset in loaded.items()},
+        tables={outcome.name: outcome.result for outcome in written},
     )
 
 
-def paired_reports(ledger: Ledger) -> dict[str, DataFrame]:
-    """The four reports over paired rows, from a cleaned ledger whose transactions have a ``year_month``.
+def check_sources(spark: SparkSession, source: Source) -> DataFrame:
+    """Read every dataset in full without writing anything, and report its row count or its error."""
 
-    The transactions are read, shuffled and paired once for all four.
-    """
-    activity = materialize(ledger.activity("customer_id", "account_type", "balance", per=["year_month"]))
-    return {
-        monthly.WITHDRAWALS_TABLE: monthly.account_totals(activity, "total_withdraw"),
-        monthly.DEPOSITS_TABLE: monthly.account_totals(activity, "total_deposit"),
-        monthly.BALANCES_TABLE: monthly.balance_totals(activity),
-        monthly.AVERAGES_TABLE: monthly.customer_averages(activity),
-    }
+    def count_rows(name: str) -> int:
+        return cleaning_counts(read_dataset(spark, source, name)).first()["input_rows"]
 
+    outcomes = _all_outcomes(lambda: attempt_each(spark, "read", schemas.DATASETS, count_rows))
+    rows = [(each.name, "failed" if each.error else "read", each.result, each.error) for each in outcomes]
+    return literal_table(spark, rows, "dataset string, status string, row_count bigint, error string")
 
-def class_reports(classified: DataFrame, borders: ClassBorders = STANDARD_BORDERS) -> dict[str, DataFrame]:
-    """The two reports over all transactions, from the output of `classes.classify`."""
-    weekly = classes.count_per_class(classes.daily_totals(classified, borders), *classes.report_week())
-    return {classes.CLASSIFIED_TABLE: classified, classes.WEEKLY_TABLE: weekly}
 
+def write_with_status(spark: SparkSession, reports: Mapping[str, DataFrame], target: Target) -> DataFrame:
+    """Try to write every report, and return each one's row count as read back, or its error.
 
-def check_sources(spark: SparkSession, source: Source) -> DataFrame:
-    """Read every dataset in full without writing anything, and report its row count or its error."""
+    This is `write_reports` for callers that want a table instead of an exception. If any write fails, the
+    run is logged as failed.
+    """
+    rows = [
+        (each.name, "failed", None, each.error) if each.error else (each.name, "written", each.result.count(), None)
+        for each in _all_outcomes(lambda: write_reports(spark, reports, target))
+    ]
+    return literal_table(spark, rows, "table_name string, status string, row_count bigint, error string")
 
-    def count_rows(name: str) -> int:
-        return cleaning_counts(read_dataset(spark, source, name)).first()["input_rows"]
 
+def _all_outcomes(run: Callable[[], list[Outcome]]) -> list[Outcome]:
     try:
-        outcomes = attempt_each(spark, "read", schemas.DATASETS, count_rows)
+        return run()
     except RunFailed as failure:
-        outcomes = failure.outcomes
-    rows = [(each.name, "failed" if each.error else "read", each.result, each.error) for each in outcomes]
-    return literal_table(spark, rows, "dataset string, status string, row_count bigint, error string")
+        logger.error("the run failed on %s", ", ".join(each.name for each in failure.outcomes if each.error))
+        return failure.outcomes
 
 
-@dataclass(frozen=True)
-class _Loaded:
+class _Loaded(NamedTuple):
+    """A dataset after its first pass: its complete rows, what the pass stored of them, and how many it dropped."""
+
     rows: DataFrame
+    stored: DataFrame
     dropped_rows: int
 
 
 def _load(spark: SparkSession, config: JobConfig, name: str) -> _Loaded:
-    """Parse, clean and convert one dataset in a single pass, into a scratch table that all reports share."""
-    cleaning = ObservedCleaning(read_dataset(spark, config.source, name))
+    """Read one dataset in full. Accounts and customers are stored as they are, transactions as a summary."""
+    source = read_dataset(spark, config.source, name)
+    cleaning = ObservedCleaning(source)
     kept = cleaning.kept
-    rows = materialize(classes.classify(kept, config.classes) if name == "transactions" else convert_dates(kept))
+    stored = materialize(_summarize(kept, config.classes) if name == "transactions" else convert_dates(kept))
     counts = cleaning.counts()
     log_cleaning(name, counts)
-    return _Loaded(rows, counts["dropped_rows"])
+    return _Loaded(drop_incomplete(source), stored, counts["dropped_rows"])
+
+
+def _summarize(transactions: DataFrame, borders: ClassBorders) -> DataFrame:
+    """Sums per account and month, and per date and class. The keys of the one kind are null in the other."""
+    return (
+        with_month(transactions)
+        .withColumn("classifies", amount_class(borders))
+        .groupingSets([_ACCOUNT_MONTH, _DAY_AND_CLASS], *_ACCOUNT_MONTH, *_DAY_AND_CLASS)
+        .agg(*transaction_sums(), F.max("amount").alias("largest_amount"))
+    )

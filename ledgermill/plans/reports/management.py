@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import DEPOSIT, amount_class, has_type, to_cents
-from ledgermill.plans.ledger import clean_ledger
+from ledgermill.functions.money import DEPOSIT, amount_class, to_cents
+from ledgermill.operators.distinct_counts import rollup_with_members
+from ledgermill.plans.ledger import FLOW_TOTALS, clean_ledger, monthly_sums
 
 
 def management_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,25 +15,23 @@ def management_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     over is null. Customers are counted exactly at every level.
     """
     ledger = clean_ledger(spark, data_dir)
-    return (
-        ledger.with_transactions(ledger.transactions.withColumn("classifies", amount_class()))
-        .monthly_activity("customer_id", "account_type", per=["classifies"])
-        .filter("year_month IS NOT NULL")
-        .rollup("year_month", "account_type", "classifies")
-        .agg(
-            F.sum("transaction_count").alias("number_of_transactions"),
-            F.count_distinct("customer_id").alias("active_customers"),
-            F.zeroifnull(F.sum("total_deposit")).alias("total_deposit"),
-            F.zeroifnull(F.sum("total_withdraw")).alias("total_withdraw"),
-        )
+    levels = ["year_month", "account_type", "classifies"]
+    sums = monthly_sums(ledger.transactions, amount_class().alias("classifies")).filter("year_month IS NOT NULL")
+    paired = ledger.paired_sums(sums, "customer_id", "account_type")
+    return rollup_with_members(paired, levels, "customer_id", ["transaction_count", *FLOW_TOTALS]).select(
+        *levels,
+        F.col("transaction_count").alias("number_of_transactions"),
+        F.col("members").alias("active_customers"),
+        *(F.zeroifnull(name).alias(name) for name in FLOW_TOTALS),
     )
 
 
 def top_customers_per_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The customers who deposited most in each month, all ties included, and their share of the month."""
-    deposits = clean_ledger(spark, data_dir).where(has_type(DEPOSIT)).monthly_activity("customer_id")
+    ledger = clean_ledger(spark, data_dir)
+    deposits = monthly_sums(ledger.of_type(DEPOSIT)).filter("year_month IS NOT NULL")
     totals = (
-        deposits.filter("year_month IS NOT NULL")
+        ledger.paired_sums(deposits, "customer_id")
         .groupBy("year_month", "customer_id")
         .agg(to_cents(F.sum("total_deposit")).alias("total_deposit"))
     )

@@ -8,9 +8,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type, to_cents
+from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, to_cents
 from ledgermill.operators.skew import skew_join
-from ledgermill.plans.ledger import Ledger, clean_ledger, convert_dates, logged_cleaning, raw_ledger, with_month
+from ledgermill.plans.ledger import (
+    FLOW_TOTALS,
+    Ledger,
+    account_sums,
+    clean_ledger,
+    convert_dates,
+    logged_cleaning,
+    monthly_sums,
+    raw_ledger,
+    with_month,
+)
 from ledgermill.sources.formats import publish
 from ledgermill.workspace import output_folder
 
@@ -21,43 +31,53 @@ BALANCES_TABLE = "totalBalance"
 AVERAGES_TABLE = "avgTransactionAmount"
 
 
-def account_totals(activity: DataFrame, measure: str) -> DataFrame:
-    """One measure of `Ledger.monthly_activity` per account and month, wherever it occurs."""
-    return activity.filter(f"{measure} IS NOT NULL").groupBy("account_id", "year_month").agg(F.sum(measure).alias(measure))
+def withdrawal_report(ledger: Ledger) -> DataFrame:
+    """The total withdrawn per account and month."""
+    return _account_totals(ledger, monthly_sums(ledger.of_type(WITHDRAWAL)), "total_withdraw")
 
 
-def balance_totals(activity: DataFrame) -> DataFrame:
-    """The balance summed per account type and month, once for each transaction."""
-    total = F.expr("sum(balance * transaction_count) AS total_balance")
-    return activity.groupBy("account_type", "year_month").agg(total)
+def deposit_report(ledger: Ledger) -> DataFrame:
+    """The total deposited per account and month."""
+    return _account_totals(ledger, monthly_sums(ledger.of_type(DEPOSIT)), "total_deposit")
 
 
-def customer_averages(activity: DataFrame) -> DataFrame:
-    """The mean amount per customer, across accounts and transaction types."""
-    average = F.expr("sum(amount_total) / sum(transaction_count) AS avg_transaction_amount")
-    return activity.groupBy("customer_id").agg(average)
+def flow_report(ledger: Ledger) -> DataFrame:
+    """Deposits and withdrawals side by side per account and month, each null without rows of its type."""
+    return _account_totals(ledger, monthly_sums(ledger.of_type(DEPOSIT, WITHDRAWAL)), *FLOW_TOTALS)
 
 
-def withdrawal_report(ledger: Ledger) -> DataFrame:
-    return account_totals(ledger.where(has_type(WITHDRAWAL)).monthly_activity(), "total_withdraw")
+def balance_report(ledger: Ledger) -> DataFrame:
+    """The balance summed per account type and month, once for each transaction."""
+    return _balance_totals(ledger, monthly_sums(ledger.transactions))
 
 
-def deposit_report(ledger: Ledger) -> DataFrame:
-    return account_totals(ledger.where(has_type(DEPOSIT)).monthly_activity(), "total_deposit")
+def average_report(ledger: Ledger) -> DataFrame:
+    """The mean amount per customer, across accounts and transaction types."""
+    return _customer_averages(ledger, account_sums(ledger.transactions))
 
 
-def balance_report(ledger: Ledger) -> DataFrame:
-    return balance_totals(ledger.monthly_activity("account_type", "balance"))
+def paired_reports(ledger: Ledger, sums: DataFrame) -> dict[str, DataFrame]:
+    """The four standard reports by table name, all from the same stored `monthly_sums` of the ledger."""
+    return {
+        WITHDRAWALS_TABLE: _account_totals(ledger, sums, "total_withdraw"),
+        DEPOSITS_TABLE: _account_totals(ledger, sums, "total_deposit"),
+        BALANCES_TABLE: _balance_totals(ledger, sums),
+        AVERAGES_TABLE: _customer_averages(ledger, sums),
+    }
 
 
-def average_report(ledger: Ledger) -> DataFrame:
-    return customer_averages(ledger.activity("customer_id"))
+def _account_totals(ledger: Ledger, sums: DataFrame, *totals: str) -> DataFrame:
+    return ledger.paired_sums(sums.dropna("all", subset=totals)).select("account_id", "year_month", *totals)
 
 
-def flow_report(ledger: Ledger) -> DataFrame:
-    """Deposits and withdrawals side by side per account and month, each null without rows of its type."""
-    activity = ledger.where(has_type(DEPOSIT, WITHDRAWAL)).monthly_activity()
-    return activity.select("account_id", "year_month", "total_deposit", "total_withdraw")
+def _balance_totals(ledger: Ledger, sums: DataFrame) -> DataFrame:
+    total = F.sum(F.col("balance") * F.col("transaction_count")).alias("total_balance")
+    return ledger.paired_sums(sums, "account_type", "balance").groupBy("account_type", "year_month").agg(total)
+
+
+def _customer_averages(ledger: Ledger, sums: DataFrame) -> DataFrame:
+    average = (F.sum("amount_total") / F.sum("transaction_count")).alias("avg_transaction_amount")
+    return ledger.paired_sums(sums, "customer_id").groupBy("customer_id").agg(average)
 
 
 def _publish(

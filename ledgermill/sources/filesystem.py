@@ -37,6 +37,10 @@ class FileSystem:
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def delete_on_exit(self, scratch: str) -> None:
-        """Have a scratch folder of this application removed when the application ends."""
+    def remove_scratch(self, scratch: str) -> None:
+        """Remove a scratch folder that this application made under a name of its own."""
+        self._hadoop.delete(self._path(scratch), True)
+
+    def remove_scratch_on_exit(self, scratch: str) -> None:
+        """Like `remove_scratch`, when the application ends."""
         self._hadoop.deleteOnExit(self._path(scratch))

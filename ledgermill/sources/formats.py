@@ -4,8 +4,11 @@ import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgermill.functions.csv_text import ends_inside_quotes
+from ledgermill.operators.sizing import is_small
 from ledgermill.sources.versioned import TableExists, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -35,8 +38,12 @@ _WRITE_OPTIONS = {
 # Without enforceSchema, Spark refuses a file whose header differs from the declared columns.
 _READ_OPTIONS = {"csv": {"header": True, "escape": '"', "enforceSchema": False}}
 
+# A CSV file is too large for a single task if it is more than this many times one core's share of the table.
+_MAX_FAIR_SHARES = 2
+
 
 def check_format(table_format: str) -> str:
+    """The format itself if it is one of `TABLE_FORMATS`; any other is rejected by name."""
     if table_format not in TABLE_FORMATS:
         raise ValueError(f"unknown format {table_format!r}; choose from {', '.join(TABLE_FORMATS)}")
     return table_format
@@ -59,12 +66,12 @@ def _usable_format(spark: SparkSession, table_format: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, path: str, table_format: str, schema: StructType, *, multiline: bool = True
+    spark: SparkSession, path: str, table_format: str, schema: StructType, *, multiline: bool | None = None
 ) -> DataFrame:
     """Scan a table with its declared schema. In CSV, an empty cell or a malformed number is null.
 
-    ``multiline`` lets quoted CSV cells hold line breaks, at the price of one task per file. Switch it
-    off for very large files without such cells, which can then be split.
+    ``multiline`` says whether quoted CSV cells may hold line breaks, in which case a file can't be split
+    over tasks. If it isn't given, the files are searched for such cells where splitting matters.
     """
     table_format = _usable_format(spark, table_format)
     if table_format == "versioned":
@@ -73,15 +80,29 @@ def read_table(
         return spark.read.format("delta").load(path).select(*schema.names)
     reader = spark.read.format(table_format).schema(schema).options(**_READ_OPTIONS.get(table_format, {}))
     if table_format == "csv":
-        reader = reader.option("multiLine", multiline)
+        reader = reader.option("multiLine", not _should_split(spark, path) if multiline is None else multiline)
     return reader.load(path)
 
 
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether one of the CSV files is too large for a single task, and every line of them is a whole record."""
+    lines = spark.read.text(path)
+    if is_small(lines):
+        return False
+    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+    if not total or largest <= _MAX_FAIR_SHARES * total / spark.sparkContext.defaultParallelism:
+        return False
+    if lines.filter(ends_inside_quotes("value")).count():
+        logger.warning("%s has line breaks inside cells, so each of its files is read by one task", path)
+        return False
+    return True
+
+
 def write_table(rows: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table. In the mode ``errorifexists``, an existing one raises `TableExists`."""
     table_format, mode = _usable_format(rows.sparkSession, table_format), check_save_mode(mode)
     if table_format == "versioned":
-        VersionedTable(rows.sparkSession, path).write(rows, mode)
+        VersionedTable(rows.sparkSession, path, statistics=True).write(rows, mode)
         return
     try:
         rows.write.format(table_format).mode(mode).options(**_WRITE_OPTIONS.get(table_format, {})).save(path)

@@ -50,12 +50,17 @@ class Commit:
 
 
 class VersionedTable:
-    """The table at ``path``. New rows are stored by the columns ``partition_by``."""
+    """The table at ``path``. New rows are stored by the columns ``partition_by``.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    With ``statistics``, each commit also records every column's minimum, maximum and null count. That
+    slows a write by about a third, so it is meant for published tables rather than for working ones.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = (), statistics: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
         self._partition_by = list(partition_by)
+        self._statistics = statistics
         self._files = FileSystem(spark, path)
 
     def exists(self) -> bool:
@@ -69,6 +74,7 @@ class VersionedTable:
         return Commit(**json.loads(self._files.read_text(record))) if self._files.exists(record) else None
 
     def history(self) -> list[Commit]:
+        """The records of all versions, oldest first."""
         return [self.commit(version) for version in range(self._version_count())]
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -174,8 +180,8 @@ class VersionedTable:
         return commit
 
     def _store(self, rows: DataFrame, schema: StructType, folder: str) -> tuple[int, dict[str, dict[str, Any]]]:
-        """Write the rows, and gather their count and each column's statistics in the same pass."""
-        names = [field.name for field in schema if isinstance(field.dataType, AtomicType)]
+        """Write the rows, and gather their count and any statistics in the same pass."""
+        names = [field.name for field in schema if self._statistics and isinstance(field.dataType, AtomicType)]
         per_column = [
             F.expr(f"named_struct('min', min({n}), 'max', max({n}), 'null_count', count_if({n} IS NULL)) AS {n}")
             for n in map(quoted, names)

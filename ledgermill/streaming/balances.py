@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import balance_effect, to_cents
 from ledgermill.operators.frames import stack
+from ledgermill.operators.pruning import with_key_in
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.feed import complete_deliveries, latest_deliveries
 from ledgermill.plans.ledger import agreed_balances, clean_ledger
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
-from ledgermill.workspace import materialize
+from ledgermill.workspace import scratch_tables
 
 BALANCES_TABLE = "live_balances"
 APPLIED_TABLE = "applied_deliveries"
@@ -52,20 +53,26 @@ class _Books:
     balances: VersionedTable
 
     def post(self, postings: DataFrame, batch_id: int) -> None:
-        arrived = materialize(latest_deliveries(postings))
-        if self.applied.exists():
-            former = materialize(skew_join(self.applied.read(), arrived, "transaction_id", "left_semi", hot_side="neither"))
-            first_seen = skew_join(arrived, former, "transaction_id", "left_anti", hot_side="neither")
-            winners = latest_deliveries(stack([former, arrived]))
-        else:
-            former, first_seen, winners = arrived.limit(0), arrived, arrived
-        taken_back = stack([former, skew_join(self.booked, first_seen, "transaction_id", "left_semi")])
+        """Apply one micro-batch.
 
-        # The balances go first and record the batch. After a stop between the two commits, the replay
-        # skips them and completes the winners; storing the same winners twice is harmless.
-        if not self.balances.has_reached(batch_id):
-            effects = stack([winners, taken_back.withColumn("effect", -F.col("effect"))])
-            moves = effects.groupBy("account_id").agg(F.sum("effect").alias("move")).filter("move <> 0")
-            moved = skew_join(moves, self.balances.read(), "account_id", hot_side="neither")
-            self.balances.upsert(moved.selectExpr("account_id", "balance + move AS balance"), ["account_id"], progress=batch_id)
-        self.applied.upsert(winners, ["transaction_id"])
+        The balances are committed first and record the batch. After a stop between the two commits, the
+        replay skips them and completes the winners; storing the same winners twice is harmless.
+        """
+        with scratch_tables(self.balances.spark) as store:
+            arrived = store(latest_deliveries(postings))
+            if self.applied.exists():
+                former = store(with_key_in(self.applied.read(), arrived, "transaction_id"))
+                first_seen = skew_join(arrived, former, "transaction_id", "left_anti", hot_side="neither")
+                winners = latest_deliveries(stack([former, arrived]))
+            else:
+                former, first_seen, winners = arrived.limit(0), arrived, arrived
+            if not self.balances.has_reached(batch_id):
+                taken_back = stack([former, with_key_in(self.booked, first_seen, "transaction_id")])
+                self._move_balances(stack([winners, taken_back.withColumn("effect", -F.col("effect"))]), batch_id)
+            self.applied.upsert(winners, ["transaction_id"])
+
+    def _move_balances(self, postings: DataFrame, batch_id: int) -> None:
+        moves = postings.groupBy("account_id").agg(F.sum("effect").alias("move")).filter("move <> 0")
+        moved = skew_join(moves, self.balances.read(), "account_id", hot_side="neither")
+        changed = moved.selectExpr("account_id", "balance + move AS balance")
+        self.balances.upsert(changed, ["account_id"], progress=batch_id)

@@ -8,7 +8,7 @@ from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type, is_high
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.feed import complete_deliveries
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
-from ledgermill.workspace import materialize
+from ledgermill.workspace import scratch_tables
 
 SLOTS_TABLE = "activity_slots"
 BURSTS_TABLE = "bursts"
@@ -17,7 +17,9 @@ PAIRS_TABLE = "pass_through_pairs"
 BURST_GAP = "30 minutes"
 MIN_BURST_DELIVERIES = 3
 
-_BURST_COLUMNS = "account_id string, first_sent timestamp_ntz, last_sent timestamp_ntz, delivery_count bigint, high_count bigint"
+_BURST_COLUMNS = (
+    "account_id string, first_sent timestamp_ntz, last_sent timestamp_ntz, delivery_count bigint, high_count bigint"
+)
 
 
 def stream_account_bursts(
@@ -44,10 +46,11 @@ def stream_account_bursts(
     )
 
     def update_bursts(changed_slots: DataFrame, _batch_id: int) -> None:
-        changed = materialize(changed_slots)
-        slot_table.upsert(changed, ["account_id", "slot"])
-        all_slots = skew_join(slot_table.read(), changed, "account_id", "left_semi", hot_side="neither")
-        burst_table.upsert(bursts_from_slots(all_slots), ["account_id"])
+        with scratch_tables(spark) as store:
+            changed = store(changed_slots)
+            slot_table.upsert(changed, ["account_id", "slot"])
+            all_slots = skew_join(slot_table.read(), changed, "account_id", "left_semi", hot_side="neither")
+            burst_table.upsert(bursts_from_slots(all_slots), ["account_id"])
 
     stream.run({BURSTS_TABLE: slots.writeStream.outputMode("update").foreachBatch(update_bursts)}, growing_state=True)
     return stream.contents(burst_table, _BURST_COLUMNS)
@@ -57,7 +60,7 @@ def bursts_from_slots(slots: DataFrame) -> DataFrame:
     """Chain each account's slots wherever the pause between two of them is within the gap."""
     in_order = Window.partitionBy("account_id").orderBy("slot")
     after_pause = F.col("first_sent") > F.lag("last_sent").over(in_order) + F.expr(f"INTERVAL {BURST_GAP}")
-    numbered = slots.withColumn("after_pause", after_pause).withColumn("burst", F.count_if("after_pause").over(in_order))
+    numbered = slots.withColumn("is_start", after_pause).withColumn("burst", F.count_if("is_start").over(in_order))
     bursts = numbered.groupBy("account_id", "burst").agg(
         F.min("first_sent").alias("first_sent"),
         F.max("last_sent").alias("last_sent"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill import schemas
 from ledgermill.plans.feed import RECORD, complete_deliveries, incomplete_deliveries
 from ledgermill.plans.reports.classes import classify
+from ledgermill.sources.formats import write_table
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
 
 CLASSIFIED_TABLE = "classified_deliveries"
@@ -33,7 +34,7 @@ def stream_drop_redeliveries(
     the first and last micro-batch that held a record, which are equal only while the record is new.
     """
     stream = FeedStream(spark, data_dir, target_dir, pace)
-    table = stream.table(DISTINCT_TABLE)
+    table = stream.path(DISTINCT_TABLE)
     sightings = (
         complete_deliveries(stream.deliveries)
         .withColumn("batch_time", F.current_timestamp())
@@ -42,9 +43,9 @@ def stream_drop_redeliveries(
     )
 
     def append_new(changed: DataFrame, batch_id: int) -> None:
-        # A replayed batch has nothing to add, but must still be read for its state to be stored.
-        unseen = F.col("is_new") & F.lit(not table.has_reached(batch_id))
-        table.write(changed.filter(unseen).drop("is_new"), "append", progress=batch_id)
+        # Each micro-batch has a partition of its own, so a replay replaces its rows instead of repeating them.
+        write_table(changed.filter("is_new").select(*RECORD), f"{table}/batch_id={batch_id}")
 
-    stream.run({DISTINCT_TABLE: sightings.writeStream.outputMode("update").foreachBatch(append_new)}, growing_state=True)
-    return stream.contents(table, schemas.TRANSACTIONS)
+    writer = sightings.writeStream.outputMode("update").foreachBatch(append_new)
+    stream.run({DISTINCT_TABLE: writer}, growing_state=True)
+    return stream.appended(DISTINCT_TABLE, schemas.TRANSACTIONS)

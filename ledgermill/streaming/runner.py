@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgermill import schemas
+from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.workspace import output_folder
 
@@ -54,19 +55,31 @@ class FeedStream:
         reader = spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", pace.files_per_batch)
         self.deliveries = reader.parquet(feed)
 
+    def path(self, name: str) -> str:
+        """Where the job keeps its table of this name."""
+        return f"{self._folder}/{name}"
+
     def table(self, name: str) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._folder}/{name}")
+        """One of the job's tables whose rows change."""
+        return VersionedTable(self._spark, self.path(name))
 
     def contents(self, table: VersionedTable, schema: StructType | str) -> DataFrame:
-        """The table's rows, of which there are none until the feed has delivered a file."""
+        """The rows of a `table`, of which there are none until the feed has delivered a file."""
         return table.read() if table.exists() else self._spark.createDataFrame([], schema)
 
+    def appended(self, name: str, schema: StructType) -> DataFrame:
+        """Like `contents`, for a Parquet table that the job only adds to."""
+        if not FileSystem(self._spark, self._folder).exists(self.path(name)):
+            return self._spark.createDataFrame([], schema)
+        return self._spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+
     def append(self, streams: dict[str, DataFrame], *, growing_state: bool = False) -> dict[str, DataFrame]:
         """Append each stream, exactly once, to the Parquet table of its name, and return the tables."""
-        paths = {name: f"{self._folder}/{name}" for name in streams}
-        writers = {name: rows.writeStream.format("parquet").option("path", paths[name]) for name, rows in streams.items()}
+        writers = {
+            name: rows.writeStream.format("parquet").option("path", self.path(name)) for name, rows in streams.items()
+        }
         self.run(writers, growing_state=growing_state)
-        return {name: self._spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in streams.items()}
+        return {name: self.appended(name, rows.schema) for name, rows in streams.items()}
 
     def run(self, writers: dict[str, DataStreamWriter], *, growing_state: bool = False) -> None:
         """Run the named queries side by side until they end. If one fails, all are stopped.

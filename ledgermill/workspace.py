@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,7 +37,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 def output_folder(spark: SparkSession, target_dir: str | None) -> str:
     """The folder for a job's tables: the one asked for, or else a new one under the shared folder."""
-    return target_dir.rstrip("/") if target_dir else new_folder(spark, "output")
+    return str(target_dir).rstrip("/") if target_dir else new_folder(spark, "output")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -45,11 +46,25 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result has no lineage, survives the loss of any executor, and has a known size. The scratch
     table is made here and is removed when the application ends.
     """
-    spark = frame.sparkSession
+    scratch = new_folder(frame.sparkSession, "scratch")
+    stored = _store(frame, scratch)
+    FileSystem(frame.sparkSession, scratch).remove_scratch_on_exit(scratch)
+    return stored
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a `materialize` whose tables are removed after the block, for applications that never end."""
     scratch = new_folder(spark, "scratch")
-    frame.write.parquet(scratch)
-    FileSystem(spark, scratch).delete_on_exit(scratch)
-    return spark.read.schema(frame.schema).parquet(scratch)
+    try:
+        yield lambda frame: _store(frame, f"{scratch}/{uuid.uuid4().hex}")
+    finally:
+        FileSystem(spark, scratch).remove_scratch(scratch)
+
+
+def _store(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

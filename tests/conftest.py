@@ -1,3 +1,4 @@
+import logging
 from collections.abc import Iterator
 
 import pytest
@@ -18,6 +19,12 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def log(caplog: pytest.LogCaptureFixture) -> pytest.LogCaptureFixture:
+    caplog.set_level(logging.INFO, "ledgermill")
+    return caplog
+
+
 @pytest.fixture(scope="session")
 def odd_bank(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_bank(tmp_path_factory.mktemp("odd_bank"), **odd_tables())

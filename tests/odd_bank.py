@@ -23,16 +23,17 @@ ODD_DATES = [
 
 AMOUNTS = [0.0, -0.0, -12.5, 0.01, 0.1, 0.2, 20.0, 200.0, 200.01, 499.99, 500.0, 1000.0, 1000.01, 250000.0]
 
-ODD_TYPES = ["transfer", "fee", "Deposit", " deposit", "WITHDRAWAL\N{NO-BREAK SPACE}", "deposit\t", 'memo, "with"\nbreak']
+ODD_TYPES = ["transfer", "fee", "Deposit", " deposit", "WITHDRAWAL\N{NO-BREAK SPACE}", "deposit\t", 'memo, "a"\nbreak']
 
 NAMES = [
-    *["Ann Lee", "ann  lee ", "Anne Lee", "Ann Le", "Ann Lea", "nAn Lee", "Ann\tLee", "A", "B", "  ", "ÉVA", "éva", "eva"],
-    *["Lee, Ann", 'Ann "Al" Lee', '"', "back\\slash\\", 'a\\"b', "two\nlines", "cr\rlf\r\nend", "#hash", "𠮷田", "吉田", "田"],
-    *["Trust of " + "x" * 300 + "y" * 300, "Trust of " + "x" * 300 + "z" + "y" * 300, "Trust of " + "x" * 298 + "y" * 300],
+    *["Ann Lee", "ann  lee ", "Anne Lee", "Ann Le", "Ann Lea", "nAn Lee", "Ann\tLee", "A", "B", "  "],
+    *["ÉVA", "éva", "eva", "𠮷田", "吉田", "田"],
+    *["Lee, Ann", 'Ann "Al" Lee', '"', "back\\slash\\", 'a\\"b', "two\nlines", "cr\rlf\r\nend", "#hash"],
+    *["Trust of " + "x" * 298 + middle + "y" * 300 for middle in ("xx", "xxz", "")],
 ]
 
 ODD_LINES = [
-    *["", " ", ",", ",,,,", ",,,,,", '"', '""', '"""', '"a"b,c', 'a"b,c', '1,"open,2024-01-05,5,deposit', '"1", "2"'],
+    *["", " ", ",", ",,,,", ",,,,,", '"', '""', '"""', '"a"b,c', 'a"b,c', '1,"open,2024-01-05,5', '"1", "2"'],
     *["1,acc_1", "T140,acc_1,2024-01-05,5,deposit", "1234567890123456789,acc_1,2024-01-05,5,deposit", "-1,acc_1"],
     *[f"007,acc_1,2024-01-05,{amount},deposit" for amount in ("$5", '"1,5"', "5.", ".5", "1e3", "+5", " 5", "-0.50", "NA")],
 ]
@@ -103,7 +104,8 @@ class _Maker:
 
     def customers(self) -> list[tuple]:
         numbers = [*range(80), *range(100, 220), *self.random.choices(range(80), k=15)]
-        return self.with_copies([(self.text(f"cust_{n}"), self.text(self.random.choice(NAMES)), self.day(3)) for n in numbers])
+        rows = [(self.text(f"cust_{number}"), self.text(self.random.choice(NAMES)), self.day(3)) for number in numbers]
+        return self.with_copies(rows)
 
     def extracts(self) -> list[tuple]:
         days = [date(2024, 7, 31), date(2024, 8, 15), date(2024, 8, 31), date(2024, 10, 31), date(2024, 11, 30)]
@@ -142,4 +144,5 @@ class _Maker:
     def csv_line(self, record: tuple) -> str:
         cells = ["" if value is None else str(value) for value in record]
         quote_all = self.random.random() < 0.2
-        return ",".join('"' + cell.replace('"', '""') + '"' if quote_all or set(cell) & set('",\r\n') else cell for cell in cells)
+        quoted = ['"' + cell.replace('"', '""') + '"' for cell in cells]
+        return ",".join(safe if quote_all or set(cell) & set('",\r\n') else cell for cell, safe in zip(cells, quoted))

@@ -1,16 +1,19 @@
 """Helpers for building small banks and for holding results against DuckDB."""
 
-import math
+import io
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ledgermill import schemas
 from ledgermill.definitions import definition_of, with_cleaned_tables
@@ -31,12 +34,16 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Tests run many short queries, which are over before the JVM's optimising compiler would pay off.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 def local_session(scratch: Path) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.checkpoint.dir", str(scratch))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -66,16 +73,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
-def write_rows(path: Path, table: str, rows: Iterable[Sequence]) -> None:
-    schema = to_arrow_schema(TABLES[table])
-    path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+def _arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
+def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, to_arrow_schema(columns)), columns)
 
 
 def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one more file to a table of `write_bank`."""
     folder = Path(data_dir, f"{table}.parquet")
-    write_rows(folder / f"part-{len(list(folder.glob('*'))):03d}.parquet", table, rows)
+    folder.mkdir(parents=True, exist_ok=True)
+    path = folder / f"part-{len(list(folder.glob('*'))):03d}.parquet"
+    pq.write_table(_arrow_table(rows, to_arrow_schema(TABLES[table])), path)
 
 
 def write_bank(folder: Path, **tables: Sequence[Sequence]) -> str:
@@ -86,14 +98,20 @@ def write_bank(folder: Path, **tables: Sequence[Sequence]) -> str:
     return str(folder)
 
 
+def read_rows(data_dir: str, table: str) -> list[tuple]:
+    return _tuples(pq.read_table(Path(data_dir, f"{table}.parquet")))
+
+
 def _duckdb(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for table in TABLES:
-        connection.register(table, pq.read_table(Path(data_dir, f"{table}.parquet")))
+        path = Path(data_dir, f"{table}.parquet")
+        connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
 def ask_duckdb(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the names of ``cleaned_tables.sql``."""
     return _duckdb(data_dir).sql(with_cleaned_tables(statement)).fetchall()
 
 
@@ -101,34 +119,44 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def _order(row: Sequence) -> tuple:
+def _in_order(table: pa.Table) -> pa.Table:
     """Sorts by the exact values first, so that noise in the last digits of a sum can't reorder rows."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [(math.isnan(value), value) for value in row if isinstance(value, float)], [value is None for value in row]
+    fields = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    return table.sort_by([(field.name, "ascending") for field in fields])
 
 
-def _close(actual: object, expected: object) -> bool:
-    if isinstance(actual, float) and isinstance(expected, float):
-        both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=1e-11, abs_tol=1e-7)
-    return actual == expected
+def _assert_same(actual: pa.Table, expected: pa.Table) -> None:
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.num_rows == expected.num_rows
+    for field, got, wanted in zip(actual.schema, _in_order(actual).columns, _in_order(expected).columns):
+        if pa.types.is_floating(field.type):
+            assert got.is_null() == wanted.is_null(), f"the nulls of {field.name} differ"
+            np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-11, atol=1e-7, err_msg=field.name)
+        elif got != wanted:
+            assert got.to_pylist() == wanted.to_pylist(), f"{field.name} differs"
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
     """The same rows equally often, in any order. Floats may differ by summation order only."""
-    actual = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_order)
-    expected = sorted(expected, key=_order)
-    for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"got {got}, expected {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    table = actual.toArrow()
+    _assert_same(table, _arrow_table(expected, table.schema))
 
 
 def assert_as_defined(result: DataFrame, job: Callable, data_dir: str) -> None:
     """The result has the columns, the types and the rows of the job's SQL definition."""
-    actual, expected = result.toArrow(), _duckdb(data_dir).sql(definition_of(job)).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
-    assert_rows(_tuples(actual), _tuples(expected))
+    _assert_same(result.toArrow(), _duckdb(data_dir).sql(definition_of(job)).to_arrow_table())
+
+
+def failing_midway(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them fails in the executors."""
+    return rows.filter(F.assert_true(F.rand() > 1, "made-up failure").isNull())

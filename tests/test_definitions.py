@@ -1,29 +1,40 @@
 """Every job that has a SQL definition returns exactly what it defines."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from ledgermill.catalog import all_jobs
 from ledgermill.definitions import definition_of
-from tests.support import assert_as_defined, sample_dir, settings
+from tests.support import AS_IF_LARGE, assert_as_defined, sample_dir, settings
 
 DEFINED = {name: job for name, job in all_jobs().items() if definition_of(job)}
 
+# The odd rows are run with the plans for large tables, and in a time zone that skips an hour.
+SETTINGS = {"sample": {}, "odd": {**AS_IF_LARGE, "spark.sql.session.timeZone": "America/Los_Angeles"}, "empty": {}}
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_tables(spark, name):
-    job, data_dir = DEFINED[name], sample_dir("sf0.01")
-    assert_as_defined(job(spark, data_dir), job, data_dir)
+CASES = [(tables, name) for tables in SETTINGS for name in DEFINED]
+# The verified export must refuse empty inputs, which its own tests cover.
+CASES.remove(("empty", "verified_account_join_export"))
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_odd_rows_with_the_plans_for_large_tables(spark, name, odd_bank, as_if_large):
-    job = DEFINED[name]
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_as_defined(job(spark, odd_bank), job, odd_bank)
+@pytest.fixture(scope="module")
+def checks(request, spark, odd_bank, empty_bank) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, started a few at a time: on tables this small, one job can't keep the cores busy."""
+    data_dirs = {"sample": sample_dir("sf0.01"), "odd": odd_bank, "empty": empty_bank}
 
+    def check(tables: str, name: str) -> None:
+        session = spark.newSession()
+        with settings(session, SETTINGS[tables]):
+            assert_as_defined(DEFINED[name](session, data_dirs[tables]), DEFINED[name], data_dirs[tables])
 
-# The verified export must refuse empty inputs, which its own tests cover.
-@pytest.mark.parametrize("name", [name for name in DEFINED if name != "verified_account_join_export"])
-def test_on_empty_tables(spark, name, empty_bank):
-    job = DEFINED[name]
-    assert_as_defined(job(spark, empty_bank), job, empty_bank)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["tables"], case["name"]): pool.submit(check, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_returns_what_its_sql_defines(checks, tables, name):
+    checks[tables, name].result()
