@@ -11,7 +11,8 @@ changes AS (
     WINDOW by_date AS (PARTITION BY account_id ORDER BY extract_date)
 )
 SELECT c.account_id, c.extract_date, c.previous_date, c.balance_change,
-       round(sum(CASE transaction_type WHEN 'deposit' THEN amount WHEN 'withdrawal' THEN -amount ELSE 0 END), 2) AS net_flow
+       round(sum(CASE transaction_type WHEN 'deposit' THEN amount WHEN 'withdrawal' THEN -amount ELSE 0 END), 2)
+           AS net_flow
 FROM changes c
 LEFT JOIN transactions t ON t.account_id = c.account_id AND t.day > c.previous_date AND t.day <= c.extract_date
 GROUP BY c.account_id, c.extract_date, c.previous_date, c.balance_change

@@ -9,7 +9,8 @@ SELECT least(a.customer_id, b.customer_id) AS first_customer_id,
 FROM people a JOIN people b ON a.join_day = b.join_day AND a.customer_id <> b.customer_id
 WHERE CASE WHEN a.name = b.name THEN true
            WHEN length(a.name) - length(b.name) IN (0, 1)
-           THEN list_bool_or([left(a.name, i) || substr(a.name, i + 2) IN (b.name, left(b.name, i) || substr(b.name, i + 2))
+           THEN list_bool_or([left(a.name, i) || substr(a.name, i + 2)
+                              IN (b.name, left(b.name, i) || substr(b.name, i + 2))
                               FOR i IN range(length(a.name))])
       END
 GROUP BY ALL

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermill import schemas
 from ledgermill.config import Source, Target
 from ledgermill.sources.filesystem import FileSystem
-from ledgermill.sources.formats import read_table, write_table
+from ledgermill.sources.formats import publish, read_table
 from ledgermill.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -71,11 +71,12 @@ def read_dataset(spark: SparkSession, source: Source, name: str) -> DataFrame:
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], target: Target) -> list[Outcome]:
-    """Write each report as the table of its name. A failed write doesn't keep the others from being tried."""
+    """Write each report as the table of its name; an outcome's result is that table as read back.
 
-    def write(name: str) -> str:
-        write_table(reports[name], target.path(name), target.format, target.mode)
-        logger.info("wrote %s", target.path(name))
-        return target.path(name)
+    A failed write doesn't keep the others from being tried, and raises `RunFailed` once all have been.
+    """
+
+    def write(name: str) -> DataFrame:
+        return publish(reports[name], target.path(name), target.format, target.mode)
 
     return attempt_each(spark, "write", reports, write, target.parallel_writes)

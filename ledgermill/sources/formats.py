@@ -112,9 +112,9 @@ def write_table(rows: DataFrame, path: str, table_format: str = "parquet", mode:
         raise
 
 
-def publish(rows: DataFrame, path: str, table_format: str = "parquet") -> DataFrame:
-    """Replace the table at ``path`` by ``rows`` and return it as read back."""
-    write_table(rows, path, table_format)
+def publish(rows: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> DataFrame:
+    """Write ``rows`` to the table at ``path``, by default replacing its contents, and return it as read back."""
+    write_table(rows, path, table_format, mode)
     logger.info("wrote %s", path)
     return read_table(rows.sparkSession, path, table_format, rows.schema)
 

@@ -1,6 +1,7 @@
 WITH effects AS (
     SELECT account_id,
-           sum(direction * CASE transaction_type WHEN 'deposit' THEN amount WHEN 'withdrawal' THEN -amount END) AS effect
+           sum(direction * CASE transaction_type WHEN 'deposit' THEN amount WHEN 'withdrawal' THEN -amount END)
+               AS effect
     FROM (SELECT *, 1 AS direction FROM winning_deliveries
           UNION ALL BY NAME
           SELECT *, -1 AS direction FROM transactions SEMI JOIN winning_deliveries USING (transaction_id))

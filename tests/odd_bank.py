@@ -32,10 +32,13 @@ NAMES = [
     *["Trust of " + "x" * 298 + middle + "y" * 300 for middle in ("xx", "xxz", "")],
 ]
 
+ODD_NUMBERS = ["$5", '"1,5"', "5.", ".5", "1e3", "+5", " 5", "-0.50", "NA"]
+
 ODD_LINES = [
-    *["", " ", ",", ",,,,", ",,,,,", '"', '""', '"""', '"a"b,c', 'a"b,c', '1,"open,2024-01-05,5', '"1", "2"'],
+    *["", " ", ",", ",,,,", ",,,,,", '"', '""', '"""', '"a"b,c', 'a"b,c', '"1", "2"'],
+    '1,"open,2024-01-05,5,deposit',
     *["1,acc_1", "T140,acc_1,2024-01-05,5,deposit", "1234567890123456789,acc_1,2024-01-05,5,deposit", "-1,acc_1"],
-    *[f"007,acc_1,2024-01-05,{amount},deposit" for amount in ("$5", '"1,5"', "5.", ".5", "1e3", "+5", " 5", "-0.50", "NA")],
+    *[f"007,acc_1,2024-01-05,{amount},deposit" for amount in ODD_NUMBERS],
 ]
 
 
@@ -130,7 +133,8 @@ class _Maker:
             "accounts": self.accounts(),
             "customers": self.customers(),
         }
-        lines = [("loans", "loans.csv", 1, "loan_id"), ("loans", "loans.csv", 2, "1"), ("accounts", "no_start.csv", 2, "a")]
+        lines = [("loans", "loans.csv", 1, "loan_id"), ("loans", "loans.csv", 2, "1")]
+        lines.append(("accounts", "no_start.csv", 2, "a"))
         for dataset, schema in schemas.DATASETS.items():
             header = ",".join(schema.names)
             headers = [header, "\N{BYTE ORDER MARK}" + header, header.upper(), header + ",office", header + " ", ""]

@@ -83,11 +83,12 @@ def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType |
 
 
 def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> None:
-    """Add one more file to a table of `write_bank`."""
+    """Add one more file to a table of `write_bank`, so that a running stream sees it whole or not at all."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
-    path = folder / f"part-{len(list(folder.glob('*'))):03d}.parquet"
-    pq.write_table(_arrow_table(rows, to_arrow_schema(TABLES[table])), path)
+    draft = folder / "_draft"
+    pq.write_table(_arrow_table(rows, to_arrow_schema(TABLES[table])), draft)
+    draft.rename(folder / f"part-{len(list(folder.glob('part-*'))):03d}.parquet")
 
 
 def write_bank(folder: Path, **tables: Sequence[Sequence]) -> str:
