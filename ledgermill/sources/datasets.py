@@ -56,7 +56,8 @@ def attempt_each(
 
 def _summary(error: Exception) -> str:
     """An error's messages and those of its causes, without the frames of a JVM stack trace."""
-    lines = [line for line in str(error).splitlines() if line and not line.startswith("\t")]
+    noise = ("\t", "An error occurred while calling")
+    lines = [line.removeprefix(": ") for line in str(error).splitlines() if line and not line.startswith(noise)]
     return " ".join(dict.fromkeys(lines)) or type(error).__name__
 
 

@@ -1,18 +1,30 @@
-"""The few operations on small files that DataFrames don't offer, on any storage Spark can reach."""
+"""The few file operations that DataFrames don't offer, on any storage Spark can reach."""
 
 import uuid
+from contextlib import closing
+from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
+def _hadoop_file_system(spark: SparkSession, location: str) -> JavaObject:
+    return _hadoop_path(spark, location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class FileSystem:
-    """The Hadoop file system that serves ``location``."""
+    """Small files on the storage that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = partial(_hadoop_path, spark)
+        self._hadoop = _hadoop_file_system(spark, location)
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
     def count(self, pattern: str) -> int:
@@ -20,27 +32,31 @@ class FileSystem:
         return len(self._hadoop.globStatus(self._path(pattern)) or ())
 
     def read_text(self, path: str) -> str:
-        stream = self._hadoop.open(self._path(path))
-        try:
+        """The whole of a UTF-8 file."""
+        with closing(self._hadoop.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all. An existing file is refused."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")
-        stream = self._hadoop.create(draft, False)
-        try:
+        with closing(self._hadoop.create(draft, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self.exists(path) or not self._hadoop.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def remove_scratch(self, scratch: str) -> None:
-        """Remove a scratch folder that this application made under a name of its own."""
-        self._hadoop.delete(self._path(scratch), True)
 
-    def remove_scratch_on_exit(self, scratch: str) -> None:
-        """Like `remove_scratch`, when the application ends."""
-        self._hadoop.deleteOnExit(self._path(scratch))
+class ScratchFolder:
+    """A folder that is made here, under a new name inside ``parent``. It is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._folder = _hadoop_path(spark, self.path)
+        self._hadoop = _hadoop_file_system(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._hadoop.delete(self._folder, True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder, which must have been written to, removed when the application ends."""
+        self._hadoop.deleteOnExit(self._folder)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgermill.functions.csv_text import ends_inside_quotes
+from ledgermill.operators.frames import literal_table
 from ledgermill.operators.sizing import is_small
+from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.versioned import TableExists, VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -98,6 +100,13 @@ def _should_split(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The declared columns of a Parquet table that grows by loads, and has no rows before the first of them."""
+    if not FileSystem(spark, path).exists(path):
+        return literal_table(spark, [], schema)
+    return read_table(spark, path, "parquet", schema).select(*schema.names)
+
+
 def write_table(rows: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table. In the mode ``errorifexists``, an existing one raises `TableExists`."""
     table_format, mode = _usable_format(rows.sparkSession, table_format), check_save_mode(mode)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgermill import schemas
 from ledgermill.plans.feed import RECORD, complete_deliveries, incomplete_deliveries
 from ledgermill.plans.reports.classes import classify
-from ledgermill.sources.formats import write_table
+from ledgermill.sources.formats import read_if_present, write_table
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
 
 CLASSIFIED_TABLE = "classified_deliveries"
@@ -48,4 +48,4 @@ def stream_drop_redeliveries(
 
     writer = sightings.writeStream.outputMode("update").foreachBatch(append_new)
     stream.run({DISTINCT_TABLE: writer}, growing_state=True)
-    return stream.appended(DISTINCT_TABLE, schemas.TRANSACTIONS)
+    return read_if_present(spark, table, schemas.TRANSACTIONS)

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from ledgermill import schemas
-from ledgermill.sources.filesystem import FileSystem
+from ledgermill.operators.frames import literal_table
+from ledgermill.sources.formats import read_if_present
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.workspace import output_folder
 
@@ -65,13 +66,7 @@ class FeedStream:
 
     def contents(self, table: VersionedTable, schema: StructType | str) -> DataFrame:
         """The rows of a `table`, of which there are none until the feed has delivered a file."""
-        return table.read() if table.exists() else self._spark.createDataFrame([], schema)
-
-    def appended(self, name: str, schema: StructType) -> DataFrame:
-        """Like `contents`, for a Parquet table that the job only adds to."""
-        if not FileSystem(self._spark, self._folder).exists(self.path(name)):
-            return self._spark.createDataFrame([], schema)
-        return self._spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
+        return table.read() if table.exists() else literal_table(self._spark, [], schema)
 
     def append(self, streams: dict[str, DataFrame], *, growing_state: bool = False) -> dict[str, DataFrame]:
         """Append each stream, exactly once, to the Parquet table of its name, and return the tables."""
@@ -79,7 +74,7 @@ class FeedStream:
             name: rows.writeStream.format("parquet").option("path", self.path(name)) for name, rows in streams.items()
         }
         self.run(writers, growing_state=growing_state)
-        return {name: self.appended(name, rows.schema) for name, rows in streams.items()}
+        return {name: read_if_present(self._spark, self.path(name), rows.schema) for name, rows in streams.items()}
 
     def run(self, writers: dict[str, DataStreamWriter], *, growing_state: bool = False) -> None:
         """Run the named queries side by side until they end. If one fails, all are stopped.

@@ -10,7 +10,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermill.sources.filesystem import FileSystem
+from ledgermill.sources.filesystem import ScratchFolder
 
 T = TypeVar("T")
 
@@ -46,20 +46,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result has no lineage, survives the loss of any executor, and has a known size. The scratch
     table is made here and is removed when the application ends.
     """
-    scratch = new_folder(frame.sparkSession, "scratch")
-    stored = _store(frame, scratch)
-    FileSystem(frame.sparkSession, scratch).remove_scratch_on_exit(scratch)
+    scratch = ScratchFolder(frame.sparkSession, shared_root(frame.sparkSession))
+    stored = _store(frame, scratch.path)
+    scratch.remove_on_exit()
     return stored
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a `materialize` whose tables are removed after the block, for applications that never end."""
-    scratch = new_folder(spark, "scratch")
+    scratch = ScratchFolder(spark, shared_root(spark))
     try:
-        yield lambda frame: _store(frame, f"{scratch}/{uuid.uuid4().hex}")
+        yield lambda frame: _store(frame, f"{scratch.path}/{uuid.uuid4().hex}")
     finally:
-        FileSystem(spark, scratch).remove_scratch(scratch)
+        scratch.remove()
 
 
 def _store(frame: DataFrame, path: str) -> DataFrame:

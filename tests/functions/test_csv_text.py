@@ -7,12 +7,13 @@ import random
 from pyspark.sql import functions as F
 
 from ledgermill.functions.csv_text import split_fields, unquote
-from tests.support import frame_of, rows_of
+from ledgermill.operators.frames import literal_table
+from tests.support import rows_of
 
 
 def cells_of(spark, lines: list[str]) -> dict[str, list[str] | None]:
     cells = F.transform(split_fields("line"), unquote)
-    return dict(rows_of(frame_of(spark, zip(lines), "line string").withColumn("cells", cells)))
+    return dict(rows_of(literal_table(spark, zip(lines), "line string").withColumn("cells", cells)))
 
 
 def test_whatever_a_csv_writer_writes_is_read_back(spark):

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.functions.money import ClassBorders, amount_class, balance_effect, to_cents
-from tests.support import assert_rows, frame_of
+from ledgermill.operators.frames import literal_table
+from tests.support import assert_rows
 
 
 def test_amount_classes_at_their_borders(spark):
@@ -14,12 +15,12 @@ def test_amount_classes_at_their_borders(spark):
         *[(amount, "high") for amount in (1000.01, math.inf)],
         *[(amount, "None") for amount in (None, math.nan)],
     ]
-    amounts = frame_of(spark, [row[:1] for row in expected], "amount double")
+    amounts = literal_table(spark, [row[:1] for row in expected], "amount double")
     assert_rows(amounts.withColumn("classifies", amount_class()), expected)
 
 
 def test_borders_can_be_moved_but_not_crossed(spark):
-    amounts = frame_of(spark, [(9.0,), (10.0,), (21.0,)], "amount double")
+    amounts = literal_table(spark, [(9.0,), (10.0,), (21.0,)], "amount double")
     classified = amounts.withColumn("classifies", amount_class(ClassBorders(10, 20)))
     assert_rows(classified, [(9.0, "low"), (10.0, "medium"), (21.0, "high")])
     with pytest.raises(ValueError, match="from 20 to 10"):
@@ -28,13 +29,13 @@ def test_borders_can_be_moved_but_not_crossed(spark):
 
 def test_only_exact_deposits_and_withdrawals_move_a_balance(spark):
     expected = [("deposit", 5.0), ("withdrawal", -5.0), ("Deposit", 0.0), ("fee", 0.0), (None, 0.0)]
-    rows = frame_of(spark, [(kind, 5.0) for kind, _ in expected], "transaction_type string, amount double")
+    rows = literal_table(spark, [(kind, 5.0) for kind, _ in expected], "transaction_type string, amount double")
     assert_rows(rows.withColumn("amount", balance_effect()), expected)
 
 
 def test_cents_round_halves_away_from_zero(spark):
     expected = [(0.125, 0.13), (-0.125, -0.13), (1.005, 1.01), (0.1 + 0.2, 0.3), (1e308, 1e308), (None, None)]
-    values = frame_of(spark, [row[:1] for row in expected], "value double")
+    values = literal_table(spark, [row[:1] for row in expected], "value double")
     assert_rows(values.withColumn("rounded", to_cents("value")), expected)
     assert math.copysign(1, values.select(to_cents(F.lit(-0.001))).first()[0]) == 1
 

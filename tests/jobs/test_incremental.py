@@ -5,13 +5,14 @@ from pathlib import Path
 
 import pytest
 
+from ledgermill.plans.incremental.daily import daily_append_load, load_days, pending_days
 from ledgermill.plans.incremental.history import account_history_intervals
-from ledgermill.plans.incremental.loads import ledger_upsert_from_feed, load_days
+from ledgermill.plans.incremental.merge import ledger_upsert_from_feed
 from ledgermill.plans.incremental.refresh import late_month_backfill, monthly_totals_refresh
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.versioned import VersionedTable
 from tests.odd_bank import odd_tables
-from tests.support import add_rows, assert_as_defined, assert_rows, failing_midway, read_rows, write_bank
+from tests.support import add_rows, assert_as_defined, assert_rows, failing_midway, write_bank
 
 MASTERS = {"bank_accounts": [("a", "c", "checking", 0.0)], "bank_customers": [("c", "Ann Lee", "2020-01-01")]}
 
@@ -62,19 +63,26 @@ def test_a_backfill_writes_only_the_months_with_additions(spark, tmp_path):
     assert written == ["year_month=2024-01", "year_month=2024-02", "year_month=2024-02"]
 
 
-def test_a_daily_load_that_is_interrupted_and_repeated_stores_each_delivery_once(spark, odd_bank, tmp_path):
+def test_daily_loads_store_each_delivery_once_and_leave_finished_days_alone(spark, tmp_path):
     def first_day_files() -> set[Path]:
-        return set(tmp_path.glob("*/load_date=2025-03-07/*.parquet"))
-
-    feed, second_day = Bank(spark, odd_bank).feed, date(2025, 3, 8)
-    load_days(feed, str(tmp_path), before=second_day)
+        return set(Path(target).glob("*/load_date=2025-03-07/*.parquet"))
+
+    # At the first run, the 8th has only some of its deliveries and the days after it have none.
+    feed = odd_tables()["transaction_feed"]
+    early = {row[0] for row in feed if row[1].day < 8 or (row[1].day == 8 and row[0] % 2)}
+    data_dir = write_bank(tmp_path / "bank", transaction_feed=[row for row in feed if row[0] in early])
+    target = str(tmp_path / "out")
+    daily_append_load(spark, data_dir, target)
     earlier_files = first_day_files()
+
+    add_rows(data_dir, "transaction_feed", [row for row in feed if row[0] not in early])
+    days = pending_days(Bank(spark, data_dir).feed, target)
+    assert days == [date(2025, 3, day) for day in range(8, 12)]
     with pytest.raises(Exception, match="made-up failure"):
-        load_days(failing_midway(feed), str(tmp_path), since=second_day)
+        load_days(failing_midway(Bank(spark, data_dir).feed), target, days)
     for _ in range(2):
-        stored = load_days(feed, str(tmp_path), since=second_day)
+        assert_as_defined(daily_append_load(spark, data_dir, target), daily_append_load, data_dir)
 
     assert earlier_files and first_day_files() == earlier_files
-    quarantined = spark.read.parquet(str(tmp_path / "daily_quarantine"))
-    delivered = [row[:1] for row in read_rows(odd_bank, "transaction_feed")]
-    assert_rows(stored.select("delivery_id").union(quarantined.select("delivery_id")), delivered)
+    stored, quarantined = (spark.read.parquet(f"{target}/daily_{name}") for name in ("transactions", "quarantine"))
+    assert_rows(stored.select("delivery_id").union(quarantined.select("delivery_id")), [row[:1] for row in feed])

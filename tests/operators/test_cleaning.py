@@ -9,8 +9,9 @@ from ledgermill.operators.cleaning import (
     incomplete_rows,
     missing_to_null,
 )
+from ledgermill.operators.frames import literal_table
 from tests.odd_bank import LOOK_ALIKES
-from tests.support import assert_rows, frame_of
+from tests.support import assert_rows
 
 SCHEMA = "id bigint, `the.name` string, amount float, day date"
 DAY = date(2024, 1, 5)
@@ -18,32 +19,32 @@ ROWS = [(1, "a", 1.0, DAY), (1, "a", 1.0, DAY), (2, "NA", math.nan, DAY), (None,
 
 
 def test_markers_match_exactly(spark):
-    texts = frame_of(spark, zip([*MISSING_MARKERS, *LOOK_ALIKES]), "text string")
+    texts = literal_table(spark, zip([*MISSING_MARKERS, *LOOK_ALIKES]), "text string")
     assert_rows(missing_to_null(texts), zip([None] * len(MISSING_MARKERS) + LOOK_ALIKES))
 
 
 def test_nulling_handles_every_type_and_is_idempotent(spark):
-    once = missing_to_null(frame_of(spark, ROWS, SCHEMA))
+    once = missing_to_null(literal_table(spark, ROWS, SCHEMA))
     expected = [*ROWS[:2], (2, None, None, DAY), ROWS[3]]
     assert_rows(once, expected)
     assert_rows(missing_to_null(once), expected)
 
 
 def test_every_row_is_either_kept_or_set_aside_with_its_gaps_named(spark):
-    rows = frame_of(spark, ROWS, SCHEMA)
+    rows = literal_table(spark, ROWS, SCHEMA)
     assert_rows(drop_incomplete(rows), ROWS[:2])
     assert_rows(incomplete_rows(rows), [(2, None, None, DAY, "the.name,amount"), (*ROWS[3], "id,day")])
     assert_rows(cleaning_counts(rows), [(4, 2, 2)])
 
 
 def test_columns_and_markers_are_parameters(spark):
-    assert_rows(drop_incomplete(frame_of(spark, ROWS, SCHEMA), ["id"]), ROWS[:3])
-    texts = frame_of(spark, zip(["NA", "it's", "\\N", "unbekannt ä"]), "text string")
+    assert_rows(drop_incomplete(literal_table(spark, ROWS, SCHEMA), ["id"]), ROWS[:3])
+    texts = literal_table(spark, zip(["NA", "it's", "\\N", "unbekannt ä"]), "text string")
     assert_rows(drop_incomplete(texts, markers=["it's", "\\N", "unbekannt ä"]), [("NA",)])
     assert drop_incomplete(texts, markers=[]).count() == 4
 
 
 def test_observed_counts_cover_all_rows_whatever_the_action_keeps(spark):
-    cleaning = ObservedCleaning(frame_of(spark, ROWS, SCHEMA))
+    cleaning = ObservedCleaning(literal_table(spark, ROWS, SCHEMA))
     assert cleaning.kept.filter("id > 1").count() == 0
     assert cleaning.counts() == {"input_rows": 4, "dropped_rows": 2, "kept_rows": 2}

@@ -3,26 +3,28 @@ from datetime import datetime
 import pytest
 
 from ledgermill.operators.compare import CheckFailed, multiset_difference, require_same_rows, same_rows
-from tests.support import assert_rows, frame_of
+from ledgermill.operators.frames import literal_table
+from tests.support import assert_rows
 
 
 def test_repeats_count_in_both_directions_and_null_equals_null(spark):
-    left = frame_of(spark, [("a", 1), ("a", 1), (None, None), ("b", 2)], "name string, number int")
-    right = frame_of(spark, [(1, "a"), (None, None), (3, "c")], "number bigint, name string")
+    left = literal_table(spark, [("a", 1), ("a", 1), (None, None), ("b", 2)], "name string, number int")
+    right = literal_table(spark, [(1, "a"), (None, None), (3, "c")], "number bigint, name string")
     assert_rows(multiset_difference(left, right), [("a", 1, 2, 1), ("b", 2, 1, 0), ("c", 3, 0, 1)])
     with pytest.raises(CheckFailed, match="export: 3 distinct rows differ"):
         require_same_rows(left, right, "export")
 
 
 def test_text_dates_equal_their_timestamps(spark):
-    text = frame_of(spark, [("2024-07-05",), (None,)], "day string")
-    converted = frame_of(spark, [(datetime(2024, 7, 5),), (None,)], "day timestamp_ntz")
+    text = literal_table(spark, [("2024-07-05",), (None,)], "day string")
+    converted = literal_table(spark, [(datetime(2024, 7, 5),), (None,)], "day timestamp_ntz")
     assert same_rows(text, converted)
     assert same_rows(converted, text)
 
 
 def test_text_that_is_no_date_does_not_equal_null(spark):
-    assert not same_rows(frame_of(spark, [("pending",)], "day string"), frame_of(spark, [(None,)], "day timestamp_ntz"))
+    text = literal_table(spark, [("pending",)], "day string")
+    assert not same_rows(text, literal_table(spark, [(None,)], "day timestamp_ntz"))
 
 
 def test_tables_with_other_columns_cannot_be_compared(spark):

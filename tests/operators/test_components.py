@@ -2,7 +2,8 @@ import random
 from collections import defaultdict
 
 from ledgermill.operators.components import connected_components
-from tests.support import frame_of, rows_of
+from ledgermill.operators.frames import literal_table
+from tests.support import rows_of
 
 
 def groups_by_flooding(edges: list[tuple]) -> set[frozenset]:
@@ -22,7 +23,7 @@ def test_a_long_chain_a_hub_and_loose_pairs_in_chunks_too_small_to_see_them_whol
         ("alone", "alone"),
     ]
     chance.shuffle(edges)
-    labels = rows_of(connected_components(frame_of(spark, edges, "a string, b string"), edges_per_chunk=50))
+    labels = rows_of(connected_components(literal_table(spark, edges, "a string, b string"), edges_per_chunk=50))
     found = defaultdict(set)
     for node, component in labels:
         found[component].add(node)

@@ -6,8 +6,9 @@ import random
 import pytest
 
 from ledgermill.operators import joins
+from ledgermill.operators.frames import literal_table
 from ledgermill.operators.joins import join_tables
-from tests.support import assert_rows, frame_of, plan_of
+from tests.support import assert_rows, plan_of
 
 JOIN_TYPES = ["inner", "left", "right", "full", "left_semi", "left_anti"]
 COMPARE = {"==": operator.eq, "!=": operator.ne, "<": operator.lt, ">=": operator.ge}
@@ -23,7 +24,7 @@ CHILD = [("hot", 1), ("hot", 1), ("a", 2), ("b", None), (None, 2), (None, None),
 
 @pytest.fixture
 def tables(spark):
-    return frame_of(spark, PARENT, "key string, number int"), frame_of(spark, CHILD, "key string, number int")
+    return literal_table(spark, PARENT, "key string, number int"), literal_table(spark, CHILD, "key string, number int")
 
 
 def brute_force(conditions: list[tuple], how: str, match: str = "all") -> list[tuple]:

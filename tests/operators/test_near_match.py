@@ -1,8 +1,9 @@
 import itertools
 import random
 
+from ledgermill.operators.frames import literal_table
 from ledgermill.operators.near_match import one_edit_pairs
-from tests.support import frame_of, rows_of
+from tests.support import rows_of
 
 
 def one_edit_apart(first: str, second: str) -> bool:
@@ -21,7 +22,7 @@ def test_finds_exactly_the_pairs_that_comparing_all_texts_finds(spark):
     blocks = {1: short, 2: variants, 3: {"a", "abc"}}
 
     rows = [(block, text) for block, texts in blocks.items() for text in texts]
-    found = rows_of(one_edit_pairs(frame_of(spark, rows + rows[:9], "day int, name string"), "day", "name"))
+    found = rows_of(one_edit_pairs(literal_table(spark, rows + rows[:9], "day int, name string"), "day", "name"))
     expected = [
         (block, *pair)
         for block, texts in blocks.items()

@@ -1,9 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermill.operators.frames import literal_table
 from ledgermill.operators.pruning import screened_by, with_key_in
 from ledgermill.operators.skew import hot_keys, skew_join
-from tests.support import assert_rows, frame_of, plan_of, rows_of, settings
+from tests.support import assert_rows, plan_of, rows_of, settings
 
 
 @pytest.fixture
@@ -15,7 +16,7 @@ def lopsided(spark):
 
 @pytest.fixture
 def partners(spark):
-    return frame_of(spark, [(key, f"k{key}") for key in [None, 0, *range(900), 5000]], "key bigint, label string")
+    return literal_table(spark, [(key, f"k{key}") for key in [None, 0, *range(900), 5000]], "key bigint, label string")
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -49,7 +50,7 @@ def test_a_side_is_broadcast_only_within_the_threshold(spark, lopsided, partners
 
 
 def test_screening_keeps_every_wanted_row(spark, as_if_large):
-    rows, wanted = spark.range(100), frame_of(spark, [(10,), (14,), (None,)], "id bigint")
+    rows, wanted = spark.range(100), literal_table(spark, [(10,), (14,), (None,)], "id bigint")
     assert_rows(screened_by(rows, wanted, "id"), zip(range(10, 15)))
     assert_rows(with_key_in(rows, wanted, "id"), [(10,), (14,)])
     assert_rows(with_key_in(rows, wanted.limit(0), "id"), [])

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.operators.distinct_counts import rollup_with_members, value_counts
+from ledgermill.operators.frames import literal_table
 from ledgermill.operators.medians import with_lower_median
 from ledgermill.operators.percentiles import weighted_percentiles
 from ledgermill.operators.skew import hot_keys
-from tests.support import assert_rows, frame_of, rows_of
+from tests.support import assert_rows, rows_of
 
 
 def test_lower_medians_of_hot_and_ordinary_groups(spark, as_if_large):
@@ -22,7 +23,7 @@ def test_lower_medians_of_hot_and_ordinary_groups(spark, as_if_large):
         **{f"of {size}": [chance.random() - 0.5 for _ in range(size)] for size in range(1, 12)},
     }
     rows = [(key, value) for key, values in groups.items() for value in values]
-    frame = frame_of(spark, rows, "key string, value double")
+    frame = literal_table(spark, rows, "key string, value double")
     assert len(hot_keys(frame, ["key"])) == 2
     summary = {key: (statistics.median_low(values), len(values)) for key, values in groups.items()}
     assert_rows(with_lower_median(frame, ["key"], "value", "median"), [row + summary[row[0]] for row in rows])
@@ -32,7 +33,7 @@ def test_weighted_percentiles_lie_within_a_thousandth_of_their_rank(spark):
     chance = random.Random(6)
     rows = [("large", chance.lognormvariate(weight, 1), weight) for weight in chance.choices([1, 2, 9], k=40_000)]
     rows += [("tiny", 1.0, 1), ("tiny", 2.0, 1000), ("tiny", 3.0, 20), ("single", 5.0, 1)]
-    frame = frame_of(spark, rows, "key string, value double, weight bigint")
+    frame = literal_table(spark, rows, "key string, value double, weight bigint")
     estimates = rows_of(weighted_percentiles(frame, ["key"], "value", "weight", [25, 50, 99]))
     assert len(estimates) == 9
     for key, percent, estimate in estimates:
@@ -54,13 +55,13 @@ def test_weighted_percentiles_lie_within_a_thousandth_of_their_rank(spark):
     ],
 )
 def test_value_counts(spark, kind, values):
-    counts = value_counts(frame_of(spark, zip(values), f"cell {kind}"), "cell")
+    counts = value_counts(literal_table(spark, zip(values), f"cell {kind}"), "cell")
     assert_rows(counts, [(len(values), values.count(None), len(set(values) - {None}))])
 
 
 def test_rollup_with_members_equals_a_distinct_count_in_a_rollup(spark):
     chance = random.Random(8)
     rows = [(chance.choice("abc"), chance.choice(["x", "y", None]), chance.randrange(60), 1) for _ in range(200)]
-    frame = frame_of(spark, rows, "month string, kind string, member int, number bigint")
+    frame = literal_table(spark, rows, "month string, kind string, member int, number bigint")
     expected = frame.rollup("month", "kind").agg(F.count_distinct("member"), F.sum("number"))
     assert_rows(rollup_with_members(frame, ["month", "kind"], "member", ["number"]), rows_of(expected))

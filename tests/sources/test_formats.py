@@ -4,17 +4,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill import schemas
+from ledgermill.operators.frames import literal_table
 from ledgermill.sources.formats import TABLE_FORMATS, publish, read_table, replace_partitions, write_table
 from ledgermill.sources.versioned import TableExists
 from tests.odd_bank import NAMES
-from tests.support import assert_rows, frame_of, settings
+from tests.support import assert_rows, settings
 
 
 @pytest.mark.parametrize("table_format", TABLE_FORMATS)
 def test_awkward_values_survive_every_format(spark, tmp_path, table_format):
     moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
     rows = [(name, 2**62, 0.1 + 0.2, moment) for name in [*NAMES, *NAMES[:2]]] + [(None,) * 4]
-    frame = frame_of(spark, rows, "name string, id bigint, amount double, moment timestamp_ntz")
+    frame = literal_table(spark, rows, "name string, id bigint, amount double, moment timestamp_ntz")
     assert_rows(publish(frame, str(tmp_path / "table"), table_format), rows)
 
 
@@ -41,7 +42,7 @@ def test_unknown_formats_and_modes_are_rejected_by_name(spark, tmp_path):
 @pytest.mark.parametrize(("name", "is_split"), [('Lee, "Al"', True), ("two\nlines", False)])
 def test_one_large_csv_file_is_split_unless_a_cell_has_a_line_break(spark, tmp_path, as_if_large, name, is_split):
     rows = [(f"cust_{number}", name, "2024-01-05") for number in range(2000)]
-    write_table(frame_of(spark, rows, schemas.CUSTOMERS).coalesce(1), str(tmp_path / "table"), "csv")
+    write_table(literal_table(spark, rows, schemas.CUSTOMERS).coalesce(1), str(tmp_path / "table"), "csv")
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
         customers = read_table(spark, str(tmp_path / "table"), "csv", schemas.CUSTOMERS)
         assert_rows(customers, rows)
@@ -50,6 +51,6 @@ def test_one_large_csv_file_is_split_unless_a_cell_has_a_line_break(spark, tmp_p
 
 def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
     path = str(tmp_path / "table")
-    replace_partitions(frame_of(spark, [("old", 1), ("old", 2)], "text string, day int"), path, "day")
-    replace_partitions(frame_of(spark, [("new", 2), ("new", 3)], "text string, day int"), path, "day")
+    replace_partitions(literal_table(spark, [("old", 1), ("old", 2)], "text string, day int"), path, "day")
+    replace_partitions(literal_table(spark, [("new", 2), ("new", 3)], "text string, day int"), path, "day")
     assert_rows(spark.read.parquet(path), [("old", 1), ("new", 2), ("new", 3)])

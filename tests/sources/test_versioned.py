@@ -1,9 +1,10 @@
 import pytest
 
+from ledgermill.operators.frames import literal_table
 from ledgermill.sources import versioned
 from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.versioned import VersionedTable
-from tests.support import assert_rows, failing_midway, frame_of
+from tests.support import assert_rows, failing_midway
 
 
 @pytest.fixture
@@ -13,7 +14,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def rows(spark):
-    return lambda *values: frame_of(spark, values, "key string, amount double")
+    return lambda *values: literal_table(spark, values, "key string, amount double")
 
 
 def test_an_overwrite_keeps_earlier_versions_and_open_readers_whole(table, rows):

@@ -13,7 +13,6 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from ledgermill import schemas
 from ledgermill.definitions import definition_of, with_cleaned_tables
@@ -35,14 +34,17 @@ AS_IF_LARGE = {
 }
 
 # Tests run many short queries, which are over before the JVM's optimising compiler would pay off.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+_QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+    "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+)
 
 
 def local_session(scratch: Path) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _QUICK_JVM)
         .config("spark.checkpoint.dir", str(scratch))
         .config("spark.ui.enabled", "false")
@@ -77,11 +79,6 @@ def _arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def frame_of(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
-    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(_arrow_table(rows, to_arrow_schema(columns)), columns)
-
-
 def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> None:
     """Add one more file to a table of `write_bank`, so that a running stream sees it whole or not at all."""
     folder = Path(data_dir, f"{table}.parquet")
