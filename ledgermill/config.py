@@ -41,6 +41,7 @@ class Target:
         check_save_mode(self.mode)
 
     def path(self, table: str) -> str:
+        """Where the table of this name goes."""
         return f"{self.folder.rstrip('/')}/{table}"
 
 

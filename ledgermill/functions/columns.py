@@ -14,6 +14,7 @@ def quoted(name: str) -> str:
 
 
 def as_column(column: Column | str) -> Column:
+    """The column itself, or the column of that name."""
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
@@ -27,8 +28,10 @@ def computed_once(column: Column) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The AND of one or more conditions."""
     return reduce(operator.and_, conditions)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The OR of one or more conditions."""
     return reduce(operator.or_, conditions)

@@ -57,12 +57,14 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
 
 
 def require_same_rows(expected: DataFrame, actual: DataFrame, name: str) -> None:
+    """Fail, with an example, unless two tables have the `same_rows`."""
     difference = multiset_difference(expected, actual, ("expected_count", "actual_count"))
     if differing := difference.count():
         raise CheckFailed(f"{name}: {differing} distinct rows differ, such as {difference.first()}")
 
 
 def require_rows(frame: DataFrame, name: str) -> None:
+    """Fail if the table is empty."""
     if frame.isEmpty():
         raise CheckFailed(f"{name} is empty")
 

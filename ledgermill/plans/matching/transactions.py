@@ -1,5 +1,7 @@
 """Transactions matched with accounts, extracts, customers and the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ledgermill.operators.skew import skew_join
 from ledgermill.plans.extracts import in_extract_months
 from ledgermill.plans.ledger import Ledger, clean_ledger, dated, with_month
 from ledgermill.sources.bank import Bank
-from ledgermill.workspace import materialize
+from ledgermill.workspace import materialize, run_together
 
 JOIN_TYPES = ("inner", "left", "right", "full", "left_semi", "left_anti")
 
@@ -26,9 +28,11 @@ def configured_join_types(spark: SparkSession, data_dir: str) -> DataFrame:
     joined row then stands for the product of the two numbers, and no pair has to be built to be counted.
     """
     bank = Bank(spark, data_dir)
-    transactions = missing_to_null(bank.transactions).groupBy("account_id").agg(F.expr("count(*) AS transactions"))
-    accounts = missing_to_null(bank.accounts).groupBy("account_id").agg(F.expr("count(*) AS accounts"))
-    transactions, accounts = materialize(transactions), materialize(accounts)
+    sides = [
+        missing_to_null(rows).groupBy("account_id").agg(F.count("*").alias(name))
+        for name, rows in {"transactions": bank.transactions, "accounts": bank.accounts}.items()
+    ]
+    transactions, accounts = run_together(spark, [partial(materialize, side) for side in sides])
 
     def count_rows(join_type: str) -> DataFrame:
         joined = join_tables(transactions, accounts, _SAME_ACCOUNT, join_type)

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgermill.functions.dates import parse_month
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, to_cents
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import (
@@ -115,7 +116,8 @@ def average_amount_per_customer(spark: SparkSession, data_dir: str, target_dir:
 def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its month and the details of its account and customer, dates converted."""
     transactions, accounts, customers = clean_ledger(spark, data_dir)
-    return Ledger(convert_dates(with_month(transactions)), accounts, convert_dates(customers)).paired()
+    transactions = transactions.withColumn("year_month", parse_month("transaction_date"))
+    return Ledger(convert_dates(transactions), accounts, convert_dates(customers)).paired()
 
 
 def monthly_balance_once_per_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ class Bank:
     data_dir: str
 
     def path(self, table: str) -> str:
+        """Where the table of this name is stored."""
         return f"{str(self.data_dir).rstrip('/')}/{table}.parquet"
 
     def _scan(self, table: str, schema: StructType) -> DataFrame:

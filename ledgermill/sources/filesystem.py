@@ -27,10 +27,6 @@ class FileSystem:
         """Whether there is a file or a folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
-    def count(self, pattern: str) -> int:
-        """The number of paths that match a glob pattern."""
-        return len(self._hadoop.globStatus(self._path(pattern)) or ())
-
     def read_text(self, path: str) -> str:
         """The whole of a UTF-8 file."""
         with closing(self._hadoop.open(self._path(path))) as stream:

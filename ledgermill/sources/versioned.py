@@ -6,6 +6,7 @@ afterwards, so readers see whole versions, earlier versions stay readable, and a
 never seen. A table takes one writer at a time.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Sequence
@@ -64,14 +65,16 @@ class VersionedTable:
         self._files = FileSystem(spark, path)
 
     def exists(self) -> bool:
-        return self._files.exists(self._record_path(0))
+        """Whether anything has been committed."""
+        return self._has_version(0)
 
     def commit(self, version: int | None = None) -> Commit | None:
         """The record of a version, by default the latest; None if there is no such version."""
         if version is None:
             version = self._version_count() - 1
-        record = self._record_path(version)
-        return Commit(**json.loads(self._files.read_text(record))) if self._files.exists(record) else None
+        if not self._has_version(version):
+            return None
+        return Commit(**json.loads(self._files.read_text(self._record_path(version))))
 
     def history(self) -> list[Commit]:
         """The records of all versions, oldest first."""
@@ -146,8 +149,15 @@ class VersionedTable:
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
 
+    def _has_version(self, version: int) -> bool:
+        return self._files.exists(self._record_path(version))
+
     def _version_count(self) -> int:
-        return self._files.count(f"{self.path}/_commits/*.json")
+        """Found by bisection, because a stream commits so often that listing all records would grow slow."""
+        limit = 1
+        while self._has_version(limit - 1):
+            limit *= 2
+        return bisect.bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda each: not self._has_version(each))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")

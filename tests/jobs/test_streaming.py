@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from ledgermill.catalog import all_jobs
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.streaming.balances import APPLIED_TABLE, stream_live_balances
-from ledgermill.streaming.patterns import stream_account_bursts
+from ledgermill.streaming.bursts import stream_account_bursts
 from ledgermill.streaming.records import QUARANTINE_TABLE, stream_classify_transactions
 from ledgermill.streaming.runner import Pace
 from ledgermill.streaming.totals import stream_largest_per_class
