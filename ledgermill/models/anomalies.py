@@ -65,7 +65,7 @@ def _account_habits(ledger: Ledger) -> DataFrame:
     moments = ledger.transactions.groupBy(*_HABIT).agg(
         F.expr("count(*) AS number"), F.expr("sum(size) AS size_sum"), F.expr("sum(size * size) AS square_sum")
     )
-    return skew_join(moments, peer_groups, "account_id", "left", hot_side="neither", right_bound=ledger.accounts)
+    return skew_join(moments, peer_groups, "account_id", "left", hot_left=False, right_bound=ledger.accounts)
 
 
 def _peer_habits(habits: DataFrame) -> DataFrame:

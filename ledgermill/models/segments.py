@@ -3,7 +3,7 @@
 import logging
 import sys
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ from ledgermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
+# k-means can settle in a poor optimum. It starts again unless the mean squared distance to the centres is
+# at most _GOOD_FIT, which is a third of the variance of the three scaled measures.
+_GOOD_FIT = 1.0
+_MAX_STARTS = 3
+
 
 def customer_behaviour(ledger: Ledger) -> DataFrame:
     """Per customer, over the paired rows: their number, mean absolute amount and share of deposits."""
@@ -48,6 +53,15 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, see
         return customers.withColumn("segment", F.lit(0))
     scaled = [(measure - mean) / (deviation or 1.0) for measure, (mean, deviation) in zip(measures, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, tol=0.03, predictionCol="segment").fit(points)
+    model = _best_of_several_starts(points, total, segments, seed)
     logger.info("customer segments: mean squared distance to the centre %.3f", model.summary.trainingCost / total)
     return model.transform(points).drop("features")
+
+
+def _best_of_several_starts(points: DataFrame, total: int, segments: int, seed: int) -> KMeansModel:
+    models = []
+    for start in range(_MAX_STARTS):
+        models.append(KMeans(k=segments, seed=seed + start, tol=0.03, predictionCol="segment").fit(points))
+        if models[-1].summary.trainingCost <= _GOOD_FIT * total:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)

@@ -48,7 +48,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 def _edges_between_leaders(offers: DataFrame, chosen: DataFrame) -> DataFrame:
     """An offer says that a node and a leader are connected. Restate that between what the two have joined."""
-    ones = skew_join(offers, chosen.withColumnRenamed("component", "one"), "node", hot_side="neither")
+    ones = skew_join(offers, chosen.withColumnRenamed("component", "one"), "node", hot_left=False)
     links = ones.select("one", "leader").distinct()
     both = skew_join(links, chosen.selectExpr("node AS leader", "component AS other"), "leader")
     apart = both.filter("one <> other")

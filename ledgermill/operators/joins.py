@@ -166,9 +166,8 @@ class _Rule:
 
     def join(self, rows: DataFrame, own: _Table, other: _Table, how: str) -> DataFrame:
         """Join ``rows``, which are all or some of the rows of ``own``, to the table ``other``."""
-        partners = other.rows
-        if how in ("left_semi", "left_anti"):
-            partners = partners.select(*sorted(self._compared[other])).distinct()
+        compared, only_filters = sorted(self._compared[other]), how in ("left_semi", "left_anti")
+        partners = other.rows.select(*compared).distinct() if only_filters else other.rows
         if other.prefers_broadcast or (not self._has_equality and other.fits_broadcast):
             return rows.join(F.broadcast(partners), self.holds, how)
         if not self._has_equality:
@@ -177,8 +176,8 @@ class _Rule:
             return F.broadcast(rows).join(partners, self.holds, how)
         keys, partner_keys = self._keys[own], self._keys[other]
         left = Side(rows, keys, hot_keys(own.rows, keys) if keys else {})
-        right = Side(partners, partner_keys, hot_keys(partners, partner_keys) if keys and how == "inner" else {})
-        return salted_join(left, right, self.holds, how)
+        right = Side(partners, partner_keys, hot_keys(partners, partner_keys) if keys and not only_filters else {})
+        return salted_join(left, right, self.holds, how, compared)
 
 
 def _join(own: _Table, other: _Table, rules: Sequence[_Rule], how: str) -> DataFrame:

@@ -34,8 +34,8 @@ def one_edit_pairs(texts: DataFrame, block: str, text: str) -> DataFrame:
     )
     firsts = distinct.selectExpr("text_id AS first_id", block, f"{text} AS first_text")
     seconds = distinct.selectExpr("text_id AS second_id", block, f"{text} AS second_text")
-    pairs = skew_join(candidates, firsts, "first_id", hot_side="neither")
-    pairs = skew_join(pairs, seconds, ["second_id", block], hot_side="neither")
+    pairs = skew_join(candidates, firsts, "first_id", hot_left=False)
+    pairs = skew_join(pairs, seconds, ["second_id", block], hot_left=False)
     # Hashes only propose pairs; the texts themselves decide.
     return (
         pairs.filter("first_id < second_id OR first_text < second_text")

@@ -1,6 +1,6 @@
 """Size checks. Data that grows with the bank is broadcast only after one of them has passed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.workspace import materialize
@@ -16,7 +16,22 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def is_small(frame: DataFrame) -> bool:
     """Whether `estimated_bytes` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= _broadcast_threshold(frame.sparkSession)
+
+
+def is_small_per_partition(frame: DataFrame) -> bool:
+    """Whether each shuffle partition's even share of the frame `is_small`, so that a task can hold it."""
+    return estimated_bytes(frame) <= shuffle_partitions(frame.sparkSession) * _broadcast_threshold(frame.sparkSession)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts out with."""
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
 
 
 def with_known_size(frame: DataFrame) -> DataFrame:

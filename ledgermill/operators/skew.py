@@ -7,15 +7,15 @@ sample, scatter the rows of those keys alone, and repeat their partners on the o
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
-from typing import Literal
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, FractionalType
 
 from ledgermill.functions.columns import quoted
-from ledgermill.operators.sizing import is_small
+from ledgermill.operators.frames import stack
+from ledgermill.operators.sizing import is_small, is_small_per_partition, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A key seen fewer times than this in the sample is too rare to hold up a task.
@@ -26,11 +26,12 @@ _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
 @dataclass(frozen=True)
 class Side:
-    """One input of `salted_join`: its rows, its key columns and its `hot_keys`."""
+    """One input of `salted_join`: its rows, its key columns, its `hot_keys`, and a frame that it can't outgrow."""
 
     rows: DataFrame
     keys: Sequence[str]
-    hot: dict[int, int] = field(default_factory=dict)
+    hot: dict[int, int]
+    bound: DataFrame | None = None
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -46,7 +47,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if is_small(frame):
         return {}
-    slots = 2 * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = 2 * shuffle_partitions(frame.sparkSession)
     sample = frame.select(key_hash(keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
     commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1)
     counts = dict(commonest.collect())
@@ -64,7 +65,8 @@ def skew_join(
     keys: str | Sequence[str],
     how: str = "inner",
     *,
-    hot_side: Literal["left", "right", "both", "neither"] = "left",
+    hot_left: bool = True,
+    hot_right: bool = False,
     right_bound: DataFrame | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
@@ -74,7 +76,8 @@ def skew_join(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        hot_side: the side that may have very many rows per key. Only that side is sampled.
+        hot_left: whether ``left`` may have very many rows per key, and so must be sampled.
+        hot_right: likewise for ``right``.
         right_bound: a frame that ``right`` can't outgrow, to check for size in its place. Spark
             estimates a join as the product of its inputs, even where the key is unique.
         null_safe: let a null key match a null key.
@@ -92,27 +95,29 @@ def skew_join(
     if is_small(right if right_bound is None else right_bound):
         return left.join(F.broadcast(right), condition, how).drop(*partners)
 
-    left_side = Side(left, keys, hot_keys(left, keys) if hot_side in ("left", "both") else {})
-    right_keys = Side(right.select(*map(quoted, partners)).distinct(), partners)
+    left_side = Side(left, keys, hot_keys(left, keys) if hot_left else {})
     if only_filters:
-        return salted_join(left_side, right_keys, condition, how)
-    right_side = Side(right, partners, hot_keys(right, partners) if hot_side in ("right", "both") else {})
-    if how == "left" and right_side.hot:
-        pairs = salted_join(left_side, right_side, condition, "inner").drop(*partners)
-        unmatched = salted_join(left_side, right_keys, condition, "left_anti")
-        return pairs.unionByName(unmatched, allowMissingColumns=True)
-    return salted_join(left_side, right_side, condition, how).drop(*partners)
+        right_side = Side(right.distinct(), partners, {}, right_bound)
+    else:
+        right_side = Side(right, partners, hot_keys(right, partners) if hot_right else {}, right_bound)
+    return salted_join(left_side, right_side, condition, how, compared=partners).drop(*partners)
 
 
-def salted_join(left: Side, right: Side, condition: Column, how: str) -> DataFrame:
+def salted_join(left: Side, right: Side, condition: Column, how: str, compared: Sequence[str]) -> DataFrame:
     """A shuffle join in which every hot key is spread over several tasks.
 
-    ``condition`` must imply that the keys of the two sides are equal, pairwise and of the same type.
-    Only an inner join can split the hot keys of the right side: any other would keep a repeated left
-    row once for each piece.
+    ``condition`` must imply that the keys of the two sides are equal, pairwise and of the same type, and
+    ``compared`` names the right side's columns in it. If a task can hold its share of the right side,
+    nothing is sorted.
     """
-    if right.hot and how != "inner":
-        raise ValueError(f"a {how} join can't split the keys of its right side")
+    if right.hot and how in ("left_semi", "left_anti"):
+        raise ValueError(f"a {how} join can't split the keys of its right side; pass its distinct rows instead")
+    if right.hot and how == "left":
+        # Splitting the right side repeats left rows, and only an inner join drops the repeats without a match.
+        distinct = Side(right.rows.select(*map(quoted, compared)).distinct(), right.keys, {}, right.bound)
+        pairs = salted_join(left, right, condition, "inner", compared)
+        return stack([pairs, salted_join(left, distinct, condition, "left_anti", compared)])
+
     left_rows, right_rows = left.rows, right.rows
     if left.hot:
         left_rows = left_rows.withColumn("_left_piece", _one_piece(left))
@@ -122,6 +127,8 @@ def salted_join(left: Side, right: Side, condition: Column, how: str) -> DataFra
         right_rows = right_rows.withColumn("_right_piece", _one_piece(right))
         left_rows = left_rows.withColumn("_for_right_piece", _every_piece(left.keys, right.hot))
         condition &= F.col("_right_piece") == F.col("_for_right_piece")
+    if is_small_per_partition(right.rows if right.bound is None else right.bound):
+        right_rows = right_rows.hint("shuffle_hash")
     joined = left_rows.join(right_rows, condition, how)
     return joined.drop("_left_piece", "_for_left_piece", "_right_piece", "_for_right_piece")
 

@@ -75,7 +75,7 @@ def _daily_balances(ledger: Ledger) -> DataFrame:
 
 def _with_closing(flows: DataFrame, accounts: DataFrame, period: str) -> DataFrame:
     """Add to the ``flow`` of each account and period the ``closing`` balance: today's, less all later flows."""
-    balanced = skew_join(flows, agreed_balances(accounts), "account_id", hot_side="neither")
+    balanced = skew_join(flows, agreed_balances(accounts), "account_id", hot_left=False)
     return balanced.withColumn("closing", F.col("balance") - F.zeroifnull(F.sum("flow").over(_later(period))))
 
 

@@ -62,7 +62,7 @@ def join_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     members = skew_join(ledger.accounts.select(*_HOLDING).distinct(), cohorts, "customer_id")
     account_months = with_month(ledger.transactions).select("account_id", "year_month").distinct()
     active = (
-        skew_join(account_months, members, "account_id", hot_side="right", right_bound=ledger.accounts)
+        skew_join(account_months, members, "account_id", hot_left=False, hot_right=True, right_bound=ledger.accounts)
         .filter("year_month IS NOT NULL")
         .groupBy("cohort_month", "year_month")
         .agg(F.count_distinct("customer_id").alias("active_customers"))
@@ -88,6 +88,6 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = components.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
     linked = skew_join(components, groups, "component").withColumnRenamed("node", "customer_id")
     customers = holdings.select("customer_id").distinct()
-    return skew_join(customers, linked, "customer_id", "left", hot_side="neither", right_bound=components).selectExpr(
+    return skew_join(customers, linked, "customer_id", "left", hot_left=False, right_bound=components).selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )

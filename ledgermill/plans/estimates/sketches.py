@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import amount_class
 from ledgermill.operators.percentiles import weighted_percentiles
-from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import clean_ledger, clean_transactions, with_month
 
 # 2^14 registers give a HyperLogLog sketch a standard error of 0.8%.
@@ -42,8 +41,7 @@ def approx_amount_quantiles(
     """Estimate percentiles of the paired amounts per account type and month, to hold against the class borders."""
     ledger = clean_ledger(spark, data_dir)
     amounts = with_month(ledger.transactions).select("account_id", "year_month", "amount").dropna(subset="year_month")
-    owners = ledger.owners("account_type").filter("copies > 0")
-    weighted = skew_join(amounts, owners, "account_id", hot_side="both", right_bound=ledger.accounts)
+    weighted = ledger.with_owners(amounts, "account_type", hot_accounts=True)
     estimates = weighted_percentiles(weighted, ["account_type", "year_month"], "amount", "copies", percents)
     return estimates.withColumnRenamed("amount", "amount_estimate")
 

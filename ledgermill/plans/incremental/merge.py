@@ -36,7 +36,7 @@ def merge_feed(ledger: VersionedTable, feed: DataFrame) -> None:
         )
     )
     changes = (
-        skew_join(latest_deliveries(deliveries), stored, "transaction_id", "left", hot_side="neither")
+        skew_join(latest_deliveries(deliveries), stored, "transaction_id", "left", hot_left=False)
         .filter("applied IS NULL OR struct(sent_at, delivery_id) > applied")
         .withColumn("outcome", F.when(F.col("was_booked"), "updated").otherwise("inserted"))
     )

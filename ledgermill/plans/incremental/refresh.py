@@ -49,7 +49,9 @@ def refresh_totals(totals: VersionedTable, ledger: Ledger, feed: DataFrame) -> N
     corrected = materialize(with_key_in(booked, deliveries, "transaction_id").select("transaction_id", *_ACCOUNT_MONTH))
     touched = materialize(stack([corrected, deliveries]).select(*_ACCOUNT_MONTH).distinct())
 
-    uncorrected = skew_join(booked, corrected, "transaction_id", "left_anti")
+    one_per_month = touched.select(F.col("year_month").alias("touched_month")).distinct()
+    reopened = booked.join(F.broadcast(one_per_month), F.expr("year_month <=> touched_month"), "left_semi")
+    uncorrected = skew_join(reopened, corrected, "transaction_id", "left_anti")
     standing = skew_join(uncorrected, touched, _ACCOUNT_MONTH, "left_semi", null_safe=True)
     # The rows of `touched` add no amount. They leave an emptied group with two null totals.
     sums = account_sums(stack([standing, latest_deliveries(deliveries), touched]), "year_month")
@@ -82,7 +84,7 @@ def backfill_months(counts: VersionedTable, booked: DataFrame, feed: DataFrame)
     """
     deliveries = dated(complete_deliveries(feed)).drop("source_system", "account_id", "transaction_type", "day")
     known = dated(screened_by(booked, feed, "transaction_id"))
-    additions = skew_join(latest_deliveries(deliveries), known, "transaction_id", "left_anti", hot_side="neither")
+    additions = skew_join(latest_deliveries(deliveries), known, "transaction_id", "left_anti", hot_left=False)
     added = materialize(_dated_counts(additions).withColumn("added_count", F.col("number_of_transactions")))
 
     stored = counts.read()

@@ -24,6 +24,7 @@ from ledgermill.operators.cleaning import ObservedCleaning, drop_incomplete
 from ledgermill.operators.sizing import is_small
 from ledgermill.operators.skew import skew_join
 from ledgermill.sources.bank import Bank
+from ledgermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -52,8 +53,8 @@ class Ledger(NamedTuple):
         if is_small(self.accounts) and is_small(self.customers):
             return skew_join(skew_join(self.transactions, self.accounts, "account_id"), self.customers, "customer_id")
         # Joining the two smaller tables first means that the transactions are shuffled once, not twice.
-        owners = skew_join(self.accounts, self.customers, "customer_id", hot_side="both")
-        return skew_join(self.transactions, owners, "account_id", hot_side="both")
+        owners = materialize(skew_join(self.accounts, self.customers, "customer_id", hot_right=True))
+        return skew_join(self.transactions, owners, "account_id", hot_right=True)
 
     def owners(self, *details: str) -> DataFrame:
         """Per ``account_id`` and the account columns ``details``, the number of account-customer pairs.
@@ -64,11 +65,26 @@ class Ledger(NamedTuple):
         owned = skew_join(self.accounts, per_customer, "customer_id", "left")
         return owned.groupBy("account_id", *details).agg(F.zeroifnull(F.sum("copies")).alias("copies"))
 
-    def with_owners(self, summary: DataFrame, *details: str) -> DataFrame:
-        """Add `owners` to a summary with few rows per account, dropping the accounts that don't pair."""
-        owners = self.owners(*details).filter("copies > 0")
-        hot_side = "right" if details else "neither"
-        return skew_join(summary, owners, "account_id", hot_side=hot_side, right_bound=self.accounts)
+    def with_owners(
+        self, rows: DataFrame, *details: str, keep_unpaired: bool = False, hot_accounts: bool = False
+    ) -> DataFrame:
+        """Add `owners` to rows that have an ``account_id``.
+
+        Args:
+            keep_unpaired: keep the rows of unknown accounts, with null ``copies``, and those of unknown
+                customers, with 0.
+            hot_accounts: an account may have very many ``rows``, as they aren't a summary.
+        """
+        owners = self.owners(*details)
+        return skew_join(
+            rows,
+            owners if keep_unpaired else owners.filter("copies > 0"),
+            "account_id",
+            "left" if keep_unpaired else "inner",
+            hot_left=hot_accounts,
+            hot_right=bool(details),  # Without details, an account has one row however often it is listed.
+            right_bound=self.accounts.select("account_id", *details, F.lit(0).cast("bigint").alias("copies")),
+        )
 
     def paired_sums(self, sums: DataFrame, *details: str) -> DataFrame:
         """Turn `account_sums` into the same sums over the `paired` rows, split by the account columns ``details``."""

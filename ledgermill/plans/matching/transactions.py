@@ -10,6 +10,7 @@ from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.frames import stack
 from ledgermill.operators.joins import Condition, join_tables
 from ledgermill.operators.pruning import screened_by
+from ledgermill.operators.sizing import with_known_size
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.extracts import in_extract_months
 from ledgermill.plans.ledger import Ledger, clean_ledger, dated, with_month
@@ -45,7 +46,7 @@ def configured_join_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_with_optional_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete transaction with its account's details, which are null if the account is unknown."""
     ledger = clean_ledger(spark, data_dir)
-    return skew_join(ledger.transactions, ledger.accounts, "account_id", "left", hot_side="both")
+    return skew_join(ledger.transactions, ledger.accounts, "account_id", "left", hot_right=True)
 
 
 def transactions_with_month_end_account(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,9 @@ def feed_rows_already_booked(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, ledger = missing_to_null(bank.feed), bank.transactions
     identity, content = ["transaction_id"], ["account_id", "transaction_date", "amount"]
     same_id = screened_by(ledger.select(*identity), feed, "transaction_id").withColumn("count", F.lit(1))
-    same_content = materialize(skew_join(ledger, feed, content, "left_semi").groupBy(*identity, *content).count())
+    # A feed touches few of the ledger's days, and only those are shuffled.
+    same_day = screened_by(ledger, with_known_size(feed.select("transaction_date").distinct()), "transaction_date")
+    same_content = materialize(skew_join(same_day, feed, content, "left_semi").groupBy(*identity, *content).count())
 
     def matches(candidates: DataFrame, keys: list[str], name: str) -> DataFrame:
         counts = candidates.groupBy(*keys).agg(F.sum("count").alias(name))

@@ -26,8 +26,7 @@ def report_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("account_id", "year_month")
         .agg(F.count("*").alias("all_rows"), F.count_if(is_complete(raw.transactions)).alias("kept"))
     )
-    owners = raw.cleaned().owners()
-    traced = skew_join(per_account, owners, "account_id", "left", hot_side="neither", right_bound=raw.accounts)
+    traced = raw.cleaned().with_owners(per_account, keep_unpaired=True)
     return traced.groupBy("year_month").agg(
         F.expr("sum(all_rows) AS input_rows"),
         F.expr("sum(kept) AS complete_rows"),
@@ -40,7 +39,7 @@ def report_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete transactions that don't pair, with the ``reason`` ``no_account`` or ``no_customer``."""
     ledger = clean_ledger(spark, data_dir)
-    traced = skew_join(ledger.transactions, ledger.owners(), "account_id", "left", right_bound=ledger.accounts)
+    traced = ledger.with_owners(ledger.transactions, keep_unpaired=True, hot_accounts=True)
     reason = F.when(F.isnull("copies"), "no_account").when(F.col("copies") == 0, "no_customer")
     return traced.withColumn("reason", reason).filter("reason IS NOT NULL").drop("copies")
 
@@ -71,7 +70,7 @@ def repairable_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter("suggested_account_id = last_spelling")
     )
     return (
-        skew_join(used, unambiguous, "tidy_id", hot_side="neither")
+        skew_join(used, unambiguous, "tidy_id", hot_left=False)
         .filter("account_id <> suggested_account_id")
         .select("account_id", "suggested_account_id", "row_count", "amount_total")
     )

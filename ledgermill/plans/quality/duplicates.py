@@ -72,7 +72,7 @@ def probable_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFram
     ones = customers.selectExpr("customer_id AS one", "day", "name AS first_text")
     others = customers.selectExpr("customer_id AS other", "day", "name AS second_text")
     pairs = skew_join(ones, matching_names, ["day", "first_text"])
-    pairs = skew_join(pairs, others, ["day", "second_text"], hot_side="both").filter("one <> other")
+    pairs = skew_join(pairs, others, ["day", "second_text"], hot_right=True).filter("one <> other")
     return pairs.groupBy(
         F.least("one", "other").alias("first_customer_id"), F.greatest("one", "other").alias("second_customer_id")
     ).agg(F.min("distance").alias("name_distance"))

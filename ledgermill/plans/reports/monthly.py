@@ -130,7 +130,7 @@ def monthly_balance_once_per_account(spark: SparkSession, data_dir: str) -> Data
     owned = skew_join(ledger.accounts, ledger.customers, "customer_id", "left_semi")
     balances = owned.groupBy("account_id", "account_type").agg(F.max("balance").alias("balance"))
     return (
-        skew_join(active, balances, "account_id", hot_side="right")
+        skew_join(active, balances, "account_id", hot_left=False, hot_right=True)
         .groupBy("account_type", "year_month")
         .agg(F.count("*").alias("account_count"), F.sum("balance").alias("total_balance"))
     )

@@ -62,7 +62,7 @@ class _Books:
             arrived = store(latest_deliveries(postings))
             if self.applied.exists():
                 former = store(with_key_in(self.applied.read(), arrived, "transaction_id"))
-                first_seen = skew_join(arrived, former, "transaction_id", "left_anti", hot_side="neither")
+                first_seen = skew_join(arrived, former, "transaction_id", "left_anti", hot_left=False)
                 winners = latest_deliveries(stack([former, arrived]))
             else:
                 former, first_seen, winners = arrived.limit(0), arrived, arrived
@@ -73,6 +73,6 @@ class _Books:
 
     def _move_balances(self, postings: DataFrame, batch_id: int) -> None:
         moves = postings.groupBy("account_id").agg(F.sum("effect").alias("move")).filter("move <> 0")
-        moved = skew_join(moves, self.balances.read(), "account_id", hot_side="neither")
+        moved = skew_join(moves, self.balances.read(), "account_id", hot_left=False)
         changed = moved.selectExpr("account_id", "balance + move AS balance")
         self.balances.upsert(changed, ["account_id"], progress=batch_id)

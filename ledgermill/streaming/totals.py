@@ -50,7 +50,7 @@ def stream_monthly_account_totals(
     flows = with_month(complete_deliveries(stream.deliveries).filter(has_type(DEPOSIT, WITHDRAWAL)))
 
     def pair(changed: DataFrame) -> DataFrame:
-        return skew_join(changed, owners, "account_id", hot_side="neither").selectExpr(
+        return skew_join(changed, owners, "account_id", hot_left=False).selectExpr(
             *keys, "total_deposit * copies AS total_deposit", "total_withdraw * copies AS total_withdraw"
         )
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermill.operators.frames import literal_table
+from ledgermill.operators.joins import join_tables
 from ledgermill.operators.pruning import screened_by, with_key_in
 from ledgermill.operators.skew import hot_keys, skew_join
 from tests.support import assert_rows, plan_of, rows_of, settings
@@ -22,7 +23,7 @@ def partners(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_changes_no_result_whichever_side_is_hot(as_if_large, lopsided, partners, how):
     for left, right in [(lopsided, partners), (partners, lopsided)]:
-        assert_rows(skew_join(left, right, "key", how, hot_side="both"), rows_of(left.join(right, "key", how)))
+        assert_rows(skew_join(left, right, "key", how, hot_right=True), rows_of(left.join(right, "key", how)))
 
 
 def test_null_keys_match_only_on_request(as_if_large, lopsided, partners):
@@ -30,12 +31,21 @@ def test_null_keys_match_only_on_request(as_if_large, lopsided, partners):
     assert_rows(skew_join(lopsided, partners, "key", "left_semi", null_safe=True), rows_of(expected))
 
 
-def test_no_task_gets_the_whole_of_a_hot_key(spark, as_if_large, lopsided, partners):
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda hot, other: skew_join(hot, other, "key", "left"),
+        lambda hot, other: skew_join(other, hot, "key", "left", hot_right=True),
+        lambda hot, other: join_tables(other, hot, [("key", "==", "key")], "full"),
+    ],
+)
+def test_no_task_gets_the_whole_of_a_hot_key(spark, as_if_large, lopsided, partners, join):
     with settings(spark, {"spark.sql.shuffle.partitions": "32"}):
-        joined = skew_join(lopsided, partners.distinct(), "key", "left")
-        per_task = [count for _, count in rows_of(joined.groupBy(F.spark_partition_id()).count())]
-    assert sum(per_task) == 30_000
-    assert max(per_task) < 3_000
+        joined = join(lopsided, partners.distinct())
+        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.col("label") == "k0"))
+        _, all_rows, hot_rows = zip(*rows_of(per_task))
+    assert sum(hot_rows) == lopsided.filter("key = 0").count()
+    assert max(all_rows) < 3_000
 
 
 def test_only_hot_keys_are_split(spark, as_if_large, lopsided):
@@ -49,6 +59,15 @@ def test_a_side_is_broadcast_only_within_the_threshold(spark, lopsided, partners
         assert "Broadcast" not in plan_of(skew_join(lopsided, lopsided.toDF("other", "id"), "id"))
 
 
+@pytest.mark.parametrize(("threshold", "strategy"), [("100k", "ShuffledHashJoin"), ("1k", "SortMergeJoin")])
+def test_a_task_holds_its_share_in_memory_only_if_that_is_small(spark, lopsided, threshold, strategy):
+    partners = spark.range(30_000).toDF("key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        joined = skew_join(lopsided, partners, "key")
+        assert strategy in plan_of(joined)
+        assert_rows(joined, rows_of(lopsided.dropna()))
+
+
 def test_screening_keeps_every_wanted_row(spark, as_if_large):
     rows, wanted = spark.range(100), literal_table(spark, [(10,), (14,), (None,)], "id bigint")
     assert_rows(screened_by(rows, wanted, "id"), zip(range(10, 15)))
