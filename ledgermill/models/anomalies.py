@@ -63,7 +63,7 @@ def _account_habits(ledger: Ledger) -> DataFrame:
         .select("account_id", "peer_group.*")
     )
     moments = ledger.transactions.groupBy(*_HABIT).agg(
-        F.expr("count(*) AS number"), F.expr("sum(size) AS size_sum"), F.expr("sum(size * size) AS square_sum")
+        F.count("*").alias("number"), F.sum("size").alias("size_sum"), F.expr("sum(size * size) AS square_sum")
     )
     return skew_join(moments, peer_groups, "account_id", "left", hot_left=False, right_bound=ledger.accounts)
 

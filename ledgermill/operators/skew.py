@@ -15,11 +15,14 @@ from pyspark.sql.types import AtomicType, FractionalType
 
 from ledgermill.functions.columns import quoted
 from ledgermill.operators.frames import stack
+from ledgermill.operators.sampling import sample_rows
 from ledgermill.operators.sizing import is_small, is_small_per_partition, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A key seen fewer times than this in the sample is too rare to hold up a task.
 MIN_SAMPLED_ROWS = 10
+# The sample comes from so many files that a key that is only just hot fills this number of them.
+FILES_PER_HOT_KEY = 4
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -48,7 +51,7 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     if is_small(frame):
         return {}
     slots = 2 * shuffle_partitions(frame.sparkSession)
-    sample = frame.select(key_hash(keys).alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
+    sample = sample_rows(frame, SAMPLE_FRACTION, files=FILES_PER_HOT_KEY * slots).select(key_hash(keys).alias("key"))
     commonest = sample.rollup("key").count().orderBy(F.desc("count")).limit(slots + 1)
     counts = dict(commonest.collect())
     total = counts.pop(None, 0)

@@ -81,11 +81,11 @@ def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     bank = Bank(spark, data_dir)
     ever_held = stack(drop_incomplete(table, _HOLDING).select(*_HOLDING) for table in (bank.accounts, bank.extracts))
     holdings = materialize(ever_held.distinct())
-    holders = holdings.groupBy("account_id").agg(F.expr("min(customer_id) AS anchor"), F.expr("count(*) AS holders"))
+    holders = holdings.groupBy("account_id").agg(F.min("customer_id").alias("anchor"), F.count("*").alias("holders"))
     links = skew_join(holdings, holders.filter("holders > 1"), "account_id").filter("customer_id <> anchor")
 
     components = connected_components(links.select("anchor", "customer_id").distinct())
-    groups = components.groupBy("component").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))
+    groups = components.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = skew_join(components, groups, "component").withColumnRenamed("node", "customer_id")
     customers = holdings.select("customer_id").distinct()
     return skew_join(customers, linked, "customer_id", "left", hot_left=False, right_bound=components).selectExpr(

@@ -106,8 +106,8 @@ def feed_rows_already_booked(spark: SparkSession, data_dir: str) -> DataFrame:
         counted.fillna(0)
         .groupBy("delivery_id")
         .agg(
-            F.expr("sum(by_id) AS id_matches"),
-            F.expr("sum(by_content) AS content_matches"),
+            F.sum("by_id").alias("id_matches"),
+            F.sum("by_content").alias("content_matches"),
             F.expr("sum(by_id + by_content - by_both) AS any_matches"),
         )
     )

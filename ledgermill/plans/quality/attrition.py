@@ -28,8 +28,8 @@ def report_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     traced = raw.cleaned().with_owners(per_account, keep_unpaired=True)
     return traced.groupBy("year_month").agg(
-        F.expr("sum(all_rows) AS input_rows"),
-        F.expr("sum(kept) AS complete_rows"),
+        F.sum("all_rows").alias("input_rows"),
+        F.sum("kept").alias("complete_rows"),
         F.expr("sum(if(copies IS NOT NULL, kept, 0)) AS with_account"),
         F.expr("sum(if(copies > 0, kept, 0)) AS with_customer"),
         F.expr("sum(kept * coalesce(copies, 0)) AS reported_rows"),

@@ -37,7 +37,7 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     timeline = (
         stack([flows, balances])
         .groupBy("account_id", "day")
-        .agg(F.expr("sum(flow) AS flow"), F.expr("if(min(balance) = max(balance), min(balance), NULL) AS balance"))
+        .agg(F.sum("flow").alias("flow"), F.expr("if(min(balance) = max(balance), min(balance), NULL) AS balance"))
         .withColumn("known_day", F.when(F.isnotnull("balance"), F.col("day")))
     )
     before = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

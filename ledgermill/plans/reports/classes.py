@@ -113,17 +113,22 @@ def period_class_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and sum of the transactions in each class, for every reporting period.
 
     Periods may overlap or be open-ended, and empty ones get zeros. They are matched against daily totals
-    rather than transactions, and only against the days of the years they touch, so the range join is an
-    equi-join between two tables that the calendar bounds.
+    rather than transactions, and a closed period only against the days of the years that it touches. The
+    range join is thus an equi-join between two tables that the calendar bounds.
     """
-    daily = _dated_daily_totals(spark, data_dir).withColumnRenamed("classifies", "day_class")
+    # Each day is filed under its year, and once more under year 0, where the open periods look.
+    daily = (
+        _dated_daily_totals(spark, data_dir)
+        .withColumnRenamed("classifies", "day_class")
+        .withColumn("filed_under", F.explode(F.array(F.year("day"), F.lit(0))))
+    )
+    years = F.coalesce(F.sequence(F.year("start_date"), F.year("end_date")), F.lit([0]))
     periods = (
         Bank(spark, data_dir)
-        .periods.withColumn("end_date", F.expr("coalesce(end_date, DATE '9999-12-31')"))
-        .withColumn("year", F.explode(F.sequence(F.year("start_date"), F.year("end_date"))))
+        .periods.withColumn("year", F.explode(years))
         .withColumn("classifies", F.explode(F.lit(list(CLASSES))))
     )
-    within = F.expr("classifies = day_class AND year = year(day) AND day BETWEEN start_date AND end_date")
+    within = F.expr("classifies = day_class AND year = filed_under AND day BETWEEN start_date AND nvl(end_date, day)")
     return (
         periods.join(daily, within, "left")
         .groupBy("period_id", "period_kind", "classifies")

@@ -61,10 +61,8 @@ def check_save_mode(mode: str) -> str:
 
 def _usable_format(spark: SparkSession, table_format: str) -> str:
     """The format itself, except that a session without Delta gets a `VersionedTable` in its place."""
-    if check_format(table_format) != "delta" or "io.delta." in (spark.conf.get("spark.sql.extensions", None) or ""):
-        return table_format
-    logger.warning("Delta isn't set up in this session; using the format 'versioned' instead")
-    return "versioned"
+    has_delta = "io.delta." in (spark.conf.get("spark.sql.extensions", None) or "")
+    return "versioned" if check_format(table_format) == "delta" and not has_delta else table_format
 
 
 def read_table(
@@ -109,8 +107,10 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def write_table(rows: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table. In the mode ``errorifexists``, an existing one raises `TableExists`."""
-    table_format, mode = _usable_format(rows.sparkSession, table_format), check_save_mode(mode)
-    if table_format == "versioned":
+    mode = check_save_mode(mode)
+    if _usable_format(rows.sparkSession, table_format) == "versioned":
+        if table_format == "delta":
+            logger.warning("Delta isn't set up in this session, so %s gets the format 'versioned'", path)
         VersionedTable(rows.sparkSession, path, statistics=True).write(rows, mode)
         return
     try:

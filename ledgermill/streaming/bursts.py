@@ -78,7 +78,9 @@ def _near(sessions: DataFrame, slots: DataFrame) -> DataFrame:
     reach = slots.groupBy("account_id").agg(
         (F.min("first_sent") - pause).alias("reach_from"), (F.max("last_sent") + pause).alias("reach_to")
     )
-    candidates = skew_join(sessions, reach, "account_id", hot_left=False)
+    # The overall bound reaches the scan, which skips the files of older sessions.
+    recent = sessions.filter(F.col("last_sent") >= slots.agg(F.min("first_sent") - pause).scalar())
+    candidates = skew_join(recent, reach, "account_id", hot_left=False)
     return candidates.filter("last_sent >= reach_from AND first_sent <= reach_to").select(*sessions.columns)
 
 
