@@ -1,10 +1,12 @@
-"""Thin out a large table before it is shuffled for a join with a much smaller one."""
+"""Thin out a large table before a costly step, by dropping only rows that can't affect its result."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermill.operators.sizing import is_small
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.sizing import is_small, with_known_size
+from ledgermill.operators.skew import key_hash, skew_join
 
 
 def within_range_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -27,3 +29,16 @@ def screened_by(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def with_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose key is in ``wanted``."""
     return skew_join(within_range_of(rows, wanted, key), wanted, key, "left_semi")
+
+
+def in_promising_groups(rows: DataFrame, keys: Sequence[str], promising: Column) -> DataFrame:
+    """The rows of all groups that meet the aggregate condition ``promising``, and very rarely of others.
+
+    This is for searches in which nearly every group is of no interest. They are ruled out by a hash of
+    their key, which is far cheaper to shuffle than whole rows. Groups whose hashes collide are judged
+    together, so the condition must be one that more rows can't make false.
+    """
+    hashed = rows.withColumn("_group", key_hash(keys))
+    judged = hashed.groupBy("_group").agg(promising.alias("_promising"))
+    wanted = with_known_size(judged.filter("_promising").select("_group"))
+    return skew_join(hashed, wanted, "_group", "left_semi").drop("_group")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import month_index, month_of
 from ledgermill.functions.money import amount_class
+from ledgermill.operators.pruning import in_promising_groups
 from ledgermill.plans.ledger import clean_transactions, dated
 
 INACTIVE = "inactive"
@@ -17,8 +18,9 @@ def recurring_payments(spark: SparkSession, data_dir: str, min_months: int = 3)
     ``last_date`` in the past shows an income or an obligation that has stopped.
     """
     payment = ["account_id", "transaction_type", "amount"]
+    positive = clean_transactions(spark, data_dir).filter("amount > 0").drop("transaction_id")
     months = (
-        dated(clean_transactions(spark, data_dir).filter("amount > 0"))
+        dated(in_promising_groups(positive, payment, F.count("*") >= min_months))
         .groupBy(*payment, month_index("day").alias("month"))
         .agg(F.min("day").alias("first_date"), F.max("day").alias("last_date"))
     )

@@ -9,7 +9,8 @@ from ledgermill.operators.cleaning import drop_incomplete
 from ledgermill.operators.components import connected_components
 from ledgermill.operators.frames import stack
 from ledgermill.operators.skew import skew_join
-from ledgermill.plans.ledger import clean_ledger, with_month
+from ledgermill.plans.active_months import active_months, per_active_month
+from ledgermill.plans.ledger import clean_ledger
 from ledgermill.sources.bank import Bank
 from ledgermill.workspace import materialize
 
@@ -60,13 +61,14 @@ def join_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter("cohort_month IS NOT NULL")
     )
     members = skew_join(ledger.accounts.select(*_HOLDING).distinct(), cohorts, "customer_id")
-    account_months = with_month(ledger.transactions).select("account_id", "year_month").distinct()
-    active = (
-        skew_join(account_months, members, "account_id", hot_left=False, hot_right=True, right_bound=ledger.accounts)
-        .filter("year_month IS NOT NULL")
-        .groupBy("cohort_month", "year_month")
-        .agg(F.count_distinct("customer_id").alias("active_customers"))
+    by_account = active_months(ledger.transactions)
+    by_customer = (
+        skew_join(by_account, members, "account_id", hot_left=False, hot_right=True, right_bound=ledger.accounts)
+        .groupBy("customer_id", "cohort_month", "year")
+        .agg(F.bit_or("months").alias("months"))
+        .filter("year IS NOT NULL")
     )
+    active = per_active_month(by_customer, "cohort_month", F.count("*").alias("active_customers"))
     one_per_month = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
     sized = active.join(F.broadcast(one_per_month), "cohort_month")
     return sized.select("cohort_month", "year_month", "cohort_size", "active_customers")

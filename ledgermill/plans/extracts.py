@@ -1,11 +1,15 @@
 """Selections that jobs over the month-end extracts have in common."""
 
 from collections.abc import Callable
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import month_of
+from ledgermill.operators.frames import literal_table
+from ledgermill.plans.ledger import is_dated_before
 
 
 def extract_at(extracts: DataFrame, pick: Callable[[str], Column]) -> DataFrame:
@@ -21,3 +25,16 @@ def in_extract_months(transactions: DataFrame, extracts: DataFrame) -> DataFrame
     """
     first_month = extracts.agg(month_of(F.min("extract_date"))).first()[0]
     return transactions.filter(F.col("transaction_date") >= first_month)
+
+
+def with_next_extract_date(transactions: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The transactions with a real date between two extracts, and the ``extract_date`` on or after it.
+
+    The calendar bounds both the list of extract dates and the table of days that is broadcast.
+    """
+    dates = sorted(row.extract_date for row in extracts.select("extract_date").distinct().collect())
+    spans = literal_table(extracts.sparkSession, pairwise(dates), "previous date, extract_date date")
+    days = spans.withColumn("day", F.explode(F.sequence(F.date_add("previous", 1), "extract_date")))
+    one_per_day = days.select(F.col("day").cast("string").alias("transaction_date"), "extract_date")
+    since_first = transactions.filter(~is_dated_before(min(dates, default=date.max)))
+    return since_first.join(F.broadcast(one_per_day), "transaction_date")

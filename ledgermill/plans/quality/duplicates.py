@@ -7,7 +7,8 @@ from ledgermill.functions.dates import parse_day
 from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.frames import stack
 from ledgermill.operators.near_match import one_edit_pairs
-from ledgermill.operators.skew import key_hash, skew_join
+from ledgermill.operators.pruning import in_promising_groups
+from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import clean_transactions, raw_ledger
 from ledgermill.sources.bank import Bank
 from ledgermill.workspace import materialize
@@ -15,9 +16,10 @@ from ledgermill.workspace import materialize
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """Each value of ``key`` that occurs more than once, with its number of rows and of different rows."""
-    variants = missing_to_null(drop_incomplete(rows, [key])).groupBy(*rows.columns).count()
-    per_key = variants.groupBy(key).agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
-    return per_key.filter("row_count > 1").selectExpr(f"string({key}) AS key_value", "row_count", "variant_count")
+    suspects = in_promising_groups(drop_incomplete(rows, [key]), [key], F.count("*") > 1)
+    variants = missing_to_null(suspects).groupBy(*rows.columns).count()
+    per_key = variants.groupBy(F.col(key).cast("string").alias("key_value"))
+    return per_key.agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count")).filter("row_count > 1")
 
 
 def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,19 +33,15 @@ def key_uniqueness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def suspected_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with the same account, date, amount and type that are booked under several ids.
 
-    Nearly every posting is unique. Its hash and id are enough to tell, so whole rows are grouped only
-    where a hash occurs with more than one id.
+    Each inflates the totals. Plain copies of a row, which `key_uniqueness_audit` finds, count as one id.
     """
     posting = ["account_id", "transaction_date", "amount", "transaction_type"]
-    id_range = [F.min("transaction_id").alias("first_id"), F.max("transaction_id").alias("last_id")]
-    hashed = clean_transactions(spark, data_dir).withColumn("hash", key_hash(posting))
-    suspects = materialize(hashed.groupBy("hash").agg(*id_range).filter("first_id < last_id").select("hash"))
-    return (
-        skew_join(hashed, suspects, "hash", "left_semi")
-        .groupBy(*posting)
-        .agg(F.count_distinct("transaction_id").alias("id_count"), *id_range)
-        .filter("id_count > 1")
+    first_id, last_id = F.min("transaction_id"), F.max("transaction_id")
+    suspects = in_promising_groups(clean_transactions(spark, data_dir), posting, first_id < last_id)
+    ids = suspects.groupBy(*posting).agg(
+        F.count_distinct("transaction_id").alias("id_count"), first_id.alias("first_id"), last_id.alias("last_id")
     )
+    return ids.filter("id_count > 1")
 
 
 def probable_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:

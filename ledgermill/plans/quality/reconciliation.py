@@ -7,8 +7,7 @@ from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, balance_effect, has_
 from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.compare import multiset_difference
 from ledgermill.operators.frames import stack
-from ledgermill.plans.extracts import extract_at, in_extract_months
-from ledgermill.plans.ledger import dated
+from ledgermill.plans.extracts import extract_at, with_next_extract_date
 from ledgermill.sources.bank import Bank
 
 
@@ -27,16 +26,15 @@ def balance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     A balance is known on an extract date if all of the account's rows there agree on it, and is held
     against the nearest earlier known balance.
 
-    Flows and balances are put on one timeline with a row per account and day, so that no range join is
-    needed and even the busiest account has no more rows than the calendar has days.
+    Each flow is moved forward to the next extract date. Flows and balances then share a timeline with one
+    row per account and extract, however busy the account is, and no range join is needed.
     """
     bank = Bank(spark, data_dir)
-    booked = in_extract_months(drop_incomplete(bank.transactions), bank.extracts).filter(has_type(DEPOSIT, WITHDRAWAL))
-    flows = dated(booked).select("account_id", "day", balance_effect().alias("flow"))
-    balances = drop_incomplete(bank.extracts).selectExpr("account_id", "extract_date AS day", "balance")
+    booked = drop_incomplete(bank.transactions).filter(has_type(DEPOSIT, WITHDRAWAL))
+    flows = with_next_extract_date(booked, bank.extracts).withColumn("flow", balance_effect())
     timeline = (
-        stack([flows, balances])
-        .groupBy("account_id", "day")
+        stack([flows, drop_incomplete(bank.extracts)])
+        .groupBy("account_id", F.col("extract_date").alias("day"))
         .agg(F.sum("flow").alias("flow"), F.expr("if(min(balance) = max(balance), min(balance), NULL) AS balance"))
         .withColumn("known_day", F.when(F.isnotnull("balance"), F.col("day")))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.dates import parse_month
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, to_cents
 from ledgermill.operators.skew import skew_join
+from ledgermill.plans.active_months import active_months, per_active_month
 from ledgermill.plans.ledger import (
     FLOW_TOTALS,
     Ledger,
@@ -20,7 +21,6 @@ from ledgermill.plans.ledger import (
     logged_cleaning,
     monthly_sums,
     raw_ledger,
-    with_month,
 )
 from ledgermill.sources.formats import publish
 from ledgermill.workspace import output_folder
@@ -126,14 +126,11 @@ def monthly_balance_once_per_account(spark: SparkSession, data_dir: str) -> Data
     Each account counts once. If its rows disagree on the balance, the greatest is taken.
     """
     ledger = clean_ledger(spark, data_dir)
-    active = with_month(ledger.transactions).select("account_id", "year_month").distinct()
     owned = skew_join(ledger.accounts, ledger.customers, "customer_id", "left_semi")
     balances = owned.groupBy("account_id", "account_type").agg(F.max("balance").alias("balance"))
-    return (
-        skew_join(active, balances, "account_id", hot_left=False, hot_right=True)
-        .groupBy("account_type", "year_month")
-        .agg(F.count("*").alias("account_count"), F.sum("balance").alias("total_balance"))
-    )
+    active = skew_join(active_months(ledger.transactions), balances, "account_id", hot_left=False, hot_right=True)
+    totals = [F.count("*").alias("account_count"), F.sum("balance").alias("total_balance")]
+    return per_active_month(active, "account_type", *totals)
 
 
 def monthly_account_flows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.frames import literal_table
 from ledgermill.operators.joins import join_tables
-from ledgermill.operators.pruning import screened_by, with_key_in
+from ledgermill.operators.pruning import in_promising_groups, screened_by, with_key_in
 from ledgermill.operators.skew import hot_keys, skew_join
 from tests.support import assert_rows, plan_of, rows_of, settings
 
@@ -73,3 +73,9 @@ def test_screening_keeps_every_wanted_row(spark, as_if_large):
     assert_rows(screened_by(rows, wanted, "id"), zip(range(10, 15)))
     assert_rows(with_key_in(rows, wanted, "id"), [(10,), (14,)])
     assert_rows(with_key_in(rows, wanted.limit(0), "id"), [])
+
+
+def test_promising_groups_are_kept_whole_null_keys_too(spark, as_if_large):
+    repeated = [("a", 0.0), ("a", -0.0), (None, 1.0), (None, 1.0)]
+    rows = literal_table(spark, [*repeated, ("a", 1.0), ("b", 0.0)], "name string, amount double")
+    assert_rows(in_promising_groups(rows, ["name", "amount"], F.count("*") > 1), repeated)
