@@ -44,6 +44,14 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def _read_feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
+    # The braces make the path a pattern, with which the file source takes a single file as well as a folder.
+    feed = f"{str(data_dir).rstrip('/')}/{{transaction_feed.parquet}}"
+    # By default, Spark overlooks a new file whose modification time is a week behind that of the newest.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schemas.FEED).options(**options).parquet(feed)
+
+
 class FeedStream:
     """One run of a streaming job over the feed in ``data_dir``."""
 
@@ -51,10 +59,7 @@ class FeedStream:
         self._spark = spark
         self._folder = output_folder(spark, target_dir)
         self._trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        # The braces make the path a pattern, with which the file source takes a single file as well as a folder.
-        feed = f"{str(data_dir).rstrip('/')}/{{transaction_feed.parquet}}"
-        reader = spark.readStream.schema(schemas.FEED).option("maxFilesPerTrigger", pace.files_per_batch)
-        self.deliveries = reader.parquet(feed)
+        self.deliveries = _read_feed(spark, data_dir, pace.files_per_batch)
 
     def path(self, name: str) -> str:
         """Where the job keeps its table of this name."""

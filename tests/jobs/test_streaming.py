@@ -1,5 +1,6 @@
 """Streams reach the same result however the feed is batched, stopped and replayed."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
@@ -60,6 +61,13 @@ def test_incomplete_deliveries_are_quarantined(spark, odd_bank, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / QUARANTINE_TABLE)).select("delivery_id"), expected)
 
 
+def test_a_file_that_keeps_its_old_modification_time_is_not_overlooked(spark, tmp_path):
+    data_dir, target = write_bank(tmp_path / "bank", transaction_feed=[deposit(1, 0)]), str(tmp_path / "out")
+    stream_classify_transactions(spark, data_dir, target)
+    os.utime(add_rows(data_dir, "transaction_feed", [deposit(2, 0)]), (0, 0))
+    assert_rows(stream_classify_transactions(spark, data_dir, target).select("delivery_id"), [(1,), (2,)])
+
+
 def test_a_late_delivery_fuses_two_bursts(spark, tmp_path):
     feed = [deposit(number, minute) for number, minute in enumerate([0, 1, 2, 62, 63, 64])]
     data_dir, target = write_bank(tmp_path / "bank", transaction_feed=feed), str(tmp_path / "out")

@@ -79,13 +79,13 @@ def _arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
-def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> None:
+def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> Path:
     """Add one more file to a table of `write_bank`, so that a running stream sees it whole or not at all."""
     folder = Path(data_dir, f"{table}.parquet")
     folder.mkdir(parents=True, exist_ok=True)
     draft = folder / "_draft"
     pq.write_table(_arrow_table(rows, to_arrow_schema(TABLES[table])), draft)
-    draft.rename(folder / f"part-{len(list(folder.glob('part-*'))):03d}.parquet")
+    return draft.rename(folder / f"part-{len(list(folder.glob('part-*'))):03d}.parquet")
 
 
 def write_bank(folder: Path, **tables: Sequence[Sequence]) -> str:
