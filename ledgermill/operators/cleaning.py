@@ -1,6 +1,7 @@
 """Find, null and drop missing cells in a table of any schema."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
@@ -59,16 +60,21 @@ class ObservedCleaning:
     def __init__(self, frame: DataFrame):
         self._frame = frame
         self._observation = Observation()
-        flagged = frame.withColumn("_complete", is_complete(frame))
-        self.kept = flagged.observe(self._observation, *map(F.expr, _COUNTS)).filter("_complete").drop("_complete")
+        # Each task signs its first row. The lower 33 bits of this id number the rows of a partition.
+        signature = F.when(F.monotonically_increasing_id() % 2**33 == 0, F.spark_partition_id())
+        counted_once = (F.count("_task") == F.size(F.collect_set("_task"))).alias("counted_once")
+        flagged = frame.withColumns({"_complete": is_complete(frame), "_task": signature})
+        observed = flagged.observe(self._observation, counted_once, *map(F.expr, _COUNTS))
+        self.kept = observed.filter("_complete").drop("_complete", "_task")
 
     def counts(self) -> dict[str, int]:
-        """The `cleaning_counts` of the first action on ``kept``, which must have run.
+        """The exact `cleaning_counts`. An action on ``kept`` must have run.
 
-        Rows are counted again if that action had to recompute lost shuffle output.
+        They take a scan of their own only if that action read a partition twice, as it does after losing
+        an executor, or if Spark discarded them with a join that turned out to have an empty side.
         """
-        try:
-            return self._observation.get
-        except Py4JJavaError:
-            # Spark discards the counts of a scan whose join turned out to have an empty side.
-            return cleaning_counts(self._frame).first().asDict()
+        with suppress(Py4JJavaError):
+            counts = dict(self._observation.get)
+            if counts.pop("counted_once", False):
+                return counts
+        return cleaning_counts(self._frame).first().asDict()

@@ -48,3 +48,11 @@ def test_observed_counts_cover_all_rows_whatever_the_action_keeps(spark):
     cleaning = ObservedCleaning(literal_table(spark, ROWS, SCHEMA))
     assert cleaning.kept.filter("id > 1").count() == 0
     assert cleaning.counts() == {"input_rows": 4, "dropped_rows": 2, "kept_rows": 2}
+
+
+def test_observed_counts_stay_exact_when_tasks_run_twice(spark, tmp_path):
+    literal_table(spark, ROWS, SCHEMA).write.parquet(str(tmp_path / "rows"))
+    cleaning = ObservedCleaning(spark.read.parquet(str(tmp_path / "rows")))
+    # A sort reads its input twice, as does a stage whose output was lost with an executor.
+    assert_rows(cleaning.kept.orderBy("id"), ROWS[:2])
+    assert cleaning.counts() == {"input_rows": 4, "dropped_rows": 2, "kept_rows": 2}
