@@ -19,7 +19,7 @@ _BACKTEST_MONTHS = 3
 
 
 def forecast_monthly_deposits(spark: SparkSession, data_dir: str, month: date = date(2024, 12, 1)) -> DataFrame:
-    """Forecast the deposit total of ``month`` for each account that has deposited before it.
+    """Forecast a ``month``'s deposit total for each account that has deposited before it.
 
     The forecast is the median of the account's last months, which ignores a missed salary or a one-off
     windfall and is 0 for an account that rarely deposits. How many months to use is learned by

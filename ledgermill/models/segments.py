@@ -14,9 +14,8 @@ from ledgermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
-# k-means can settle in a poor optimum. It starts again unless the mean squared distance to the centres is
-# at most _GOOD_FIT, which is a third of the variance of the three scaled measures.
-_GOOD_FIT = 1.0
+# k-means can settle in a poor optimum. It starts again if it leaves more than this share of the variance.
+_GOOD_FIT = 1 / 3
 _MAX_STARTS = 3
 
 
@@ -47,21 +46,22 @@ def customer_segments(spark: SparkSession, data_dir: str, segments: int = 5, see
     customers = materialize(customer_behaviour(clean_ledger(spark, data_dir)))
     finite_size = F.least("mean_size", F.lit(sys.float_info.max))
     measures = [F.ln("transaction_count"), F.log1p(finite_size), F.col("deposit_share")]
-    statistics = [F.array(F.avg(measure), F.stddev_pop(measure)) for measure in measures]
+    statistics = [F.when(F.min(each) < F.max(each), F.array(F.avg(each), F.stddev_pop(each))) for each in measures]
     total, *moments = customers.agg(F.count("*"), *statistics).first()
-    if not total:
+    # A measure on which all customers agree has no moments here, and can't tell them apart.
+    scaled = [(measure - moment[0]) / moment[1] for measure, moment in zip(measures, moments) if moment and moment[1]]
+    if not scaled:
         return customers.withColumn("segment", F.lit(0))
-    scaled = [(measure - mean) / (deviation or 1.0) for measure, (mean, deviation) in zip(measures, moments)]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = _best_of_several_starts(points, total, segments, seed)
+    model = _best_of_several_starts(points, segments, seed, good_cost=_GOOD_FIT * total * len(scaled))
     logger.info("customer segments: mean squared distance to the centre %.3f", model.summary.trainingCost / total)
     return model.transform(points).drop("features")
 
 
-def _best_of_several_starts(points: DataFrame, total: int, segments: int, seed: int) -> KMeansModel:
+def _best_of_several_starts(points: DataFrame, segments: int, seed: int, good_cost: float) -> KMeansModel:
     models = []
     for start in range(_MAX_STARTS):
         models.append(KMeans(k=segments, seed=seed + start, tol=0.03, predictionCol="segment").fit(points))
-        if models[-1].summary.trainingCost <= _GOOD_FIT * total:
+        if models[-1].summary.trainingCost <= good_cost:
             break
     return min(models, key=lambda model: model.summary.trainingCost)

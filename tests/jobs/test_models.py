@@ -111,6 +111,19 @@ def test_five_segments_explain_most_of_the_variance(spark, sample):
     assert (within**2).to_numpy().sum() <= 0.4 * (points**2).to_numpy().sum()
 
 
+@pytest.mark.parametrize("amounts", [[5.0], [0.1, 0.1, 0.1], [5.0, 5.0, 70.0]])
+def test_with_few_different_customers_equal_ones_share_a_segment(spark, tmp_path, amounts):
+    ids = [f"id_{number}" for number in range(len(amounts))]
+    data_dir = write_bank(
+        tmp_path,
+        bank_transactions=[(1, each, "2024-01-05", amount, "deposit") for each, amount in zip(ids, amounts)],
+        bank_accounts=[(each, each, "checking", 0.0) for each in ids],
+        bank_customers=[(each, "Ann Lee", "2020-01-01") for each in ids],
+    )
+    assigned = set(rows_of(customer_segments(spark, data_dir).select("mean_size", "segment")))
+    assert len(assigned) == len(set(amounts)) == len({segment for _, segment in assigned})
+
+
 @pytest.mark.parametrize(
     ("model", "held_out_from", "column", "new_value", "answers"),
     [
