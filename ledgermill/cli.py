@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     _configure_logging(arguments.log_dir or configured)
     try:
         arguments.command(arguments)
-    except (RunFailed, CheckFailed, TableExists, AnalysisException) as failure:
+    except (RunFailed, CheckFailed, TableExists, FileNotFoundError, AnalysisException) as failure:
         logger.error("the run failed: %s", failure)
         return 1
     return 0

@@ -1,7 +1,7 @@
 """The risk that an active account falls silent."""
 
 import logging
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.plans.ledger import clean_transactions, dated
+from ledgermill.plans.ledger import clean_transactions, dated, is_dated_before
 from ledgermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -26,7 +26,8 @@ def predict_account_dormancy(spark: SparkSession, data_dir: str, quarter_start:
     how well the risks rank the accounts.
     """
     start = F.lit(quarter_start)
-    days = dated(clean_transactions(spark, data_dir))
+    too_old = is_dated_before(quarter_start - timedelta(days=31 * (3 + max(_LOOKBACK_MONTHS))))
+    days = dated(clean_transactions(spark, data_dir).filter(~too_old))
     accounts = materialize(
         days.groupBy("account_id").agg(_outlook(F.add_months(start, -3)).alias("past"), _outlook(start).alias("next"))
     )

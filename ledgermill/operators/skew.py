@@ -38,7 +38,7 @@ class Side:
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    """One number for a key of any width and type. Keys that collide are merely treated as hot together."""
+    """One number for a key of any width and type. No result may depend on different keys getting different ones."""
     return F.xxhash64(*map(quoted, keys))
 
 
@@ -46,7 +46,8 @@ def hot_keys(frame: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the `key_hash` of each hot key, hottest first, to the number of pieces to cut it into.
 
     A key is hot if it would fill more than half a shuffle partition, so there are at most twice as
-    many hot keys as partitions. A frame that is small enough to broadcast has none.
+    many hot keys as partitions. A frame that is small enough to broadcast has none. The sample only
+    decides how work is shared out: a key that it misses is slower to join, but loses no row.
     """
     if is_small(frame):
         return {}
@@ -130,7 +131,7 @@ def salted_join(left: Side, right: Side, condition: Column, how: str, compared:
         right_rows = right_rows.withColumn("_right_piece", _one_piece(right))
         left_rows = left_rows.withColumn("_for_right_piece", _every_piece(left.keys, right.hot))
         condition &= F.col("_right_piece") == F.col("_for_right_piece")
-    if is_small_per_partition(right.rows if right.bound is None else right.bound):
+    if not right.rows.isStreaming and is_small_per_partition(right.rows if right.bound is None else right.bound):
         right_rows = right_rows.hint("shuffle_hash")
     joined = left_rows.join(right_rows, condition, how)
     return joined.drop("_left_piece", "_for_left_piece", "_right_piece", "_for_right_piece")

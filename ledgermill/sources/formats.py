@@ -37,8 +37,14 @@ _WRITE_OPTIONS = {
     "json": _MICROSECONDS,
 }
 
-# Without enforceSchema, Spark refuses a file whose header differs from the declared columns.
-_READ_OPTIONS = {"csv": {"header": True, "escape": '"', "enforceSchema": False}}
+_READ_OPTIONS = {
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',  # The default is NUL, which would then vanish from quoted cells.
+        "enforceSchema": False,  # Refuses a file whose header differs from the declared columns.
+    }
+}
 
 # A CSV file is too large for a single task if it is more than this many times one core's share of the table.
 _MAX_FAIR_SHARES = 2

@@ -1,14 +1,23 @@
 """Money that only passes through an account."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgermill.functions.columns import all_of
 from ledgermill.functions.dates import hour_start
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type
+from ledgermill.operators.skew import Side, hot_keys, salted_join
 from ledgermill.plans.feed import complete_deliveries
+from ledgermill.sources.bank import Bank
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
 
 PAIRS_TABLE = "pass_through_pairs"
 
+_DEPOSIT_KEY = ["account_id", "amount", "hour"]
+_WITHDRAWAL_KEY = ["withdrawn_from", "withdrawn_amount", "withdrawal_hour"]
+
 
 def stream_pass_through_pairs(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
@@ -17,23 +26,43 @@ def stream_pass_through_pairs(
 
     The two may arrive in either order. The clock hour is part of the join key, and a deposit waits in its
     own hour and the next, so a busy account's recurring amounts are spread over tasks and are compared
-    only with their neighbours in time.
+    only with their neighbours in time. Keys that are hot even so, in the backlog that the first run finds,
+    are salted.
     """
-    stream = FeedStream(spark, data_dir, target_dir, pace)
-    moves = complete_deliveries(stream.deliveries).filter("amount > 0").withColumn("hour", hour_start("sent_at"))
-    deposits = moves.filter(has_type(DEPOSIT)).selectExpr(
+    stream, backlog = FeedStream(spark, data_dir, target_dir, pace), Bank(spark, data_dir).feed
+
+    def side(name: str, rows_of: Callable[[DataFrame], DataFrame], keys: list[str]) -> Side:
+        hot = stream.decided_once(f"hot_{name}", lambda: list(hot_keys(rows_of(backlog), keys).items()))
+        return Side(rows_of(stream.deliveries), keys, dict(hot))
+
+    same_key = all_of(F.col(one) == F.col(other) for one, other in zip(_DEPOSIT_KEY, _WITHDRAWAL_KEY))
+    in_time = F.expr("withdrawn_at >= deposited_at AND withdrawn_at <= deposited_at + INTERVAL 1 HOUR")
+    sides = side("deposits", _deposits, _DEPOSIT_KEY), side("withdrawals", _withdrawals, _WITHDRAWAL_KEY)
+    joined = salted_join(*sides, same_key & in_time, "inner", compared=[*_WITHDRAWAL_KEY, "withdrawn_at"])
+    pairs = joined.select("deposit_delivery_id", "withdrawal_delivery_id", "account_id", "amount")
+    return stream.append({PAIRS_TABLE: pairs}, growing_state=True)[PAIRS_TABLE]
+
+
+def _moves(feed: DataFrame, transaction_type: str) -> DataFrame:
+    positive = complete_deliveries(feed).filter(has_type(transaction_type) & (F.col("amount") > 0))
+    return positive.withColumn("hour", hour_start("sent_at"))
+
+
+def _deposits(feed: DataFrame) -> DataFrame:
+    return _moves(feed, DEPOSIT).selectExpr(
         "account_id",
         "amount",
         "explode(array(hour, hour + INTERVAL 1 HOUR)) AS hour",
         "delivery_id AS deposit_delivery_id",
         "sent_at AS deposited_at",
     )
-    withdrawals = moves.filter(has_type(WITHDRAWAL)).selectExpr(
-        "account_id", "amount", "hour", "delivery_id AS withdrawal_delivery_id", "sent_at AS withdrawn_at"
-    )
-    pairs = (
-        deposits.join(withdrawals, ["account_id", "amount", "hour"])
-        .filter("withdrawn_at >= deposited_at AND withdrawn_at <= deposited_at + INTERVAL 1 HOUR")
-        .select("deposit_delivery_id", "withdrawal_delivery_id", "account_id", "amount")
+
+
+def _withdrawals(feed: DataFrame) -> DataFrame:
+    return _moves(feed, WITHDRAWAL).selectExpr(
+        "account_id AS withdrawn_from",
+        "amount AS withdrawn_amount",
+        "hour AS withdrawal_hour",
+        "delivery_id AS withdrawal_delivery_id",
+        "sent_at AS withdrawn_at",
     )
-    return stream.append({PAIRS_TABLE: pairs}, growing_state=True)[PAIRS_TABLE]

@@ -5,9 +5,11 @@ checkpoint in the job's target folder: run a job again with the same ``target_di
 the files that it hasn't seen. Spark may then replay the last micro-batch, which every sink tolerates.
 """
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 
 from ledgermill import schemas
 from ledgermill.operators.frames import literal_table
+from ledgermill.sources.bank import Bank
+from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.formats import read_if_present
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.workspace import output_folder
@@ -45,8 +49,12 @@ CATCH_UP = Pace()
 
 
 def _read_feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    # The braces make the path a pattern, with which the file source takes a single file as well as a folder.
-    feed = f"{str(data_dir).rstrip('/')}/{{transaction_feed.parquet}}"
+    path = Bank(spark, data_dir).path("transaction_feed")
+    if not FileSystem(spark, path).exists(path):
+        raise FileNotFoundError(f"{path} doesn't exist")
+    # Braces make the path a pattern, with which the file source takes a single file as well as a folder.
+    folder, name = path.rsplit("/", 1)
+    feed = f"{folder}/{{{name}}}"
     # By default, Spark overlooks a new file whose modification time is a week behind that of the newest.
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
     return spark.readStream.schema(schemas.FEED).options(**options).parquet(feed)
@@ -73,6 +81,13 @@ class FeedStream:
         """The rows of a `table`, of which there are none until the feed has delivered a file."""
         return table.read() if table.exists() else literal_table(self._spark, [], schema)
 
+    def decided_once(self, name: str, decide: Callable[[], Any]) -> Any:
+        """A JSON value that the first run decides and all later runs reuse, because stored state depends on it."""
+        files, record = FileSystem(self._spark, self._folder), self.path(f"_checkpoints/{name}.json")
+        if not files.exists(record):
+            files.publish_text(record, json.dumps(decide()))
+        return json.loads(files.read_text(record))
+
     def append(self, streams: dict[str, DataFrame], *, growing_state: bool = False) -> dict[str, DataFrame]:
         """Append each stream, exactly once, to the Parquet table of its name, and return the tables."""
         writers = {
@@ -90,7 +105,7 @@ class FeedStream:
         try:
             with self._settings(_STATE_ON_DISK if growing_state else {}):
                 for name, writer in writers.items():
-                    checkpointed = writer.option("checkpointLocation", f"{self._folder}/_checkpoints/{name}")
+                    checkpointed = writer.option("checkpointLocation", self.path(f"_checkpoints/{name}"))
                     queries.append(checkpointed.trigger(**self._trigger).start())
             running = queries
             while running:

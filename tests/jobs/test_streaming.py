@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -13,6 +14,7 @@ from ledgermill.catalog import all_jobs
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.streaming.balances import APPLIED_TABLE, stream_live_balances
 from ledgermill.streaming.bursts import stream_account_bursts
+from ledgermill.streaming.pass_through import PAIRS_TABLE, stream_pass_through_pairs
 from ledgermill.streaming.records import QUARANTINE_TABLE, stream_classify_transactions
 from ledgermill.streaming.runner import Pace
 from ledgermill.streaming.totals import stream_largest_per_class
@@ -76,6 +78,19 @@ def test_a_late_delivery_fuses_two_bursts(spark, tmp_path):
     assert_rows(stream_account_bursts(spark, data_dir, target), [("a", NOON, NOON + timedelta(minutes=64), 7, 1)])
 
 
+@pytest.mark.parametrize(("many", "few"), [("deposit", "withdrawal"), ("withdrawal", "deposit")])
+def test_a_flood_of_copies_is_spread_over_tasks_and_still_meets_later_partners(spark, tmp_path, as_if_large, many, few):
+    flood = [(*deposit(number, 0)[:-1], many) for number in range(4000)]
+    data_dir, target = write_bank(tmp_path / "bank", transaction_feed=flood), tmp_path / "out"
+    with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        stream_pass_through_pairs(spark, data_dir, str(target))
+    add_rows(data_dir, "transaction_feed", [(*deposit(4000, 0)[:-1], few)])
+    assert_as_defined(stream_pass_through_pairs(spark, data_dir, str(target)), stream_pass_through_pairs, data_dir)
+    per_task = [pq.read_metadata(file).num_rows for file in (target / PAIRS_TABLE).glob("*.parquet")]
+    assert sum(per_task) == 4000
+    assert max(per_task) < 2000
+
+
 def test_balances_survive_a_stop_between_their_two_commits(spark, tmp_path, monkeypatch):
     data_dir = write_bank(
         tmp_path / "bank",

@@ -1,3 +1,4 @@
+import random
 from datetime import datetime
 
 import pytest
@@ -19,6 +20,17 @@ def test_awkward_values_survive_every_format(spark, tmp_path, table_format):
     assert_rows(publish(frame, str(tmp_path / "table"), table_format), rows)
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, multiline):
+    # The garbled texts are made up for the test.
+    alphabet = 'a ,"\\#\t\0\x1a\x85\u2028\ufeff𠮷' + ("\r\n" if multiline else "")
+    chance = random.Random(1)
+    rows = [tuple("".join(chance.choices(alphabet, k=chance.randint(1, 4))) for _ in range(2)) for _ in range(5000)]
+    frame = literal_table(spark, rows, "first string, last string")
+    write_table(frame, str(tmp_path / "table"), "csv")
+    assert_rows(read_table(spark, str(tmp_path / "table"), "csv", frame.schema, multiline=multiline), rows)
+
+
 @pytest.mark.parametrize("table_format", ["parquet", "versioned"])
 def test_save_modes(spark, tmp_path, table_format):
     path, schema = str(tmp_path / "table"), spark.range(0).schema

@@ -48,9 +48,12 @@ def test_run_stores_a_result_and_does_not_overwrite_it_unasked(spark, odd_bank,
     assert main(command) == 1
 
 
-def test_run_fails_on_an_absent_table(spark, tmp_path, capsys):
-    assert main(["run", "cleaning_report", str(tmp_path)]) == 1
-    assert "bank_transactions.parquet" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    ("job", "table"), [("cleaning_report", "bank_transactions"), ("stream_largest_per_class", "transaction_feed")]
+)
+def test_run_fails_on_an_absent_table(spark, tmp_path, capsys, job, table):
+    assert main(["run", job, str(tmp_path)]) == 1
+    assert f"{table}.parquet" in capsys.readouterr().err
 
 
 @pytest.mark.parametrize(
