@@ -16,7 +16,7 @@ _ALIASES = {"basepath": "folder", "type": "format", "loadMode": "mode", "logFile
 class Source:
     """A folder with one file or subfolder per dataset, named ``<dataset>.<format>`` or ``<dataset>``.
 
-    ``multiline`` is explained at `read_table`.
+    ``multiline`` is explained at `read_csv`.
     """
 
     folder: str

@@ -4,12 +4,10 @@ import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgermill.functions.csv_text import ends_inside_quotes
 from ledgermill.operators.frames import literal_table
-from ledgermill.operators.sizing import is_small
+from ledgermill.sources.csv_files import read_csv
 from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.versioned import TableExists, VersionedTable
 
@@ -37,18 +35,6 @@ _WRITE_OPTIONS = {
     "json": _MICROSECONDS,
 }
 
-_READ_OPTIONS = {
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "charToEscapeQuoteEscaping": '"',  # The default is NUL, which would then vanish from quoted cells.
-        "enforceSchema": False,  # Refuses a file whose header differs from the declared columns.
-    }
-}
-
-# A CSV file is too large for a single task if it is more than this many times one core's share of the table.
-_MAX_FAIR_SHARES = 2
-
 
 def check_format(table_format: str) -> str:
     """The format itself if it is one of `TABLE_FORMATS`; any other is rejected by name."""
@@ -74,34 +60,15 @@ def _usable_format(spark: SparkSession, table_format: str) -> str:
 def read_table(
     spark: SparkSession, path: str, table_format: str, schema: StructType, *, multiline: bool | None = None
 ) -> DataFrame:
-    """Scan a table with its declared schema. In CSV, an empty cell or a malformed number is null.
-
-    ``multiline`` says whether quoted CSV cells may hold line breaks, in which case a file can't be split
-    over tasks. If it isn't given, the files are searched for such cells where splitting matters.
-    """
+    """Scan a table with its declared schema. ``multiline`` applies to CSV and is explained at `read_csv`."""
     table_format = _usable_format(spark, table_format)
+    if table_format == "csv":
+        return read_csv(spark, path, schema, multiline)
     if table_format == "versioned":
         return VersionedTable(spark, path).read().select(*schema.names)
     if table_format == "delta":
         return spark.read.format("delta").load(path).select(*schema.names)
-    reader = spark.read.format(table_format).schema(schema).options(**_READ_OPTIONS.get(table_format, {}))
-    if table_format == "csv":
-        reader = reader.option("multiLine", not _should_split(spark, path) if multiline is None else multiline)
-    return reader.load(path)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether one of the CSV files is too large for a single task, and every line of them is a whole record."""
-    lines = spark.read.text(path)
-    if is_small(lines):
-        return False
-    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
-    if not total or largest <= _MAX_FAIR_SHARES * total / spark.sparkContext.defaultParallelism:
-        return False
-    if lines.filter(ends_inside_quotes("value")).count():
-        logger.warning("%s has line breaks inside cells, so each of its files is read by one task", path)
-        return False
-    return True
+    return spark.read.format(table_format).schema(schema).load(path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
