@@ -51,6 +51,7 @@ def _median_across_tasks(rows: DataFrame, keys: Sequence[str], value: str) -> Da
         .filter("_position BETWEEN 1 AND _size")
     )
 
+    # One slice per group holds the middle, and `hot_keys` bounds the number of groups.
     candidates = sliced.join(F.broadcast(holding_middle), [*keys, "_slice"])
     reached = candidates.withColumn("_reached", F.sum("_rows").over(group.orderBy(value)))
     return reached.filter("_reached >= _position").groupBy(*keys, "group_rows").agg(F.min(value).alias(value))

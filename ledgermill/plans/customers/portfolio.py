@@ -70,6 +70,7 @@ def join_cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     active = per_active_month(by_customer, "cohort_month", F.count("*").alias("active_customers"))
     one_per_month = cohorts.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    # The calendar bounds this broadcast, however large the bank is.
     sized = active.join(F.broadcast(one_per_month), "cohort_month")
     return sized.select("cohort_month", "year_month", "cohort_size", "active_customers")
 

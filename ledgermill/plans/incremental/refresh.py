@@ -1,7 +1,8 @@
 """Update stored reports for what the feed adds or corrects, touching only the groups that it affects.
 
 Each refresh takes the whole feed so far and restates the affected groups instead of adding to them, so it
-can be repeated freely.
+can be repeated freely. The ledger, accounts and customers must be those from which the table was created;
+when they change, start a new table. Only lists of months, which the calendar bounds, are always broadcast.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,8 +89,8 @@ def backfill_months(counts: VersionedTable, booked: DataFrame, feed: DataFrame)
     added = materialize(_dated_counts(additions).withColumn("added_count", F.col("number_of_transactions")))
 
     stored = counts.read()
-    months = stack([added, stored]).filter("added_count > 0").select("year_month").distinct()
-    from_ledger = stored.join(F.broadcast(months), "year_month").withColumns(
+    one_per_month = stack([added, stored]).filter("added_count > 0").select("year_month").distinct()
+    from_ledger = stored.join(F.broadcast(one_per_month), "year_month").withColumns(
         {"number_of_transactions": F.expr("number_of_transactions - added_count"), "added_count": F.lit(0)}
     )
     recounted = (

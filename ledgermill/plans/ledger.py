@@ -53,6 +53,7 @@ class Ledger(NamedTuple):
         if is_small(self.accounts) and is_small(self.customers):
             return skew_join(skew_join(self.transactions, self.accounts, "account_id"), self.customers, "customer_id")
         # Joining the two smaller tables first means that the transactions are shuffled once, not twice.
+        # The result is stored, because repeated ids leave its size open until it is computed.
         owners = materialize(skew_join(self.accounts, self.customers, "customer_id", hot_right=True))
         return skew_join(self.transactions, owners, "account_id", hot_right=True)
 

@@ -39,5 +39,6 @@ def top_customers_per_month(spark: SparkSession, data_dir: str, places: int = 10
     ranking = Window.partitionBy("year_month").orderBy(F.desc("total_deposit"))
     leaders = totals.withColumn("deposit_rank", F.rank().over(ranking)).filter(F.col("deposit_rank") <= places)
     one_per_month = totals.groupBy("year_month").agg(to_cents(F.sum("total_deposit")).alias("month_total"))
+    # The calendar bounds this broadcast, however large the bank is.
     shares = leaders.join(F.broadcast(one_per_month), "year_month")
     return shares.withColumn("month_share", F.try_divide("total_deposit", "month_total")).drop("month_total")
