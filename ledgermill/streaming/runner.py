@@ -103,7 +103,7 @@ class FeedStream:
         """
         queries = []
         try:
-            with self._settings(_STATE_ON_DISK if growing_state else {}):
+            with self._settings(self._state_defaults(growing_state)):
                 for name, writer in writers.items():
                     checkpointed = writer.option("checkpointLocation", self.path(f"_checkpoints/{name}"))
                     queries.append(checkpointed.trigger(**self._trigger).start())
@@ -114,6 +114,13 @@ class FeedStream:
             for query in queries:
                 query.stop()
 
+    def _state_defaults(self, growing_state: bool) -> dict[str, str]:
+        defaults, context = dict(_STATE_ON_DISK) if growing_state else {}, self._spark.sparkContext
+        if context.master.startswith("local"):
+            # Streams don't coalesce partitions, and Spark's 200 state stores are far too many for one machine.
+            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+        return defaults
+
     @contextmanager
     def _settings(self, defaults: dict[str, str]) -> Iterator[None]:
         """Supply the settings that the session leaves unset. A query copies them when it starts."""

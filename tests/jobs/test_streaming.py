@@ -111,6 +111,14 @@ def test_balances_survive_a_stop_between_their_two_commits(spark, tmp_path, monk
     assert_rows(stream_live_balances(spark, data_dir, target), [("a", 70.0), ("b", 120.0)])
 
 
+def test_an_untuned_local_session_gets_one_state_store_per_core_and_is_left_as_it_was(spark, odd_bank, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stream_largest_per_class(session, odd_bank, str(tmp_path))
+    assert len(list(tmp_path.glob("_checkpoints/*/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_with_an_interval_a_job_takes_new_files_until_it_is_stopped(spark, tmp_path):
     data_dir = write_bank(tmp_path / "bank", transaction_feed=[deposit(1, 0)])
     table = VersionedTable(spark, str(tmp_path / "out" / "live_largest"))
