@@ -54,5 +54,6 @@ class ScratchFolder:
         self._hadoop.delete(self._folder, True)
 
     def remove_on_exit(self) -> None:
-        """Have the folder, which must have been written to, removed when the application ends."""
+        """Have the folder removed when the application ends."""
+        self._hadoop.mkdirs(self._folder)
         self._hadoop.deleteOnExit(self._folder)

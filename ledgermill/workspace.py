@@ -1,24 +1,27 @@
 """Where jobs keep intermediate results, and how they overlap independent Spark actions."""
 
-import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgermill.sources.filesystem import ScratchFolder
 
 T = TypeVar("T")
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a scratch folder in its warehouse.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,8 +29,23 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermill-"))
-    return context.getCheckpointDir()
+    return _warehouse_scratch(spark)
+
+
+@cache
+def _warehouse_scratch(spark: SparkSession) -> str:
+    scratch = ScratchFolder(spark, spark.conf.get("spark.sql.warehouse.dir").rstrip("/"))
+    scratch.remove_on_exit()
+    return scratch.path
+
+
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session with the caller's settings plus ``settings``, which the caller's other queries never see."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -52,6 +70,28 @@ def materialize(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """`materialize`, and free the shuffle files at once, so that a chain of large steps needs the disk of one.
+
+    Spark otherwise keeps them until a garbage collection happens to find them unused.
+    """
+    spark, view = frame.sparkSession, f"step_{uuid.uuid4().hex}"
+    scratch = ScratchFolder(spark, shared_root(spark))
+    frame.createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        own_session(spark, _FREE_SHUFFLE_FILES).table(f"{database}.{view}").write.parquet(scratch.path)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    scratch.remove_on_exit()
+    return spark.read.schema(frame.schema).parquet(scratch.path)
+
+
+def numbered(frame: DataFrame, name: str) -> DataFrame:
+    """Store ``frame`` with a number ``name`` that tells all its rows apart, equal ones too, and never changes."""
+    return materialize(frame.withColumn(name, F.monotonically_increasing_id()))
+
+
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a `materialize` whose tables are removed after the block, for applications that never end."""
