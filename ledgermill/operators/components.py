@@ -46,6 +46,20 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     return labels
 
 
+def lowest_reached(node_count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of the nodes numbered from 0, the lowest node that the edges from ``one`` to ``other`` connect it to.
+
+    Hangs each tree of nodes under a lower neighbour and flattens it, until no edge joins two trees.
+    """
+    parent = np.arange(node_count)
+    while (apart := parent[one] != parent[other]).any():
+        one, other = parent[one[apart]], parent[other[apart]]
+        np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
+        while ((grandparent := parent[parent]) != parent).any():
+            parent = grandparent
+    return parent
+
+
 def _edges_between_leaders(offers: DataFrame, chosen: DataFrame) -> DataFrame:
     """An offer says that a node and a leader are connected. Restate that between what the two have joined."""
     ones = skew_join(offers, chosen.withColumnRenamed("component", "one"), "node", hot_left=False)
@@ -69,16 +83,6 @@ def _offer_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFra
         if held_rows:
             yield pa.Table.from_batches(held)
 
-    def lowest_reached(node_count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-        """Hang each tree of nodes under a lower neighbour and flatten, until no edge joins two trees."""
-        parent = np.arange(node_count)
-        while (apart := parent[one] != parent[other]).any():
-            one, other = parent[one[apart]], parent[other[apart]]
-            np.minimum.at(parent, np.maximum(one, other), np.minimum(one, other))
-            while ((grandparent := parent[parent]) != parent).any():
-                parent = grandparent
-        return parent
-
     def offers(chunk: pa.Table) -> pa.RecordBatch:
         ends = pa.concat_arrays(chunk["one"].chunks + chunk["other"].chunks).dictionary_encode()
         nodes, node_of_end = ends.dictionary, ends.indices.to_numpy()
@@ -89,7 +93,6 @@ def _offer_leaders(edges: DataFrame, seed: int, edges_per_chunk: int) -> DataFra
         leaders = by_rank[lowest_reached(len(nodes), *np.split(numbered_by_rank, 2))]
         return pa.record_batch({"node": nodes.take(by_rank), "leader": nodes.take(leaders), "rank": ranks[leaders]})
 
-    # The helpers are local so that they travel with the task, and executors needn't have the library installed.
     ranked = edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("one", "other")})
     node_type = edges.schema["one"].dataType.simpleString()
     schema = f"node {node_type}, leader {node_type}, rank bigint"

@@ -3,11 +3,12 @@
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,11 @@ def _warehouse_scratch(spark: SparkSession) -> str:
 def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session with the caller's settings plus ``settings``, which the caller's other queries never see."""
     session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**inherited, **settings}.items():
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the application can't be set on a session, though a session builder may have put them there.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
 
