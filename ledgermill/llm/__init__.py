@@ -5,10 +5,3 @@ as empty, ids may be null or repeated, every input row is a document of its own,
 result. Operators that report on documents read only the columns that they name. Operators that filter or rewrite
 documents pass all other columns through, whatever those are called.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the task, so that executors needn't have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,20 +5,30 @@ The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source
 for the texts, spans and token ids that the operators return, so that two runs are cheap to compare.
 """
 
+import os
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.llm import quality
 from ledgermill.llm.credentials import find_secrets
+from ledgermill.llm.embedding_duplicates import link_similar_vectors
+from ledgermill.llm.language import identify_languages, train_language_model
 from ledgermill.llm.license_templates import FAMILY_NAMES
 from ledgermill.llm.licenses import find_licenses
 from ledgermill.llm.mixing import Mixture, plan_mix
+from ledgermill.llm.near_duplicates import near_duplicate_classes
+from ledgermill.llm.packing import Capacity, pack_pieces
 from ledgermill.llm.pii import find_personal_data
+from ledgermill.llm.repeats import remove_repeats
+from ledgermill.llm.tokens import token_pieces
 from ledgermill.operators.sizing import spread
 
 TRAINING_MIXTURE = Mixture(weights=(1, 2, 3), scale=1.0, max_epochs=3)
+TOKENIZER_FILE = "byte_bpe_50k.json"
+FOLDS = 5
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +98,51 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its size in words, its source's size and target, and the words that the mix takes of it."""
     plan = plan_mix(read_documents(spark, data_dir), TRAINING_MIXTURE)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language. One of five folds is ``held_out`` of training, to measure accuracy on.
+
+    A document without an id is in no fold: it is neither learned from nor held out.
+    """
+    docs = read_documents(spark, data_dir)
+    fold = F.crc32(F.col("doc_id").cast("string")) % FOLDS
+    predicted = identify_languages(docs, train_language_model(docs.filter(fold != 0)))
+    return predicted.select("doc_id", fold.eqNullSafe(0).alias("held_out"), "lang_pred", "score")
+
+
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many bytes and spans go as repeats of 400 bytes or more, and the checksum of the rest."""
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeats(read_documents(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its class of near duplicates, the size of that class, and whether it is the one that stays."""
+    return near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vector, its number of links at a cosine of 0.95 or more, its component, and whether it stays."""
+    return link_similar_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), threshold=0.95)
+
+
+def sequence_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `packing_manifest` of all documents."""
+    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per piece of a document, the checksum of its token ids and its place in a sequence of 2,048 tokens.
+
+    ``tokenizer_dir`` holds `TOKENIZER_FILE`, and defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    capacity = Capacity()
+    pieces = token_pieces(docs, Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), capacity.tokens)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

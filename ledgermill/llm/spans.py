@@ -59,6 +59,21 @@ def without_echoes(spans: Column, protected: Callable[[Column], Column]) -> Colu
     return let(spans, lambda found: F.filter(found, lambda s, at: protected(s) | ~is_echo(s, F.get(found, at - 1))))
 
 
+def union_of(spans: Column) -> Column:
+    """The maximal runs that an array of ``start`` and ``end`` covers, in order. Spans that touch are one run."""
+
+    def merged(starts: Column, reaches: Column) -> Column:
+        opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(reaches, at - 1), F.lit(True)))
+        closing = F.filter(reaches, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
+
+    def swept(ordered: Column) -> Column:
+        reaches = scan(ordered["end"], F.greatest)
+        return let(ordered["start"], lambda starts: let(reaches, lambda furthest: merged(starts, furthest)))
+
+    return let(F.sort_array(spans), swept)
+
+
 def _spans_or_null(text: Column, detector: Detector, number: int) -> Column:
     """Spark doesn't tell where a match stands, so that is added up from the matches and the gaps between them."""
 
