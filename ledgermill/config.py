@@ -6,6 +6,7 @@ from pathlib import Path
 from typing import Any
 
 from ledgermill.functions.money import STANDARD_BORDERS, ClassBorders
+from ledgermill.sources.csv_files import MAX_RECORD_LINES
 from ledgermill.sources.formats import check_format, check_save_mode
 
 # Other names for the settings, as existing configuration files spell them.
@@ -16,23 +17,29 @@ _ALIASES = {"basepath": "folder", "type": "format", "loadMode": "mode", "logFile
 class Source:
     """A folder with one file or subfolder per dataset, named ``<dataset>.<format>`` or ``<dataset>``.
 
-    ``multiline`` is explained at `read_csv`.
+    ``max_record_lines`` is explained at `read_csv`. With ``refuse_empty``, a dataset without rows fails the run.
     """
 
     folder: str
     format: str = "csv"
-    multiline: bool | None = None
+    max_record_lines: int = MAX_RECORD_LINES
+    refuse_empty: bool = False
 
     def __post_init__(self) -> None:
         check_format(self.format)
+        if self.max_record_lines < 1:
+            raise ValueError("max_record_lines must be at least 1")
 
 
 @dataclass(frozen=True)
 class Target:
-    """A folder that gets one table per report, of which ``parallel_writes`` are written at a time."""
+    """A folder that gets one table per report, of which ``parallel_writes`` are written at a time.
+
+    In the default format, a report that fails to be overwritten stays as it was. Plain files don't.
+    """
 
     folder: str
-    format: str = "parquet"
+    format: str = "versioned"
     mode: str = "overwrite"
     parallel_writes: int = 6
 

@@ -31,3 +31,8 @@ def ends_inside_quotes(line: Column | str) -> Column:
     """True if a quoted cell is still open at the end of the line."""
     line = as_column(line)
     return line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+
+
+def opens_a_cell(line: Column | str) -> Column:
+    """True if the line is the valid start of a record whose last cell so far is quoted and not yet closed."""
+    return as_column(line).rlike(rf'\A(?:{_FIELD},)*+"[^"]*+(?:""[^"]*+)*+\z')

@@ -20,6 +20,7 @@ from ledgermill.operators.frames import literal_table, stack
 from ledgermill.plans.ledger import SUMS, Ledger, convert_dates, log_cleaning, transaction_sums, with_month
 from ledgermill.plans.reports import classes, monthly
 from ledgermill.sources.datasets import Outcome, RunFailed, attempt_each, read_dataset, write_reports
+from ledgermill.sources.formats import require_support
 from ledgermill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -60,13 +61,14 @@ class JobResult:
 def run_report_job(spark: SparkSession, config: JobConfig) -> JobResult:
     """Read, clean, pair and classify the sources, show the largest amounts, and write the six reports.
 
-    Nothing is written unless all three sources can be read in full. A report that can't be written
-    doesn't stop the others. In the default mode ``overwrite``, running again after a success or after
-    a stop at any point leaves the same tables.
+    Nothing is written unless all three sources have the declared columns and can be read in full. A report
+    that can't be written doesn't stop the others. In the default mode ``overwrite``, running again after a
+    success or after a stop at any point leaves the same tables.
 
     Raises:
         RunFailed: naming each dataset that couldn't be read or each report that couldn't be written.
     """
+    require_support(spark, config.target.format)
     logger.info("report job started on %s", config.source.folder)
     outcomes = attempt_each(spark, "read", schemas.DATASETS, lambda name: _load(spark, config, name))
     loaded = {outcome.name: outcome.result for outcome in outcomes}

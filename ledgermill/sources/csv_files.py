@@ -1,67 +1,154 @@
-"""Read CSV files so that no value is altered and no damaged record passes for a good one."""
+"""Read CSV files so that no value is altered, no record is lost, and no damaged record passes for a good one.
 
-import logging
+Spark's CSV parser lets a stray quote swallow the lines after it, and reads a file with line breaks inside cells in
+one task. So files are read as plain lines, always in splits, and held against the strict grammar of `csv_text`.
+Lines are put together only where they form one valid record. What is read depends on the content and the
+settings alone, never on the size of the files or the cluster.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, StructType
 
-from ledgermill.functions.columns import all_of, as_column, computed_once
-from ledgermill.functions.csv_text import ends_inside_quotes
-from ledgermill.operators.sizing import is_small
+from ledgermill.functions.columns import all_of, computed_once
+from ledgermill.functions.csv_text import ends_inside_quotes, opens_a_cell, split_fields, unquote
+from ledgermill.operators.compare import CheckFailed
+from ledgermill.operators.skew import skew_join
+from ledgermill.workspace import materialize
 
-logger = logging.getLogger(__name__)
+MAX_RECORD_LINES = 1000
 
-# The column in which Spark passes on the text of a record that doesn't fit the schema.
-_MISFIT = "_misfit"
+# Spark's cast also takes Java's literals, such as 140D, 12f and 0x1p3.
+_REAL_NUMBER = r"(?i)\A\s*+[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?|nan|inf|infinity)\s*+\z"
 
-_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',  # The default is NUL, which would then vanish from quoted cells.
-    "enforceSchema": False,  # Refuses a file whose header differs from the declared columns.
-    "columnNameOfCorruptRecord": _MISFIT,
-}
 
-# A file is too large for a single task if it is more than this many times one core's share of the table.
-_MAX_FAIR_SHARES = 2
+def read_csv(spark: SparkSession, path: str, schema: StructType, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Scan RFC 4180 files: one row per record, whole or damaged. Empty lines are no records.
 
+    An empty or absent cell and a malformed number are null. A line with broken quoting or too many cells gives a
+    row of nulls, since its values may have slipped into the wrong columns. A quote is a stray one if it isn't
+    closed within ``max_record_lines`` lines, so 1 says that no cell holds a line break.
+
+    Raises:
+        CheckFailed: if a file doesn't start with the declared columns as its header.
+    """
+    lines = spark.read.text(path, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
+    )
+    names = ",".join(rf'("?)\Q{name}\E\{group}' for group, name in enumerate(schema.names, 1))
+    is_header = F.col("line").contains(schema.names[0]) & F.col("line").rlike(rf"\A\ufeff?{names}\r?\z")
+
+    knotty = _files_needing_line_numbers(lines, is_header, schema)
+    records = lines.filter(~F.col("file").isin(knotty) & ~is_header).select("line")
+    if knotty:
+        numbered = _numbered_lines(lines.filter(F.col("file").isin(knotty)), is_header)
+        records = records.union(_records_of(numbered, schema, max_record_lines))
+
+    split = records.filter(_has_text()).select(computed_once(_fields(F.col("line"))).alias("fields"))
+    usable = F.when(F.size("fields") <= len(schema), F.col("fields"))
+    return split.select(F.inline(F.array(F.struct(*_cells(usable, schema)))))
+
+
+def _has_text() -> Column:
+    return ~F.col("line").isin("", "\r")
 
-def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool | None = None) -> DataFrame:
-    """Scan RFC 4180 files that have the declared columns as their header.
 
-    An empty or absent cell and a malformed number are null. A record with too many cells always has
-    nulls too, since its values may have slipped into the wrong columns. Reading fails if a quote that is
-    never closed has swallowed the following lines into a record that doesn't fit the schema.
+def _fields(record: Column) -> Column:
+    return split_fields(F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
 
-    ``multiline`` says whether quoted cells may hold line breaks, in which case a file can't be split over
-    tasks. If it isn't given, the files are searched for such cells where splitting matters.
+
+def _cells(fields: Column, schema: StructType) -> list[Column]:
+    def cell(text: Column, column: StructField) -> Column:
+        is_value = text.rlike(_REAL_NUMBER) if column.dataType in (DoubleType(), FloatType()) else text != ""
+        return F.when(is_value, text.try_cast(column.dataType)).alias(column.name)
+
+    return [cell(unquote(F.get(fields, position)), column) for position, column in enumerate(schema)]
+
+
+def _files_needing_line_numbers(lines: DataFrame, is_header: Column, schema: StructType) -> list[str]:
+    """Check every file's header, and name the files that have an open quote or repeat their header.
+
+    At most one name per file is collected, as Spark's own listing of the files does.
     """
-    if multiline is None:
-        multiline = not _should_split(spark, path)
-    with_misfits = StructType([*schema, StructField(_MISFIT, StringType())])
-    records = spark.read.schema(with_misfits).options(**_OPTIONS, multiLine=multiline).csv(path)
-
-    misfit, cells = F.col(_MISFIT), {name: as_column(name) for name in schema.names}
-    has_swallowed_lines = ends_inside_quotes(misfit) & misfit.rlike(r"[^\r\n][\r\n]+[^\r\n]")
-    is_usable = (
-        F.when(misfit.isNull(), True)
-        .when(has_swallowed_lines, F.raise_error(F.lit(f"a quote is never closed in {path}")))
-        .otherwise(~all_of(cell.isNotNull() for cell in cells.values()))
+    at_start = F.col("split") == 0
+    files = (
+        lines.filter(_has_text())
+        .withColumn("id", F.monotonically_increasing_id())
+        .groupBy("file")
+        .agg(
+            F.min(F.when(at_start, F.col("id"))).alias("first"),
+            F.min(F.when(at_start & is_header, F.col("id"))).alias("header"),
+            F.count_if(is_header | ends_inside_quotes("line")).alias("special"),
+        )
     )
-    judged = records.withColumn("_is_usable", computed_once(is_usable))
-    return judged.select(*(F.when(F.col("_is_usable"), cell).alias(name) for name, cell in cells.items()))
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether one of the files is too large for a single task, and every line of them is a whole record."""
-    lines = spark.read.text(path)
-    if is_small(lines):
-        return False
-    largest, total = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
-    if not total or largest <= _MAX_FAIR_SHARES * total / spark.sparkContext.defaultParallelism:
-        return False
-    if lines.filter(ends_inside_quotes("value")).count():
-        logger.warning("%s has line breaks inside cells, so each of its files is read by one task", path)
-        return False
-    return True
+    unusual = files.filter("special > 1 OR header IS DISTINCT FROM first").collect()
+    for file in unusual:
+        if file.header != file.first:
+            found = lines.filter((F.col("file") == file.file) & at_start & _has_text()).first().line.rstrip("\r")
+            raise CheckFailed(f"{file.file} has the header {found[:500].split(',')} instead of {schema.names}")
+    return [file.file for file in unusual]
+
+
+def _numbered_lines(lines: DataFrame, is_header: Column) -> DataFrame:
+    """The lines after each file's header, with their ``number`` in the file. The windows see one row per split."""
+    stored = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
+    splits = stored.groupBy("file", "split").agg(
+        F.count("*").alias("lines"), F.max("id").alias("last"), F.min(F.when(is_header, F.col("id"))).alias("header")
+    )
+    in_file = Window.partitionBy("file")
+    shifted = splits.withColumn("shift", F.sum("lines").over(in_file.orderBy("split")) - F.col("last"))
+    top = F.min(F.col("header") + F.col("shift")).over(in_file)
+    shifts = shifted.select("file", "split", "shift", top.alias("top"))
+    placed = skew_join(stored, materialize(shifts), ["file", "split"], hot_left=False)
+    return placed.filter("id + shift > top").selectExpr("file", "id + shift AS number", "line")
+
+
+def _records_of(lines: DataFrame, schema: StructType, max_lines: int) -> DataFrame:
+    """The text of every record, as ``line``: those that span several lines, and all other lines by themselves."""
+    whole = materialize(_valid_spans(lines, schema, max_lines))
+
+    # A line can end one valid record and begin another. Reading from the top, every second of such a chain is void.
+    ends = whole.selectExpr("file", "last AS first")
+    followers = skew_join(whole.drop("line"), ends, ["file", "first"], "left_semi", hot_left=False)
+    if not followers.isEmpty():
+        in_order = Window.partitionBy("file").orderBy("first")
+        breaks = followers.withColumn("opens", F.lag("last").over(in_order) != F.col("first"))
+        chains = breaks.withColumn("chain", F.count_if("opens").over(in_order))
+        placed = chains.withColumn("place", F.row_number().over(Window.partitionBy("file", "chain").orderBy("first")))
+        whole = materialize(whole.join(placed.filter("place % 2 = 1"), ["file", "first"], "left_anti"))
+
+    covered = whole.select("file", F.explode(F.sequence("first", "last")).alias("number"))
+    return lines.join(covered, ["file", "number"], "left_anti").select("line").union(whole.select("line"))
+
+
+def _valid_spans(lines: DataFrame, schema: StructType, max_lines: int) -> DataFrame:
+    """Each run from a line that opens a quoted cell to the next with an odd number of quotes, if it is one record."""
+    odd = lines.filter(ends_inside_quotes("line")).select("file", "number", opens_a_cell("line").alias("opens"))
+    # The next odd line that is near enough lies in the same block of lines or in the one after it.
+    own_block = F.expr(f"number div {max_lines}")
+    in_blocks = odd.withColumn("block", F.explode(F.array(own_block, own_block - 1)))
+    paired = in_blocks.withColumn("last", F.lead("number").over(Window.partitionBy("file", "block").orderBy("number")))
+    spans = paired.filter(F.col("opens") & (F.col("block") == own_block) & (F.expr("last - number") < max_lines))
+    wanted = spans.selectExpr("file", "number AS first", "last", "explode(sequence(number, last)) AS number")
+
+    gathered = (
+        lines.join(wanted, ["file", "number"])
+        .groupBy("file", "first", "last")
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("number", "line")))["line"], "\n").alias("line"),
+            F.bool_or(_is_unmistakable_record(F.col("line"), schema)).alias("swallows"),
+        )
+    )
+    is_record = ~F.col("swallows") & (F.size(_fields(F.col("line"))) == len(schema))
+    return gathered.filter(is_record).drop("swallows")
+
+
+def _is_unmistakable_record(line: Column, schema: StructType) -> Column:
+    """A complete record with well-formed numbers or dates, which two stray quotes must not turn into a cell's text."""
+    if all(column.dataType == StringType() for column in schema):
+        return F.lit(False)
+
+    def is_complete(fields: Column) -> Column:
+        return (F.size(fields) == len(schema)) & all_of(cell.isNotNull() for cell in _cells(fields, schema))
+
+    return F.exists(F.array(_fields(line)), is_complete)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermill import schemas
 from ledgermill.config import Source, Target
+from ledgermill.operators.compare import require_rows
 from ledgermill.sources.filesystem import FileSystem
-from ledgermill.sources.formats import publish, read_table
+from ledgermill.sources.formats import publish, read_table, require_stored_columns
 from ledgermill.workspace import run_together
 
 logger = logging.getLogger(__name__)
@@ -62,13 +63,16 @@ def _summary(error: Exception) -> str:
 
 
 def read_dataset(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """Scan ``transactions``, ``accounts`` or ``customers`` from the source folder."""
-    bare = f"{source.folder.rstrip('/')}/{name}"
-    files = FileSystem(spark, bare)
-    for path in (f"{bare}.{source.format}", bare):
-        if files.exists(path):
-            return read_table(spark, path, source.format, schemas.DATASETS[name], multiline=source.multiline)
-    raise FileNotFoundError(f"neither {bare}.{source.format} nor {bare} exists")
+    """Scan ``transactions``, ``accounts`` or ``customers`` from the source folder, after checking it as stored."""
+    bare, schema = f"{source.folder.rstrip('/')}/{name}", schemas.DATASETS[name]
+    path = next(filter(FileSystem(spark, bare).exists, (f"{bare}.{source.format}", bare)), None)
+    if path is None:
+        raise FileNotFoundError(f"neither {bare}.{source.format} nor {bare} exists")
+    require_stored_columns(spark, path, source.format, schema)
+    rows = read_table(spark, path, source.format, schema, max_record_lines=source.max_record_lines)
+    if source.refuse_empty:
+        require_rows(rows, path)
+    return rows
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], target: Target) -> list[Outcome]:

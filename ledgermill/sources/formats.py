@@ -3,11 +3,12 @@
 import logging
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from ledgermill.operators.compare import require_columns
 from ledgermill.operators.frames import literal_table
-from ledgermill.sources.csv_files import read_csv
+from ledgermill.sources.csv_files import MAX_RECORD_LINES, read_csv
 from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.versioned import TableExists, VersionedTable
 
@@ -32,7 +33,7 @@ _WRITE_OPTIONS = {
         "ignoreTrailingWhiteSpace": False,
         **_MICROSECONDS,
     },
-    "json": _MICROSECONDS,
+    "json": {"ignoreNullFields": False, **_MICROSECONDS},
 }
 
 
@@ -51,24 +52,43 @@ def check_save_mode(mode: str) -> str:
     return standard
 
 
-def _usable_format(spark: SparkSession, table_format: str) -> str:
-    """The format itself, except that a session without Delta gets a `VersionedTable` in its place."""
-    has_delta = "io.delta." in (spark.conf.get("spark.sql.extensions", None) or "")
-    return "versioned" if check_format(table_format) == "delta" and not has_delta else table_format
+def require_support(spark: SparkSession, table_format: str) -> None:
+    """Reject by name a format that is unknown, or that needs a package which the session lacks."""
+    extensions = spark.conf.get("spark.sql.extensions", None) or ""
+    if check_format(table_format) == "delta" and "io.delta." not in extensions:
+        raise ValueError("the format 'delta' needs the Delta Lake package and its entry in spark.sql.extensions")
 
 
 def read_table(
-    spark: SparkSession, path: str, table_format: str, schema: StructType, *, multiline: bool | None = None
+    spark: SparkSession, path: str, table_format: str, schema: StructType, *, max_record_lines: int = MAX_RECORD_LINES
 ) -> DataFrame:
-    """Scan a table with its declared schema. ``multiline`` applies to CSV and is explained at `read_csv`."""
-    table_format = _usable_format(spark, table_format)
+    """Scan a table with its declared schema. ``max_record_lines`` applies to CSV and is explained at `read_csv`."""
+    require_support(spark, table_format)
     if table_format == "csv":
-        return read_csv(spark, path, schema, multiline)
+        return read_csv(spark, path, schema, max_record_lines)
+    if table_format in FILE_FORMATS:
+        return spark.read.format(table_format).schema(schema).load(path)
+    return _as_stored(spark, path, table_format).select(*schema.names)
+
+
+def require_stored_columns(spark: SparkSession, path: str, table_format: str, schema: StructType) -> None:
+    """Fail unless a table is stored with exactly the declared columns, since `read_table` fills absent ones with nulls.
+
+    JSON objects have no order of names, and no names if there are no objects. `read_csv` checks headers by itself.
+    """
+    require_support(spark, table_format)
+    if table_format == "json":
+        objects = _as_stored(spark, path, table_format)
+        if objects.columns:
+            require_columns(objects.drop("_corrupt_record"), sorted(schema.names), path)
+    elif table_format != "csv":
+        require_columns(_as_stored(spark, path, table_format), schema.names, path)
+
+
+def _as_stored(spark: SparkSession, path: str, table_format: str) -> DataFrame:
     if table_format == "versioned":
-        return VersionedTable(spark, path).read().select(*schema.names)
-    if table_format == "delta":
-        return spark.read.format("delta").load(path).select(*schema.names)
-    return spark.read.format(table_format).schema(schema).load(path)
+        return VersionedTable(spark, path).read()
+    return spark.read.format(table_format).option("mergeSchema", True).load(path)
 
 
 def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -81,9 +101,8 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
 def write_table(rows: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> None:
     """Write a table. In the mode ``errorifexists``, an existing one raises `TableExists`."""
     mode = check_save_mode(mode)
-    if _usable_format(rows.sparkSession, table_format) == "versioned":
-        if table_format == "delta":
-            logger.warning("Delta isn't set up in this session, so %s gets the format 'versioned'", path)
+    require_support(rows.sparkSession, table_format)
+    if table_format == "versioned":
         VersionedTable(rows.sparkSession, path, statistics=True).write(rows, mode)
         return
     try:
@@ -101,10 +120,16 @@ def publish(rows: DataFrame, path: str, table_format: str = "parquet", mode: str
     return read_table(rows.sparkSession, path, table_format, rows.schema)
 
 
-def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Replace those partitions of a Parquet table that occur in ``rows``, leaving all others alone.
+def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Replace those partitions of a Parquet table that occur in ``rows``, leaving all others alone."""
+    _partition_writer(rows, columns).option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
-    Rebalancing gives each partition few files, and splits a very large one over several tasks.
-    """
-    writer = rows.hint("rebalance", column).write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+
+def append_to_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Add ``rows`` to a partitioned Parquet table as new files, leaving all its files alone."""
+    _partition_writer(rows, columns).mode("append").parquet(path)
+
+
+def _partition_writer(rows: DataFrame, columns: tuple[str, ...]) -> DataFrameWriter:
+    """Rebalancing gives each partition few files, and splits a very large one over several tasks."""
+    return rows.hint("rebalance", *columns).write.partitionBy(*columns)

@@ -3,11 +3,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermill import schemas
 from ledgermill.config import JobConfig, Source, Target
 from ledgermill.functions.money import ClassBorders
+from ledgermill.plans.ledger import raw_ledger
 from ledgermill.plans.reports.job import MEASURES, check_sources, run_report_job, write_with_status
 from ledgermill.plans.reports.monthly import monthly_withdrawals
-from ledgermill.sources.datasets import RunFailed
+from ledgermill.sources.datasets import RunFailed, write_reports
+from ledgermill.sources.formats import read_table, write_table
 from tests.small_sources import FILES, write_sources
 from tests.support import ask_duckdb, assert_as_defined, assert_rows, failing_midway
 
@@ -95,9 +98,37 @@ def test_every_unreadable_source_is_named_and_nothing_is_written(spark, tmp_path
     assert_rows(status, [("transactions", "read", 10, None), *failed])
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_a_renamed_column_is_refused_by_name_before_any_write(spark, tmp_path, odd_bank, file_format):
+    for name, rows in raw_ledger(spark, odd_bank)._asdict().items():
+        write_table(rows.withColumnRenamed("amount", "value"), str(tmp_path / name), file_format)
+    only_transactions = "^could not read transactions: [^;]*'value'[^;]* instead of [^;]*'amount'[^;]*$"
+    with pytest.raises(RunFailed, match=only_transactions):
+        run_report_job(spark, JobConfig(Source(str(tmp_path), file_format), Target(str(tmp_path / "out"))))
+    assert not (tmp_path / "out").exists()
+
+
+def test_an_empty_source_gives_empty_reports_unless_it_is_to_be_refused(spark, tmp_path):
+    folder = write_sources(tmp_path / "in", transactions=",".join(schemas.TRANSACTIONS.names))
+    target = Target(str(tmp_path / "out"))
+    with pytest.raises(RunFailed, match="could not read transactions: .* is empty"):
+        run_report_job(spark, JobConfig(Source(folder, refuse_empty=True), target))
+    assert not (tmp_path / "out").exists()
+    totals = run_report_job(spark, JobConfig(Source(folder), target)).control_totals()
+    assert_rows(totals, [(name, 0, 0.0) for name in MEASURES])
+
+
+def test_by_default_a_failed_overwrite_leaves_the_previous_report_readable(spark, tmp_path):
+    target, before = Target(str(tmp_path)), spark.range(5)
+    write_reports(spark, {"report": before}, target)
+    with pytest.raises(RunFailed, match="could not write report"):
+        write_reports(spark, {"report": spark.range(9).union(failing_midway(spark.range(1)))}, target)
+    assert_rows(read_table(spark, target.path("report"), target.format, before.schema), zip(range(5)))
+
+
 def test_a_write_that_fails_midway_leaves_no_partial_table(spark, tmp_path, log):
     reports = {"broken": spark.range(5).union(failing_midway(spark.range(1))), "sound": spark.range(3)}
-    status = write_with_status(spark, reports, Target(str(tmp_path), parallel_writes=1))
+    status = write_with_status(spark, reports, Target(str(tmp_path), "parquet", parallel_writes=1))
     assert_rows(status.drop("error"), [("broken", "failed", None), ("sound", "written", 3)])
     assert not list((tmp_path / "broken").glob("*.parquet"))
     assert "the run failed on broken" in log.text

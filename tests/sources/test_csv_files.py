@@ -1,51 +1,85 @@
 """All garbled texts and damaged files here are made up for the tests."""
 
+import math
 import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgermill import schemas
-from ledgermill.operators.cleaning import drop_incomplete
+from ledgermill.operators.cleaning import cleaning_counts, drop_incomplete
 from ledgermill.operators.frames import literal_table
 from ledgermill.sources.csv_files import read_csv
 from ledgermill.sources.formats import write_table
-from tests.support import assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, settings
 
 HEADER = ",".join(schemas.ACCOUNTS.names)
+MANY_SPLITS = {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "4k"}
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, multiline):
-    alphabet = 'a ,"\\#\t\0\x1a\x85\u2028\ufeff𠮷' + ("\r\n" if multiline else "")
+@pytest.mark.parametrize("max_record_lines", [1, 10])
+def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, max_record_lines):
+    alphabet = 'a ,"\\#\t\0\x1a\x85\u2028\ufeff𠮷' + ("\r\n" if max_record_lines > 1 else "")
     chance = random.Random(1)
     rows = [tuple("".join(chance.choices(alphabet, k=chance.randint(1, 4))) for _ in range(2)) for _ in range(5000)]
     frame = literal_table(spark, rows, "first string, last string")
     write_table(frame, str(tmp_path / "table"), "csv")
-    assert_rows(read_csv(spark, str(tmp_path / "table"), frame.schema, multiline=multiline), rows)
+    assert_rows(read_csv(spark, str(tmp_path / "table"), frame.schema, max_record_lines), rows)
 
 
-@pytest.mark.parametrize(("name", "is_split"), [('Lee, "Al"', True), ("two\nlines", False)])
-def test_one_large_csv_file_is_split_unless_a_cell_has_a_line_break(spark, tmp_path, as_if_large, name, is_split):
-    rows = [(f"cust_{number}", name, "2024-01-05") for number in range(2000)]
+@pytest.mark.parametrize("name", ['Lee, "Al"', "three\nlines,like,records\n"])
+def test_one_large_csv_file_is_read_in_splits(spark, tmp_path, name):
+    rows = [(f"cust_{number}", name, "2024-01-05") for number in range(1500)]
     write_table(literal_table(spark, rows, schemas.CUSTOMERS).coalesce(1), str(tmp_path / "table"), "csv")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+    with settings(spark, MANY_SPLITS):
         customers = read_csv(spark, str(tmp_path / "table"), schemas.CUSTOMERS)
         assert_rows(customers, rows)
-        assert (customers.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+        assert customers.select(F.spark_partition_id()).distinct().count() > 1
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_damaged_records_have_gaps_instead_of_wrong_values(spark, tmp_path, multiline):
+def test_damaged_records_have_gaps_instead_of_wrong_values(spark, tmp_path):
     lines = ["\N{BYTE ORDER MARK}" + HEADER, "a,c,savings,5", "", "b,c", "c,c,savings,$5", "d,c,savings,1,250"]
     (tmp_path / "accounts.csv").write_bytes("\r\n".join(lines).encode())
     expected = [("a", "c", "savings", 5.0), ("b", "c", None, None), ("c", "c", "savings", None), (None,) * 4]
-    assert_rows(read_csv(spark, str(tmp_path), schemas.ACCOUNTS, multiline), expected)
+    assert_rows(read_csv(spark, str(tmp_path), schemas.ACCOUNTS), expected)
 
 
-def test_an_unclosed_quote_does_not_silently_swallow_the_rest_of_a_file(spark, tmp_path):
-    (tmp_path / "accounts.csv").write_text(f'{HEADER}\na,"c,savings,5\nb,c,savings,6\n')
-    with pytest.raises(Exception, match="a quote is never closed"):
-        drop_incomplete(read_csv(spark, str(tmp_path), schemas.ACCOUNTS)).count()
-    line_by_line = read_csv(spark, str(tmp_path), schemas.ACCOUNTS, multiline=False)
-    assert_rows(drop_incomplete(line_by_line), [("b", "c", "savings", 6.0)])
+def test_only_decimal_numbers_are_numbers(spark, tmp_path):
+    numbers = {"140D": None, "12f": None, "0x1p3": None, "1.0E7": 1e7, "-.5": -0.5, '"3."': 3.0, "-Infinity": -math.inf}
+    (tmp_path / "numbers.csv").write_text("\n".join(["id,amount", *(f"{n},{text}" for n, text in enumerate(numbers))]))
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id long, amount double"))
+    assert_rows(rows, enumerate(numbers.values()))
+
+
+@pytest.mark.parametrize("sizes", [{}, MANY_SPLITS])
+def test_a_stray_quote_in_any_column_costs_one_counted_row_at_any_size(spark, tmp_path, sizes):
+    good = [(number, "a", "2024-01-05", 5.0, "two\nlines" if number % 9 == 0 else "fee") for number in range(1000)]
+    records = [f"{number},a,2024-01-05,5," + (f'"{kind}"' if "\n" in kind else kind) for number, *_, kind in good]
+    strays = {
+        1: '1,a,2024-01-05,5,"deposit',
+        3: '1,a,2024-01-05,5,deposit"',
+        100: '"1,a,2024-01-05,5,deposit',
+        200: '1,"a,2024-01-05,5,deposit',
+        300: '1,a"x,2024-01-05,5,"deposit',
+        400: '1,a,2024-01-05,"5,deposit',
+        500: ",".join(schemas.TRANSACTIONS.names),
+        2000: '1,a,2024-01-05,5,"deposit',
+    }
+    for place, line in strays.items():
+        records.insert(place, line)
+    (tmp_path / "damaged.csv").write_text("\n".join([",".join(schemas.TRANSACTIONS.names), *records]))
+    (tmp_path / "plain.csv").write_text(",".join(schemas.TRANSACTIONS.names) + "\n7,b,2024-01-05,5,fee\n")
+    with settings(spark, sizes):
+        rows = read_csv(spark, str(tmp_path), schemas.TRANSACTIONS)
+        assert_rows(drop_incomplete(rows), [*good, (7, "b", "2024-01-05", 5.0, "fee")])
+        assert_rows(cleaning_counts(rows), [(len(records) + 1, len(strays), len(good) + 1)])
+
+
+def test_a_line_that_could_end_one_record_and_begin_the_next_ends_the_first(spark, tmp_path):
+    rows = [("\n", "a,")] * 5 + [("a", "\n,\n")] * 4 + [("\n", "\n")] * 3
+    frame = literal_table(spark, rows, "first string, last string").coalesce(1)
+    write_table(frame, str(tmp_path / "two"), "csv")
+    assert_rows(read_csv(spark, str(tmp_path / "two"), frame.schema), rows)
+    (tmp_path / "one.csv").write_text("first\n" + '"\n"\n' * 5)
+    assert_rows(read_csv(spark, str(tmp_path / "one.csv"), frame.select("first").schema), [("\n",)] * 5)

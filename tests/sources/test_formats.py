@@ -4,13 +4,13 @@ import pytest
 
 from ledgermill import schemas
 from ledgermill.operators.frames import literal_table
-from ledgermill.sources.formats import TABLE_FORMATS, publish, read_table, replace_partitions, write_table
+from ledgermill.sources.formats import FILE_FORMATS, publish, read_table, replace_partitions, write_table
 from ledgermill.sources.versioned import TableExists
 from tests.odd_bank import NAMES
 from tests.support import assert_rows
 
 
-@pytest.mark.parametrize("table_format", TABLE_FORMATS)
+@pytest.mark.parametrize("table_format", [*FILE_FORMATS, "versioned"])
 def test_awkward_values_survive_every_format(spark, tmp_path, table_format):
     moment = datetime(2025, 3, 9, 2, 30, 0, 123456)
     rows = [(name, 2**62, 0.1 + 0.2, moment) for name in [*NAMES, *NAMES[:2]]] + [(None,) * 4]
@@ -38,6 +38,14 @@ def test_unknown_formats_and_modes_are_rejected_by_name(spark, tmp_path):
         write_table(spark.range(1), str(tmp_path), mode="merge")
 
 
+def test_delta_is_rejected_by_name_in_a_session_without_it(spark, tmp_path):
+    with pytest.raises(ValueError, match="'delta' needs"):
+        write_table(spark.range(1), str(tmp_path / "table"), "delta")
+    with pytest.raises(ValueError, match="'delta' needs"):
+        read_table(spark, str(tmp_path), "delta", schemas.ACCOUNTS)
+    assert not (tmp_path / "table").exists()
+
+
 def test_replacing_partitions_leaves_the_others_alone(spark, tmp_path):
     path = str(tmp_path / "table")
     replace_partitions(literal_table(spark, [("old", 1), ("old", 2)], "text string, day int"), path, "day")
