@@ -14,6 +14,9 @@ WITHDRAWAL = "withdrawal"
 CLASSES = ("low", "medium", "high")
 UNCLASSIFIED = "None"
 
+# Far above any real amount.
+OUTSIZED = 1e12
+
 
 @dataclass(frozen=True)
 class ClassBorders:
@@ -76,6 +79,16 @@ def to_cents(value: Column | str) -> Column:
     return F.when(F.abs(cents - nearest) < 0.25, nearest / 100).otherwise(F.round(value, 2))
 
 
+def is_outsized(value: Column | str) -> Column:
+    """True for an amount too large for `exactly`, infinite ones included. The test reaches a file scan."""
+    return (as_column(value) >= OUTSIZED) | (as_column(value) <= -OUTSIZED)
+
+
+def exactly(value: Column | str) -> Column:
+    """An amount as a decimal, which can be added to a sum and taken out again without a trace; null if outsized."""
+    return F.when(~is_outsized(value), as_column(value).cast("decimal(25, 12)"))
+
+
 def log_size(value: Column | str) -> Column:
     """``ln(1 + |value|)``, the scale on which the models compare amounts."""
     return F.log1p(F.abs(value))

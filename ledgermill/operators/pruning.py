@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgermill.operators.sizing import is_small, with_known_size
 from ledgermill.operators.skew import key_hash, skew_join
 
+BITMAP_WORDS = 1 << 20
+
 
 def within_range_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose key lies between the least and the greatest key of ``wanted``.
@@ -20,15 +22,40 @@ def within_range_of(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def screened_by(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop as many of the rows whose key isn't in ``wanted`` as can be found without a shuffle."""
-    wanted = wanted.select(key)
-    in_range = within_range_of(rows, wanted, key)
-    return skew_join(in_range, wanted, key, "left_semi") if is_small(wanted) else in_range
+    """Drop as many of the rows whose key isn't in ``wanted`` as can be found without shuffling them."""
+    return split_by_keys(within_range_of(rows, wanted, key), wanted, [key])[0]
 
 
 def with_key_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Exactly the rows whose key is in ``wanted``."""
-    return skew_join(within_range_of(rows, wanted, key), wanted, key, "left_semi")
+    screened = screened_by(rows, wanted, key)
+    return screened if is_small(wanted.select(key)) else skew_join(screened, wanted, key, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows whose ``keys`` aren't in ``unwanted``, where null equals null. Few of them are shuffled."""
+    suspects, others = split_by_keys(rows, unwanted, keys)
+    if is_small(unwanted.select(*keys)):
+        return others
+    return others.unionByName(skew_join(suspects, unwanted, keys, "left_anti", null_safe=True))
+
+
+def split_by_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may be in ``wanted`` and those whose keys surely aren't, without shuffling them.
+
+    Null equals null. Few keys are broadcast as they are, which is exact. More are folded into a bitmap of at most
+    `BITMAP_WORDS` words, which lets more rows through as it fills up.
+    """
+    wanted = wanted.select(*keys)
+    if is_small(wanted):
+        return tuple(skew_join(rows, wanted, keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+    # Numbers that lie close together share a word as they are, and so make a smaller bitmap than their hashes.
+    is_number = [kind for _, kind in wanted.dtypes] == ["bigint"]
+    bit = F.pmod(F.zeroifnull(keys[0]) if is_number else key_hash(keys), F.lit(64 * BITMAP_WORDS))
+    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) != 0)
+    return tuple(rows.join(F.broadcast(bitmap), is_set, how) for how in ("left_semi", "left_anti"))
 
 
 def in_promising_groups(rows: DataFrame, keys: Sequence[str], promising: Column) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from ledgermill.operators.compare import multiset_difference
 from ledgermill.operators.frames import stack
+from ledgermill.operators.pruning import without_keys_of
 from ledgermill.plans.feed import complete_deliveries, incomplete_deliveries
 from ledgermill.plans.reports.classes import classify
 from ledgermill.sources.bank import Bank
-from ledgermill.sources.formats import read_if_present, replace_partitions
+from ledgermill.sources.formats import append_to_partitions, read_if_present
 from ledgermill.workspace import output_folder, run_together
 
 logger = logging.getLogger(__name__)
@@ -53,20 +54,22 @@ def pending_days(feed: DataFrame, target_dir: str) -> list[date]:
 
 
 def load_days(feed: DataFrame, target_dir: str, days: Sequence[date]) -> None:
-    """Store the deliveries of the given days.
+    """Store those deliveries of the given days that aren't stored yet.
 
-    Other days stay untouched, and a load that is repeated, also after an interruption, replaces its own
-    rows instead of adding them again.
+    They go into new files and no stored file changes, so a late delivery costs a look at its day's ids. A load
+    that is repeated, also after an interruption, adds no row twice.
     """
     if not days:
         return
     # A bound on the stored column lets the scan skip the files of earlier days.
     recent = feed.filter(F.col("sent_at") >= F.lit(min(days)).cast("timestamp_ntz"))
-    writes = [
-        partial(replace_partitions, rows.filter(F.col("load_date").isin(*days)), f"{target_dir}/{name}", "load_date")
-        for name, rows in _rows_by_table(recent).items()
-    ]
-    run_together(feed.sparkSession, writes)
+    stored, is_wanted = _stored(feed, target_dir), F.col("load_date").isin(*days)
+
+    def append_lacking(name: str, rows: DataFrame) -> None:
+        lacking = without_keys_of(rows.filter(is_wanted), stored[name].filter(is_wanted), ["delivery_id"])
+        append_to_partitions(lacking, f"{target_dir}/{name}", "load_date")
+
+    run_together(feed.sparkSession, [partial(append_lacking, *table) for table in _rows_by_table(recent).items()])
     logger.info("loaded %d days from %s to %s into %s", len(days), min(days), max(days), target_dir)
 
 

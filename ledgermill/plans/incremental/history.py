@@ -13,6 +13,7 @@ from ledgermill.workspace import output_folder
 
 HISTORY_TABLE = "account_history"
 
+_KEY = ["account_id", "valid_from"]
 _TRACKED = ["customer_id", "account_type"]
 
 
@@ -32,34 +33,36 @@ def validity_intervals(extracts: DataFrame) -> DataFrame:
     return changes.select("account_id", "state.*", "valid_from", F.lead("valid_from").over(by_date).alias("valid_to"))
 
 
-def merge_extracts(history: VersionedTable, extracts: DataFrame, through: date) -> None:
-    """Extend the history by the extracts up to ``through`` that it doesn't cover yet.
+def merge_extracts(history: VersionedTable, extracts: DataFrame, row_counts: dict[str, int]) -> None:
+    """Restate the history from the first extract that is new or whose number of rows has changed.
 
-    Only intervals that end or begin are written. The table records the last day that it covers, so
-    merging an extract again changes nothing.
+    The table records the ``row_counts`` by day that it covers, so merging an extract again changes nothing, while
+    rows that reach an extract late are taken in. Only intervals that differ are written.
     """
-    if history.has_reached(through.toordinal()):
+    covered = history.commit().progress
+    changed_days = [day for day, rows in row_counts.items() if covered.get(day) != rows]
+    if not changed_days:
         return
-    first_new_day = F.lit(date.fromordinal(history.commit().progress + 1))
-    new = extracts.filter(F.col("extract_date").between(first_new_day, F.lit(through)))
-    still_open = history.read().filter("valid_to IS NULL").withColumnRenamed("valid_from", "extract_date")
-    intervals = validity_intervals(stack([still_open, new]))
-    changed = intervals.filter(F.isnotnull("valid_to") | (F.col("valid_from") >= first_new_day))
-    history.upsert(changed, ["account_id", "valid_from"], progress=through.toordinal())
+    since, stored = F.lit(date.fromisoformat(min(changed_days))), history.read()
+    in_force = stored.filter((F.col("valid_from") < since) & (F.isnull("valid_to") | (F.col("valid_to") >= since)))
+    later = extracts.filter(F.col("extract_date") >= since)
+    restated = validity_intervals(stack([in_force.withColumnRenamed("valid_from", "extract_date"), later]))
+    withdrawn = stored.filter(F.col("valid_from") >= since).select(*_KEY)
+    changes = stack([restated.exceptAll(in_force), withdrawn])
+    history.upsert(changes, _KEY, delete_where="customer_id IS NULL", progress=covered | row_counts)
 
 
 def account_history_intervals(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
     """Bring the account history up to the latest extract, and return the table.
 
-    The first run builds the table from all earlier extracts; every run merges what is new.
+    The first run builds the table from all earlier extracts; every run merges what is new or came late.
     """
     extracts = Bank(spark, data_dir).extracts
-    latest = extracts.agg(F.max("extract_date")).first()[0]
-    history = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{HISTORY_TABLE}")
-    if latest is None:
-        return history.read() if history.exists() else validity_intervals(extracts)
+    row_counts = {day.isoformat(): rows for day, rows in extracts.groupBy("extract_date").count().collect()}
+    history = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{HISTORY_TABLE}", layout="valid_from")
     if not history.exists():
-        earlier = extracts.filter(F.col("extract_date") < F.lit(latest))
-        history.write(validity_intervals(earlier), progress=latest.toordinal() - 1)
-    merge_extracts(history, extracts, latest)
+        earlier = {day: row_counts[day] for day in sorted(row_counts)[:-1]}
+        is_earlier = F.col("extract_date").isin([date.fromisoformat(day) for day in earlier])
+        history.write(validity_intervals(extracts.filter(is_earlier)), progress=earlier)
+    merge_extracts(history, extracts, row_counts)
     return history.read()

@@ -8,39 +8,43 @@ from ledgermill.operators.pruning import screened_by
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.feed import RECORD, complete_deliveries, latest_deliveries
 from ledgermill.sources.bank import Bank
+from ledgermill.sources.layouts import by_ranges
 from ledgermill.sources.versioned import VersionedTable
-from ledgermill.workspace import output_folder
+from ledgermill.workspace import output_folder, scratch_tables
 
 LEDGER_TABLE = "ledger"
 
 
-def create_ledger(ledger: VersionedTable, transactions: DataFrame) -> None:
-    """Store the complete transactions, with room to note which delivery later changes each of them."""
+def create_ledger(path: str, transactions: DataFrame) -> VersionedTable:
+    """Store the complete transactions by ranges of ids, with room to note which delivery later changes each."""
+    ledger = VersionedTable(transactions.sparkSession, path, layout=by_ranges(transactions, "transaction_id"))
     provenance = ["CAST(NULL AS timestamp_ntz) AS sent_at", "CAST(NULL AS bigint) AS delivery_id"]
-    ledger.write(drop_incomplete(transactions).selectExpr("*", "'untouched' AS outcome", *provenance))
+    ledger.write(drop_incomplete(transactions).selectExpr("*", "'untouched' AS outcome", *provenance), in_order=True)
+    return ledger
 
 
 def merge_feed(ledger: VersionedTable, feed: DataFrame) -> None:
     """Let each transaction's latest delivery replace its stored rows, or add it, in one commit.
 
     A delivery counts only if it is later than the one behind the stored row. Merging a feed twice, or
-    its parts in any order, therefore gives the same ledger.
+    its parts in any order, therefore gives the same ledger. Only the ranges of ids that change are written.
     """
-    deliveries = complete_deliveries(feed).drop("source_system")
-    stored = (
-        screened_by(ledger.read(), deliveries, "transaction_id")
-        .groupBy("transaction_id")
-        .agg(
-            F.max(F.struct("sent_at", "delivery_id")).alias("applied"),
-            F.bool_or(F.col("outcome") != "inserted").alias("was_booked"),
+    with scratch_tables(ledger.spark) as store:
+        winners = store(latest_deliveries(complete_deliveries(feed).drop("source_system")))
+        stored = (
+            screened_by(ledger.read(partitions=ledger.partitions_of(winners)), winners, "transaction_id")
+            .groupBy("transaction_id")
+            .agg(
+                F.max(F.struct("sent_at", "delivery_id")).alias("applied"),
+                F.bool_or(F.col("outcome") != "inserted").alias("was_booked"),
+            )
         )
-    )
-    changes = (
-        skew_join(latest_deliveries(deliveries), stored, "transaction_id", "left", hot_left=False)
-        .filter("applied IS NULL OR struct(sent_at, delivery_id) > applied")
-        .withColumn("outcome", F.when(F.col("was_booked"), "updated").otherwise("inserted"))
-    )
-    ledger.upsert(changes.drop("applied", "was_booked"), ["transaction_id"])
+        changes = (
+            skew_join(winners, stored, "transaction_id", "left", hot_left=False)
+            .filter("applied IS NULL OR struct(sent_at, delivery_id) > applied")
+            .withColumn("outcome", F.when(F.col("was_booked"), "updated").otherwise("inserted"))
+        )
+        ledger.upsert(changes.drop("applied", "was_booked"), ["transaction_id"])
 
 
 def ledger_upsert_from_feed(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -48,9 +52,9 @@ def ledger_upsert_from_feed(spark: SparkSession, data_dir: str, target_dir: str
 
     ``outcome`` tells whether a row is ``untouched``, ``updated`` by the feed or ``inserted`` from it.
     """
-    bank = Bank(spark, data_dir)
-    ledger = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{LEDGER_TABLE}")
+    bank, path = Bank(spark, data_dir), f"{output_folder(spark, target_dir)}/{LEDGER_TABLE}"
+    ledger = VersionedTable(spark, path)
     if not ledger.exists():
-        create_ledger(ledger, bank.transactions)
+        ledger = create_ledger(path, bank.transactions)
     merge_feed(ledger, bank.feed)
     return ledger.read().select(*RECORD, "outcome")

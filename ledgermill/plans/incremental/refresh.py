@@ -2,62 +2,106 @@
 
 Each refresh takes the whole feed so far and restates the affected groups instead of adding to them, so it
 can be repeated freely. The ledger, accounts and customers must be those from which the table was created;
-when they change, start a new table. Only lists of months, which the calendar bounds, are always broadcast.
+when they change, start a new table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, to_cents
+from ledgermill.functions.columns import any_of
+from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, amount_of, exactly, has_type, is_outsized, to_cents
+from ledgermill.operators.compare import multiset_difference
 from ledgermill.operators.frames import stack
-from ledgermill.operators.pruning import screened_by, with_key_in
+from ledgermill.operators.pruning import screened_by, split_by_keys
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.feed import complete_deliveries, latest_deliveries
-from ledgermill.plans.ledger import (
-    FLOW_TOTALS,
-    Ledger,
-    account_sums,
-    clean_ledger,
-    clean_transactions,
-    dated,
-    with_month,
-)
+from ledgermill.plans.ledger import FLOW_TOTALS, Ledger, clean_ledger, clean_transactions, dated, with_month
 from ledgermill.plans.reports.classes import daily_totals, weekly_counts
-from ledgermill.plans.reports.monthly import flow_report
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.workspace import materialize, output_folder
 
 TOTALS_TABLE = "monthly_totals"
+SHARES_TABLE = "monthly_ledger_shares"
 WEEKLY_TABLE = "weekly_counts"
 
 _ACCOUNT_MONTH = ["account_id", "year_month"]
+_FLOWS = dict(zip((DEPOSIT, WITHDRAWAL), FLOW_TOTALS))
+_TERMS = [f"{flow}_{part}" for flow in _FLOWS for part in ("rows", "exact", "outsized")]
 
 
-def _in_cents(totals: DataFrame) -> DataFrame:
-    return totals.select(*_ACCOUNT_MONTH, *(to_cents(name).alias(name) for name in FLOW_TOTALS))
+def _terms(transactions: DataFrame, times: Column) -> DataFrame:
+    """What each transaction adds to its account and month if it is counted ``times``: 1, 0 or -1.
+
+    Ordinary amounts are exact, so that they can be taken out again. Outsized ones can't, and are only ever added.
+    """
+    terms = {}
+    for flow in _FLOWS:
+        amount = F.when(times != 0, amount_of(flow) * times)
+        terms[f"{flow}_rows"] = F.when(has_type(flow), times)
+        terms[f"{flow}_exact"] = exactly(amount)
+        terms[f"{flow}_outsized"] = F.when(is_outsized(amount), amount)
+    return with_month(transactions).withColumns(terms).select(*_ACCOUNT_MONTH, *_TERMS)
+
+
+def _summed(ledger: Ledger, terms: DataFrame) -> DataFrame:
+    """The sum of every column per account and month, with the ``copies`` that pairing makes of the account's rows."""
+    sums = [F.sum(name).alias(name) for name in terms.columns if name not in _ACCOUNT_MONTH]
+    return ledger.with_owners(terms.groupBy(*_ACCOUNT_MONTH).agg(*sums))
+
+
+def _total(flow: str) -> Column:
+    amount = F.zeroifnull(F.col(f"{flow}_exact").cast("double")) + F.zeroifnull(f"{flow}_outsized")
+    return F.when(F.col(f"{flow}_rows") > 0, to_cents(amount * F.col("copies")))
+
+
+def _as_totals(sums: DataFrame) -> DataFrame:
+    totals = sums.select(*_ACCOUNT_MONTH, *(_total(flow).alias(name) for flow, name in _FLOWS.items()))
+    return totals.dropna("all", subset=FLOW_TOTALS)
 
 
-def refresh_totals(totals: VersionedTable, ledger: Ledger, feed: DataFrame) -> None:
+def create_totals(totals: VersionedTable, shares: VersionedTable, ledger: Ledger) -> None:
+    """Store the ledger's monthly totals and, for refreshes to start from, its exact share in each of them."""
+    shares.write(_summed(ledger, _terms(ledger.of_type(*_FLOWS), F.lit(1))))
+    totals.write(_as_totals(shares.read()), in_order=True)
+
+
+def refresh_totals(totals: VersionedTable, shares: VersionedTable, ledger: Ledger, feed: DataFrame) -> None:
     """Make the stored monthly totals equal those of the ledger with the feed applied, in one commit.
 
-    A correction can move a transaction to another account or month. So a group is restated if any
-    delivery lands in it or if it held a corrected row, and it is removed if nothing is left in it. It is
-    summed afresh: subtracting a wildly wrong amount from the stored total would not bring its cents back.
+    A correction can move a transaction to another account or month. So a group is restated if any delivery lands
+    in it or if it held a corrected row: as the ledger's share, less the corrected rows, plus the winning
+    deliveries. It is removed if nothing is left in it. The ledger is scanned once, in the feed's range of ids,
+    and only the corrected rows leave that scan. Only months in which a total changes are written.
     """
-    booked = with_month(ledger.of_type(DEPOSIT, WITHDRAWAL))
-    deliveries = with_month(complete_deliveries(feed)).drop("source_system", "transaction_date")
-    corrected = materialize(with_key_in(booked, deliveries, "transaction_id").select("transaction_id", *_ACCOUNT_MONTH))
-    touched = materialize(stack([corrected, deliveries]).select(*_ACCOUNT_MONTH).distinct())
+    changes = materialize(_changes(ledger, complete_deliveries(feed).drop("source_system")))
+    months = totals.partitions_of(changes)
+    stored, untouched = split_by_keys(totals.read(partitions=months), changes, _ACCOUNT_MONTH)
+    share, _ = split_by_keys(shares.read(partitions=months), changes, _ACCOUNT_MONTH)
+    exact_share = share.drop("copies", *(f"{flow}_outsized" for flow in _FLOWS))
+    restated = materialize(_summed(ledger, stack([changes, exact_share, stored])))
+
+    differs = any_of(~_total(flow).eqNullSafe(F.col(name)) for flow, name in _FLOWS.items())
+    totals.replace(totals.partitions_of(restated.filter(differs)), untouched.unionByName(_as_totals(restated)))
+
 
-    one_per_month = touched.select(F.col("year_month").alias("touched_month")).distinct()
-    reopened = booked.join(F.broadcast(one_per_month), F.expr("year_month <=> touched_month"), "left_semi")
-    uncorrected = skew_join(reopened, corrected, "transaction_id", "left_anti")
-    standing = skew_join(uncorrected, touched, _ACCOUNT_MONTH, "left_semi", null_safe=True)
-    # The rows of `touched` add no amount. They leave an emptied group with two null totals.
-    sums = account_sums(stack([standing, latest_deliveries(deliveries), touched]), "year_month")
-    restated = _in_cents(ledger.paired_sums(sums))
-    totals.upsert(restated, _ACCOUNT_MONTH, delete_where="total_deposit IS NULL AND total_withdraw IS NULL")
+def _changes(ledger: Ledger, deliveries: DataFrame) -> DataFrame:
+    """The `_terms` that lead from the ledger's ordinary amounts to all amounts with the feed applied.
+
+    The ledger's outsized amounts are read afresh, by a scan that skips every file without one.
+    """
+    booked, outsized = ledger.of_type(*_FLOWS), is_outsized("amount")
+    in_feed = screened_by(booked.filter(~outsized), deliveries, "transaction_id")
+    suspects = materialize(in_feed.union(booked.filter(outsized)))
+    delivered = screened_by(deliveries, suspects, "transaction_id").selectExpr("transaction_id", "1 AS corrected")
+    judged = skew_join(suspects, delivered.distinct(), "transaction_id", "left")
+    return stack(
+        [
+            _terms(judged, outsized.cast("int") - F.zeroifnull("corrected")),
+            _terms(latest_deliveries(deliveries), F.lit(1)),
+            _terms(deliveries, F.lit(0)),
+        ]
+    )
 
 
 def monthly_totals_refresh(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -65,11 +109,12 @@ def monthly_totals_refresh(spark: SparkSession, data_dir: str, target_dir: str |
 
     The first run creates the table from the ledger alone.
     """
-    ledger = clean_ledger(spark, data_dir)
-    totals = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{TOTALS_TABLE}")
+    ledger, folder = clean_ledger(spark, data_dir), output_folder(spark, target_dir)
+    totals = VersionedTable(spark, f"{folder}/{TOTALS_TABLE}", layout="year_month")
+    shares = VersionedTable(spark, f"{folder}/{SHARES_TABLE}", layout="year_month")
     if not totals.exists():
-        totals.write(_in_cents(flow_report(ledger)))
-    refresh_totals(totals, ledger, Bank(spark, data_dir).feed)
+        create_totals(totals, shares, ledger)
+    refresh_totals(totals, shares, ledger, Bank(spark, data_dir).feed)
     return totals.read()
 
 
@@ -80,25 +125,25 @@ def _dated_counts(transactions: DataFrame) -> DataFrame:
 def backfill_months(counts: VersionedTable, booked: DataFrame, feed: DataFrame) -> None:
     """Count the feed's transactions that the ledger lacks into their months, in one commit.
 
-    The ledger's share of a month comes from the stored counts, so only its ids are compared. A month that
-    had additions before is reopened too, because a correction may have moved them elsewhere.
+    The ledger's share of a month comes from the stored counts, so only its ids are compared. Only months whose
+    counts change are written, which includes one whose additions a correction has moved elsewhere.
     """
     deliveries = dated(complete_deliveries(feed)).drop("source_system", "account_id", "transaction_type", "day")
     known = dated(screened_by(booked, feed, "transaction_id"))
     additions = skew_join(latest_deliveries(deliveries), known, "transaction_id", "left_anti", hot_left=False)
-    added = materialize(_dated_counts(additions).withColumn("added_count", F.col("number_of_transactions")))
+    added = _dated_counts(additions).withColumn("added_count", F.col("number_of_transactions"))
 
     stored = counts.read()
-    one_per_month = stack([added, stored]).filter("added_count > 0").select("year_month").distinct()
-    from_ledger = stored.join(F.broadcast(one_per_month), "year_month").withColumns(
+    from_ledger = stored.withColumns(
         {"number_of_transactions": F.expr("number_of_transactions - added_count"), "added_count": F.lit(0)}
     )
-    recounted = (
+    recounted = materialize(
         stack([from_ledger, added])
         .groupBy("year_month", "week_number", "classifies")
         .agg(*(F.sum(name).alias(name) for name in ("number_of_transactions", "added_count")))
+        .filter("number_of_transactions > 0")
     )
-    counts.upsert(recounted, ["year_month"], delete_where="number_of_transactions = 0")
+    counts.replace(counts.partitions_of(multiset_difference(stored, recounted)), recounted)
 
 
 def late_month_backfill(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -108,7 +153,7 @@ def late_month_backfill(spark: SparkSession, data_dir: str, target_dir: str | No
     ``added_count`` says how many of them came from the feed.
     """
     booked = clean_transactions(spark, data_dir)
-    counts = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{WEEKLY_TABLE}", partition_by=["year_month"])
+    counts = VersionedTable(spark, f"{output_folder(spark, target_dir)}/{WEEKLY_TABLE}", layout="year_month")
     if not counts.exists():
         counts.write(_dated_counts(booked).withColumn("added_count", F.lit(0).cast("bigint")))
     backfill_months(counts, booked, Bank(spark, data_dir).feed)

@@ -27,6 +27,10 @@ class FileSystem:
         """Whether there is a file or a folder at ``path``."""
         return self._hadoop.exists(self._path(path))
 
+    def subfolders(self, path: str) -> list[str]:
+        """The names of the folders in a folder."""
+        return [entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(path)) if entry.isDirectory()]
+
     def read_text(self, path: str) -> str:
         """The whole of a UTF-8 file."""
         with closing(self._hadoop.open(self._path(path))) as stream:

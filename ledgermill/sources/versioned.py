@@ -1,31 +1,29 @@
-"""Parquet tables that change in atomic commits, for clusters without a table format such as Delta.
+"""Parquet tables that change in atomic commits.
 
-Spark writes the rows of each commit to a new folder under ``data/``. They become part of the table only
-when a small record that lists the folder appears under ``_commits/``. Nothing is changed or removed
-afterwards, so readers see whole versions, earlier versions stay readable, and an interrupted write is
-never seen. A table takes one writer at a time.
+Spark writes the rows of each commit, by partition, to a new folder under ``data/``. They become part of the table
+only when a small record that lists the folders in use appears under ``_commits/``. Nothing is changed or removed
+afterwards, so reading a version is a plain scan, earlier versions stay readable, and an interrupted write is never
+seen. A table takes one writer at a time.
 """
 
 import bisect
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BooleanType, StructField, StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from ledgermill.functions.columns import quoted
-from ledgermill.operators.frames import stack
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.frames import literal_table
+from ledgermill.operators.pruning import without_keys_of
 from ledgermill.sources.filesystem import FileSystem
+from ledgermill.workspace import scratch_tables
 
-# Readers apply pending upserts on the fly. After this many, they are folded into the table.
-MAX_PENDING_UPSERTS = 16
-
-_DELETED = StructField("_deleted", BooleanType())
+_PARTITION = "part"
 
 
 class TableExists(Exception):
@@ -37,32 +35,35 @@ class TableExists(Exception):
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table. ``row_count`` and ``columns`` describe the rows that this commit wrote."""
+    """One version of a table. ``row_count`` and ``columns`` describe the rows that this commit wrote.
+
+    ``folders`` maps each folder in use to the partition that it holds.
+    """
 
     version: int
     mode: str
     schema: dict[str, Any]
     row_count: int
     columns: dict[str, dict[str, Any]]
-    folders: list[str]
-    upserts: list[str]
-    keys: list[str]
-    progress: int | None
+    layout: str | None
+    folders: dict[str, str]
+    progress: Any
 
 
 class VersionedTable:
-    """The table at ``path``. New rows are stored by the columns ``partition_by``.
+    """The table at ``path``.
 
-    With ``statistics``, each commit also records every column's minimum, maximum and null count. That
-    slows a write by about a third, so it is meant for published tables rather than for working ones.
+    ``layout`` is a SQL expression that gives each row its partition, as a number, a date or a month. The first
+    commit fixes it. With ``statistics``, each commit also records every column's minimum, maximum and null count.
+    That slows a write by about a third, so it is meant for published tables rather than for working ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, partition_by: Sequence[str] = (), statistics: bool = False):
+    def __init__(self, spark: SparkSession, path: str, *, layout: str | None = None, statistics: bool = False):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._partition_by = list(partition_by)
         self._statistics = statistics
         self._files = FileSystem(spark, path)
+        self.layout = self.commit(0).layout if self.exists() else layout
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -80,71 +81,73 @@ class VersionedTable:
         """The records of all versions, oldest first."""
         return [self.commit(version) for version in range(self._version_count())]
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the latest. Later commits don't change the result."""
+    def has_reached(self, progress: int) -> bool:
+        """Whether a commit has recorded this much ``progress`` or more."""
+        latest = self.commit()
+        return latest is not None and latest.progress is not None and latest.progress >= progress
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which these rows belong."""
+        return {row[0] for row in rows.select(self._partition()).distinct().collect()}
+
+    def read(self, version: int | None = None, *, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of a version, by default the latest, or of some of its partitions. Later commits change nothing."""
         commit = self.commit(version)
         if commit is None:
             raise FileNotFoundError(f"{self.path} has no " + ("commit" if version is None else f"version {version}"))
         schema = StructType.fromJson(commit.schema)
-        rows = self._scan(commit.folders, schema)
-        if not commit.upserts:
-            return rows
-        upserts = [
-            self._scan([folder], StructType([*schema, _DELETED])).withColumn("_order", F.lit(order))
-            for order, folder in enumerate(commit.upserts)
-        ]
-        changes = stack(upserts)
-        unchanged = skew_join(rows, changes, commit.keys, "left_anti", null_safe=True)
-        if len(upserts) > 1:
-            newest = F.max("_order").over(Window.partitionBy(*commit.keys))
-            changes = changes.withColumn("_newest", newest).filter("_order = _newest")
-        return unchanged.unionByName(changes.filter("NOT _deleted").drop("_deleted", "_order", "_newest"))
-
-    def write(self, rows: DataFrame, mode: str = "overwrite", progress: int | None = None) -> None:
+        wanted = [folder for folder, held in commit.folders.items() if partitions is None or held in partitions]
+        if not wanted:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/data/{folder}" for folder in wanted))
+
+    def write(self, rows: DataFrame, mode: str = "overwrite", progress: Any = None, *, in_order: bool = False) -> None:
         """Commit ``rows`` in the save mode ``overwrite``, ``append``, ``ignore`` or ``errorifexists``.
 
-        ``progress`` records how far the writer has come in its input, such as a micro-batch's number.
-        It is committed together with the rows, so a writer that restarts can tell what it has done.
+        ``progress`` is a JSON value that tells how far the writer has come in its input, such as a micro-batch's
+        number. It is committed together with the rows, so a writer that restarts can tell what it has done. Rows
+        that come roughly ``in_order`` of their partitions needn't be shuffled to make few files.
         """
-        previous = self.commit()
+        previous, clustered = self.commit(), rows if in_order else self._clustered(rows)
         if previous is None or mode == "overwrite":
-            self._commit(rows, mode, previous, progress)
+            self._commit(clustered, mode, {}, progress)
         elif mode == "append":
-            if previous.upserts:
-                previous = self.compact()
-            self._commit(self._conform(rows, previous), mode, previous, progress)
+            self._commit(self._conform(clustered), mode, previous.folders, progress)
         elif mode == "errorifexists":
             raise TableExists(self.path)
         elif mode != "ignore":
             raise ValueError(f"unknown save mode {mode!r}")
 
-    def upsert(
-        self, rows: DataFrame, keys: Sequence[str], delete_where: str = "false", progress: int | None = None
-    ) -> None:
+    def replace(self, partitions: Collection[str], rows: DataFrame, progress: Any = None) -> None:
+        """Make those of ``rows`` that belong in ``partitions`` their whole contents. Without any, commit nothing."""
+        if partitions:
+            others = {folder: held for folder, held in self.commit().folders.items() if held not in partitions}
+            self._commit(self._conform(rows).filter(self._partition().isin(*partitions)), "replace", others, progress)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], delete_where: str = "false", progress: Any = None) -> None:
         """Replace all stored rows that have the key of one of ``rows``, and add the rest, in one commit.
 
         A row that meets the SQL condition ``delete_where`` displaces the stored rows without being added
-        itself. A null key is a key like any other. Only the changes are written, however large the table
-        is; they should have few rows per key.
+        itself. A null key is a key like any other. The layout must follow from the keys. Only the partitions
+        that ``rows`` touch are read and written, and no rows commit nothing.
         """
-        is_deletion = F.expr(f"({delete_where}) IS TRUE")
-        previous = self.commit()
-        if previous is None:
-            self._commit(rows.filter(~is_deletion), "overwrite", None, progress)
+        is_kept = F.expr(f"({delete_where}) IS NOT TRUE")
+        if not self.exists():
+            self.write(rows.filter(is_kept), progress=progress)
             return
-        if len(previous.upserts) >= MAX_PENDING_UPSERTS or (previous.upserts and previous.keys != list(keys)):
-            previous = self.compact()
-        changes = self._conform(rows, previous).withColumn(_DELETED.name, is_deletion)
-        self._commit(changes, "upsert", previous, progress, keys)
+        with scratch_tables(self.spark) as store:
+            changes = store(self._conform(rows))
+            if touched := self.partitions_of(changes):
+                unchanged = without_keys_of(self.read(partitions=touched), changes, keys)
+                self.replace(touched, unchanged.unionByName(self._clustered(changes.filter(is_kept))), progress)
 
-    def compact(self) -> Commit:
-        """Store the current rows in one folder, so that readers have no upserts left to apply."""
-        return self._commit(self.read(), "compact", self.commit(), None)
+    def _partition(self) -> Column:
+        return F.expr(f"coalesce(CAST({self.layout or 'NULL'} AS string), 'none')")
 
-    def has_reached(self, progress: int) -> bool:
-        """Whether a commit has recorded this much ``progress`` or more."""
-        latest = self.commit()
-        return latest is not None and latest.progress is not None and latest.progress >= progress
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self.layout:
+            return rows
+        return rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION).drop(_PARTITION)
 
     def _record_path(self, version: int) -> str:
         return f"{self.path}/_commits/{version:010d}.json"
@@ -159,47 +162,38 @@ class VersionedTable:
             limit *= 2
         return bisect.bisect_left(range(limit - 1), True, lo=limit // 2, key=lambda each: not self._has_version(each))
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        stored = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
-        return stored.select(*map(quoted, schema.names))
-
-    def _conform(self, rows: DataFrame, previous: Commit) -> DataFrame:
-        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(previous.schema)}
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        stored = {field.name: field.dataType.simpleString() for field in StructType.fromJson(self.commit().schema)}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"{self.path} has columns {stored}, not {dict(rows.dtypes)}")
         return rows.select(*map(quoted, stored))
 
-    def _commit(
-        self, rows: DataFrame, mode: str, previous: Commit | None, progress: int | None, keys: Sequence[str] = ()
-    ) -> Commit:
-        schema = StructType([field for field in rows.schema if field.name != _DELETED.name])
-        folder = f"_commit={uuid.uuid4()}"
-        row_count, columns = self._store(rows, schema, folder)
-        if mode == "upsert":
-            folders, upserts = previous.folders, [*previous.upserts, folder]
-        elif mode == "append" and previous:
-            folders, upserts = [*previous.folders, folder], []
-        else:
-            folders, upserts = [folder], []
-        if progress is None and previous:
-            progress = previous.progress
-        version = previous.version + 1 if previous else 0
-        commit = Commit(version, mode, schema.jsonValue(), row_count, columns, folders, upserts, list(keys), progress)
-        self._files.publish_text(self._record_path(version), json.dumps(asdict(commit), default=str))
-        return commit
-
-    def _store(self, rows: DataFrame, schema: StructType, folder: str) -> tuple[int, dict[str, dict[str, Any]]]:
-        """Write the rows, and gather their count and any statistics in the same pass."""
-        names = [field.name for field in schema if self._statistics and isinstance(field.dataType, AtomicType)]
-        per_column = [
+    def _commit(self, rows: DataFrame, mode: str, kept_folders: dict[str, str], progress: Any) -> None:
+        """Write the rows, gathering their count and any statistics in the same pass, and record them."""
+        previous, folder, observation = self.commit(), str(uuid.uuid4()), Observation()
+        names = [field.name for field in rows.schema if self._statistics and isinstance(field.dataType, AtomicType)]
+        measures = [
             F.expr(f"named_struct('min', min({n}), 'max', max({n}), 'null_count', count_if({n} IS NULL)) AS {n}")
             for n in map(quoted, names)
         ]
-        if self._partition_by:
-            rows = rows.hint("rebalance", *self._partition_by)
-        written = Observation()
-        observed = rows.observe(written, F.count("*").alias("_rows"), *per_column)
-        observed.write.partitionBy(*self._partition_by).parquet(f"{self.path}/data/{folder}")
-        statistics = written.get
-        return statistics["_rows"], {name: statistics[name].asDict() for name in names}
+        observed = rows.observe(observation, F.count("*").alias("_rows"), *measures)
+        target = f"{self.path}/data/{folder}"
+        if self.layout:
+            observed.withColumn(_PARTITION, self._partition()).write.partitionBy(_PARTITION).parquet(target)
+            written = {f"{folder}/{name}": name.partition("=")[2] for name in self._files.subfolders(target)}
+        else:
+            observed.write.parquet(target)
+            written = {folder: "none"}
+
+        measured = observation.get if written else {"_rows": 0}
+        commit = Commit(
+            version=previous.version + 1 if previous else 0,
+            mode=mode,
+            schema=rows.schema.jsonValue(),
+            row_count=measured["_rows"],
+            columns={name: measured[name].asDict() for name in names if name in measured},
+            layout=self.layout,
+            folders=kept_folders | written,
+            progress=previous.progress if progress is None and previous else progress,
+        )
+        self._files.publish_text(self._record_path(commit.version), json.dumps(asdict(commit), default=str))

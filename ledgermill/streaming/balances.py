@@ -5,19 +5,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermill.functions.money import balance_effect, to_cents
+from ledgermill.functions.money import balance_effect, exactly, is_outsized, to_cents
 from ledgermill.operators.frames import stack
 from ledgermill.operators.pruning import with_key_in
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.feed import complete_deliveries, latest_deliveries
 from ledgermill.plans.ledger import agreed_balances, clean_ledger
+from ledgermill.sources.layouts import by_hash, by_ranges
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
 from ledgermill.workspace import scratch_tables
 
 BALANCES_TABLE = "live_balances"
+BOOKED_TABLE = "booked_postings"
 APPLIED_TABLE = "applied_deliveries"
 
+_ID = "transaction_id"
+
 
 def stream_live_balances(
     spark: SparkSession, data_dir: str, target_dir: str | None = None, pace: Pace = CATCH_UP
@@ -25,19 +29,23 @@ def stream_live_balances(
     """Keep the balance of every account current, starting from the balance that its rows agree on.
 
     The latest delivery of a transaction counts. It takes back whatever stood for that transaction before,
-    be it an earlier delivery or rows of the ledger, also if that was booked on another account.
+    be it an earlier delivery or rows of the ledger, also if that was booked on another account. Taking back is
+    exact for any amount, so the balances don't depend on how the feed is cut into micro-batches.
     """
     stream = FeedStream(spark, data_dir, target_dir, pace)
     ledger = clean_ledger(spark, data_dir)
-    balances = stream.table(BALANCES_TABLE)
-    if not balances.exists():
-        balances.write(agreed_balances(ledger.accounts))
+    posting = [_ID, "account_id", balance_effect().alias("effect")]
+    if not stream.table(BALANCES_TABLE).exists():
+        booked = ledger.transactions.select(*posting)
+        stream.table(BOOKED_TABLE, by_ranges(booked, _ID)).write(booked, in_order=True)
+        openings = _terms(agreed_balances(ledger.accounts).withColumnRenamed("balance", "effect"), 1)
+        stream.table(BALANCES_TABLE, by_hash(ledger.accounts, "account_id")).write(_balances(openings))
 
-    posting = ["transaction_id", "account_id", balance_effect().alias("effect")]
-    books = _Books(ledger.transactions.select(*posting), stream.table(APPLIED_TABLE), balances)
+    booked, balances = stream.table(BOOKED_TABLE), stream.table(BALANCES_TABLE)
+    books = _Books(booked, stream.table(APPLIED_TABLE, booked.layout), balances)
     postings = complete_deliveries(stream.deliveries).select("sent_at", "delivery_id", *posting)
     stream.run({BALANCES_TABLE: postings.writeStream.foreachBatch(books.post)})
-    return balances.read().select("account_id", to_cents("balance").alias("live_balance"))
+    return balances.read().select("account_id", "live_balance")
 
 
 @dataclass(frozen=True)
@@ -45,10 +53,11 @@ class _Books:
     """The ledger's postings, the delivery that stands for each transaction so far, and the balances.
 
     A streaming aggregate can name a transaction's new winner but not the one that it displaces, so the
-    winners are kept in a table, where the displaced one can be looked up.
+    winners are kept in a table, where the displaced one can be looked up. The first two tables are stored by
+    ranges of ids, and a micro-batch reads only the ranges that it has ids in.
     """
 
-    booked: DataFrame
+    booked: VersionedTable
     applied: VersionedTable
     balances: VersionedTable
 
@@ -60,19 +69,46 @@ class _Books:
         """
         with scratch_tables(self.balances.spark) as store:
             arrived = store(latest_deliveries(postings))
+            ranges = self.booked.partitions_of(arrived)
             if self.applied.exists():
-                former = store(with_key_in(self.applied.read(), arrived, "transaction_id"))
-                first_seen = skew_join(arrived, former, "transaction_id", "left_anti", hot_left=False)
+                former = store(with_key_in(self.applied.read(partitions=ranges), arrived, _ID))
+                first_seen = store(skew_join(arrived, former, _ID, "left_anti", hot_left=False))
                 winners = latest_deliveries(stack([former, arrived]))
             else:
                 former, first_seen, winners = arrived.limit(0), arrived, arrived
             if not self.balances.has_reached(batch_id):
-                taken_back = stack([former, with_key_in(self.booked, first_seen, "transaction_id")])
-                self._move_balances(stack([winners, taken_back.withColumn("effect", -F.col("effect"))]), batch_id)
-            self.applied.upsert(winners, ["transaction_id"])
-
-    def _move_balances(self, postings: DataFrame, batch_id: int) -> None:
-        moves = postings.groupBy("account_id").agg(F.sum("effect").alias("move")).filter("move <> 0")
-        moved = skew_join(moves, self.balances.read(), "account_id", hot_left=False)
-        changed = moved.selectExpr("account_id", "balance + move AS balance")
+                taken_back = stack([former, with_key_in(self.booked.read(partitions=ranges), first_seen, _ID)])
+                moves = _added_up(stack([_terms(winners, 1), _terms(taken_back, -1)]))
+                self._move_balances(store(moves.filter("exact <> 0 OR outsized IS NOT NULL")), batch_id)
+            self.applied.upsert(winners, [_ID])
+
+    def _move_balances(self, moves: DataFrame, batch_id: int) -> None:
+        stored = with_key_in(self.balances.read(partitions=self.balances.partitions_of(moves)), moves, "account_id")
+        known = skew_join(moves, stored, "account_id", "left_semi", hot_left=False)
+        changed = _balances(stack([stored.select("account_id", F.inline("terms")), known]))
         self.balances.upsert(changed, ["account_id"], progress=batch_id)
+
+
+def _terms(postings: DataFrame, times: int) -> DataFrame:
+    """Postings as terms that add up without loss: an ``exact`` decimal, or so many ``times`` an ``outsized`` value."""
+    return postings.select(
+        "account_id",
+        F.when(is_outsized("effect"), F.col("effect")).alias("outsized"),
+        exactly(F.col("effect") * times).alias("exact"),
+        F.lit(times).alias("times"),
+    )
+
+
+def _added_up(terms: DataFrame) -> DataFrame:
+    sums = terms.groupBy("account_id", "outsized").agg(
+        F.sum("exact").cast("decimal(38, 12)").alias("exact"), F.sum("times").alias("times")
+    )
+    return sums.filter("outsized IS NULL OR times <> 0")
+
+
+def _balances(terms: DataFrame) -> DataFrame:
+    """Each account's balance and its ``terms``: one, plus one for each outsized value that still stands."""
+    with_zero = stack([terms, terms.filter("outsized IS NOT NULL").select("account_id")])
+    total = F.zeroifnull(F.sum("exact").cast("double")) + F.zeroifnull(F.sum(F.col("outsized") * F.col("times")))
+    kept = F.collect_list(F.struct("outsized", "exact", "times"))
+    return _added_up(with_zero).groupBy("account_id").agg(to_cents(total).alias("live_balance"), kept.alias("terms"))

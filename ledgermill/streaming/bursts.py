@@ -6,6 +6,9 @@ session with at least three. A late delivery can extend a session or fuse two, h
 Without a watermark, Spark's session windows would emit all sessions again in every micro-batch and sort a
 busy account's deliveries in one task. So each micro-batch is added up in fixed slots as long as the pause,
 which no session can split, and those at most 48 rows per account and day are merged into a table.
+
+That table holds the sessions cut at midnight and is stored by day, so a micro-batch reads and writes only the
+days that it has deliveries of. The few parts that lie near a midnight are put together when bursts are read.
 """
 
 from functools import partial
@@ -15,18 +18,17 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.money import is_high
 from ledgermill.operators.frames import stack
-from ledgermill.operators.skew import skew_join
+from ledgermill.operators.pruning import split_by_keys
 from ledgermill.plans.feed import complete_deliveries
 from ledgermill.sources.versioned import VersionedTable
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
 from ledgermill.workspace import scratch_tables
 
-SESSIONS_TABLE = "account_sessions"
+SESSIONS_TABLE = "daily_sessions"
 
 LONGEST_PAUSE = "30 minutes"
 MIN_BURST_DELIVERIES = 3
 
-_SESSION_KEY = ["account_id", "first_sent"]
 _SESSION_COLUMNS = (
     "account_id string, first_sent timestamp_ntz, last_sent timestamp_ntz, delivery_count bigint, high_count bigint"
 )
@@ -41,25 +43,32 @@ def stream_account_bursts(
     reported as soon as it has three deliveries, and may grow afterwards.
     """
     stream = FeedStream(spark, data_dir, target_dir, pace)
-    sessions = stream.table(SESSIONS_TABLE)
+    sessions = stream.table(SESSIONS_TABLE, layout="CAST(first_sent AS date)")
     deliveries = complete_deliveries(stream.deliveries).select("account_id", "sent_at", "amount")
     stream.run({SESSIONS_TABLE: deliveries.writeStream.foreachBatch(partial(_merge_batch, sessions))})
-    return stream.contents(sessions, _SESSION_COLUMNS).filter(F.col("delivery_count") >= MIN_BURST_DELIVERIES)
+
+    parts, pause = stream.contents(sessions, _SESSION_COLUMNS), F.expr(f"INTERVAL {LONGEST_PAUSE}")
+    is_whole = (F.col("first_sent") - pause).cast("date") == (F.col("last_sent") + pause).cast("date")
+    whole = parts.filter(is_whole).unionByName(_fused(parts.filter(~is_whole)))
+    return whole.filter(F.col("delivery_count") >= MIN_BURST_DELIVERIES)
 
 
 def _merge_batch(sessions: VersionedTable, deliveries: DataFrame, batch_id: int) -> None:
-    """Replace the sessions near a micro-batch by what they become with it. A replayed batch is skipped."""
+    """Merge a micro-batch into its accounts' sessions of the same days. A replayed batch is skipped."""
     if sessions.has_reached(batch_id):
         return
+    day = F.expr(sessions.layout)
+    slots = _slots(deliveries).withColumn("day", day)
     if not sessions.exists():
-        sessions.write(_fused(_slots(deliveries)), progress=batch_id)
+        sessions.write(_fused(slots, "day"), progress=batch_id)
         return
     with scratch_tables(sessions.spark) as store:
-        slots = store(_slots(deliveries))
-        nearby = store(_near(sessions.read(), slots))
-        replaced = nearby.select(*_SESSION_KEY)
-        changes = stack([_fused(stack([slots, nearby])), replaced])
-        sessions.upsert(changes, _SESSION_KEY, delete_where="delivery_count IS NULL", progress=batch_id)
+        slots = store(slots)
+        days = sessions.partitions_of(slots)
+        stored = sessions.read(partitions=days).withColumn("day", day)
+        touched, others = split_by_keys(stored, slots, ["account_id", "day"])
+        merged = _fused(stack([slots, touched]), "day")
+        sessions.replace(days, others.drop("day").unionByName(merged), progress=batch_id)
 
 
 def _slots(deliveries: DataFrame) -> DataFrame:
@@ -72,27 +81,19 @@ def _slots(deliveries: DataFrame) -> DataFrame:
     return slots.drop("window")
 
 
-def _near(sessions: DataFrame, slots: DataFrame) -> DataFrame:
-    """The sessions that come within a pause of the time that their account's slots span."""
-    pause = F.expr(f"INTERVAL {LONGEST_PAUSE}")
-    reach = slots.groupBy("account_id").agg(
-        (F.min("first_sent") - pause).alias("reach_from"), (F.max("last_sent") + pause).alias("reach_to")
-    )
-    # The overall bound reaches the scan, which skips the files of older sessions.
-    recent = sessions.filter(F.col("last_sent") >= slots.agg(F.min("first_sent") - pause).scalar())
-    candidates = skew_join(recent, reach, "account_id", hot_left=False)
-    return candidates.filter("last_sent >= reach_from AND first_sent <= reach_to").select(*sessions.columns)
-
+def _fused(spans: DataFrame, *within: str) -> DataFrame:
+    """Chain each account's spans wherever they overlap or the pause between them is short enough.
 
-def _fused(spans: DataFrame) -> DataFrame:
-    """Chain each account's slots and sessions wherever they overlap or the pause between them is short enough."""
-    in_order = Window.partitionBy("account_id").orderBy("first_sent")
+    Spans that differ in the columns ``within`` stay apart.
+    """
+    in_order = Window.partitionBy("account_id", *within).orderBy("first_sent")
     busy_until = F.max("last_sent").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     starts = spans.withColumn("is_start", F.col("first_sent") > busy_until + F.expr(f"INTERVAL {LONGEST_PAUSE}"))
-    sessions = starts.withColumn("session", F.count_if("is_start").over(in_order)).groupBy("account_id", "session")
-    return sessions.agg(
+    numbered = starts.withColumn("session", F.count_if("is_start").over(in_order))
+    sessions = numbered.groupBy("account_id", *within, "session").agg(
         F.min("first_sent").alias("first_sent"),
         F.max("last_sent").alias("last_sent"),
         F.sum("delivery_count").alias("delivery_count"),
         F.sum("high_count").alias("high_count"),
-    ).drop("session")
+    )
+    return sessions.select("account_id", "first_sent", "last_sent", "delivery_count", "high_count")

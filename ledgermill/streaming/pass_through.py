@@ -1,22 +1,26 @@
 """Money that only passes through an account."""
 
-from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ledgermill.functions.columns import all_of
 from ledgermill.functions.dates import hour_start
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type
-from ledgermill.operators.skew import Side, hot_keys, salted_join
+from ledgermill.operators.pruning import split_by_keys
+from ledgermill.operators.skew import skew_join
 from ledgermill.plans.feed import complete_deliveries
-from ledgermill.sources.bank import Bank
+from ledgermill.sources.filesystem import FileSystem
+from ledgermill.sources.formats import read_if_present, replace_partitions, write_table
 from ledgermill.streaming.runner import CATCH_UP, FeedStream, Pace
+from ledgermill.workspace import scratch_tables
 
 PAIRS_TABLE = "pass_through_pairs"
+MOVES_TABLE = "pass_through_moves"
 
-_DEPOSIT_KEY = ["account_id", "amount", "hour"]
-_WITHDRAWAL_KEY = ["withdrawn_from", "withdrawn_amount", "withdrawal_hour"]
+_PAIR_COLUMNS = "deposit_delivery_id bigint, withdrawal_delivery_id bigint, account_id string, amount double"
 
 
 def stream_pass_through_pairs(
@@ -24,45 +28,52 @@ def stream_pass_through_pairs(
 ) -> DataFrame:
     """Append each pair of a deposit and a withdrawal of the same amount from that account within an hour.
 
-    The two may arrive in either order. The clock hour is part of the join key, and a deposit waits in its
-    own hour and the next, so a busy account's recurring amounts are spread over tasks and are compared
-    only with their neighbours in time. Keys that are hot even so, in the backlog that the first run finds,
-    are salted.
+    The two may arrive in either order. A join of two streams would pin every key to one state partition for good,
+    so earlier deliveries wait in a table by day instead. Each micro-batch is joined to its own days of that table,
+    and keys that are hot just then are split. The clock hour is part of the join key, so a busy account's
+    recurring amounts are compared only with their neighbours in time.
     """
-    stream, backlog = FeedStream(spark, data_dir, target_dir, pace), Bank(spark, data_dir).feed
-
-    def side(name: str, rows_of: Callable[[DataFrame], DataFrame], keys: list[str]) -> Side:
-        hot = stream.decided_once(f"hot_{name}", lambda: list(hot_keys(rows_of(backlog), keys).items()))
-        return Side(rows_of(stream.deliveries), keys, dict(hot))
-
-    same_key = all_of(F.col(one) == F.col(other) for one, other in zip(_DEPOSIT_KEY, _WITHDRAWAL_KEY))
-    in_time = F.expr("withdrawn_at >= deposited_at AND withdrawn_at <= deposited_at + INTERVAL 1 HOUR")
-    sides = side("deposits", _deposits, _DEPOSIT_KEY), side("withdrawals", _withdrawals, _WITHDRAWAL_KEY)
-    joined = salted_join(*sides, same_key & in_time, "inner", compared=[*_WITHDRAWAL_KEY, "withdrawn_at"])
-    pairs = joined.select("deposit_delivery_id", "withdrawal_delivery_id", "account_id", "amount")
-    return stream.append({PAIRS_TABLE: pairs}, growing_state=True)[PAIRS_TABLE]
-
-
-def _moves(feed: DataFrame, transaction_type: str) -> DataFrame:
-    positive = complete_deliveries(feed).filter(has_type(transaction_type) & (F.col("amount") > 0))
-    return positive.withColumn("hour", hour_start("sent_at"))
-
-
-def _deposits(feed: DataFrame) -> DataFrame:
-    return _moves(feed, DEPOSIT).selectExpr(
+    stream = FeedStream(spark, data_dir, target_dir, pace)
+    positive = complete_deliveries(stream.deliveries).filter(has_type(DEPOSIT, WITHDRAWAL) & (F.col("amount") > 0))
+    moves = positive.select("delivery_id", "sent_at", "account_id", "amount", "transaction_type")
+    pair_batch = partial(_pair_batch, stream.path(MOVES_TABLE), stream.path(PAIRS_TABLE))
+    stream.run({PAIRS_TABLE: moves.writeStream.foreachBatch(pair_batch)})
+    return read_if_present(spark, stream.path(PAIRS_TABLE), StructType.fromDDL(_PAIR_COLUMNS))
+
+
+def _pair_batch(moves_path: str, pairs_path: str, moves: DataFrame, batch_id: int) -> None:
+    """Each micro-batch has partitions of its own in both tables, so a replay replaces what it wrote."""
+    with scratch_tables(moves.sparkSession) as store:
+        new = store(moves)
+        earlier = store(_earlier_partners(moves_path, new, batch_id))
+        write_table(_pairs(new, new.union(earlier)).union(_pairs(earlier, new)), f"{pairs_path}/batch_id={batch_id}")
+        filed = new.withColumns({"day": F.col("sent_at").cast("date"), "batch_id": F.lit(batch_id)})
+        replace_partitions(filed, moves_path, "day", "batch_id")
+
+
+def _earlier_partners(moves_path: str, new: DataFrame, batch_id: int) -> DataFrame:
+    """Of earlier micro-batches, the moves that may pair with a new one. Folders of other days aren't even listed."""
+    spark = new.sparkSession
+    days = [row[0] for row in new.select(F.col("sent_at").cast("date")).distinct().collect()]
+    nearby = {f"{moves_path}/day={day + timedelta(days=step)}" for day in days for step in (-1, 0, 1)}
+    folders = list(filter(FileSystem(spark, moves_path).exists, nearby))
+    if not folders:
+        return new.limit(0)
+    stored = spark.read.option("basePath", moves_path).parquet(*folders).filter(F.col("batch_id") < batch_id)
+    return split_by_keys(stored.select(*new.columns), new, ["account_id", "amount"])[0]
+
+
+def _pairs(for_deposits: DataFrame, for_withdrawals: DataFrame) -> DataFrame:
+    """A deposit is listed under its own hour and the next."""
+    hour = hour_start("sent_at")
+    deposits = for_deposits.filter(has_type(DEPOSIT)).select(
         "account_id",
         "amount",
-        "explode(array(hour, hour + INTERVAL 1 HOUR)) AS hour",
-        "delivery_id AS deposit_delivery_id",
-        "sent_at AS deposited_at",
-    )
-
-
-def _withdrawals(feed: DataFrame) -> DataFrame:
-    return _moves(feed, WITHDRAWAL).selectExpr(
-        "account_id AS withdrawn_from",
-        "amount AS withdrawn_amount",
-        "hour AS withdrawal_hour",
-        "delivery_id AS withdrawal_delivery_id",
-        "sent_at AS withdrawn_at",
+        F.explode(F.array(hour, hour + F.expr("INTERVAL 1 HOUR"))).alias("hour"),
+        F.col("delivery_id").alias("deposit_delivery_id"),
+        F.col("sent_at").alias("deposited_at"),
     )
+    withdrawals = for_withdrawals.filter(has_type(WITHDRAWAL)).withColumn("hour", hour)
+    joined = skew_join(deposits, withdrawals, ["account_id", "amount", "hour"], hot_right=True)
+    in_time = joined.filter("sent_at BETWEEN deposited_at AND deposited_at + INTERVAL 1 HOUR")
+    return in_time.selectExpr("deposit_delivery_id", "delivery_id AS withdrawal_delivery_id", "account_id", "amount")

@@ -33,7 +33,7 @@ def stream_drop_redeliveries(
     would shuffle all those copies to one task. An aggregate collapses them first. It notes the times of
     the first and last micro-batch that held a record, which are equal only while the record is new.
     """
-    stream = FeedStream(spark, data_dir, target_dir, pace)
+    stream = FeedStream(spark, data_dir, target_dir, pace, growing_state=True)
     table = stream.path(DISTINCT_TABLE)
     sightings = (
         complete_deliveries(stream.deliveries)
@@ -47,5 +47,5 @@ def stream_drop_redeliveries(
         write_table(changed.filter("is_new").select(*RECORD), f"{table}/batch_id={batch_id}")
 
     writer = sightings.writeStream.outputMode("update").foreachBatch(append_new)
-    stream.run({DISTINCT_TABLE: writer}, growing_state=True)
+    stream.run({DISTINCT_TABLE: writer})
     return read_if_present(spark, table, schemas.TRANSACTIONS)

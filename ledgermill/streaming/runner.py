@@ -5,11 +5,8 @@ checkpoint in the job's target folder: run a job again with the same ``target_di
 the files that it hasn't seen. Spark may then replay the last micro-batch, which every sink tolerates.
 """
 
-import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,7 +18,7 @@ from ledgermill.sources.bank import Bank
 from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.formats import read_if_present
 from ledgermill.sources.versioned import VersionedTable
-from ledgermill.workspace import output_folder
+from ledgermill.workspace import output_folder, own_session
 
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 
@@ -38,11 +35,12 @@ class Pace:
     """How a job takes its input.
 
     Without an ``interval`` it works through the files that are there and returns. With one, such as
-    ``"1 minute"``, it looks for new files at that rate until its queries are stopped.
+    ``"1 minute"``, it looks for new files at that rate until the event ``stop`` is set.
     """
 
     interval: str | None = None
     files_per_batch: int = 10_000
+    stop: Event | None = None
 
 
 CATCH_UP = Pace()
@@ -60,76 +58,60 @@ def _read_feed(spark: SparkSession, data_dir: str, files_per_batch: int) -> Data
     return spark.readStream.schema(schemas.FEED).options(**options).parquet(feed)
 
 
+def _stream_session(spark: SparkSession, growing_state: bool) -> SparkSession:
+    """A session of the stream's own, which supplies the settings for state that the caller's leaves unset."""
+    defaults, context = dict(_STATE_ON_DISK) if growing_state else {}, spark.sparkContext
+    if context.master.startswith("local"):
+        # Streams don't coalesce partitions, and Spark's 200 state stores are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    return own_session(spark, {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None})
+
+
 class FeedStream:
-    """One run of a streaming job over the feed in ``data_dir``."""
+    """One run of a streaming job over the feed in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str, target_dir: str | None, pace: Pace):
+    ``growing_state`` says that the state of its queries grows with the feed and belongs on disk.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, target_dir: str | None, pace: Pace, *, growing_state: bool = False
+    ):
         self._spark = spark
         self._folder = output_folder(spark, target_dir)
         self._trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-        self.deliveries = _read_feed(spark, data_dir, pace.files_per_batch)
+        self._stop = pace.stop or Event()
+        self.deliveries = _read_feed(_stream_session(spark, growing_state), data_dir, pace.files_per_batch)
 
     def path(self, name: str) -> str:
         """Where the job keeps its table of this name."""
         return f"{self._folder}/{name}"
 
-    def table(self, name: str) -> VersionedTable:
+    def table(self, name: str, layout: str | None = None) -> VersionedTable:
         """One of the job's tables whose rows change."""
-        return VersionedTable(self._spark, self.path(name))
+        return VersionedTable(self._spark, self.path(name), layout=layout)
 
     def contents(self, table: VersionedTable, schema: StructType | str) -> DataFrame:
         """The rows of a `table`, of which there are none until the feed has delivered a file."""
         return table.read() if table.exists() else literal_table(self._spark, [], schema)
 
-    def decided_once(self, name: str, decide: Callable[[], Any]) -> Any:
-        """A JSON value that the first run decides and all later runs reuse, because stored state depends on it."""
-        files, record = FileSystem(self._spark, self._folder), self.path(f"_checkpoints/{name}.json")
-        if not files.exists(record):
-            files.publish_text(record, json.dumps(decide()))
-        return json.loads(files.read_text(record))
-
-    def append(self, streams: dict[str, DataFrame], *, growing_state: bool = False) -> dict[str, DataFrame]:
+    def append(self, streams: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Append each stream, exactly once, to the Parquet table of its name, and return the tables."""
         writers = {
             name: rows.writeStream.format("parquet").option("path", self.path(name)) for name, rows in streams.items()
         }
-        self.run(writers, growing_state=growing_state)
+        self.run(writers)
         return {name: read_if_present(self._spark, self.path(name), rows.schema) for name, rows in streams.items()}
 
-    def run(self, writers: dict[str, DataStreamWriter], *, growing_state: bool = False) -> None:
-        """Run the named queries side by side until they end. If one fails, all are stopped.
-
-        ``growing_state`` says that the queries' state grows with the feed and belongs on disk.
-        """
+    def run(self, writers: dict[str, DataStreamWriter]) -> None:
+        """Run the named queries side by side until they end or are told to stop. If one fails, all are stopped."""
         queries = []
         try:
-            with self._settings(self._state_defaults(growing_state)):
-                for name, writer in writers.items():
-                    checkpointed = writer.option("checkpointLocation", self.path(f"_checkpoints/{name}"))
-                    queries.append(checkpointed.trigger(**self._trigger).start())
+            for name, writer in writers.items():
+                checkpointed = writer.option("checkpointLocation", self.path(f"_checkpoints/{name}"))
+                queries.append(checkpointed.trigger(**self._trigger).start())
             running = queries
-            while running:
+            while running and not self._stop.is_set():
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in queries:
                 query.stop()
-
-    def _state_defaults(self, growing_state: bool) -> dict[str, str]:
-        defaults, context = dict(_STATE_ON_DISK) if growing_state else {}, self._spark.sparkContext
-        if context.master.startswith("local"):
-            # Streams don't coalesce partitions, and Spark's 200 state stores are far too many for one machine.
-            defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-        return defaults
-
-    @contextmanager
-    def _settings(self, defaults: dict[str, str]) -> Iterator[None]:
-        """Supply the settings that the session leaves unset. A query copies them when it starts."""
-        conf = self._spark.conf
-        supplied = [key for key in defaults if conf.get(key, None) is None]
-        for key in supplied:
-            conf.set(key, defaults[key])
-        try:
-            yield
-        finally:
-            for key in supplied:
-                conf.unset(key)

@@ -25,14 +25,14 @@ def _keep_current(
     name: str,
     aggregate: DataFrame,
     keys: Sequence[str],
+    layout: str | None = None,
     *,
     finish: Callable[[DataFrame], DataFrame] = lambda changed: changed,
-    growing_state: bool = False,
 ) -> DataFrame:
     """Upsert the changes of ``aggregate``, after ``finish``, into the table ``name``, and return the table."""
-    table = stream.table(name)
+    table = stream.table(name, layout)
     writer = aggregate.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(finish(rows), keys))
-    stream.run({name: writer}, growing_state=growing_state)
+    stream.run({name: writer})
     return stream.contents(table, aggregate.schema)
 
 
@@ -44,7 +44,7 @@ def stream_monthly_account_totals(
     Every complete delivery counts. Only the totals that changed are joined to the accounts, not the
     deliveries, so a busy account adds one row per month to that join.
     """
-    stream = FeedStream(spark, data_dir, target_dir, pace)
+    stream = FeedStream(spark, data_dir, target_dir, pace, growing_state=True)
     owners = materialize(clean_ledger(spark, data_dir).owners().filter("copies > 0"))
     keys = ["account_id", "year_month"]
     flows = with_month(complete_deliveries(stream.deliveries).filter(has_type(DEPOSIT, WITHDRAWAL)))
@@ -55,7 +55,7 @@ def stream_monthly_account_totals(
         )
 
     totals = flows.groupBy(*keys).agg(*flow_totals())
-    return _keep_current(stream, "live_monthly_totals", totals, keys, finish=pair, growing_state=True)
+    return _keep_current(stream, "live_monthly_totals", totals, keys, "year_month", finish=pair)
 
 
 def stream_weekly_class_counts(
@@ -95,4 +95,4 @@ def stream_hourly_source_quality(
         F.count_if(~complete).alias("dropped_rows"),
         F.count_if(complete & parse_day("transaction_date").isNull()).alias("bad_date_rows"),
     )
-    return _keep_current(stream, "live_source_quality", hours, ["source_system", "hour_start"])
+    return _keep_current(stream, "live_source_quality", hours, ["source_system", "hour_start"], "year(hour_start)")

@@ -12,7 +12,7 @@ from ledgermill.plans.incremental.refresh import late_month_backfill, monthly_to
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.versioned import VersionedTable
 from tests.odd_bank import odd_tables
-from tests.support import add_rows, assert_as_defined, assert_rows, failing_midway, write_bank
+from tests.support import add_rows, assert_as_defined, assert_rows, failing_midway, plan_of, write_bank
 
 MASTERS = {"bank_accounts": [("a", "c", "checking", 0.0)], "bank_customers": [("c", "Ann Lee", "2020-01-01")]}
 
@@ -28,8 +28,10 @@ def test_a_feed_that_arrives_in_parts_and_out_of_order(spark, tmp_path, job):
     data_dir, target = write_bank(tmp_path / "bank", **{**tables, "transaction_feed": feed[::2]}), str(tmp_path / "out")
     job(spark, data_dir, target)
     add_rows(data_dir, "transaction_feed", feed[1::2])
-    for _ in range(2):
-        assert_as_defined(job(spark, data_dir, target), job, data_dir)
+    assert_as_defined(job(spark, data_dir, target), job, data_dir)
+    files = set(Path(target).rglob("*"))
+    assert_as_defined(job(spark, data_dir, target), job, data_dir)
+    assert set(Path(target).rglob("*")) == files
 
 
 def test_extracts_that_arrive_over_several_runs(spark, tmp_path):
@@ -59,13 +61,39 @@ def test_a_backfill_writes_only_the_months_with_additions(spark, tmp_path):
     data_dir = write_bank(tmp_path / "bank", bank_transactions=booked, transaction_feed=feed)
     counts = late_month_backfill(spark, data_dir, str(tmp_path))
     assert_rows(counts, [("2024-01", 1, "low", 1, 0), ("2024-02", 1, "low", 2, 1)])
-    written = sorted(folder.name for folder in (tmp_path / "weekly_counts").rglob("year_month=*"))
-    assert written == ["year_month=2024-01", "year_month=2024-02", "year_month=2024-02"]
+    late_month_backfill(spark, data_dir, str(tmp_path))
+    written = sorted(folder.name for folder in (tmp_path / "weekly_counts").rglob("part=*"))
+    assert written == ["part=2024-01", "part=2024-02", "part=2024-02"]
 
 
-def test_daily_loads_store_each_delivery_once_and_leave_finished_days_alone(spark, tmp_path):
-    def first_day_files() -> set[Path]:
-        return set(Path(target).glob("*/load_date=2025-03-07/*.parquet"))
+def test_a_merge_writes_only_the_ranges_of_ids_that_it_changes(spark, tmp_path, as_if_large):
+    booked = [(number, "a", "2024-01-05", 5.0, "fee") for number in range(20_000)]
+    feed = [delivery(1, 19_000, "a", "2024-01-05", 6.0, "fee"), delivery(2, 20_000, "a", "2025-01-02", 7.0, "fee")]
+    data_dir = write_bank(tmp_path / "bank", bank_transactions=booked, transaction_feed=feed)
+    merged = ledger_upsert_from_feed(spark, data_dir, str(tmp_path))
+    expected = [("untouched", 5.0, 19_999), ("updated", 6.0, 1), ("inserted", 7.0, 1)]
+    assert_rows(merged.groupBy("outcome", "amount").count(), expected)
+    assert VersionedTable(spark, str(tmp_path / "ledger")).commit().row_count < 5000
+    assert "Exchange" not in plan_of(merged)
+
+
+def test_rows_that_reach_an_extract_late_give_the_history_of_a_fresh_build(spark, tmp_path):
+    july, august, september = date(2024, 7, 31), date(2024, 8, 31), date(2024, 9, 30)
+    on_time = [("a", "c", "savings", 0.0, july), ("a", "d", "savings", 0.0, september)]
+    data_dir, target = write_bank(tmp_path / "bank", account_extracts=on_time), str(tmp_path / "out")
+    account_history_intervals(spark, data_dir, target)
+    add_rows(data_dir, "account_extracts", [("b", "c", "student", 0.0, september), ("a", "d", "savings", 0.0, august)])
+    expected = [
+        ("a", "c", "savings", july, august),
+        ("a", "d", "savings", august, None),
+        ("b", "c", "student", september, None),
+    ]
+    assert_rows(account_history_intervals(spark, data_dir, target), expected)
+
+
+def test_daily_loads_store_each_delivery_once_and_leave_stored_files_alone(spark, tmp_path):
+    def stored_files() -> set[Path]:
+        return set(Path(target).glob("*/load_date=*/*.parquet"))
 
     # At the first run, the 8th has only some of its deliveries and the days after it have none.
     feed = odd_tables()["transaction_feed"]
@@ -73,7 +101,7 @@ def test_daily_loads_store_each_delivery_once_and_leave_finished_days_alone(spar
     data_dir = write_bank(tmp_path / "bank", transaction_feed=[row for row in feed if row[0] in early])
     target = str(tmp_path / "out")
     daily_append_load(spark, data_dir, target)
-    earlier_files = first_day_files()
+    earlier_files = stored_files()
 
     add_rows(data_dir, "transaction_feed", [row for row in feed if row[0] not in early])
     days = pending_days(Bank(spark, data_dir).feed, target)
@@ -83,6 +111,6 @@ def test_daily_loads_store_each_delivery_once_and_leave_finished_days_alone(spar
     for _ in range(2):
         assert_as_defined(daily_append_load(spark, data_dir, target), daily_append_load, data_dir)
 
-    assert earlier_files and first_day_files() == earlier_files
+    assert earlier_files and stored_files() > earlier_files
     stored, quarantined = (spark.read.parquet(f"{target}/daily_{name}") for name in ("transactions", "quarantine"))
     assert_rows(stored.select("delivery_id").union(quarantined.select("delivery_id")), [row[:1] for row in feed])

@@ -1,10 +1,12 @@
 """Streams reach the same result however the feed is batched, stopped and replayed."""
 
+import math
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgermill.catalog import all_jobs
 from ledgermill.sources.versioned import VersionedTable
-from ledgermill.streaming.balances import APPLIED_TABLE, stream_live_balances
+from ledgermill.streaming.balances import APPLIED_TABLE, BOOKED_TABLE, stream_live_balances
 from ledgermill.streaming.bursts import stream_account_bursts
 from ledgermill.streaming.pass_through import PAIRS_TABLE, stream_pass_through_pairs
 from ledgermill.streaming.records import QUARANTINE_TABLE, stream_classify_transactions
@@ -78,19 +80,57 @@ def test_a_late_delivery_fuses_two_bursts(spark, tmp_path):
     assert_rows(stream_account_bursts(spark, data_dir, target), [("a", NOON, NOON + timedelta(minutes=64), 7, 1)])
 
 
+def test_a_burst_can_span_midnight_and_days_without_new_deliveries_are_left_alone(spark, tmp_path):
+    feed = [deposit(number, minute) for number, minute in enumerate([600, 690, 719])]
+    data_dir, target = write_bank(tmp_path / "bank", transaction_feed=feed), tmp_path / "out"
+    assert stream_account_bursts(spark, data_dir, str(target)).isEmpty()
+    add_rows(data_dir, "transaction_feed", [deposit(9, 749)])
+    burst = ("a", NOON + timedelta(minutes=690), NOON + timedelta(minutes=749), 3, 0)
+    assert_rows(stream_account_bursts(spark, data_dir, str(target)), [burst])
+    assert sorted(folder.name for folder in target.rglob("part=*")) == ["part=2025-01-05", "part=2025-01-06"]
+
+
 @pytest.mark.parametrize(("many", "few"), [("deposit", "withdrawal"), ("withdrawal", "deposit")])
-def test_a_flood_of_copies_is_spread_over_tasks_and_still_meets_later_partners(spark, tmp_path, as_if_large, many, few):
-    flood = [(*deposit(number, 0)[:-1], many) for number in range(4000)]
-    data_dir, target = write_bank(tmp_path / "bank", transaction_feed=flood), tmp_path / "out"
+def test_a_flood_after_a_quiet_first_run_is_spread_over_tasks(spark, tmp_path, as_if_large, many, few):
+    data_dir, target = write_bank(tmp_path / "bank", transaction_feed=[deposit(-1, 0, "b")]), tmp_path / "out"
     with settings(spark, {"spark.sql.shuffle.partitions": "8"}):
         stream_pass_through_pairs(spark, data_dir, str(target))
-    add_rows(data_dir, "transaction_feed", [(*deposit(4000, 0)[:-1], few)])
-    assert_as_defined(stream_pass_through_pairs(spark, data_dir, str(target)), stream_pass_through_pairs, data_dir)
-    per_task = [pq.read_metadata(file).num_rows for file in (target / PAIRS_TABLE).glob("*.parquet")]
+        add_rows(data_dir, "transaction_feed", [(*deposit(number, 0)[:-1], many) for number in range(4000)])
+        add_rows(data_dir, "transaction_feed", [(*deposit(4000, 0)[:-1], few)])
+        pairs = stream_pass_through_pairs(spark, data_dir, str(target), Pace(files_per_batch=1))
+    assert_as_defined(pairs, stream_pass_through_pairs, data_dir)
+    per_task = [pq.read_metadata(file).num_rows for file in (target / PAIRS_TABLE).rglob("*.parquet")]
     assert sum(per_task) == 4000
     assert max(per_task) < 2000
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2])
+def test_correcting_an_absurd_amount_restores_the_cents_however_it_is_batched(spark, tmp_path, files_per_batch):
+    def delivered(first_number: int, amounts: list[float]) -> list[tuple]:
+        return [
+            (first_number + number, NOON, "app", number, account, "2025-01-05", amount, "deposit")
+            for number, (account, amount) in enumerate(zip("abc", amounts))
+        ]
+
+    accounts = [(account, "c", "checking", 100.37) for account in "abc"]
+    data_dir = write_bank(tmp_path, bank_accounts=accounts, transaction_feed=delivered(0, [1e17, math.inf, math.inf]))
+    add_rows(data_dir, "transaction_feed", delivered(10, [5.0, 5.0]))
+    balances = stream_live_balances(spark, data_dir, pace=Pace(files_per_batch=files_per_batch))
+    assert_rows(balances, [("a", 105.37), ("b", 105.37), ("c", math.inf)])
+
+
+def test_a_batch_of_balances_reads_only_the_ranges_of_its_own_ids(spark, tmp_path):
+    booked = [(number, "a", "2024-12-30", 30.0, "deposit") for number in range(20_000)]
+    data_dir = write_bank(tmp_path / "bank", bank_accounts=[("a", "c", "checking", 100.0)], bank_transactions=booked)
+    stream_live_balances(spark, data_dir, str(tmp_path))
+    other_ranges = list((tmp_path / BOOKED_TABLE).rglob("part=[1-9]/*.parquet"))
+    for file in other_ranges:
+        file.write_text("made unreadable for the test")
+    add_rows(data_dir, "transaction_feed", [deposit(1, 0)])
+    assert other_ranges
+    assert_rows(stream_live_balances(spark, data_dir, str(tmp_path)), [("a", 75.0)])
+
+
 def test_balances_survive_a_stop_between_their_two_commits(spark, tmp_path, monkeypatch):
     data_dir = write_bank(
         tmp_path / "bank",
@@ -129,13 +169,13 @@ def test_with_an_interval_a_job_takes_new_files_until_it_is_stopped(spark, tmp_p
             assert time.monotonic() < deadline and not run.done()
             time.sleep(0.1)
 
+    pace = Pace("200 milliseconds", stop=Event())
     with ThreadPoolExecutor() as pool:
-        run = pool.submit(stream_largest_per_class, spark, data_dir, str(tmp_path / "out"), Pace("200 milliseconds"))
+        run = pool.submit(stream_largest_per_class, spark, data_dir, str(tmp_path / "out"), pace)
         try:
             wait_for_version(0)
             add_rows(data_dir, "transaction_feed", [deposit(2, 0, amount=7.0)])
             wait_for_version(1)
         finally:
-            for query in spark.streams.active:
-                query.stop()
+            pace.stop.set()
         assert_rows(run.result(), [("low", 7.0, 2, 1, "a")])

@@ -1,10 +1,9 @@
 import pytest
 
 from ledgermill.operators.frames import literal_table
-from ledgermill.sources import versioned
 from ledgermill.sources.filesystem import FileSystem
 from ledgermill.sources.versioned import VersionedTable
-from tests.support import assert_rows, failing_midway
+from tests.support import AS_IF_LARGE, assert_rows, failing_midway, plan_of, settings
 
 
 @pytest.fixture
@@ -53,23 +52,36 @@ def test_a_write_that_fails_or_stops_before_its_commit_stays_invisible(table, ro
     assert len(table.history()) == 1
 
 
-def test_upserts_replace_add_and_delete_also_across_a_compaction(table, rows, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
-    table.write(rows(("a", 1.0), ("a", 1.0), ("b", 2.0), (None, 3.0)))
-    table.upsert(rows(("a", 10.0), (None, 30.0), ("c", 4.0)), ["key"])
-    table.upsert(rows(("a", None), ("c", 5.0), ("c", 6.0)), ["key"], delete_where="amount IS NULL")
-    assert_rows(table.read(), [("b", 2.0), (None, 30.0), ("c", 5.0), ("c", 6.0)])
-    table.upsert(rows(("a", 7.0)), ["key"])
-    table.write(rows(("a", 8.0)), "append")
+@pytest.mark.parametrize(("layout", "sizes"), [(None, {}), ("ascii(key)", AS_IF_LARGE)])
+def test_upserts_replace_add_and_delete(spark, tmp_path, rows, layout, sizes):
+    table = VersionedTable(spark, str(tmp_path), layout=layout)
+    with settings(spark, sizes):
+        table.write(rows(("a", 1.0), ("a", 1.0), ("b", 2.0), (None, 3.0)))
+        table.upsert(rows(("a", 10.0), (None, 30.0), ("c", 4.0)), ["key"])
+        table.upsert(rows(("a", None), ("c", 5.0), ("c", 6.0)), ["key"], delete_where="amount IS NULL")
+        assert_rows(table.read(), [("b", 2.0), (None, 30.0), ("c", 5.0), ("c", 6.0)])
+        table.upsert(rows(), ["key"])
+        table.upsert(rows(("a", 7.0)), ["key"])
+        table.write(rows(("a", 8.0)), "append")
     assert_rows(table.read(), [("a", 7.0), ("a", 8.0), ("b", 2.0), (None, 30.0), ("c", 5.0), ("c", 6.0)])
-    modes = [commit.mode for commit in table.history()]
-    assert modes == ["overwrite", "upsert", "upsert", "compact", "upsert", "compact", "append"]
+    assert [commit.mode for commit in table.history()] == ["overwrite", "replace", "replace", "replace", "append"]
+
+
+def test_twenty_upserts_leave_other_partitions_alone_and_reading_a_plain_scan(spark, tmp_path, rows):
+    table = VersionedTable(spark, str(tmp_path), layout="ascii(key)")
+    table.write(rows(("a", 1.0), ("b", 2.0)))
+    untouched = set(table.read(partitions=["98"]).inputFiles())
+    for number in range(20):
+        VersionedTable(spark, str(tmp_path)).upsert(rows(("a", float(number))), ["key"])
+    assert_rows(table.read(), [("a", 19.0), ("b", 2.0)])
+    assert untouched and untouched < set(table.read().inputFiles())
+    assert "Exchange" not in plan_of(table.read())
 
 
 def test_progress_is_carried_through_later_commits(table, rows):
     assert not table.has_reached(0)
     table.upsert(rows(("a", 1.0)), ["key"], progress=4)
-    table.compact()
+    table.upsert(rows(("b", 1.0)), ["key"])
     assert table.has_reached(4)
     assert not table.has_reached(5)
 

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from ledgermill.workspace import materialize, run_together, scratch_tables, shared_root
+from ledgermill.workspace import materialize, materialize_step, own_session, run_together, scratch_tables, shared_root
 
 
 def files_of(frame) -> list[Path]:
@@ -23,6 +23,17 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_session_of_its_own_inherits_settings_and_leaks_none(spark, as_if_large):
+    own = own_session(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert own.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert [session.conf.get("spark.sql.shuffle.partitions") for session in (own, spark)] == ["3", "8"]
+
+
+def test_a_stored_step_leaves_no_view_behind(spark):
+    assert materialize_step(spark.range(9).selectExpr("id % 2 AS parity").distinct()).count() == 2
+    assert spark.sql("SHOW VIEWS IN global_temp").isEmpty()
+
+
 def test_a_block_removes_its_own_scratch_tables_only(spark):
     other = materialize(spark.range(3))
     with scratch_tables(spark) as store:
