@@ -1,10 +1,14 @@
-"""A queue of transactions whose size is out of character."""
+"""Transactions ranked by how far their size and sign are out of character."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import parse_day
-from ledgermill.functions.money import log_size, to_cents
+from ledgermill.functions.money import is_finite, log_size, to_cents
+from ledgermill.operators.frames import stack
+from ledgermill.operators.running import running_totals
 from ledgermill.operators.sizing import with_known_size
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import Ledger, clean_ledger
@@ -12,49 +16,58 @@ from ledgermill.workspace import materialize
 
 # As how many of an account's own transactions the habits of its peers count.
 PEER_WEIGHT = 3.0
-# The part of the score that comes from the account's own habits; the rest comes from its peers'.
+# The part of the score for size that comes from the account's own habits; the rest comes from its peers'.
 OWN_SHARE = 0.75
 # The least spread of log sizes assumed, so that a small raise on a fixed salary isn't an alarm.
 MIN_SPREAD = 0.25
-# Log sizes are cut off here, far above any real amount, which keeps all scores finite.
-MAX_LOG_SIZE = 50.0
 COHORT_YEARS = 5
 
 _HABIT = ["account_id", "transaction_type"]
 _PEERS = ["account_type", "cohort", "transaction_type"]
+# The habits of an account or a peer group are the means of these.
+_TRAITS = ("size", "square", "negative", "non_negative")
 
 
-def unusual_transaction_scores(spark: SparkSession, data_dir: str, min_score: float = 2.0) -> DataFrame:
-    """Score every complete transaction by how unusual its size is, and rank those that deserve a review.
+def unusual_transaction_scores(spark: SparkSession, data_dir: str, review_from: float = 2.0) -> DataFrame:
+    """Score and rank every complete transaction by how unusual its size and sign are.
 
     Sizes are compared on a logarithmic scale and within a transaction type. ``account_deviation`` is the
     distance, in standard deviations, from the account's other transactions; a transaction is left out of
     its own baseline so that it can't hide itself. ``peer_deviation`` is the distance from accounts of the
-    same type whose customers joined in the same years. ``score`` combines the two, and ``review_rank`` is
-    1 plus the number of transactions with a higher score. The queue holds all that reach ``min_score``;
-    0 ranks the whole ledger.
+    same type whose customers joined in the same years. ``sign_deviation`` is 0 for the account's usual sign,
+    and else the distance that is about as rare as this sign is. ``score`` combines the three. An infinite
+    amount has an infinite score and no deviations, and is part of no habit.
+
+    ``review_rank`` is 1 plus the number of transactions with a higher score, and those that reach the score
+    ``review_from`` are marked as ``needs_review``.
     """
     ledger = clean_ledger(spark, data_dir)
-    sized = ledger.transactions.withColumn("size", F.least(log_size("amount"), F.lit(MAX_LOG_SIZE)))
-    habits = materialize(_account_habits(Ledger(sized, ledger.accounts, ledger.customers)))
+    size, negative = log_size("amount"), (F.col("amount") < 0).cast("double")
+    traits = dict(zip(_TRAITS, (size, size * size, negative, 1 - negative)))
+    finite = ledger.transactions.filter(is_finite("amount")).withColumns(traits)
+    habits = materialize(_account_habits(Ledger(finite, ledger.accounts, ledger.customers)))
     baselines = skew_join(habits, with_known_size(_peer_habits(habits)), _PEERS, null_safe=True)
 
-    size, others = F.col("size"), F.col("number") - 1 + PEER_WEIGHT
-    own_mean = (F.col("size_sum") - size + PEER_WEIGHT * F.col("peer_mean")) / others
-    own_square = (F.col("square_sum") - size * size + PEER_WEIGHT * F.col("peer_square")) / others
-    deviations = skew_join(sized, baselines, _HABIT, right_bound=habits).select(
+    def usual(trait: str) -> Column:
+        of_the_others = F.col(f"{trait}_sum") - F.col(trait)
+        return (of_the_others + PEER_WEIGHT * F.col(f"peer_{trait}")) / (F.col("number") - 1 + PEER_WEIGHT)
+
+    sign_share = F.when(F.col("amount") < 0, usual("negative")).otherwise(usual("non_negative"))
+    deviations = skew_join(finite, baselines, _HABIT, right_bound=habits).select(
         *ledger.transactions.columns,
-        to_cents(F.expm1(own_mean)).alias("usual_amount"),
-        _deviation(size, own_mean, own_square).alias("account_deviation"),
-        _deviation(size, F.col("peer_mean"), F.col("peer_square")).alias("peer_deviation"),
+        to_cents(F.expm1(usual("size"))).alias("usual_amount"),
+        _deviation(size, usual("size"), usual("square")).alias("account_deviation"),
+        _deviation(size, F.col("peer_size"), F.col("peer_square")).alias("peer_deviation"),
+        F.sqrt(F.greatest(-2 * F.log(2 * sign_share), F.lit(0.0))).alias("sign_deviation"),
     )
-    score = OWN_SHARE * F.abs("account_deviation") + (1 - OWN_SHARE) * F.abs("peer_deviation")
-    scored = deviations.withColumn("score", F.rint(100 * score) / 100)
-    return _ranked(materialize(scored.filter(F.col("score") >= min_score)))
+    by_size = OWN_SHARE * F.abs("account_deviation") + (1 - OWN_SHARE) * F.abs("peer_deviation")
+    infinite = ledger.transactions.filter(~is_finite("amount")).withColumn("score", F.lit(math.inf))
+    scored = materialize(stack([deviations.withColumn("score", by_size + F.col("sign_deviation")), infinite]))
+    return _ranked(scored).withColumn("needs_review", F.col("score") >= review_from)
 
 
 def _account_habits(ledger: Ledger) -> DataFrame:
-    """The moments of ``size`` per account and type, with the account's peer group, null if it is unknown."""
+    """The sums of the traits per account and type, with the account's peer group, null if it is unknown."""
     join_years = ledger.customers.groupBy("customer_id").agg(F.min(F.year(parse_day("join_date"))).alias("year"))
     peer_groups = (
         skew_join(ledger.accounts, join_years, "customer_id", "left")
@@ -62,17 +75,14 @@ def _account_habits(ledger: Ledger) -> DataFrame:
         .agg(F.expr(f"min(struct(account_type, year div {COHORT_YEARS} AS cohort)) AS peer_group"))
         .select("account_id", "peer_group.*")
     )
-    moments = ledger.transactions.groupBy(*_HABIT).agg(
-        F.count("*").alias("number"), F.sum("size").alias("size_sum"), F.expr("sum(size * size) AS square_sum")
-    )
+    sums = (F.sum(trait).alias(f"{trait}_sum") for trait in _TRAITS)
+    moments = ledger.transactions.groupBy(*_HABIT).agg(F.count("*").alias("number"), *sums)
     return skew_join(moments, peer_groups, "account_id", "left", hot_left=False, right_bound=ledger.accounts)
 
 
 def _peer_habits(habits: DataFrame) -> DataFrame:
-    """The moments of each peer group. Every account counts once, so the busiest doesn't set the norm."""
-    return habits.groupBy(*_PEERS).agg(
-        F.expr("avg(size_sum / number) AS peer_mean"), F.expr("avg(square_sum / number) AS peer_square")
-    )
+    """The mean traits of each peer group. Every account counts once, so the busiest doesn't set the norm."""
+    return habits.groupBy(*_PEERS).agg(*(F.expr(f"avg({trait}_sum / number) AS peer_{trait}") for trait in _TRAITS))
 
 
 def _deviation(size: Column, mean: Column, mean_square: Column) -> Column:
@@ -80,11 +90,8 @@ def _deviation(size: Column, mean: Column, mean_square: Column) -> Column:
 
 
 def _ranked(scored: DataFrame) -> DataFrame:
-    """Rank by counting instead of sorting.
-
-    Scores have two decimals and can't exceed ``MAX_LOG_SIZE / MIN_SPREAD``, so the window and the
-    broadcast hold at most 20,001 rows.
-    """
-    reached = F.sum("count").over(Window.orderBy(F.desc("score")))
-    ranks = scored.groupBy("score").count().select("score", (reached - F.col("count") + 1).alias("review_rank"))
-    return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "review_rank")
+    """Equal scores are counted first, so that no number of ties can overfill a range of the ranking."""
+    counts = materialize(scored.groupBy("score").count())
+    reached = running_totals(counts, [F.desc("score")], reached=F.col("count"))
+    ranks = reached.selectExpr("score", "reached - count + 1 AS review_rank")
+    return skew_join(scored, ranks, "score", right_bound=counts)

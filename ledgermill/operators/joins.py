@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import all_of, as_column
 from ledgermill.operators.frames import stack
 from ledgermill.operators.sizing import is_small, measured_bytes
-from ledgermill.operators.skew import Side, hot_keys, salted_join
+from ledgermill.operators.skew import Side, hot_keys, salted_join, skew_join
 
 # The most that a table may measure and still be broadcast, when Spark's estimate says it is too large.
 MAX_MEASURED_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -66,6 +66,7 @@ def join_tables(
     parent_columns: Sequence[str] = ALL_COLUMNS,
     child_columns: Sequence[str] | None = None,
     small_child: bool = False,
+    all_pairs: bool = False,
 ) -> DataFrame:
     """Join ``child`` to ``parent`` and return the chosen columns of both.
 
@@ -82,10 +83,11 @@ def join_tables(
             taken gets the suffix ``_child``.
         small_child: measure the child and broadcast it if it is small, though Spark's estimate says
             otherwise. This never changes the result.
+        all_pairs: allow a join that has no equality to partition by, and so compares every pair of rows.
+            That takes long unless one table is small.
 
     Raises:
-        ValueError: if the description is invalid, or if it has no equality to partition by while
-            neither table is small.
+        ValueError: if the description is invalid, or needs ``all_pairs`` and doesn't ask for it.
     """
     join_type = _JOIN_TYPES.get(how.lower().replace("_", ""))
     if join_type is None:
@@ -99,6 +101,8 @@ def join_tables(
     parents = _Table(parent, "parent")
     children = _Table(child, "child", marked_small=small_child)
     rules = [_Rule(group, parents, children) for group in _alternatives(conditions, match)]
+    if not all_pairs and not all(rule.has_equality for rule in rules):
+        raise ValueError("a join without an equality compares every pair of rows; ask for that with all_pairs=True")
     output = _output_columns(parents.chosen(parent_columns), children.chosen(child_columns))
     return _join(parents, children, rules, join_type).select(*output)
 
@@ -160,7 +164,7 @@ class _Rule:
         equalities = [(p, c) for p, sign, c in terms if sign in _EQUALITIES]
         same_type = [(p, c) for p, c in equalities if types[p] == types[c]]
         self.holds = all_of(_COMPARISONS[sign](F.col(p), F.col(c)) for p, sign, c in terms)
-        self._has_equality = bool(equalities)
+        self.has_equality = bool(equalities)
         self._keys = {parents: [p for p, _ in same_type], children: [c for _, c in same_type]}
         self._compared = {parents: {p for p, _, _ in terms}, children: {c for _, _, c in terms}}
 
@@ -168,17 +172,26 @@ class _Rule:
         """Join ``rows``, which are all or some of the rows of ``own``, to the table ``other``."""
         compared, only_filters = sorted(self._compared[other]), how in ("left_semi", "left_anti")
         partners = other.rows.select(*compared).distinct() if only_filters else other.rows
-        if other.prefers_broadcast or (not self._has_equality and other.fits_broadcast):
+        if other.prefers_broadcast or (not self.has_equality and other.fits_broadcast):
             return rows.join(F.broadcast(partners), self.holds, how)
-        if not self._has_equality:
-            if not own.fits_broadcast:
-                raise ValueError("a join without an equality compares every pair of rows: one table must be small")
-            return F.broadcast(rows).join(partners, self.holds, how)
+        if not self.has_equality:
+            return self._join_all_pairs(rows, own, other, how)
         keys, partner_keys = self._keys[own], self._keys[other]
         left = Side(rows, keys, hot_keys(own.rows, keys) if keys else {})
         right = Side(partners, partner_keys, hot_keys(partners, partner_keys) if keys and not only_filters else {})
         return salted_join(left, right, self.holds, how, compared)
 
+    def _join_all_pairs(self, rows: DataFrame, own: _Table, other: _Table, how: str) -> DataFrame:
+        """Spark pairs partition with partition only in an inner join; for any other it would broadcast ``other``."""
+        strategy = "broadcast" if own.fits_broadcast else "shuffle_replicate_nl"
+        if how == "inner":
+            return rows.hint(strategy).join(other.rows, self.holds)
+        if how == "left":
+            return stack(self._join_all_pairs(rows, own, other, part) for part in ("inner", "left_anti"))
+        compared = sorted(self._compared[own])
+        matched = self._join_all_pairs(rows.select(*compared).distinct(), own, other, "inner")
+        return skew_join(rows, matched, compared, how, null_safe=True)
+
 
 def _join(own: _Table, other: _Table, rules: Sequence[_Rule], how: str) -> DataFrame:
     """Build each join type from the four that `salted_join` can balance."""

@@ -164,22 +164,24 @@ def test_recalibration_equals_moving_every_row(spark, sample, tmp_path):
         assert_rows(recalibrated_amount_classes(spark, data_dir), recalibrate_row_by_row(np.ravel(positive)))
 
 
-def test_an_amount_is_unusual_for_a_student_but_not_for_a_firm(spark, tmp_path):
+def test_an_amount_can_be_unusual_for_its_account_by_size_by_sign_or_by_being_infinite(spark, tmp_path):
     chance = random.Random(9)
     usual = {f"{kind}_{number}": size for kind, size in [("student", 20), ("business", 9000)] for number in range(10)}
     amounts = [(account, size * chance.uniform(0.7, 1.3)) for account, size in usual.items() for _ in range(20)]
-    rows = [("student_0", 9000.0), ("business_0", 9000.0), *amounts]
+    rows = [("student_0", 9000.0), ("business_0", 9000.0), ("business_1", -9000.0), ("student_1", np.inf), *amounts]
     data_dir = write_bank(
         tmp_path,
         bank_transactions=[(number, row[0], "2024-01-05", row[1], "withdrawal") for number, row in enumerate(rows)],
         bank_accounts=[(account, "c", account.split("_")[0], 0.0) for account in usual],
         bank_customers=[("c", "Ann Lee", "2020-01-01")],
     )
-    assert_rows(unusual_transaction_scores(spark, data_dir).select("transaction_id", "review_rank"), [(0, 1)])
+    scored = unusual_transaction_scores(spark, data_dir)
+    assert scored.count() == len(rows)
+    assert_rows(scored.filter("needs_review").select("transaction_id", "review_rank"), [(3, 1), (0, 2), (2, 3)])
 
 
-def test_without_a_threshold_every_complete_transaction_is_ranked(spark, odd_bank, as_if_large):
-    scored = unusual_transaction_scores(spark, odd_bank, min_score=0).toArrow().to_pandas()
+def test_every_complete_transaction_is_ranked(spark, odd_bank, as_if_large):
+    scored = unusual_transaction_scores(spark, odd_bank).toArrow().to_pandas()
     assert [(len(scored),)] == ask_duckdb(odd_bank, "SELECT count(*) FROM transactions")
     assert np.isfinite(scored.score).all()
     assert (scored.review_rank == scored.score.rank(method="min", ascending=False)).all()

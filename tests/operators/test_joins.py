@@ -14,6 +14,7 @@ JOIN_TYPES = ["inner", "left", "right", "full", "left_semi", "left_anti"]
 COMPARE = {"==": operator.eq, "!=": operator.ne, "<": operator.lt, ">=": operator.ge}
 POSITION = {"key": 0, "number": 1}
 SAME_KEY = [("key", "==", "key")]
+NO_EQUALITY = [("number", "<", "number"), ("key", "!=", "key")]
 
 _chance = random.Random(3)
 # Half of the parent rows have the key "hot", enough for the sample to notice.
@@ -63,17 +64,26 @@ def test_marking_the_child_as_small_changes_no_result(tables, as_if_large, how):
 
 
 @pytest.mark.parametrize("how", ["inner", "full"])
-def test_a_join_without_an_equality(tables, how):
-    conditions = [("number", "<", "number"), ("key", "!=", "key")]
-    assert_rows(join_tables(*tables, conditions, how), brute_force(conditions, how))
+def test_a_join_without_an_equality_must_be_asked_for(tables, how):
+    with pytest.raises(ValueError, match="all_pairs"):
+        join_tables(*tables, NO_EQUALITY, how)
+    assert_rows(join_tables(*tables, NO_EQUALITY, how, all_pairs=True), brute_force(NO_EQUALITY, how))
+
+
+@pytest.mark.parametrize("how", ["left_semi", "full"])
+def test_a_join_without_an_equality_behaves_alike_if_no_table_is_small(tables, as_if_large, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_MEASURED_BROADCAST_BYTES", 10)
+    with pytest.raises(ValueError, match="all_pairs"):
+        join_tables(*tables, NO_EQUALITY, how)
+    joined = join_tables(*tables, NO_EQUALITY, how, all_pairs=True)
+    assert "Broadcast" not in plan_of(joined)
+    assert_rows(joined, brute_force(NO_EQUALITY, how))
 
 
 def test_a_child_marked_as_small_is_broadcast_only_if_it_is(tables, as_if_large, monkeypatch):
     assert "Broadcast" in plan_of(join_tables(*tables, SAME_KEY, small_child=True))
     monkeypatch.setattr(joins, "MAX_MEASURED_BROADCAST_BYTES", 10)
     assert "Broadcast" not in plan_of(join_tables(*tables, SAME_KEY, small_child=True))
-    with pytest.raises(ValueError, match="one table must be small"):
-        join_tables(*tables, [("number", "<", "number")])
 
 
 @pytest.mark.parametrize(
