@@ -16,7 +16,7 @@ from ledgermill.plans.ledger import clean_transactions, convert_dates, dated, is
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.formats import FILE_FORMATS, SAVE_MODES, check_format, publish, read_table, write_table
 from ledgermill.sources.versioned import TableExists
-from ledgermill.workspace import output_folder, run_together
+from ledgermill.workspace import materialize, output_folder, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -39,12 +39,13 @@ def verified_account_join_export(
         require_columns(as_stored, schema.names, table)
         require_rows(as_stored, table)
 
-    pairs = join_tables(
+    joined = join_tables(
         drop_incomplete(bank.transactions),
         drop_incomplete(bank.accounts),
         [("account_id", "==", "account_id")],
         child_columns=["customer_id", "account_type", "balance"],
     )
+    pairs = materialize(joined)
     read_back = publish(pairs, f"{output_folder(spark, target_dir)}/{PAIRS_TABLE}", table_format)
     require_same_rows(pairs, read_back, PAIRS_TABLE)
     return read_back

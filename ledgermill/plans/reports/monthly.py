@@ -23,7 +23,7 @@ from ledgermill.plans.ledger import (
     raw_ledger,
 )
 from ledgermill.sources.formats import publish
-from ledgermill.workspace import output_folder
+from ledgermill.workspace import materialize, output_folder
 
 # The names under which consumers of the reports know the tables.
 WITHDRAWALS_TABLE = "totalWithdrawal"
@@ -49,36 +49,41 @@ def flow_report(ledger: Ledger) -> DataFrame:
 
 def balance_report(ledger: Ledger) -> DataFrame:
     """The balance summed per account type and month, once for each transaction."""
-    return _balance_totals(ledger, monthly_sums(ledger.transactions))
+    return _balance_totals(ledger.paired_sums(monthly_sums(ledger.transactions), "account_type", "balance"))
 
 
 def average_report(ledger: Ledger) -> DataFrame:
     """The mean amount per customer, across accounts and transaction types."""
-    return _customer_averages(ledger, account_sums(ledger.transactions))
+    return _customer_averages(ledger.paired_sums(account_sums(ledger.transactions), "customer_id"))
 
 
 def paired_reports(ledger: Ledger, sums: DataFrame) -> dict[str, DataFrame]:
-    """The four standard reports by table name, all from the same stored `monthly_sums` of the ledger."""
+    """The four standard reports by table name, from one stored join of the ledger's `monthly_sums` to the owners."""
+    paired = materialize(ledger.paired_sums(sums, "customer_id", "account_type", "balance"))
+
+    def per_account(total: str) -> DataFrame:
+        return paired.dropna(subset=total).groupBy("account_id", "year_month").agg(F.sum(total).alias(total))
+
     return {
-        WITHDRAWALS_TABLE: _account_totals(ledger, sums, "total_withdraw"),
-        DEPOSITS_TABLE: _account_totals(ledger, sums, "total_deposit"),
-        BALANCES_TABLE: _balance_totals(ledger, sums),
-        AVERAGES_TABLE: _customer_averages(ledger, sums),
+        WITHDRAWALS_TABLE: per_account("total_withdraw"),
+        DEPOSITS_TABLE: per_account("total_deposit"),
+        BALANCES_TABLE: _balance_totals(paired),
+        AVERAGES_TABLE: _customer_averages(paired),
     }
 
 
 def _account_totals(ledger: Ledger, sums: DataFrame, *totals: str) -> DataFrame:
-    return ledger.paired_sums(sums.dropna("all", subset=totals)).select("account_id", "year_month", *totals)
+    return ledger.paired_sums(sums).select("account_id", "year_month", *totals)
 
 
-def _balance_totals(ledger: Ledger, sums: DataFrame) -> DataFrame:
+def _balance_totals(paired: DataFrame) -> DataFrame:
     total = F.sum(F.col("balance") * F.col("transaction_count")).alias("total_balance")
-    return ledger.paired_sums(sums, "account_type", "balance").groupBy("account_type", "year_month").agg(total)
+    return paired.groupBy("account_type", "year_month").agg(total)
 
 
-def _customer_averages(ledger: Ledger, sums: DataFrame) -> DataFrame:
+def _customer_averages(paired: DataFrame) -> DataFrame:
     average = (F.sum("amount_total") / F.sum("transaction_count")).alias("avg_transaction_amount")
-    return ledger.paired_sums(sums, "customer_id").groupBy("customer_id").agg(average)
+    return paired.groupBy("customer_id").agg(average)
 
 
 def _publish(

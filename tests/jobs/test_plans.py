@@ -9,9 +9,11 @@ from ledgermill.plans.ledger import clean_ledger
 from ledgermill.plans.matching.transactions import feed_rows_already_booked, transactions_with_month_end_account
 from ledgermill.plans.quality.duplicates import probable_duplicate_customers
 from ledgermill.plans.quality.reconciliation import balance_reconciliation
+from ledgermill.plans.reports import monthly
 from ledgermill.plans.reports.classes import class_counts_with_gaps, largest_transactions_per_class, period_class_totals
 from ledgermill.plans.reports.management import top_customers_per_month
 from ledgermill.plans.reports.monthly import enriched_transactions, withdrawal_report
+from ledgermill.sources.formats import publish
 from tests.support import plan_of
 
 
@@ -20,6 +22,18 @@ def steps_of(frame) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(frame), re.MULTILINE)
 
 
+def test_a_published_report_counts_dropped_rows_in_the_scan_that_it_sums_up(spark, odd_bank, as_if_large, monkeypatch):
+    def spy(rows, path):
+        steps.extend(steps_of(rows))
+        return publish(rows, path)
+
+    steps = []
+    monkeypatch.setattr(monthly, "publish", spy)
+    monthly.monthly_withdrawals(spark, odd_bank)
+    assert steps.count("Scan") == steps.count("CollectMetrics") == 3
+    assert steps.index("Filter") < steps.index("HashAggregate") < steps.index("Exchange")
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_bank):
     assert "EqualTo(transaction_type,withdrawal)" in plan_of(withdrawal_report(clean_ledger(spark, odd_bank)))
     monthly_counts = plan_of(class_counts_with_gaps(spark, odd_bank))
