@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from ledgermill.functions.dates import month_of
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, balance_effect, to_cents
+from ledgermill.operators.frames import stack
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import Ledger, agreed_balances, clean_ledger, dated
+from ledgermill.sources.bank import Bank
 
 
 def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's net flow and closing balance on every day with deposits or withdrawals."""
-    return _daily_balances(clean_ledger(spark, data_dir)).select(
+    ledger = clean_ledger(spark, data_dir)
+    return _daily_balances(_daily_flows(ledger), ledger.accounts).select(
         "account_id",
         F.col("day").alias("transaction_date"),
         to_cents("flow").alias("net_flow"),
@@ -25,13 +28,16 @@ def daily_closing_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's opening, closing and average daily balance in every month with deposits or withdrawals.
+    """Each account's opening, closing and average daily balance in every month of the reporting calendar.
 
     The average is over the closing balances of all days of the month, which is the base for interest and
-    for minimum-balance fees. It needs no row per day: a flow on the nth is absent from n - 1 closings.
+    for minimum-balance fees. A balance is carried through months without flows, before the first and after
+    the last flow too. No row per day is needed: a flow on the nth is absent from n - 1 closings.
     """
     ledger = clean_ledger(spark, data_dir)
-    months = (
+    periods = Bank(spark, data_dir).periods.filter("period_kind = 'month'")
+    month_ends = periods.agg(F.collect_set(F.last_day("start_date"))).scalar()
+    flows = (
         dated(ledger.of_type(DEPOSIT, WITHDRAWAL))
         .groupBy("account_id", F.last_day("day").alias("month_end"))
         .agg(
@@ -39,8 +45,15 @@ def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(balance_effect() * (F.dayofmonth("day") - 1)).alias("absent_flow"),
         )
     )
+    reported = agreed_balances(ledger.accounts).withColumn("month_ends", month_ends)
+    months = (
+        stack([flows, reported.select("account_id", "balance", F.explode("month_ends").alias("month_end"))])
+        .repartition("account_id")
+        .groupBy("account_id", "month_end")
+        .agg(F.max("balance").alias("balance"), *(F.zeroifnull(F.sum(n)).alias(n) for n in ("flow", "absent_flow")))
+    )
     closing = F.col("closing")
-    return _with_closing(months, ledger.accounts, "month_end").select(
+    return _with_closing(months, "month_end").select(
         "account_id",
         month_of("month_end").alias("year_month"),
         to_cents(closing - F.col("flow")).alias("opening_balance"),
@@ -52,31 +65,42 @@ def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdraft_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stretch of time in which an account closed below zero: when it began, when it ended, and how deep it went.
 
-    An episode begins on a day with flows that closes below zero, and is ``cleared_on`` the next day that
-    doesn't. That day and ``overdrawn_days`` are null while the account is still overdrawn.
+    An episode begins on the first day that closes below zero, and is ``cleared_on`` the next day that doesn't.
+    ``overdrawn_from`` is null if the account was below zero before its first flow, or has none; ``cleared_on`` is
+    null while it is still overdrawn; and ``overdrawn_days`` is null in both cases.
     """
-    days = _daily_balances(clean_ledger(spark, data_dir)).withColumn("closing", to_cents("closing"))
+    ledger = clean_ledger(spark, data_dir)
+    before_any_flow = ledger.accounts.select("account_id").distinct()
+    days = _daily_balances(stack([_daily_flows(ledger), before_any_flow]), ledger.accounts)
+    days = days.withColumn("closing", to_cents("closing"))
     cleared_on = F.min(F.when(F.col("closing") >= 0, F.col("day"))).over(_later("day"))
+    known_start = F.when(F.every(F.isnotnull("day")), F.min("day"))
     return (
         days.withColumn("cleared_on", cleared_on)
         .filter("closing < 0")
         .groupBy("account_id", "cleared_on")
-        .agg(F.min("day").alias("overdrawn_from"), F.min("closing").alias("lowest_balance"))
+        .agg(known_start.alias("overdrawn_from"), F.min("closing").alias("lowest_balance"))
         .withColumn("overdrawn_days", F.datediff("cleared_on", "overdrawn_from"))
         .select("account_id", "overdrawn_from", "cleared_on", "overdrawn_days", "lowest_balance")
     )
 
 
-def _daily_balances(ledger: Ledger) -> DataFrame:
+def _daily_flows(ledger: Ledger) -> DataFrame:
     flows = dated(ledger.of_type(DEPOSIT, WITHDRAWAL))
-    days = flows.groupBy("account_id", "day").agg(F.sum(balance_effect()).alias("flow"))
-    return _with_closing(days, ledger.accounts, "day")
+    return flows.groupBy("account_id", "day").agg(F.sum(balance_effect()).alias("flow"))
 
 
-def _with_closing(flows: DataFrame, accounts: DataFrame, period: str) -> DataFrame:
-    """Add to the ``flow`` of each account and period the ``closing`` balance: today's, less all later flows."""
-    balanced = skew_join(flows, agreed_balances(accounts), "account_id", hot_left=False)
-    return balanced.withColumn("closing", F.col("balance") - F.zeroifnull(F.sum("flow").over(_later(period))))
+def _daily_balances(flows: DataFrame, accounts: DataFrame) -> DataFrame:
+    return _with_closing(skew_join(flows, agreed_balances(accounts), "account_id", hot_left=False), "day")
+
+
+def _with_closing(flows: DataFrame, period: str) -> DataFrame:
+    """Keep the rows that have today's ``balance``, and add ``closing``: that balance less all later flows.
+
+    A null period lies before all others.
+    """
+    closing = F.col("balance") - F.zeroifnull(F.sum("flow").over(_later(period)))
+    return flows.withColumn("closing", closing).filter("balance IS NOT NULL")
 
 
 def _later(period: str) -> WindowSpec:
