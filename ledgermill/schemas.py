@@ -49,6 +49,18 @@ CSV_LINES = StructType(
     )
 )
 
+TRANSFER_LEGS = StructType(
+    _fields(
+        leg_id=LongType(),
+        transaction_id=LongType(),
+        account_id=StringType(),
+        counterparty_account_id=StringType(),
+        direction=StringType(),
+        transaction_date=StringType(),
+        amount=DoubleType(),
+    )
+)
+
 PERIODS = StructType(
     _fields(period_id=LongType(), period_kind=StringType(), start_date=DateType(), end_date=DateType())
 )

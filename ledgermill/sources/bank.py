@@ -56,3 +56,8 @@ class Bank:
     def periods(self) -> DataFrame:
         """The reporting calendar."""
         return self._scan("reporting_periods", schemas.PERIODS)
+
+    @property
+    def transfer_legs(self) -> DataFrame:
+        """The payment system's list of the outgoing and incoming legs of transfers."""
+        return self._scan("transfer_legs", schemas.TRANSFER_LEGS)

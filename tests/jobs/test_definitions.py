@@ -22,12 +22,12 @@ CASES.remove(("empty", "verified_account_join_export"))
 @pytest.fixture(scope="module")
 def checks(request, spark, odd_bank, empty_bank) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected cases, started a few at a time: on tables this small, one job can't keep the cores busy."""
-    data_dirs = {"sample": sample_dir("sf0.01"), "odd": odd_bank, "empty": empty_bank}
 
     def check(tables: str, name: str) -> None:
+        data_dir = {"odd": odd_bank, "empty": empty_bank}.get(tables) or sample_dir("sf0.01")
         session = spark.newSession()
         with settings(session, SETTINGS[tables]):
-            assert_as_defined(DEFINED[name](session, data_dirs[tables]), DEFINED[name], data_dirs[tables])
+            assert_as_defined(DEFINED[name](session, data_dir), DEFINED[name], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=4)

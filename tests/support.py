@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,6 +26,7 @@ TABLES = {
     "transaction_feed": schemas.FEED,
     "csv_lines": schemas.CSV_LINES,
     "reporting_periods": schemas.PERIODS,
+    "transfer_legs": schemas.TRANSFER_LEGS,
 }
 
 # Under these settings no table counts as small, so small inputs take the paths meant for large ones.
@@ -57,6 +59,9 @@ def local_session(scratch: Path) -> SparkSession:
 
 
 def sample_dir(scale: str) -> str:
+    """The sample tables of this scale. Skips the test if there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -89,7 +94,7 @@ def add_rows(data_dir: str | Path, table: str, rows: Iterable[Sequence]) -> Path
 
 
 def write_bank(folder: Path, **tables: Sequence[Sequence]) -> str:
-    """Write all seven tables, each as a folder with one file. Those not given are empty."""
+    """Write all tables, each as a folder with one file. Those not given are empty."""
     for table in TABLES:
         add_rows(folder, table, tables.pop(table, []))
     assert not tables, f"unknown tables {list(tables)}"
