@@ -63,12 +63,19 @@ NOTICES = (
     Template("cc0", "under [cc0 1.0] universal"),
     Template("epl", "under the terms of the [eclipse public license]"),
     Template("gpl-2.0", "under the [gnu general public license], [version 2]"),
-    Template("gpl-2.0", "[gnu general public license] as published by the free software foundation, either [version 2]"),
+    Template(
+        "gpl-2.0", "[gnu general public license] as published by the free software foundation, either [version 2]"
+    ),
     Template("gpl-2.0", "[spdx-license-identifier: gpl-2.0]"),
     Template("gpl-3.0", "under the [gnu general public license], [version 3]"),
-    Template("gpl-3.0", "[gnu general public license] as published by the free software foundation, either [version 3]"),
+    Template(
+        "gpl-3.0", "[gnu general public license] as published by the free software foundation, either [version 3]"
+    ),
     Template("gpl-3.0", "[spdx-license-identifier: gpl-3.0]"),
-    Template("isc", "[permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]"),
+    Template(
+        "isc",
+        "[permission to use, copy, modify], and/or distribute this software for any purpose [with or without fee]",
+    ),
     Template("lgpl", "under the terms of the [gnu lesser general public license]"),
     Template("mit", "released [under the mit license]"),
     Template("mit", "[permission is hereby granted, free of charge], to any person obtaining a copy"),

@@ -129,7 +129,10 @@ def _match(posting: Column, place: Column, nearby: Column, size: int, slack: int
         )
         return F.when(coverage >= min_coverage, match)
 
-    found = F.zip_with(posting["tokens"], posting["shares"], lambda t, share: share * stands_near(F.array(t)).cast("int"))
+    def share_if_present(token: Column, share: Column) -> Column:
+        return F.when(stands_near(F.array(token)), share).otherwise(0.0)
+
+    found = F.zip_with(posting["tokens"], posting["shares"], share_if_present)
     coverage = F.round(F.aggregate(found, F.lit(0.0), lambda total, share: total + share), 9)
     has_key_phrases = stands(posting["own_phrase"], 0) & F.forall(posting["other_phrases"], stands_near)
     return F.when(has_key_phrases, let(coverage, scored))

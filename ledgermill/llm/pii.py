@@ -171,14 +171,17 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="national_phone",
-        pattern=r"(?=[(0-9])(?<![\w+(.-])(?<![0-9]\x20)(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}\b",
+        pattern=r"(?=[(0-9])(?<![\w+(.-])(?<![0-9]\x20)"
+        r"(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}\b",
         prior=0.3,
         context=("call", "fax", "mobile", "phone", "tel"),
     ),
 )
 
 
-def personal_data_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5) -> Column:
+def personal_data_spans(
+    text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
+) -> Column:
     """The spans of a text that are certain or score at least ``min_score``, as `find_spans` orders them."""
     proposed = let(text, lambda whole: find_spans(whole, recognizers))
     likely = F.filter(proposed, lambda span: span["certain"] | (span["score"] >= min_score))

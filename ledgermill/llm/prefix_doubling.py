@@ -127,7 +127,8 @@ def _rank_pairs(ranks: DataFrame, offset: int, slot: int) -> DataFrame:
         )
 
     by_stretch = ranks.withColumn("stretch", F.expr(f"position div {slot}"))
-    pairs = _map_sorted(by_stretch, ["stretch", "position"], pair, "position long, length long, first long, diagonal long")
+    schema = "position long, length long, first long, diagonal long"
+    pairs = _map_sorted(by_stretch, ["stretch", "position"], pair, schema)
     return pairs.withColumn("bucket", F.xxhash64("diagonal", F.expr(f"first div {RANK_BLOCK}")))
 
 
@@ -163,7 +164,9 @@ def _ranked(runs: DataFrame, key: Sequence[str], classes_of: Callable[[pa.Record
         )
 
     variant = F.xxhash64(*key, "length").alias("variant")
-    distinct = runs.groupBy("bucket", *key, "length").agg(F.min("position").alias("position"), F.count("*").alias("copies"))
+    distinct = runs.groupBy("bucket", *key, "length").agg(
+        F.min("position").alias("position"), F.count("*").alias("copies")
+    )
     schema = "bucket long, variant long, skip long, rank long, length long"
     ranks = _map_sorted(distinct.select("*", variant), ["bucket", *key], rank, schema)
     # Both sides come straight from a shuffle, so adaptive execution splits the runs of a common passage.
@@ -174,6 +177,6 @@ def _ranked(runs: DataFrame, key: Sequence[str], classes_of: Callable[[pa.Record
 def _map_sorted(
     rows: DataFrame, order: Sequence[str], work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call ``work`` on sorted batches, each of which has all the rows of its values of the first column of ``order``."""
+    """Call ``work`` on sorted batches that never part rows with the same first column of ``order``."""
     ordered = rows.repartition(shuffle_partitions(rows.sparkSession), order[0]).sortWithinPartitions(*order)
     return ordered.mapInArrow(lambda batches: map(work, whole_groups(batches, order[:1], _ROWS_AT_A_TIME)), schema)

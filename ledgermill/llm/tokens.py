@@ -90,7 +90,8 @@ def _sure_splits(data: np.ndarray) -> np.ndarray:
 def _splits_at_words(definition: dict) -> bool:
     def is_uncut(added: dict) -> bool:
         content = np.frombuffer(added["content"].encode(), np.uint8)
-        return not (added["lstrip"] or added["rstrip"] or added["single_word"] or (_BLANK | _PUNCTUATION)[content].any())
+        looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+        return not looks_around and not (_BLANK | _PUNCTUATION)[content].any()
 
     usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     splitter = definition["pre_tokenizer"] or {}

@@ -30,7 +30,8 @@ def kinds_found(spark, texts, **settings) -> list[list[str]]:
 
 
 def test_strong_spans_equal_a_plain_search(spark):
-    parts = ["token", "API_KEY", "Secret", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abcdef0123", "AKIA", "XY7ZXY7", "-"]
+    names = ["token", "API_KEY", "Secret", "ſecret"]
+    parts = [*names, "=", ": ", '"', " ", "\n", "😀", "abcdef0123", "AKIA", "XY7ZXY7", "-"]
     rows = [*enumerate([*jumbles(1, parts, 500), "0123456789abcdef é " * 20_000, "a" * 300_000]), *odd_rows()]
     found = find_secrets(documents(spark, rows)).collect()
     strong = [(row.doc_id, tuple((s.kind, s.start, s.end) for s in row.spans if s.strong)) for row in found]

@@ -60,13 +60,15 @@ def test_links_equal_those_of_all_pairs(spark, as_if_large, block):
     rim = around(strangers[0], 10, 0.9501)
     dense = [around(strangers[0], 80, 0.9997), around(rim[0], 60, 0.9997)]
     vectors = np.vstack([strangers, *dense, rim, around(strangers[1], 40, 0.975), chain, [strangers[3] * 7] * 5])
-    found = link_similar_vectors(documents(spark, enumerate(vectors.tolist()), SCHEMA), 0.95, CapFilters(codes=60), block)
+    table = documents(spark, enumerate(vectors.tolist()), SCHEMA)
+    found = link_similar_vectors(table, 0.95, CapFilters(codes=60), block)
     assert_same_rows(found.collect(), plain_links(vectors))
 
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
-    usable = [(5, [1e300, 2e300]), (5, [1e300, 2e300]), (None, [1e-320, 2e-320]), (6, [1.0, 2.0, 0.0]), (7, [-1.0, -2.0])]
+    parallel = [(5, [1e300, 2e300]), (5, [1e300, 2e300]), (None, [1e-320, 2e-320])]
+    usable = [*parallel, (6, [1.0, 2.0, 0.0]), (7, [-1.0, -2.0])]
     found = link_similar_vectors(documents(spark, [*usable, *enumerate(unusable * 2, 10), (None, None)], SCHEMA))
     alone = [(vec_id, 0, vec_id, True) for vec_id in (6, 7, *range(10, 22), None)]
     assert_same_rows(found.collect(), [(5, 2, 5, True), (5, 2, 5, True), (None, 2, 5, False), *alone])

@@ -12,7 +12,8 @@ ALPHABETS = {"aa": "aaabbcdef", "bb": "abcddeeff", "cc": "абвгде", "dd": "
 
 
 def labelled(first: int, count: int) -> list[tuple]:
-    return [(n, prose(n, 60, letters), lang) for n in range(first, first + count) for lang, letters in ALPHABETS.items()]
+    seeds = range(first, first + count)
+    return [(seed, prose(seed, 60, letters), lang) for seed in seeds for lang, letters in ALPHABETS.items()]
 
 
 @pytest.fixture(scope="module")
@@ -32,7 +33,8 @@ def test_the_score_is_the_posterior_of_a_hand_worked_model(spark):
     docs = documents(spark, [(1, "aab", "x"), (2, "b", "y"), (3, "B!", "y")], SCHEMA)
     letters = train_language_model(docs, NGrams(longest=1), smoothing=1)
     x, y = 1 / 3 * (3 / 5) ** 2, 2 / 3 * (1 / 4) ** 2
-    assert identify_languages(documents(spark, [(7, "a a")]), letters).collect() == [(7, "x", pytest.approx(x / (x + y)))]
+    predicted = identify_languages(documents(spark, [(7, "a a")]), letters)
+    assert predicted.collect() == [(7, "x", pytest.approx(x / (x + y)))]
 
 
 def test_a_tie_goes_to_the_first_language(spark):
@@ -56,6 +58,7 @@ def test_odd_rows(spark, model):
 def test_empty_tables_and_too_many_languages(spark, model):
     nothing = documents(spark, [], SCHEMA)
     assert identify_languages(nothing, model).collect() == []
-    assert identify_languages(documents(spark, [(1, "abc")]), train_language_model(nothing)).collect() == [(1, "und", 0)]
+    untrained = train_language_model(nothing)
+    assert identify_languages(documents(spark, [(1, "abc")]), untrained).collect() == [(1, "und", 0)]
     with pytest.raises(ValueError, match="at most 2 languages"):
         train_language_model(documents(spark, labelled(0, 1), SCHEMA), NGrams(bits=25))

@@ -16,7 +16,7 @@ from tests.llm.corpus import assert_same_rows, documents, jumbles, odd_rows
 
 AWKWARD = [
     "word", "Éa", " ", "  ", "\n", "\r\n", "\t", ".", ",", "!?", "'s", "'", "12", "😀", "à", "<|endoftext|>",
-    *"\x1c\x7f\x85     　",
+    *"\x1c\x7f\x85\u00a0\u1680\u2003\u2028\u205f\u3000",
 ]
 
 
@@ -66,7 +66,8 @@ def test_pieces_equal_a_plain_tokenization(spark):
 def test_pools_pack_every_piece_and_waste_little(spark):
     chance = random.Random(1)
     rows = [(min(2048, int(chance.lognormvariate(6, 1.2)) + 1), n % 7, "own", "own") for n in range(6000)]
-    placed = pack_pieces(literal_table(spark, rows, "length long, row long, pool string, offset string"), pool_size=1500)
+    pieces = literal_table(spark, rows, "length long, row long, pool string, offset string")
+    placed = pack_pieces(pieces, pool_size=1500)
     assert placed.columns == ["length", "row", "pool", "offset", "sequence_id"]
     assert_same_rows(placed.select("length", "row", "pool").collect(), [row[:3] for row in rows])
     sequences = sequences_of(placed.collect())

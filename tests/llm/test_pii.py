@@ -38,7 +38,8 @@ def spans_of(spark, texts) -> list[list]:
 
 
 def test_certain_spans_equal_a_plain_search(spark):
-    parts = ["a@b.c", "_", "@", ".", "1.", "255.", "256", "000", "4111 1111", "11111111", "+1", " ", "-", "(55)", "😀", "x"]
+    numbers = ["1.", "255.", "256", "000", "4111 1111", "11111111", "+1"]
+    parts = ["a@b.c", "_", "@", ".", *numbers, " ", "-", "(55)", "😀", "x"]
     rows = [*enumerate([*jumbles(2, parts, 2000), "é a@b.cd 1.2.3.4 " * 10_000]), *odd_rows()]
     found = find_personal_data(documents(spark, rows)).collect()
     certain = [(row.doc_id, tuple((s.kind, s.start, s.end) for s in row.spans if s.certain)) for row in found]

@@ -34,7 +34,7 @@ def base_counts(text: str | None) -> tuple:
 
 
 def test_measurements_equal_a_plain_count(spark):
-    parts = ["a b c d ", "a a a a ", "\n", "\r\n", "#<", "😀", " ", "\x0b", "e\n"]
+    parts = ["a b c d ", "a a a a ", "\n", "\r\n", "#<", "😀", "\u00a0", "\x0b", "e\n"]
     rows = [*enumerate([*jumbles(3, parts, 400), "a " * 9, "a " * 8, "ab " * 100_000]), *odd_rows()]
     ledger = quality.rule_ledger(documents(spark, rows))
     measured = ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -50,7 +50,8 @@ def test_each_rule_sets_its_own_bit(spark):
 
 def test_policies_and_ablations_need_only_the_ledger(spark):
     few, shouting, bullets = (quality.BITS[rule] for rule in ("too_few_words", "shouting", "bullet_list"))
-    entries = [(0, 50), (few, 5), (few | shouting, 7), (shouting, 30), (shouting, 40), (bullets | few, 3), (bullets, 60)]
+    failures = [0, few, few | shouting, shouting, shouting, bullets | few, bullets]
+    entries = list(zip(failures, [50, 5, 7, 30, 40, 3, 60]))
     ledger = spark.createDataFrame(entries, "failures long, n_words long")
     policies = (quality.MINIMAL, quality.STANDARD, quality.STRICT)
     assert [quality.apply_policy(ledger, policy).filter("kept").count() for policy in policies] == [4, 2, 1]
@@ -69,6 +70,7 @@ def test_the_filter_keeps_passing_rows_as_they_are(spark):
 
 def test_an_empty_table_and_an_unknown_rule(spark):
     nothing = documents(spark, [])
-    assert quality.keep_passing(nothing).collect() == quality.rule_ablations(quality.rule_ledger(nothing)).collect() == []
+    assert quality.keep_passing(nothing).collect() == []
+    assert quality.rule_ablations(quality.rule_ledger(nothing)).collect() == []
     with pytest.raises(ValueError, match="no_such_rule"):
         quality.Policy("own-1", ("no_such_rule",))

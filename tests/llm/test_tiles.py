@@ -10,7 +10,11 @@ from tests.llm.corpus import assert_same_rows
 @pytest.mark.parametrize("among_probes", [True, False])
 def test_each_pair_meets_once_and_no_tile_holds_a_large_group(spark, among_probes):
     shapes = [(1, 0), (0, 5), (2, 0), (1, 1), (2, 3), (1, 150), (60, 0), (40, 1), (40, 70)]
-    members = [(group, n, 1, n < probes) for group, (probes, others) in enumerate(shapes) for n in range(probes + others)]
+    members = [
+        (group, node, 1, node < probes)
+        for group, (probes, others) in enumerate(shapes)
+        for node in range(probes + others)
+    ]
     table = spark.createDataFrame(members, "group long, node long, weight int, probe boolean")
     seats = pa.concat_batches(tile_seats(table, 8, among_probes).orderBy(*TILE, "node").toArrow().to_batches())
 
