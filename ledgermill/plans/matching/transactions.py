@@ -9,11 +9,11 @@ from ledgermill.functions.dates import month_of, parse_day
 from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.frames import stack
 from ledgermill.operators.joins import Condition, join_tables
-from ledgermill.operators.pruning import screened_by
+from ledgermill.operators.pruning import screened_by, split_by_keys
 from ledgermill.operators.sizing import with_known_size
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.extracts import in_extract_months
-from ledgermill.plans.ledger import Ledger, clean_ledger, dated, with_month
+from ledgermill.plans.ledger import clean_ledger, dated, with_month
 from ledgermill.sources.bank import Bank
 from ledgermill.workspace import materialize, run_together
 
@@ -63,13 +63,17 @@ def transactions_with_month_end_account(spark: SparkSession, data_dir: str) -> D
 
 
 def transactions_before_join_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions dated before their customer joined the bank, and by how many days."""
+    """Transactions dated before their customer joined the bank, and by how many days.
+
+    Each account's first date tells whether it has any, so only those accounts' transactions are shuffled.
+    """
     transactions, accounts, customers = clean_ledger(spark, data_dir)
-    paired = Ledger(
-        dated(transactions).selectExpr("transaction_id", "account_id", "day AS transaction_date"),
-        accounts.select("account_id", "customer_id"),
-        customers.select("customer_id", parse_day("join_date").alias("join_date")),
-    ).paired()
+    booked = dated(transactions).selectExpr("transaction_id", "account_id", "day AS transaction_date")
+    join_dates = customers.select("customer_id", parse_day("join_date").alias("join_date"))
+    owners = skew_join(accounts.select("account_id", "customer_id"), join_dates, "customer_id", hot_right=True)
+    first_dates = booked.groupBy("account_id").agg(F.min("transaction_date").alias("first_date"))
+    early = materialize(owners.join(materialize(first_dates), "account_id").filter("first_date < join_date"))
+    paired = skew_join(split_by_keys(booked, early, ["account_id"])[0], early, "account_id", hot_right=True)
     return (
         paired.filter("transaction_date < join_date")
         .select("transaction_id", "account_id", "customer_id", "transaction_date", "join_date")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from ledgermill.functions.columns import computed_once
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, has_type
 from ledgermill.operators.cleaning import is_complete
+from ledgermill.operators.pruning import split_by_keys
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import clean_ledger, clean_transactions, raw_ledger, with_month
+from ledgermill.workspace import materialize
 
 _SPACE_AND_NO_BREAK_SPACE = " \N{NO-BREAK SPACE}"
 
@@ -37,11 +39,16 @@ def report_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete transactions that don't pair, with the ``reason`` ``no_account`` or ``no_customer``."""
-    ledger = clean_ledger(spark, data_dir)
-    traced = ledger.with_owners(ledger.transactions, keep_unpaired=True, hot_accounts=True)
+    """The complete transactions that don't pair, with the ``reason`` ``no_account`` or ``no_customer``.
+
+    The accounts at fault are found first, from the ids alone, so that only their transactions are shuffled.
+    """
+    raw = raw_ledger(spark, data_dir)
+    ledger = raw.cleaned()
+    traced = ledger.with_owners(raw.transactions.select("account_id").distinct(), keep_unpaired=True)
     reason = F.when(F.isnull("copies"), "no_account").when(F.col("copies") == 0, "no_customer")
-    return traced.withColumn("reason", reason).filter("reason IS NOT NULL").drop("copies")
+    at_fault = materialize(traced.select("account_id", reason.alias("reason")).dropna())
+    return skew_join(split_by_keys(ledger.transactions, at_fault, ["account_id"])[0], at_fault, "account_id")
 
 
 def unreported_transaction_types(spark: SparkSession, data_dir: str) -> DataFrame:
