@@ -6,19 +6,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgermill.functions.columns import as_column
+from ledgermill.functions.columns import any_of, as_column
 
 # The RFC 4180 grammar. Possessive quantifiers keep matching linear, and off the stack, on long lines.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_PLAIN_RECORD = r'\A[^"\r\n]*+\z'
 
 
 def split_fields(line: Column | str) -> Column:
     """The line's fields as they are written, or null if the line isn't one RFC 4180 record."""
     line = as_column(line)
     by_grammar = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.rlike(_PLAIN_RECORD), F.split(line, ",")).when(line.rlike(_RECORD), by_grammar)
+    is_plain = ~any_of(map(line.contains, '"\r\n'))
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_RECORD), by_grammar)
 
 
 def unquote(field: Column) -> Column:

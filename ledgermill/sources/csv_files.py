@@ -44,9 +44,11 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, max_record_line
         numbered = _numbered_lines(lines.filter(F.col("file").isin(knotty)), is_header)
         records = records.union(_records_of(numbered, schema, max_record_lines))
 
+    # In one step, the generated code would be too long for the JVM to compile, and run several times slower.
     split = records.filter(_has_text()).select(computed_once(_fields(F.col("line"))).alias("fields"))
-    usable = F.when(F.size("fields") <= len(schema), F.col("fields"))
-    return split.select(F.inline(F.array(F.struct(*_cells(usable, schema)))))
+    texts = F.when(F.size("fields") <= len(schema), _texts(F.col("fields"), schema))
+    unquoted = split.select(computed_once(texts).alias("texts"))
+    return unquoted.select(F.inline(F.array(F.struct(*_cells(F.col("texts"), schema)))))
 
 
 def _has_text() -> Column:
@@ -57,12 +59,16 @@ def _fields(record: Column) -> Column:
     return split_fields(F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record))
 
 
-def _cells(fields: Column, schema: StructType) -> list[Column]:
+def _texts(fields: Column, schema: StructType) -> Column:
+    return F.array(*(unquote(F.get(fields, position)) for position in range(len(schema))))
+
+
+def _cells(texts: Column, schema: StructType) -> list[Column]:
     def cell(text: Column, column: StructField) -> Column:
         is_value = text.rlike(_REAL_NUMBER) if column.dataType in (DoubleType(), FloatType()) else text != ""
         return F.when(is_value, text.try_cast(column.dataType)).alias(column.name)
 
-    return [cell(unquote(F.get(fields, position)), column) for position, column in enumerate(schema)]
+    return [cell(F.get(texts, position), column) for position, column in enumerate(schema)]
 
 
 def _files_needing_line_numbers(lines: DataFrame, is_header: Column, schema: StructType) -> list[str]:
@@ -99,7 +105,7 @@ def _numbered_lines(lines: DataFrame, is_header: Column) -> DataFrame:
     shifted = splits.withColumn("shift", F.sum("lines").over(in_file.orderBy("split")) - F.col("last"))
     top = F.min(F.col("header") + F.col("shift")).over(in_file)
     shifts = shifted.select("file", "split", "shift", top.alias("top"))
-    placed = skew_join(stored, materialize(shifts), ["file", "split"], hot_left=False)
+    placed = stored.join(shifts, ["file", "split"])
     return placed.filter("id + shift > top").selectExpr("file", "id + shift AS number", "line")
 
 
@@ -149,6 +155,7 @@ def _is_unmistakable_record(line: Column, schema: StructType) -> Column:
         return F.lit(False)
 
     def is_complete(fields: Column) -> Column:
-        return (F.size(fields) == len(schema)) & all_of(cell.isNotNull() for cell in _cells(fields, schema))
+        cells = _cells(_texts(fields, schema), schema)
+        return (F.size(fields) == len(schema)) & all_of(cell.isNotNull() for cell in cells)
 
     return F.exists(F.array(_fields(line)), is_complete)

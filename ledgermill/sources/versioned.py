@@ -55,7 +55,7 @@ class VersionedTable:
 
     ``layout`` is a SQL expression that gives each row its partition, as a number, a date or a month. The first
     commit fixes it. With ``statistics``, each commit also records every column's minimum, maximum and null count.
-    That slows a write by about a third, so it is meant for published tables rather than for working ones.
+    That slows a write by about a third, so it is off by default.
     """
 
     def __init__(self, spark: SparkSession, path: str, *, layout: str | None = None, statistics: bool = False):
