@@ -27,7 +27,7 @@ from ledgermill.workspace import materialize_step, numbered
 
 # Sums of floats may fall this far short of a similarity that is exactly the threshold.
 _ROUNDING = 1e-9
-_TEXTS_PER_BLOCK = 256
+_TEXTS_PER_BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     keepers = _classes(docs, resemblance).filter("kept").select(F.struct("digest", "doc_id").alias("key"))
     key = F.struct(digest_of(text_or_empty()).alias("digest"), F.col("doc_id").cast("long").alias("doc_id"))
     distinct = docs.select(key.alias("key"), F.struct("*").alias("doc")).dropDuplicates(["key"])
-    return distinct.join(materialize_step(keepers), "key", "left_semi").select("doc.*")
+    return distinct.join(keepers, "key", "left_semi").select("doc.*")
 
 
 def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -115,7 +115,7 @@ def _components(texts: DataFrame, nodes: DataFrame, resemblance: Resemblance) ->
     """The ``component`` of each ``node`` that has a link."""
     banded = nodes.select("node", "weight", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    members = materialize_step(skew_join(banded, materialize_step(buckets.filter("size > 1")), "bucket"))
+    members = materialize_step(skew_join(banded, buckets.filter("size > 1"), "bucket"))
     wanted = nodes.join(members.select("node").distinct(), "node")
     candidates = materialize_step(texts.join(wanted, "digest").select("node", "bands", "text").distinct())
 
