@@ -108,6 +108,7 @@ def _added_up(terms: DataFrame) -> DataFrame:
 
 def _balances(terms: DataFrame) -> DataFrame:
     """Each account's balance and its ``terms``: one, plus one for each outsized value that still stands."""
+    # An account whose only term is outsized must not vanish when that term is cancelled.
     with_zero = stack([terms, terms.filter("outsized IS NOT NULL").select("account_id")])
     total = F.zeroifnull(F.sum("exact").cast("double")) + F.zeroifnull(F.sum(F.col("outsized") * F.col("times")))
     kept = F.collect_list(F.struct("outsized", "exact", "times"))

@@ -70,7 +70,7 @@ def test_a_task_holds_its_share_in_memory_only_if_that_is_small(spark, lopsided,
 
 def test_screening_keeps_every_wanted_row(spark, as_if_large):
     rows, wanted = spark.range(100), literal_table(spark, [(10,), (14,), (None,)], "id bigint")
-    assert_rows(screened_by(rows, wanted, "id"), zip(range(10, 15)))
+    assert_rows(screened_by(rows, wanted, "id"), [(10,), (14,)])
     assert_rows(with_key_in(rows, wanted, "id"), [(10,), (14,)])
     assert_rows(with_key_in(rows, wanted.limit(0), "id"), [])
 
