@@ -146,7 +146,7 @@ def measurements(text: Column) -> Column:
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """Only texts in which some window repeats, which a hash set tells, have their windows sorted."""
+    """Only texts in which the hash of some window repeats have their windows spelt out and sorted."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -158,11 +158,25 @@ def _words_in_repeated_windows(words: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(windows: Column) -> Column:
-        entries = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(let(F.sort_array(entries), repeated_starts), covered))
+    def entry(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW))
+        return F.struct(window.alias("window"), start.alias("start"))
 
-    firsts = F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1))
-    windows = F.transform(firsts, lambda first: F.concat_ws(" ", F.slice(words, first, REPEAT_WINDOW)))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    windows = F.size(words) - (REPEAT_WINDOW - 1)
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), windows), entry))
+    return (
+        F.when(windows < 2, 0)
+        .when(F.size(F.array_distinct(_window_hashes(words))) == windows, 0)
+        .otherwise(let(let(ordered, repeated_starts), covered))
+    )
+
+
+def _window_hashes(parts: Column, width: int = 1) -> Column:
+    """From ``parts`` that each stand for ``width`` words, a hash of every window, by doubling that width."""
+    step = min(width, REPEAT_WINDOW - width)
+
+    def widened(narrow: Column) -> Column:
+        heads, tails = F.slice(narrow, 1, F.size(narrow) - step), F.slice(narrow, step + 1, F.size(narrow))
+        return _window_hashes(F.zip_with(heads, tails, lambda head, tail: F.xxhash64(head, tail)), width + step)
+
+    return let(parts, widened) if step else parts
