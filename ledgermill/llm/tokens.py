@@ -1,7 +1,9 @@
 """Texts as token ids, cut into pieces that fit a training sequence."""
 
 import json
+import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,13 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ledgermill.llm.batches import binaries, flat_bytes, flat_lists, offsets_of, portions, ranges
 from ledgermill.llm.expressions import text_or_empty
 
 # The text that is encoded at a time, and the most that a Python worker remembers of words and their ids.
 PORTION_BYTES = 4 << 20
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -32,17 +35,23 @@ _IN_WIDE_SPACE = _byte_class(b"\x80\x81\x9a\xc2")
 
 
 class WordCachingEncoder:
-    """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``, but encodes each word only once.
+    """Gives exactly the ids of ``tokenizer.encode(text, add_special_tokens=False)``, but remembers common words.
 
     A byte-level tokenizer splits a text by a fixed pattern before it merges anything, so the text may be cut
-    wherever that pattern is sure to split. For any other tokenizer, each whole text counts as one word.
+    wherever that pattern is sure to split. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._may_cut = _splits_at_words(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        # A byte-level token is spelt with one character per byte.
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
     def _forget(self) -> None:
@@ -51,32 +60,43 @@ class WordCachingEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the offsets of the texts among them."""
+        if not self._may_cut:
+            return self._encode_each(texts)
         data, text_offsets = flat_bytes(texts)
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[text_offsets] = True
-        if self._may_cut:
-            is_border[_sure_splits(data)] = True
+        is_border[text_offsets] = is_border[_sure_splits(data)] = True
         borders = np.flatnonzero(is_border)
-        words = binaries(data, borders).dictionary_encode()
-        ids, word_offsets = flat_lists(self._ids_of(words.dictionary).take(words.indices))
+        ids, word_offsets = flat_lists(self._ids_of(binaries(data, borders).dictionary_encode()))
         return ids, word_offsets[np.searchsorted(borders, text_offsets)]
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
+    def _ids_of(self, words: pa.DictionaryArray) -> pa.Array:
+        """Most distinct words never come again, so only those that occur twice here are remembered."""
         if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        unknown = np.flatnonzero(places < 0)
+        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        unknown, occurrences = np.flatnonzero(places < 0), words.indices.to_numpy()
         places[unknown] = len(self._words) + np.arange(len(unknown))
-        new = words.take(unknown)
-        encoded = [self._tokenize(new.slice(at, _WORDS_PER_CALL)) for at in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
-        return self._ids.take(places)
+        new_words = words.dictionary.take(unknown)
+        new_ids = self._encode_chained(new_words)
+        found = pa.concat_arrays([self._ids, new_ids]).take(places[occurrences])
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_pylist()
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        is_common = np.bincount(occurrences)[unknown] > 1
+        self._words = pa.concat_arrays([self._words, new_words.filter(is_common)])
+        self._ids = pa.concat_arrays([self._ids, new_ids.filter(is_common)])
+        return found
+
+    def _encode_chained(self, words: pa.Array) -> pa.Array:
+        """A call costs more than a word does, so words are strung together where they are sure to be split again."""
+        data, offsets = flat_bytes(words)
+        is_cut = ~np.isin(offsets, _sure_splits(data))
+        is_cut[::_WORDS_PER_CALL] = True
+        ids, _ = self._encode_each(binaries(data, offsets[is_cut]))
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text])[0].ids, np.uint32) for text in texts.cast(pa.string()).to_pylist()]
+        return flat_lists(pa.array(ids, pa.list_(pa.uint32())))
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:
@@ -91,12 +111,15 @@ def _splits_at_words(definition: dict) -> bool:
     def is_uncut(added: dict) -> bool:
         content = np.frombuffer(added["content"].encode(), np.uint8)
         looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
-        return not looks_around and not (_BLANK | _PUNCTUATION)[content].any()
+        return added["content"].isascii() and not looks_around and not (_BLANK | _PUNCTUATION)[content].any()
 
     usual = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     splitter = definition["pre_tokenizer"] or {}
     is_usual = all(splitter.get(setting) == value for setting, value in usual.items())
-    return is_usual and definition["normalizer"] is None and all(map(is_uncut, definition["added_tokens"]))
+    model = definition["model"]
+    alters_text = definition["normalizer"] or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    has_all_bytes = model["type"] == "BPE" and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    return is_usual and has_all_bytes and not alters_text and all(map(is_uncut, definition["added_tokens"]))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str | Path, piece_tokens: int = 2048, end_id: int = 0) -> DataFrame:
