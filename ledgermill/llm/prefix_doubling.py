@@ -45,9 +45,10 @@ def tied_positions(stretches: DataFrame, depth: int, slot: int, max_seed_runs: i
     seed = min(SEED_BYTES, depth)
     ranks = _ranked(_seed_runs(stretches, seed, max_seed_runs), ["content"], partial(_equal_prefixes, seed))
     for offset in doubling_steps(seed, depth):
-        if ranks.isEmpty():
-            break
-        ranks = _ranked(_rank_pairs(ranks, offset, slot), ["diagonal", "first"], _equal_pairs)
+        pairs = materialize_step(_rank_pairs(ranks, offset, slot))
+        if pairs.isEmpty():
+            return pairs.select("position", "length")
+        ranks = _ranked(pairs, ["diagonal", "first"], _equal_pairs)
     return ranks.select("position", "length")
 
 
@@ -171,7 +172,7 @@ def _ranked(runs: DataFrame, key: Sequence[str], classes_of: Callable[[pa.Record
     ranks = _map_sorted(distinct.select("*", variant), ["bucket", *key], rank, schema)
     # Both sides come straight from a shuffle, so adaptive execution splits the runs of a common passage.
     joined = runs.select("bucket", variant, "position").join(materialize_step(ranks), ["bucket", "variant"])
-    return materialize_step(joined.selectExpr("position + skip AS position", "rank", "length"))
+    return joined.selectExpr("position + skip AS position", "rank", "length")
 
 
 def _map_sorted(
