@@ -33,7 +33,7 @@ def prose(seed: int, words: int, letters: str = "ghijklmnop") -> str:
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank and very long texts, null ids, a repeated row, and an id with two texts."""
-    texts = [None, "", " \n\t ", "x", "😀 ñ 漢字\u00a0\x00", prose(-1, 60_000)]
+    texts = [None, "", " \n\t ", "x", "😀 ñ 漢字\u00a0\x00", prose(9001, 60_000)]
     twice = (first_id + 10, prose(9002, 90))
     unnamed = [(None, prose(9003, 80)), (None, None)]
     return [*enumerate(texts, first_id), twice, twice, (first_id + 10, prose(9004, 70)), *unnamed]
