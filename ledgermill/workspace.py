@@ -16,7 +16,13 @@ from ledgermill.sources.filesystem import ScratchFolder
 
 T = TypeVar("T")
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held several times over outside the JVM's heap, where Spark can't spill it.
+ARROW_BATCH_BYTES = 4 << 20
+
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
+}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -77,14 +83,15 @@ def materialize(frame: DataFrame) -> DataFrame:
 def materialize_step(frame: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files at once, so that a chain of large steps needs the disk of one.
 
-    Spark otherwise keeps them until a garbage collection happens to find them unused.
+    Spark otherwise keeps them until a garbage collection happens to find them unused. Python code in the step gets
+    its rows in batches of about `ARROW_BATCH_BYTES` at most.
     """
     spark, view = frame.sparkSession, f"step_{uuid.uuid4().hex}"
     scratch = ScratchFolder(spark, shared_root(spark))
     frame.createGlobalTempView(view)
     try:
         database = spark.conf.get("spark.sql.globalTempDatabase")
-        own_session(spark, _FREE_SHUFFLE_FILES).table(f"{database}.{view}").write.parquet(scratch.path)
+        own_session(spark, _STEP_SETTINGS).table(f"{database}.{view}").write.parquet(scratch.path)
     finally:
         spark.catalog.dropGlobalTempView(view)
     scratch.remove_on_exit()
@@ -93,7 +100,7 @@ def materialize_step(frame: DataFrame) -> DataFrame:
 
 def numbered(frame: DataFrame, name: str) -> DataFrame:
     """Store ``frame`` with a number ``name`` that tells all its rows apart, equal ones too, and never changes."""
-    return materialize(frame.withColumn(name, F.monotonically_increasing_id()))
+    return materialize_step(frame.withColumn(name, F.monotonically_increasing_id()))
 
 
 @contextmanager

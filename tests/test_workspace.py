@@ -2,9 +2,19 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pytest
 
-from ledgermill.workspace import materialize, materialize_step, own_session, run_together, scratch_tables, shared_root
+from ledgermill.workspace import (
+    ARROW_BATCH_BYTES,
+    materialize,
+    materialize_step,
+    numbered,
+    own_session,
+    run_together,
+    scratch_tables,
+    shared_root,
+)
 
 
 def files_of(frame) -> list[Path]:
@@ -34,6 +44,17 @@ def test_a_stored_step_leaves_no_view_behind(spark):
     assert spark.sql("SHOW VIEWS IN global_temp").isEmpty()
 
 
+def test_python_gets_long_rows_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(200, numPartitions=1).selectExpr("rpad(string(id), 100000, 'x') AS text")
+    batches = numbered(texts.mapInArrow(sizes, "rows long, size long"), "number").collect()
+    assert sum(batch.rows for batch in batches) == 200
+    assert max(batch.size for batch in batches) < 1.1 * ARROW_BATCH_BYTES
+    assert len({batch.number for batch in batches}) == len(batches)
+
+
 def test_a_block_removes_its_own_scratch_tables_only(spark):
     other = materialize(spark.range(3))
     with scratch_tables(spark) as store:
