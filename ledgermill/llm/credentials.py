@@ -27,6 +27,8 @@ PLACEHOLDER = "[REDACTED]"
 _ASSIGNED = r"""["']?\x20*+[:=]\x20*+["']?"""
 _SECRET_ASSIGNMENT = rf"(?i)(password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)"
 _VALUE = r"""[^\s"',;<>]"""
+# An empty line, a [section] heading, a --- line or a code fence.
+_BORDER_LINE = r"\n[\t\x20]*+(?:\[[\w\x20.-]++\]|---|```\w*+)?[\t\r\x20]*+(?=\n)"
 # Each scope is moved this far from the one before it, which is more than any text is long.
 _SCOPE_DISTANCE = 1 << 32
 
@@ -85,8 +87,7 @@ PARTS = (
         pattern=rf"(?i)(?:host(?:name)?|server|endpoint){_ASSIGNED}[a-z0-9]{_VALUE}++",
         needs=(":", "="),
     ),
-    # An empty line, a [section] heading, a --- line or a code fence.
-    Part(kind="border", role=BORDER, pattern=r"\n[\t\x20]*+(?:\[[\w\x20.-]++\]|---|```\w*+)?[\t\r\x20]*+(?=\n)"),
+    Part(kind="border", role=BORDER, pattern=f"{_BORDER_LINE}(?:{_BORDER_LINE})*+"),
 )
 
 

@@ -60,6 +60,11 @@ def test_parts_pair_only_within_a_scope_and_the_gap(spark):
     assert kinds_found(spark, texts, max_gap=20) == [[]] * 6 + [["login", "password"]] * 2
 
 
+def test_a_million_empty_lines_are_one_border(spark):
+    texts = ["user=alice" + "\n" * 1_000_000 + "---\n\n[other]\npwd=hunter2\nhost=db.example.com"]
+    assert kinds_found(spark, texts, max_gap=2_000_000) == [["password", "host"]]
+
+
 def test_a_text_full_of_parts_is_linked_without_listing_pairs(spark):
     assert kinds_found(spark, ["user=alice pwd=hunter2 " * 20_000]) == [["login", "password"] * 20_000]
 
