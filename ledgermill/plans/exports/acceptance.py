@@ -12,6 +12,7 @@ from ledgermill.operators.cleaning import drop_incomplete, missing_to_null
 from ledgermill.operators.compare import require_columns, require_rows, require_same_rows
 from ledgermill.operators.frames import stack
 from ledgermill.operators.joins import join_tables
+from ledgermill.operators.sizing import spread
 from ledgermill.plans.ledger import clean_transactions, convert_dates, dated, is_dated_before
 from ledgermill.sources.bank import Bank
 from ledgermill.sources.formats import FILE_FORMATS, SAVE_MODES, check_format, publish, read_table, write_table
@@ -40,7 +41,7 @@ def verified_account_join_export(
         require_rows(as_stored, table)
 
     joined = join_tables(
-        drop_incomplete(bank.transactions),
+        spread(drop_incomplete(bank.transactions), "transaction_id"),
         drop_incomplete(bank.accounts),
         [("account_id", "==", "account_id")],
         child_columns=["customer_id", "account_type", "balance"],
