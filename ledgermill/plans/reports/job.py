@@ -7,6 +7,7 @@ them down to a summary from which five of the reports follow. The second classif
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from ledgermill.plans.ledger import SUMS, Ledger, convert_dates, log_cleaning, t
 from ledgermill.plans.reports import classes, monthly
 from ledgermill.sources.datasets import Outcome, RunFailed, attempt_each, read_dataset, write_reports
 from ledgermill.sources.formats import require_support
-from ledgermill.workspace import materialize
+from ledgermill.workspace import materialize, run_together
 
 logger = logging.getLogger(__name__)
 
@@ -78,9 +79,10 @@ def run_report_job(spark: SparkSession, config: JobConfig) -> JobResult:
     per_day = summary.filter("classifies IS NOT NULL").withColumnRenamed("transaction_count", "number_of_transactions")
 
     largest = per_day.groupBy("classifies").agg(F.max("largest_amount").alias("max_trans_amount"))
-    largest.orderBy("max_trans_amount").show()
+    show_largest = largest.orderBy("max_trans_amount").show
+    paired_reports, _ = run_together(spark, [partial(monthly.paired_reports, ledger, per_month), show_largest])
     reports = {
-        **monthly.paired_reports(ledger, per_month),
+        **paired_reports,
         classes.CLASSIFIED_TABLE: classes.classify(ledger.transactions, config.classes),
         classes.WEEKLY_TABLE: classes.weekly_counts(per_day),
     }

@@ -104,7 +104,7 @@ def _numbered_lines(lines: DataFrame, is_header: Column) -> DataFrame:
     in_file = Window.partitionBy("file")
     shifted = splits.withColumn("shift", F.sum("lines").over(in_file.orderBy("split")) - F.col("last"))
     top = F.min(F.col("header") + F.col("shift")).over(in_file)
-    shifts = shifted.select("file", "split", "shift", top.alias("top"))
+    shifts = materialize(shifted.select("file", "split", "shift", top.alias("top")))
     placed = stored.join(shifts, ["file", "split"])
     return placed.filter("id + shift > top").selectExpr("file", "id + shift AS number", "line")
 
