@@ -71,7 +71,8 @@ def run_report_job(spark: SparkSession, config: JobConfig) -> JobResult:
     """
     require_support(spark, config.target.format)
     logger.info("report job started on %s", config.source.folder)
-    outcomes = attempt_each(spark, "read", schemas.DATASETS, lambda name: _load(spark, config, name))
+    sources = _checked_datasets(spark, config.source)
+    outcomes = attempt_each(spark, "read", sources, lambda name: _load(sources[name], name, config.classes))
     loaded = {outcome.name: outcome.result for outcome in outcomes}
     ledger = Ledger(loaded["transactions"].rows, loaded["accounts"].stored, loaded["customers"].stored)
     summary = loaded["transactions"].stored
@@ -126,6 +127,25 @@ def _all_outcomes(run: Callable[[], list[Outcome]]) -> list[Outcome]:
         return failure.outcomes
 
 
+def _checked_datasets(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The scans of all datasets, once each has passed its checks, so that a refused run sums up and stores nothing.
+
+    Beside a refused dataset the others are still read through, so that the refusal names a damaged one too.
+    """
+    checks = _all_outcomes(lambda: attempt_each(spark, "read", schemas.DATASETS, partial(read_dataset, spark, source)))
+    passed = {check.name: check.result for check in checks if not check.error}
+    if len(passed) == len(checks):
+        return passed
+
+    def count_rows(name: str) -> int:
+        counts = cleaning_counts(passed[name]).first().asDict()
+        log_cleaning(name, counts)
+        return counts["input_rows"]
+
+    reads = {read.name: read for read in _all_outcomes(lambda: attempt_each(spark, "read", passed, count_rows))}
+    raise RunFailed([reads.get(check.name, check) for check in checks])
+
+
 class _Loaded(NamedTuple):
     """A dataset after its first pass: its complete rows, what the pass stored of them, and how many it dropped."""
 
@@ -134,12 +154,11 @@ class _Loaded(NamedTuple):
     dropped_rows: int
 
 
-def _load(spark: SparkSession, config: JobConfig, name: str) -> _Loaded:
+def _load(source: DataFrame, name: str, borders: ClassBorders) -> _Loaded:
     """Read one dataset in full. Accounts and customers are stored as they are, transactions as a summary."""
-    source = read_dataset(spark, config.source, name)
     cleaning = ObservedCleaning(source)
     kept = cleaning.kept
-    stored = materialize(_summarize(kept, config.classes) if name == "transactions" else convert_dates(kept))
+    stored = materialize(_summarize(kept, borders) if name == "transactions" else convert_dates(kept))
     counts = cleaning.counts()
     log_cleaning(name, counts)
     return _Loaded(drop_incomplete(source), stored, counts["dropped_rows"])

@@ -98,15 +98,22 @@ def read_if_present(spark: SparkSession, path: str, schema: StructType) -> DataF
     return read_table(spark, path, "parquet", schema).select(*schema.names)
 
 
-def write_table(rows: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite") -> None:
-    """Write a table. In the mode ``errorifexists``, an existing one raises `TableExists`."""
+def write_table(
+    rows: DataFrame, path: str, table_format: str = "parquet", mode: str = "overwrite", **options: str | int
+) -> None:
+    """Write a table. In the mode ``errorifexists``, an existing one raises `TableExists`.
+
+    ``options``, such as ``compression``, go to Spark's writer. A versioned table takes none.
+    """
     mode = check_save_mode(mode)
     require_support(rows.sparkSession, table_format)
     if table_format == "versioned":
+        if options:
+            raise ValueError(f"the format 'versioned' takes no options, but got {', '.join(options)}")
         VersionedTable(rows.sparkSession, path).write(rows, mode)
         return
     try:
-        rows.write.format(table_format).mode(mode).options(**_WRITE_OPTIONS.get(table_format, {})).save(path)
+        rows.write.format(table_format).mode(mode).options(**_WRITE_OPTIONS.get(table_format, {}) | options).save(path)
     except AnalysisException as error:
         if error.getCondition() in ("PATH_ALREADY_EXISTS", "DELTA_PATH_EXISTS"):
             raise TableExists(path) from error

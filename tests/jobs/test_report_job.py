@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgermill import schemas
+from ledgermill import schemas, workspace
 from ledgermill.config import JobConfig, Source, Target
 from ledgermill.functions.money import ClassBorders
 from ledgermill.plans.ledger import raw_ledger
@@ -108,6 +108,18 @@ def test_a_renamed_column_is_refused_by_name_before_any_write(spark, tmp_path, o
     assert not (tmp_path / "out").exists()
 
 
+def test_a_refused_run_stores_nothing_and_still_names_a_damaged_source(spark, tmp_path, odd_bank, monkeypatch):
+    tables, scratch = raw_ledger(spark, odd_bank), tmp_path / "scratch"
+    write_table(tables.transactions, str(tmp_path / "transactions"))
+    # Made-up damage that the names of the columns don't reveal: balances stored as text.
+    write_table(tables.accounts.withColumn("balance", F.lit("unknown")), str(tmp_path / "accounts"))
+    write_table(tables.customers.drop("join_date"), str(tmp_path / "customers"))
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(scratch))
+    with pytest.raises(RunFailed, match="^could not read accounts.*could not read customers"):
+        run_report_job(spark, JobConfig(Source(str(tmp_path), "parquet"), Target(str(tmp_path / "out"))))
+    assert not scratch.exists()
+
+
 def test_an_empty_source_gives_empty_reports_unless_it_is_to_be_refused(spark, tmp_path):
     folder = write_sources(tmp_path / "in", transactions=",".join(schemas.TRANSACTIONS.names))
     target = Target(str(tmp_path / "out"))
