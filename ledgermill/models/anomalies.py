@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.dates import parse_day
 from ledgermill.functions.money import is_finite, log_size, to_cents
 from ledgermill.operators.frames import stack
-from ledgermill.operators.running import running_totals
+from ledgermill.operators.ranking import rank_descending
 from ledgermill.operators.sizing import with_known_size
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import Ledger, clean_ledger
@@ -44,12 +44,12 @@ def unusual_transaction_scores(spark: SparkSession, data_dir: str, review_from:
     ledger = clean_ledger(spark, data_dir)
     size, negative = log_size("amount"), (F.col("amount") < 0).cast("double")
     traits = dict(zip(_TRAITS, (size, size * size, negative, 1 - negative)))
-    finite = ledger.transactions.filter(is_finite("amount")).withColumns(traits)
-    habits = materialize(_account_habits(Ledger(finite, ledger.accounts, ledger.customers)))
+    finite = ledger.transactions.filter(is_finite("amount"))
+    habits = materialize(_account_habits(Ledger(finite.withColumns(traits), ledger.accounts, ledger.customers)))
     baselines = skew_join(habits, with_known_size(_peer_habits(habits)), _PEERS, null_safe=True)
 
     def usual(trait: str) -> Column:
-        of_the_others = F.col(f"{trait}_sum") - F.col(trait)
+        of_the_others = F.col(f"{trait}_sum") - traits[trait]
         return (of_the_others + PEER_WEIGHT * F.col(f"peer_{trait}")) / (F.col("number") - 1 + PEER_WEIGHT)
 
     sign_share = F.when(F.col("amount") < 0, usual("negative")).otherwise(usual("non_negative"))
@@ -57,13 +57,25 @@ def unusual_transaction_scores(spark: SparkSession, data_dir: str, review_from:
         *ledger.transactions.columns,
         to_cents(F.expm1(usual("size"))).alias("usual_amount"),
         _deviation(size, usual("size"), usual("square")).alias("account_deviation"),
-        _deviation(size, F.col("peer_size"), F.col("peer_square")).alias("peer_deviation"),
+        "peer_size",
+        "peer_square",
         F.sqrt(F.greatest(-2 * F.log(2 * sign_share), F.lit(0.0))).alias("sign_deviation"),
     )
-    by_size = OWN_SHARE * F.abs("account_deviation") + (1 - OWN_SHARE) * F.abs("peer_deviation")
-    infinite = ledger.transactions.filter(~is_finite("amount")).withColumn("score", F.lit(math.inf))
-    scored = materialize(stack([deviations.withColumn("score", by_size + F.col("sign_deviation")), infinite]))
-    return _ranked(scored).withColumn("needs_review", F.col("score") >= review_from)
+    # Fractions that differ from row to row hardly compress, so those that follow from other columns aren't carried.
+    stored = materialize(stack([deviations, ledger.transactions.filter(~is_finite("amount"))]), compression="zstd")
+    peer_deviation = _deviation(size, F.col("peer_size"), F.col("peer_square"))
+    by_size = OWN_SHARE * F.abs("account_deviation") + (1 - OWN_SHARE) * F.abs(peer_deviation)
+    score = F.when(is_finite("amount"), by_size + F.col("sign_deviation")).otherwise(math.inf)
+    return rank_descending(stored, score, "review_rank").select(
+        *ledger.transactions.columns,
+        "usual_amount",
+        "account_deviation",
+        peer_deviation.alias("peer_deviation"),
+        "sign_deviation",
+        score.alias("score"),
+        "review_rank",
+        (score >= review_from).alias("needs_review"),
+    )
 
 
 def _account_habits(ledger: Ledger) -> DataFrame:
@@ -87,11 +99,3 @@ def _peer_habits(habits: DataFrame) -> DataFrame:
 
 def _deviation(size: Column, mean: Column, mean_square: Column) -> Column:
     return (size - mean) / F.sqrt(F.greatest(mean_square - mean * mean, F.lit(MIN_SPREAD**2)))
-
-
-def _ranked(scored: DataFrame) -> DataFrame:
-    """Equal scores are counted first, so that no number of ties can overfill a range of the ranking."""
-    counts = materialize(scored.groupBy("score").count())
-    reached = running_totals(counts, [F.desc("score")], reached=F.col("count"))
-    ranks = reached.selectExpr("score", "reached - count + 1 AS review_rank")
-    return skew_join(scored, ranks, "score", right_bound=counts)
