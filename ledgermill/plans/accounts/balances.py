@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgermill.functions.dates import month_of
 from ledgermill.functions.money import DEPOSIT, WITHDRAWAL, balance_effect, to_cents
 from ledgermill.operators.frames import stack
+from ledgermill.operators.sizing import partitions_for
 from ledgermill.operators.skew import skew_join
 from ledgermill.plans.ledger import Ledger, agreed_balances, clean_ledger, dated
 from ledgermill.sources.bank import Bank
@@ -34,8 +35,8 @@ def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     for minimum-balance fees. A balance is carried through months without flows, before the first and after
     the last flow too. No row per day is needed: a flow on the nth is absent from n - 1 closings.
     """
-    ledger = clean_ledger(spark, data_dir)
-    periods = Bank(spark, data_dir).periods.filter("period_kind = 'month'")
+    bank, ledger = Bank(spark, data_dir), clean_ledger(spark, data_dir)
+    periods = bank.periods.filter("period_kind = 'month'")
     month_ends = periods.agg(F.collect_set(F.last_day("start_date"))).scalar()
     flows = (
         dated(ledger.of_type(DEPOSIT, WITHDRAWAL))
@@ -46,9 +47,11 @@ def average_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     reported = agreed_balances(ledger.accounts).withColumn("month_ends", month_ends)
+    # The months of an account compress so well that Spark, going by bytes, would give a task millions of them.
+    most_rows = bank.accounts.count() * periods.count() + bank.transactions.count()
     months = (
         stack([flows, reported.select("account_id", "balance", F.explode("month_ends").alias("month_end"))])
-        .repartition("account_id")
+        .repartition(partitions_for(spark, most_rows), "account_id")
         .groupBy("account_id", "month_end")
         .agg(F.max("balance").alias("balance"), *(F.zeroifnull(F.sum(n)).alias(n) for n in ("flow", "absent_flow")))
     )

@@ -1,10 +1,14 @@
 """The physical plans have the shape that makes them work on large tables."""
 
 import re
+from collections import Counter
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgermill.plans.accounts.balances import overdraft_episodes
+from ledgermill.operators import sizing
+from ledgermill.plans.accounts.balances import average_daily_balances, overdraft_episodes
 from ledgermill.plans.ledger import clean_ledger
 from ledgermill.plans.matching.transactions import feed_rows_already_booked, transactions_with_month_end_account
 from ledgermill.plans.quality.duplicates import probable_duplicate_customers
@@ -14,7 +18,7 @@ from ledgermill.plans.reports.classes import class_counts_with_gaps, largest_tra
 from ledgermill.plans.reports.management import top_customers_per_month
 from ledgermill.plans.reports.monthly import enriched_transactions, withdrawal_report
 from ledgermill.sources.formats import publish
-from tests.support import plan_of
+from tests.support import plan_of, rows_of, write_bank
 
 
 def steps_of(frame) -> list[str]:
@@ -73,3 +77,17 @@ def test_windows_per_account_reuse_the_partitioning_of_the_join(spark, odd_bank,
 )
 def test_range_or_and_fuzzy_matches_are_equi_joins(spark, odd_bank, as_if_large, job):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(steps_of(job(spark, odd_bank)))
+
+
+@pytest.mark.parametrize("accounts", [500, 2000])
+def test_more_accounts_mean_more_tasks_for_their_months_and_not_larger_ones(spark, tmp_path, monkeypatch, accounts):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    data_dir = write_bank(
+        tmp_path,
+        bank_transactions=[(number, f"a{number}", "2023-12-05", 1.0, "deposit") for number in range(accounts)],
+        bank_accounts=[(f"a{number}", "c", "checking", 5.0) for number in range(accounts)],
+        reporting_periods=[(month, "month", date(2024, month, 1), None) for month in range(1, 13)],
+    )
+    rows = rows_of(average_daily_balances(spark, data_dir).withColumn("task", F.spark_partition_id()))
+    assert Counter(row[2:5] for row in rows) == {(5.0, 5.0, 5.0): 12 * accounts}
+    assert max(Counter(row[-1] for row in rows).values()) <= 1500
