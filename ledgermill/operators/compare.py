@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgermill.functions.columns import as_column, quoted
+from ledgermill.operators.frames import stack
+from ledgermill.operators.sizing import is_small, partitions_for
+from ledgermill.operators.skew import hot_keys, key_hash
 
 
 class CheckFailed(Exception):
@@ -14,13 +17,20 @@ class CheckFailed(Exception):
 
 
 def multiset_difference(
-    left: DataFrame, right: DataFrame, count_names: tuple[str, str] = ("left_count", "right_count")
+    left: DataFrame,
+    right: DataFrame,
+    count_names: tuple[str, str] = ("left_count", "right_count"),
+    *,
+    mostly_distinct: bool = False,
 ) -> DataFrame:
     """The rows that occur a different number of times in two tables, with both numbers.
 
     Columns pair up by name, null equals null, and values of different types compare by value: the
     text ``2024-07-05`` equals the timestamp at that midnight. Both directions take one shuffle, before
     which the copies of a row are already added up.
+
+    If rows are ``mostly_distinct``, adding them up first saves nothing and makes each task hold all that it reads.
+    The tables are then counted, and dealt to as many tasks as their size calls for. This never changes the result.
     """
     if sorted(left.columns) != sorted(right.columns):
         raise CheckFailed(f"can't compare columns {left.columns} with {right.columns}")
@@ -29,13 +39,24 @@ def multiset_difference(
     both = left.withColumn("_is_left", F.lit(True)).unionByName(
         right.withColumn("_is_left", F.lit(False)), allowMissingColumns=True
     )
-    values = [quoted(name) for name in both.columns if name != "_is_left"]
-    counts = both.groupBy(*values).agg(
-        F.count_if("_is_left").alias(left_count), F.count_if(~F.col("_is_left")).alias(right_count)
-    )
+    values = [name for name in both.columns if name != "_is_left"]
+    sides = F.count_if("_is_left").alias(left_count), F.count_if(~F.col("_is_left")).alias(right_count)
+    parts = _in_bounded_tasks(both, values) if mostly_distinct and not is_small(both) else [both]
+    counts = stack(part.groupBy(*map(quoted, values)).agg(*sides) for part in parts)
     return counts.filter(F.col(left_count) != F.col(right_count))
 
 
+def _in_bounded_tasks(rows: DataFrame, values: Sequence[str]) -> list[DataFrame]:
+    """Cut ``rows`` into parts that share no ``values``, and in which no task meets very many distinct ones.
+
+    The few rows with very many copies stay where they are, to be added up before they are shuffled.
+    """
+    tasks, hot = partitions_for(rows.sparkSession, rows.count()), hot_keys(rows, values)
+    is_hot = key_hash(values).isin(*hot) if hot else F.lit(False)
+    dealt = rows.filter(~is_hot).repartition(tasks, *map(quoted, values))
+    return [dealt, rows.filter(is_hot)] if hot else [dealt]
+
+
 def _convert_text(frame: DataFrame, like: DataFrame) -> DataFrame:
     """Give text columns the type they have in ``like``.
 
@@ -53,12 +74,12 @@ def _convert_text(frame: DataFrame, like: DataFrame) -> DataFrame:
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables hold the same rows equally often, in the sense of `multiset_difference`."""
-    return multiset_difference(left, right).count() == 0
+    return multiset_difference(left, right, mostly_distinct=True).count() == 0
 
 
 def require_same_rows(expected: DataFrame, actual: DataFrame, name: str) -> None:
     """Fail, with an example, unless two tables have the `same_rows`."""
-    difference = multiset_difference(expected, actual, ("expected_count", "actual_count"))
+    difference = multiset_difference(expected, actual, ("expected_count", "actual_count"), mostly_distinct=True)
     if differing := difference.count():
         raise CheckFailed(f"{name}: {differing} distinct rows differ, such as {difference.first()}")
 

@@ -16,7 +16,7 @@ def account_multiset_difference(spark: SparkSession, data_dir: str) -> DataFrame
     bank = Bank(spark, data_dir)
     latest = extract_at(bank.extracts, F.max)
     return multiset_difference(
-        missing_to_null(bank.accounts), missing_to_null(latest), ("current_count", "extract_count")
+        missing_to_null(bank.accounts), missing_to_null(latest), ("current_count", "extract_count"), mostly_distinct=True
     )
 
 

@@ -1,10 +1,13 @@
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from ledgermill.operators import sizing
 from ledgermill.operators.compare import CheckFailed, multiset_difference, require_same_rows, same_rows
 from ledgermill.operators.frames import literal_table
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 
 
 def test_repeats_count_in_both_directions_and_null_equals_null(spark):
@@ -30,3 +33,21 @@ def test_text_that_is_no_date_does_not_equal_null(spark):
 def test_tables_with_other_columns_cannot_be_compared(spark):
     with pytest.raises(CheckFailed, match="can't compare"):
         same_rows(spark.range(1), spark.range(1).toDF("other"))
+
+
+@pytest.mark.parametrize("size", [5000, 20_000])
+def test_larger_tables_are_compared_in_more_tasks_and_not_in_larger_ones(spark, as_if_large, monkeypatch, size):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1000)
+    rows = spark.range(size).selectExpr("id", "id / 7 AS amount")
+    difference = multiset_difference(rows, rows.filter("id < 10"), mostly_distinct=True)
+    found = rows_of(difference.withColumn("task", F.spark_partition_id()))
+    assert sorted(row[:4] for row in found) == [(number, number / 7, 1, 0) for number in range(10, size)]
+    assert max(Counter(row[-1] for row in found).values()) <= 1200
+
+
+def test_a_large_comparison_counts_every_copy_of_a_very_common_row(spark, as_if_large):
+    common = spark.range(20_000).selectExpr("if(id < 2000, id, -1) AS id", "0d AS amount")
+    odd = [(None, None), (-2, float("nan"))]
+    left = common.union(literal_table(spark, [*odd, (-3, 0.0), (-1, -0.0)], "id long, amount double"))
+    right = common.union(literal_table(spark, [*odd, (-3, -0.0), (5, 0.0)], "id long, amount double"))
+    assert_rows(multiset_difference(left, right, mostly_distinct=True), [(-1, 0.0, 18_001, 18_000), (5, 0.0, 1, 2)])
